@@ -1,14 +1,14 @@
 """Reports by city, state and country."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmill.functions import clock, scoring
+from smogmill.functions import clock, scoring, shapes
 from smogmill.operators import quantiles, transform
 from smogmill.operators.joins import join_null_safe
-from smogmill.schema import CITY, DATE, POLLUTANTS, SCORES, STATE_CITY, VALUES, Pollutant
+from smogmill.schema import CITY, DATE, POLLUTANTS, SCORES, STATE_CITY, VALUES
 
 WORST_CITIES = 10
 MIN_CORRELATED_ROWS = 3
@@ -135,24 +135,57 @@ def month_summary(hours: DataFrame) -> DataFrame:
 
 
 def pollutant_correlations(hours: DataFrame) -> DataFrame:
-    """Per city, Pearson's correlation of each two pollutants over the rows that report both."""
-    pairs = list(combinations(POLLUTANTS, 2))
-
-    def statistics(a: Pollutant, b: Pollutant) -> Column:
-        n_rows = F.regr_count(a.column, b.column)
-        spread_a, spread_b = F.regr_syy(a.column, b.column), F.regr_sxx(a.column, b.column)
-        # Integers that are not all equal have a sum of squared deviations of one half or more.
-        is_defined = (n_rows >= MIN_CORRELATED_ROWS) & (F.least(spread_a, spread_b) > 0.25)
-        correlation = F.try_divide(F.regr_sxy(a.column, b.column), F.sqrt(spread_a * spread_b))
-        return F.struct(
-            F.lit(a.label).alias("pollutant_a"),
-            F.lit(b.label).alias("pollutant_b"),
-            n_rows.alias("n_rows"),
-            F.when(is_defined, correlation).alias("correlation"),
-        )
+    """Per city, Pearson's correlation of each two pollutants over the rows that report both.
+
+    Rows are not copied once per pair. They are summed up per city and set of reporting sensors,
+    and each pair then adds the sums of the sets that include it.
+    """
+    number = {name: F.col(name).cast("double") for name in VALUES}
+    reporting = [(F.col(name) > 0).alias(f"has_{name}") for name in VALUES]
+    moments = hours.groupBy(*STATE_CITY, *reporting).agg(
+        F.count("*").alias("n"),
+        *(F.sum(value).alias(f"sum_{name}") for name, value in number.items()),
+        *(F.min(name).alias(f"min_{name}") for name in VALUES),
+        *(F.max(name).alias(f"max_{name}") for name in VALUES),
+        *(
+            F.sum(number[a] * number[b]).alias(f"sum_{a}_{b}")
+            for a, b in combinations_with_replacement(VALUES, 2)
+        ),
+    )
 
-    reported = hours.withColumns({name: F.when(F.col(name) > 0, F.col(name)) for name in VALUES})
-    per_city = reported.groupBy(*STATE_CITY).agg(
-        F.array(*(statistics(a, b) for a, b in pairs)).alias("pairs")
+    parts = dict.fromkeys(("n", "sum_{x}", "sum_{y}"), F.sum)
+    parts |= dict.fromkeys(("sum_{x}_{x}", "sum_{x}_{y}", "sum_{y}_{y}"), F.sum)
+    parts |= {"min_{x}": F.min, "max_{x}": F.max, "min_{y}": F.min, "max_{y}": F.max}
+    generic = {part: part.format(x="x", y="y") for part in parts}
+    pairs = shapes.stack(
+        {"pollutant_a": F.lit(a.label), "pollutant_b": F.lit(b.label)}
+        | {name: F.col(part.format(x=a.column, y=b.column)) for part, name in generic.items()}
+        for a, b in combinations(POLLUTANTS, 2)
+    )
+    has_both = F.least("min_x", "min_y") > 0
+    totals = (
+        moments.select(*STATE_CITY, pairs)
+        .groupBy(*STATE_CITY, "pollutant_a", "pollutant_b")
+        .agg(*(parts[p](F.when(has_both, F.col(name))).alias(name) for p, name in generic.items()))
     )
-    return per_city.select(*STATE_CITY, F.inline("pairs"))
+
+    both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    pearson = F.try_divide(_comoment("x", "y"), F.sqrt(_comoment("x", "x") * _comoment("y", "y")))
+    return totals.select(
+        *STATE_CITY,
+        "pollutant_a",
+        "pollutant_b",
+        F.coalesce("n", F.lit(0)).alias("n_rows"),
+        F.when((F.col("n") >= MIN_CORRELATED_ROWS) & both_vary, pearson).alias("correlation"),
+    )
+
+
+def _comoment(a: str, b: str) -> Column:
+    """The sum of products of deviations from the means, from the plain sums.
+
+    Shifting by the rounded means first is exact for integers, and leaves little to cancel.
+    """
+    n, sum_a, sum_b = F.col("n"), F.col(f"sum_{a}"), F.col(f"sum_{b}")
+    shift_a, shift_b = F.rint(sum_a / n), F.rint(sum_b / n)
+    rest_a, rest_b = sum_a - n * shift_a, sum_b - n * shift_b
+    return F.col(f"sum_{a}_{b}") - shift_a * sum_b - shift_b * rest_a - rest_a * rest_b / n

@@ -38,9 +38,10 @@ def wall_clock(instant: str, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
-def floor_div(dividend: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, and never passes through a double."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+def whole_seconds(micros: Column) -> Column:
+    """A span of microseconds in seconds, rounded down also below zero."""
+    second = F.lit(MICROS_PER_SECOND)
+    return F.call_function("div", micros - F.pmod(micros, second), second)
 
 
 def hour_number(time: str = TIME) -> Column:

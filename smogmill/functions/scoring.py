@@ -1,7 +1,7 @@
 """The air-quality index of seven pollutant sub-indices, and the bands it is shown in.
 
-`values` are seven columns in the order of `POLLUTANTS` and default to the table's own value
-columns. Null and 0 both mean that the sensor reported nothing.
+`values` names seven columns in the order of `POLLUTANTS`. Null and 0 both mean that the sensor
+reported nothing.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from smogmill.schema import POLLUTANTS, VALUES
 
-Values = Sequence[Column] | None
-
 
 class Band(NamedTuple):
     """Indices up to and including `upper`, which is None for the last, open band."""
@@ -39,17 +37,17 @@ GASES_NEEDED = 2
 SUFFICIENT = 1 + GASES_NEEDED
 
 
-def _zero_filled(values: Values) -> list[Column]:
+def _zero_filled(values: Sequence[str]) -> list[Column]:
     zero = F.lit(0)
-    return [F.coalesce(value, zero) for value in values or VALUES]
+    return [F.coalesce(value, zero) for value in values]
 
 
-def largest_value(values: Values = None) -> Column:
+def largest_value(values: Sequence[str] = VALUES) -> Column:
     """The largest of the seven values."""
     return F.greatest(*_zero_filled(values))
 
 
-def prominent_pollutant(values: Values = None) -> Column:
+def prominent_pollutant(values: Sequence[str] = VALUES) -> Column:
     """The label of the largest value. A pollutant is named even when there is no index."""
     filled = _zero_filled(values)
     largest = F.greatest(*filled)
@@ -57,30 +55,30 @@ def prominent_pollutant(values: Values = None) -> Column:
     return F.coalesce(*labels)
 
 
-def particles_reported(values: Values = None) -> Column:
+def particles_reported(values: Sequence[str] = VALUES) -> Column:
     """How many of the two particle values are positive."""
     pairs = zip(POLLUTANTS, _zero_filled(values))
     return sum((value > 0).cast("int") for p, value in pairs if p.is_particle)
 
 
-def gases_reported(values: Values = None) -> Column:
+def gases_reported(values: Sequence[str] = VALUES) -> Column:
     """How many of the five gas values are not zero. Unlike particles, negative gases count."""
     pairs = zip(POLLUTANTS, _zero_filled(values))
     return sum((value != 0).cast("int") for p, value in pairs if not p.is_particle)
 
 
-def sufficiency(values: Values = None) -> Column:
+def sufficiency(values: Sequence[str] = VALUES) -> Column:
     """0 to 3: one point for particles of either size, and one each for up to two gases."""
     particles = F.least(particles_reported(values), F.lit(1))
     return particles + F.least(gases_reported(values), F.lit(GASES_NEEDED))
 
 
-def is_scored(values: Values = None) -> Column:
+def is_scored(values: Sequence[str] = VALUES) -> Column:
     """Whether there is enough data for an index."""
     return sufficiency(values) == SUFFICIENT
 
 
-def aqi(values: Values = None) -> Column:
+def aqi(values: Sequence[str] = VALUES) -> Column:
     """The largest value if there is enough data, else 0. A real index is always positive."""
     return F.when(is_scored(values), largest_value(values)).otherwise(0)
 

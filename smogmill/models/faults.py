@@ -20,6 +20,8 @@ from smogmill.sources.scratch import freeze
 THRESHOLD = 4.0
 # No sensor is taken to be steadier than this, in logarithms; about 10%.
 LEAST_SCATTER = 0.1
+# With fewer days, it cannot be told which of them is the odd one.
+LEAST_HISTORY_DAYS = 3
 
 _SENSOR_HOUR = (*STATION, "pollutant", "hour_number")
 _MEAN_ABSOLUTE_TO_SIGMA = math.sqrt(math.pi / 2)
@@ -63,12 +65,15 @@ def detect_faults(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
     """Each sensor hour's expected value and score. Rows stay wide until all shuffles are done."""
     same_hour_of_day = Window.partitionBy(*STATION, F.pmod("hour_number", F.lit(24)))
-    departures = freeze(
-        peaks.withColumns(
-            {f"{v}_own": F.log(v) - F.avg(F.log(v)).over(same_hour_of_day) for v in VALUES}
-        )
-    )
-    rows = _with_neighbours(departures)
+
+    def own_departure(value: str) -> Column:
+        # A median, so that a fault does not make the same hour of other days look wrong.
+        normal = F.percentile(F.log(value), 0.5).over(same_hour_of_day)
+        is_known = F.count(F.log(value)).over(same_hour_of_day) >= LEAST_HISTORY_DAYS
+        return F.when(is_known, F.log(value) - normal)
+
+    departures = peaks.withColumns({f"{value}_own": own_departure(value) for value in VALUES})
+    rows = _with_neighbours(freeze(departures))
 
     def scatter(value: str) -> Column:
         unexplained = F.abs(F.col(f"{value}_own") - F.col(f"{value}_shared"))

@@ -32,19 +32,14 @@ def daily_profiles(hours: DataFrame) -> DataFrame:
     )
 
 
-def cluster_stations(hours: DataFrame, k: int = KINDS_OF_SITE, restarts: int = RESTARTS) -> DataFrame:
+def cluster_stations(
+    hours: DataFrame, k: int = KINDS_OF_SITE, restarts: int = RESTARTS
+) -> DataFrame:
     """Group `daily_profiles` by k-means, with each one's distance from its cluster's mean.
 
     K-means can settle on a poor split, so it is started several times and the tightest one is kept.
     """
-    profiles = freeze(daily_profiles(hours).withColumn("features", array_to_vector(F.col("profile"))))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        kmeans = KMeans(k=k, initSteps=k, maxIter=300, tol=1e-9, predictionCol="cluster_id")
-        models = [kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(restarts)]
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-
+    assigned = _assign_clusters(freeze(daily_profiles(hours)), k, restarts)
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
     centres = assigned.groupBy("cluster_id").agg(mean.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b))
@@ -53,3 +48,18 @@ def cluster_stations(hours: DataFrame, k: int = KINDS_OF_SITE, restarts: int = R
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         *STATION, "n_rows", "cluster_id", distance.alias("profile_distance")
     )
+
+
+def _assign_clusters(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
+    # Rounding makes profiles equal that differ only by floating-point noise.
+    shape = F.xxhash64(F.transform("profile", lambda share: F.round(share, 12)))
+    shapes = sorted(row[0] for row in profiles.select(shape).distinct().take(k + 1))
+    if len(shapes) <= k:
+        # Nothing to search for, and MLlib fails on a single distinct point.
+        position = F.array_position(F.lit(shapes).cast("array<bigint>"), shape)
+        return profiles.withColumn("cluster_id", position.cast("int") - 1)
+
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    kmeans = KMeans(k=k, initSteps=k, maxIter=300, tol=1e-9, predictionCol="cluster_id")
+    models = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

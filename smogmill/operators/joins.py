@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogmill.sources.scratch import freeze
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,30 +36,34 @@ def join_as_of(
     into one timeline per key and day, and a second timeline with one row per day carries the last
     event across days. So no task sorts more than a day of one key.
     """
-    payload = [name for name in events.columns if name not in keys]
-    day = F.col("_time").cast("date").alias("_day")
-    known = events.select(
-        *keys, F.col(event_time).alias("_time"), F.struct(*payload).alias("_event")
-    ).select("*", day)
+    payload = F.struct(*events.drop(*keys).columns)
+    known = events.select(*keys, F.col(event_time).alias("_time"), payload.alias("_event"))
     asked = probes.select(*keys, F.col(probe_time).alias("_time")).dropna().distinct()
-    timeline = known.unionByName(asked.select("*", day), allowMissingColumns=True)
+    timeline = known.unionByName(asked, allowMissingColumns=True).withColumns(
+        {"_day": F.col("_time").cast("date"), "_is_probe": F.isnull("_event")}
+    )
 
-    earlier_days = Window.partitionBy(*keys).orderBy("_day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    is_probe = F.col("_event").isNull()
-    carried = (
-        timeline.groupBy(*keys, "_day")
-        .agg(F.max_by("_event", F.when(~is_probe, F.col("_time"))).alias("_event"))
-        .select(*keys, "_day", F.last("_event", True).over(earlier_days).alias("_before_today"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy("_time", "_is_probe")
+    probes_and_day_ends = freeze(
+        timeline.withColumns(
+            {
+                "_event": F.last("_event", ignorenulls=True).over(in_day),
+                "_ends_day": F.lead("_time").over(in_day).isNull(),
+            }
+        ).where(F.col("_is_probe") | F.col("_ends_day"))
     )
 
-    so_far = Window.partitionBy(*keys, "_day").orderBy("_time", is_probe)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_days = Window.partitionBy(*keys).orderBy("_day")
+    before_today = F.last("_event", ignorenulls=True).over(
+        earlier_days.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = probes_and_day_ends.where("_ends_day").select(
+        *keys, "_day", before_today.alias("_carried")
+    )
     answers = (
-        timeline.withColumn("_today", F.last("_event", True).over(so_far))
-        .where(is_probe)
+        probes_and_day_ends.where("_is_probe")
         .join(carried, [*keys, "_day"])
-        .withColumn("_event", F.coalesce("_today", "_before_today"))
+        .withColumn("_event", F.coalesce("_event", "_carried"))
         .select(*keys, F.col("_time").alias(probe_time), "_event.*")
     )
     return probes.join(answers, [*keys, probe_time], "left")

@@ -90,7 +90,7 @@ def index_as_of(requests: DataFrame, hours: DataFrame) -> DataFrame:
         "request_id",
         "reading_time",
         "aqi",
-        clock.floor_div(age, clock.MICROS_PER_SECOND).alias("age_seconds"),
+        clock.whole_seconds(age).alias("age_seconds"),
     )
 
 

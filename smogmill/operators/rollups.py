@@ -1,15 +1,24 @@
-"""City rollups. Missing values are zeros by now and count as such, which lowers the means."""
+"""City rollups. Missing values are zeros by now and count as such, which lowers the means.
+
+Two means and a rounding can land exactly on a half, so floats will not do. The means are taken in
+whole millionths, which is exact and several times faster than decimal division.
+"""
+
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.functions import clock, scoring
+from smogmill.functions import clock, keys, scoring
 from smogmill.operators import star
-from smogmill.schema import CITY, DATE, MEAN_TYPE, TIME, VALUES
+from smogmill.schema import CITY, COORDINATES, DATE, MEAN_TYPE, TIME, VALUES
 
 CITY_HOUR_KEY = ("measurement_time", *CITY)
 CITY_DAY_KEY = (DATE, *CITY)
 
+_MILLION = 1_000_000
+
 
 def city_weights(locations: DataFrame) -> DataFrame:
     """How often a fact with each location key counts for each city: once per name there."""
@@ -22,17 +31,23 @@ def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
     Both sides are summed up per key before they meet. So a key that many stations share, such as
     that of unknown coordinates, costs a row per city and snapshot instead of facts times names.
     """
-    totals = facts.groupBy(TIME, "location_fk").agg(
+    per_key = facts.groupBy(TIME, "location_fk").agg(
         F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in VALUES)
     )
-    weighted = totals.join(city_weights(locations), F.col("location_fk") == F.col("location_pk"))
+    weight = F.col("weight")
+    per_city = (
+        per_key.join(city_weights(locations), F.col("location_fk") == F.col("location_pk"))
+        .groupBy(F.col(TIME).alias("measurement_time"), *CITY)
+        .agg(*(F.sum(F.col(name) * weight).alias(name) for name in ("n_rows", *VALUES)))
+    )
 
-    def total(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("weight")).cast("decimal(19,0)")
+    def mean(name: str) -> Column:
+        # The whole part is split off first, so that large totals do not overflow.
+        fraction = _rounded_quotient(f"{name} % n_rows * {_MILLION}", "n_rows")
+        millionths = F.expr(f"{name} div n_rows * {_MILLION}") + fraction
+        return (millionths * (Decimal(1) / _MILLION)).cast(MEAN_TYPE).alias(name)
 
-    return weighted.groupBy(F.col(TIME).alias("measurement_time"), *CITY).agg(
-        *((total(name) / total("n_rows")).cast(MEAN_TYPE).alias(name) for name in VALUES)
-    )
+    return per_city.select(*CITY_HOUR_KEY, *map(mean, VALUES))
 
 
 def city_hours(facts: DataFrame, locations: DataFrame, *, whole_values: bool = True) -> DataFrame:
@@ -41,31 +56,52 @@ def city_hours(facts: DataFrame, locations: DataFrame, *, whole_values: bool = T
     The index is the largest mean with its fraction. Whether there is one, and which pollutant is
     prominent, is judged on the means rounded to integers, unless `whole_values` is off.
     """
-    judged = [F.round(name) if whole_values else F.col(name) for name in VALUES]
-    index = F.when(scoring.is_scored(judged), scoring.largest_value()).otherwise(0)
-    return city_hour_means(facts, locations).withColumns(
-        {"prominent_pollutant": scoring.prominent_pollutant(judged), "aqi": index.cast(MEAN_TYPE)}
+    judged = {
+        f"_judged_{name}": F.round(name).cast("bigint") if whole_values else F.col(name)
+        for name in VALUES
+    }
+    index = F.when(scoring.is_scored(list(judged)), scoring.largest_value()).otherwise(0)
+    return (
+        city_hour_means(facts, locations)
+        .withColumns(judged)
+        .select(
+            *CITY_HOUR_KEY,
+            *VALUES,
+            scoring.prominent_pollutant(list(judged)).alias("prominent_pollutant"),
+            index.cast(MEAN_TYPE).alias("aqi"),
+        )
     )
 
 
 def city_days(hourly: DataFrame) -> DataFrame:
     """The daily city table: the rounded, unweighted mean of the hourly means, scored afresh."""
 
-    def rounded_mean(name: str) -> Column:
-        # Half the count is added before the integer division, so the mean is rounded only once.
-        total, count = F.sum(name), F.count("*")
-        away_from_zero = F.when(total < 0, -count).otherwise(count)
-        return F.call_function("div", total + total + away_from_zero, count * 2).alias(name)
+    def mean(name: str) -> Column:
+        millionths = f"sum(cast({name} * {_MILLION} AS bigint))"
+        return _rounded_quotient(millionths, f"count(*) * {_MILLION}").alias(name)
 
     by_day = hourly.groupBy(clock.measurement_date("measurement_time"), *CITY)
-    return by_day.agg(*map(rounded_mean, VALUES)).withColumns(scoring.scores())
+    return by_day.agg(*map(mean, VALUES)).withColumns(scoring.scores())
+
+
+def city_hours_of(hours: DataFrame, key_columns: Sequence[str] = COORDINATES) -> DataFrame:
+    """The hourly city table straight from station hours; see `keys.location_key` for the key."""
+    return city_hours(*_facts_and_locations(hours, key_columns))
+
+
+def city_days_of(hours: DataFrame, key_columns: Sequence[str] = COORDINATES) -> DataFrame:
+    """The daily city table straight from station hours; see `keys.location_key` for the key."""
+    return city_days(city_hour_means(*_facts_and_locations(hours, key_columns)))
 
 
-def city_hours_of(hours: DataFrame) -> DataFrame:
-    """The hourly city table straight from station hours."""
-    return city_hours(star.aqi_fact(hours), star.location_dim(hours))
+def _facts_and_locations(
+    hours: DataFrame, key_columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    facts = hours.withColumn("location_fk", keys.location_key(key_columns))
+    return facts, star.location_dim(hours, key_columns)
 
 
-def city_days_of(hours: DataFrame) -> DataFrame:
-    """The daily city table straight from station hours."""
-    return city_days(city_hours_of(hours))
+def _rounded_quotient(dividend: str, divisor: str) -> Column:
+    """An integer over a positive one, both as SQL, rounded with halves away from zero."""
+    # `div` truncates towards zero, and trunc(2x) - trunc(x) is that rounding of x.
+    return F.expr(f"2 * ({dividend}) div ({divisor}) - ({dividend}) div ({divisor})")

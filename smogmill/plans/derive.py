@@ -10,6 +10,7 @@ all dates with readings from there. `store_city_hours` follows that up.
 """
 
 import logging
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -65,37 +66,16 @@ def stored_star(warehouse: Warehouse) -> star.Star:
     return star.Star(*map(warehouse.read, (tables.FACT, tables.DATE_DIM, tables.LOCATION_DIM)))
 
 
-def store_readings(warehouse: Warehouse, raw: DataFrame, dates: Dates = None) -> None:
+def store_readings(warehouse: Warehouse, raw: DataFrame) -> None:
     """Flatten the newest file of each snapshot; records with junk coordinates go to quarantine."""
     with cached(cleaning.current_records(raw)) as records:
-        good, bad = cleaning.typed_readings(records), cleaning.unreadable_records(records)
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, tables.READINGS, good, dates),
-            partial(_set_aside, warehouse, tables.UNREADABLE_RECORDS, bad, dates),
-        )
+        _store_all(warehouse, _sort_out_records(records), None)
 
 
-def store_station_hours(warehouse: Warehouse, readings: DataFrame, dates: Dates = None) -> None:
+def store_station_hours(warehouse: Warehouse, readings: DataFrame) -> None:
     """Pivot and clean readings; station hours with a junk value go to quarantine."""
     with cached(transform.pivot(readings)) as pivoted:
-        good = revisions.as_first_delivery(transform.station_hours(pivoted))
-        bad = transform.unreadable_station_hours(pivoted)
-        run_together(
-            warehouse.spark,
-            partial(warehouse.replace, tables.STATION_HOURS, good, dates),
-            partial(_set_aside, warehouse, tables.UNREADABLE_STATION_HOURS, bad, dates),
-        )
-
-
-def store_date_dim(warehouse: Warehouse, hours: DataFrame, dates: Dates = None) -> None:
-    """Store the date dimension. It is too small to partition, so other dates' rows are copied."""
-    fresh = star.date_dim(hours)
-    if dates is None:
-        warehouse.replace(tables.DATE_DIM, fresh)
-    else:
-        untouched = ~clock.measurement_date("measurement_time").isin(*dates)
-        warehouse.update(tables.DATE_DIM, lambda stored: stored.where(untouched).union(fresh))
+        _store_all(warehouse, _sort_out_pivoted(pivoted), None)
 
 
 def current_locations(warehouse: Warehouse) -> DataFrame:
@@ -127,18 +107,9 @@ def store_city_hours(
 
 
 def _derive(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> None:
-    log.info("deriving %s dates through %s", "all" if dates is None else len(dates), stages[-1].name)
-    if warehouse.has(tables.RAW):
-        store_readings(warehouse, warehouse.read(tables.RAW, dates), dates)
-        store_station_hours(warehouse, warehouse.read(tables.READINGS, dates), dates)
-
-    hours = warehouse.read(tables.STATION_HOURS, dates)
-    writes = [partial(warehouse.replace, tables.LOCATION_DAYS, star.location_days(hours), dates)]
-    if tables.FACT in stages:
-        writes.append(partial(warehouse.replace, tables.FACT, star.aqi_fact(hours), dates))
-        writes.append(partial(store_date_dim, warehouse, hours, dates))
-    run_together(warehouse.spark, *writes)
-
+    scope = "all" if dates is None else len(dates)
+    log.info("deriving %s dates through %s", scope, stages[-1].name)
+    _store_row_tables(warehouse, stages, dates)
     locations = current_locations(warehouse)
     if tables.CITY_HOURS in stages:
         dates = store_city_hours(warehouse, tables.FACT, locations, dates)
@@ -149,6 +120,54 @@ def _derive(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> No
     backlog.clear(warehouse)
 
 
+def _store_row_tables(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> None:
+    """Write all tables up to the facts side by side, parsing and pivoting only once."""
+    with ExitStack() as caches:
+        if warehouse.has(tables.RAW):
+            records = cleaning.current_records(warehouse.read(tables.RAW, dates))
+            outputs = _sort_out_records(caches.enter_context(cached(records)))
+            pivoted = transform.pivot(outputs[tables.READINGS])
+            outputs |= _sort_out_pivoted(caches.enter_context(cached(pivoted)))
+            hours = outputs[tables.STATION_HOURS]
+        else:
+            outputs, hours = {}, warehouse.read(tables.STATION_HOURS, dates)
+
+        outputs[tables.LOCATION_DAYS] = star.location_days(hours)
+        if tables.FACT in stages:
+            outputs |= {tables.FACT: star.aqi_fact(hours), tables.DATE_DIM: star.date_dim(hours)}
+        _store_all(warehouse, outputs, dates)
+
+
+def _sort_out_records(records: DataFrame) -> dict[Table, DataFrame]:
+    return {
+        tables.READINGS: cleaning.typed_readings(records),
+        tables.UNREADABLE_RECORDS: cleaning.unreadable_records(records),
+    }
+
+
+def _sort_out_pivoted(pivoted: DataFrame) -> dict[Table, DataFrame]:
+    return {
+        tables.STATION_HOURS: revisions.as_first_delivery(transform.station_hours(pivoted)),
+        tables.UNREADABLE_STATION_HOURS: transform.unreadable_station_hours(pivoted),
+    }
+
+
+def _store_all(warehouse: Warehouse, outputs: dict[Table, DataFrame], dates: Dates) -> None:
+    writes = (partial(_store, warehouse, table, rows, dates) for table, rows in outputs.items())
+    run_together(warehouse.spark, *writes)
+
+
+def _store(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) -> None:
+    if table is tables.DATE_DIM and dates is not None:
+        # The date dimension is too small to partition, so the other dates' rows are copied over.
+        untouched = ~clock.measurement_date("measurement_time").isin(*dates)
+        warehouse.update(table, lambda stored: stored.where(untouched).unionByName(rows))
+    else:
+        warehouse.replace(table, rows, dates)
+    if table.layer == "quarantine" and (n_rows := rows.count()):
+        log.warning("%d unreadable rows are set aside in %s", n_rows, table.path)
+
+
 def _redo_cities(
     stored: DataFrame, facts: DataFrame, locations: DataFrame, cities: DataFrame
 ) -> DataFrame:
@@ -157,9 +176,3 @@ def _redo_cities(
     their_facts = facts.join(theirs, F.col("location_fk") == F.col("location_pk"), "semi")
     others = join_null_safe(stored, cities, CITY, "anti")
     return others.unionByName(rollups.city_hours(their_facts, theirs))
-
-
-def _set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) -> None:
-    warehouse.replace(table, rows, dates)
-    if n_rows := rows.count():
-        log.warning("%d unreadable rows are set aside in %s", n_rows, table.path)

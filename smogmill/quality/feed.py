@@ -130,7 +130,7 @@ def load_latency(raw: DataFrame, late_after: int = LOAD_INTERVAL_SECONDS) -> Dat
     waited = F.unix_micros("_copy_data_ts") - F.unix_micros("_stg_file_load_ts")
     waits = raw.where(F.isnotnull("_stg_file_load_ts") & F.isnotnull("_copy_data_ts")).select(
         clock.wall_clock("_stg_file_load_ts", "UTC").cast("date").alias("landing_date"),
-        clock.floor_div(waited, clock.MICROS_PER_SECOND).alias("seconds"),
+        clock.whole_seconds(waited).alias("seconds"),
     )
     n_late = F.when(F.col("seconds") > late_after, F.col("n_equal")).otherwise(0)
     return (

@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Landed files are small; the default of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # A stream looks up the files of a batch with one task each, unless this caps the tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A refresh runs several hundred generated classes, and runs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

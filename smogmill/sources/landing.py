@@ -10,6 +10,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from functools import partial
 
 import pyarrow as pa
@@ -27,14 +28,15 @@ _HIDDEN_PREFIXES = (".", "_")
 _LISTING_DEPTH = 2
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`: file_name, modified_at, stored_bytes and the stored content.
+def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The files below `root`: file_name, modified_at, stored_bytes and the stored content.
 
-    Names that begin with a dot or an underscore are unfinished uploads or markers and are left out.
+    `pattern` is a wildcard for the part of the name after the last slash. Names that begin with a
+    dot or an underscore are unfinished uploads or markers and are left out.
     """
     root = Folder(spark, root).uri
-    stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return _as_landed(stored.unionByName(_empty_files(spark, root)), root)
+    stored = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _as_landed(stored.unionByName(_empty_files(spark, root, pattern)), root)
 
 
 def stream_files(
@@ -98,16 +100,16 @@ def _as_landed(stored: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+def _empty_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """Files of zero bytes, which Spark's file sources skip. Tasks share the folders among them."""
     tasks = spark.sparkContext.defaultParallelism
     entry = "name string, is_folder boolean, modified_millis bigint"
     top = spark.range(1, numPartitions=1).select(
         F.lit("").alias("name"), F.lit(True).alias("is_folder")
     )
-    upper_levels = top.mapInArrow(partial(_list_batches, root, _LISTING_DEPTH), entry)
+    upper_levels = top.mapInArrow(partial(_list_batches, root, pattern, _LISTING_DEPTH), entry)
     empty = upper_levels.repartition(tasks, "name").mapInArrow(
-        partial(_list_batches, root, None), entry
+        partial(_list_batches, root, pattern, None), entry
     )
     return empty.select(
         F.concat(F.lit(f"{root}/"), "name").alias("path"),
@@ -137,7 +139,7 @@ def _unpack(content: bytes, compressed: bool) -> str | None:
 
 
 def _list_batches(
-    root: str, depth: int | None, batches: Iterator[pa.RecordBatch]
+    root: str, pattern: str, depth: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace folders by the empty files in them, and by the folders that lie `depth` below."""
     store, base = _open_store(root)
@@ -148,7 +150,8 @@ def _list_batches(
             yield entry
             return
         for info in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['name']}")):
-            if not info.base_name.startswith(_HIDDEN_PREFIXES) and not info.size:
+            is_wanted = not info.is_file or (info.size == 0 and fnmatchcase(info.base_name, pattern))
+            if is_wanted and not info.base_name.startswith(_HIDDEN_PREFIXES):
                 name = posixpath.join(entry["name"], info.base_name)
                 child = (name, not info.is_file, (info.mtime_ns or 0) // 1_000_000)
                 yield from expand(dict(zip(fields, child)), level + 1)

@@ -44,6 +44,11 @@ class Table:
     append_only: bool = False
     is_summary: bool = False
 
+    @property
+    def layer(self) -> str:
+        """The layer that the table belongs to."""
+        return self.path.partition("/")[0]
+
     @property
     def name(self) -> str:
         """The table's name without its layer."""
