@@ -5,20 +5,27 @@ squares, so a station is not blamed for the clean or dirty hours that it missed.
 levels leaves a linear system in the effects, which conjugate gradients solve from the table of
 stations and snapshots alone, without ever pairing stations.
 
+The residuals of a linked set of stations sum to zero. Rounding in large snapshots breaks that, and
+no step could remove the remainder, so it is subtracted as it arises.
+
 Cities are independent. One of a checked size is solved within a task; larger ones are solved by the
 same iteration written as joins and aggregations across the cluster.
 """
 
+import logging
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.operators.components import label_components, lowest_connected
 from smogmill.operators.joins import join_null_safe
 from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import STATE_CITY, STATION, STATION_COLUMNS, TIME, ddl
-from smogmill.sources.scratch import freeze
+from smogmill.sources.scratch import as_table, freeze
+
+log = logging.getLogger(__name__)
 
 # The most station snapshots of one city that a single task may hold.
 CELLS_PER_TASK = 500_000
@@ -63,10 +70,16 @@ def _fit_in_task(cells: pd.DataFrame) -> pd.DataFrame:
     snapshot, _ = pd.factorize(cells[TIME])
     weight = cells["weight"].to_numpy(float)
     n_rows, snapshot_weight = np.bincount(station, weight), np.bincount(snapshot, weight)
+    first_in_snapshot = station[np.unique(snapshot, return_index=True)[1]]
+    linked_set = lowest_connected(len(n_rows), station, first_in_snapshot[snapshot])
+
+    def set_total(per_station: np.ndarray) -> np.ndarray:
+        return np.bincount(linked_set, per_station)[linked_set]
 
     def excess(values: np.ndarray) -> np.ndarray:
         levels = np.bincount(snapshot, weight * values) / snapshot_weight
-        return np.bincount(station, weight * (values - levels[snapshot]))
+        above = np.bincount(station, weight * (values - levels[snapshot]))
+        return above - n_rows * set_total(above) / set_total(n_rows)
 
     effect = np.zeros(len(n_rows))
     residual = excess(cells["value"].to_numpy())
@@ -82,13 +95,10 @@ def _fit_in_task(cells: pd.DataFrame) -> pd.DataFrame:
     else:
         raise ConvergenceError(f"no fit for the stations of {cells['city'].iloc[0]!r}")
 
-    first_cells = np.unique(station, return_index=True)[1]
-    first_in_snapshot = station[np.unique(snapshot, return_index=True)[1]]
-    linked_set = lowest_connected(len(n_rows), station, first_in_snapshot[snapshot])
     n_linked = np.bincount(linked_set)[linked_set]
-    centred = effect - np.bincount(linked_set, effect)[linked_set] / n_linked
-    names = cells.iloc[first_cells][list(STATION)]
-    return names.assign(n_rows=n_rows.astype(int), n_linked=n_linked, bias_factor=np.exp(centred))
+    factor = np.exp(effect - set_total(effect) / n_linked)
+    names = cells.iloc[np.unique(station, return_index=True)[1]][list(STATION)]
+    return names.assign(n_rows=n_rows.astype(int), n_linked=n_linked, bias_factor=factor)
 
 
 def _fit_on_cluster(cells: DataFrame) -> DataFrame:
@@ -96,44 +106,53 @@ def _fit_on_cluster(cells: DataFrame) -> DataFrame:
     stations = number_rows(counts, ascending(*STATION), "node")
     city_ids = stations.groupBy(*STATE_CITY).agg(F.min("node").alias("city_id"))
     numbered = join_null_safe(cells, join_null_safe(stations, city_ids, STATE_CITY), STATION)
-    cells = freeze(numbered.select("node", *_SNAPSHOT, "weight", "value"))
+    cells = as_table(numbered.select("node", *_SNAPSHOT, "weight", "value"))
 
     first_in_snapshot = cells.groupBy(*_SNAPSHOT).agg(F.min("node").alias("b"))
     links = join_null_safe(cells, first_in_snapshot, _SNAPSHOT).withColumnRenamed("node", "a")
-    effects = _solve_effects(cells, stations.select("node", "n_rows"))
-    fitted = label_components(stations.join(effects, "node"), links)
+    members = as_table(label_components(stations.select("node", "n_rows"), links))
+    fitted = _solve_effects(cells, members).join(stations.drop("n_rows"), "node")
     linked_sets = fitted.groupBy("component").agg(
         F.count("*").alias("n_linked"), F.avg("effect").alias("centre")
     )
-    factors = join_null_safe(fitted, linked_sets, ["component"])
-    return factors.withColumn("bias_factor", F.exp(F.col("effect") - F.col("centre"))).select(*_RESULT)
+    factor = F.exp(F.col("effect") - F.col("centre"))
+    centred = join_null_safe(fitted, linked_sets, ["component"]).withColumn("bias_factor", factor)
+    return centred.select(*_RESULT)
 
 
-def _excess(cells: DataFrame, value: str, name: str) -> DataFrame:
-    """Per station, how far its values lie above the means of their snapshots, summed."""
+def _with_excess(stations: DataFrame, cells: DataFrame, value: str, name: str) -> DataFrame:
+    """Add how far each station's values lie above the means of their snapshots, in sum."""
     weight = F.col("weight")
     level = (F.sum(weight * F.col(value)) / F.sum(weight)).alias("level")
     with_levels = join_null_safe(cells, cells.groupBy(*_SNAPSHOT).agg(level), _SNAPSHOT)
-    above = F.sum(weight * (F.col(value) - F.col("level")))
-    return with_levels.groupBy("node").agg(above.alias(name))
+    above = F.sum(weight * (F.col(value) - F.col("level"))).alias(name)
+    stations = as_table(stations.join(with_levels.groupBy("node").agg(above), "node"))
+
+    drifts = stations.groupBy("component").agg((F.sum(name) / F.sum("n_rows")).alias("drift"))
+    balanced = F.col(name) - F.col("n_rows") * F.col("drift")
+    with_drift = join_null_safe(stations, drifts, ["component"])
+    return as_table(with_drift.withColumn(name, balanced).drop("drift"))
 
 
 def _solve_effects(cells: DataFrame, stations: DataFrame) -> DataFrame:
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    scaled: Column = residual / F.col("n_rows")
-    start = stations.join(_excess(cells, "value", "residual"), "node")
-    state = freeze(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    scaled = residual / F.col("n_rows")
+    at_rest = stations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    state = _with_excess(at_rest, cells, "value", "residual")
     last_energy = 1.0
-    for _ in range(_step_limit(stations.count())):
+    for step in range(_step_limit(stations.count())):
         energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(scaled))).first()
+        log.info("step %d: largest mean residual %.1e", step, worst)
         if worst <= TOLERANCE:
-            return state.select("node", "effect")
+            return state
         state = state.withColumn("direction", scaled + energy / last_energy * direction)
         moved = cells.join(state.select("node", "direction"), "node")
-        state = freeze(state.join(_excess(moved, "direction", "response"), "node"))
+        state = _with_excess(state, moved, "direction", "response")
         stride = energy / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + stride * direction, "residual": residual - stride * response}
-        ).drop("response")
+        state = (
+            state.withColumn("effect", F.col("effect") + stride * direction)
+            .withColumn("residual", residual - stride * response)
+            .drop("response")
+        )
         last_energy = energy
     raise ConvergenceError("no fit for the stations of the largest cities")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.operators.joins import join_null_safe
-from smogmill.sources.scratch import freeze
+from smogmill.sources.scratch import as_table
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -28,17 +28,17 @@ def label_components(
     `edges` has the bigint columns `a` and `b`, in either direction. A component is labelled by one
     of its nodes; which one may differ between runs.
     """
-    edges = freeze(_without_repeats(edges))
+    edges = as_table(_without_repeats(edges))
     passes = []
     while not edges.isEmpty():
-        leaders = freeze(_choose_leaders(edges, len(passes), edges_in_memory))
-        edges = freeze(_without_repeats(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        leaders = as_table(_choose_leaders(edges, len(passes), edges_in_memory))
+        edges = as_table(_without_repeats(_follow(_follow(edges, "a", leaders), "b", leaders)))
         passes.append(leaders)
 
     # Later passes have fewer nodes, so their choices are folded in from the end.
     while len(passes) > 1:
         later = passes.pop()
-        passes.append(freeze(_follow(passes.pop(), "leader", later)))
+        passes.append(as_table(_follow(passes.pop(), "leader", later)))
     labelled = nodes.withColumn("component", F.col("node"))
     return _follow(labelled, "component", passes[0]) if passes else labelled
 

@@ -14,6 +14,7 @@ from smogmill.functions import clock, scoring, shapes
 from smogmill.operators.ordering import ascending, descending, number_rows
 from smogmill.operators.star import Star
 from smogmill.schema import COORDINATES, DATE, POLLUTANTS, SCORES, STATION, TIME, VALUES
+from smogmill.sources.scratch import freeze
 
 SELECTION = [*STATION, DATE]
 _SITE_DAY = ["location_fk", DATE]
@@ -42,13 +43,11 @@ def list_dates(dates: DataFrame) -> DataFrame:
 
 def station_trend(requests: DataFrame, star: Star) -> DataFrame:
     """Values and scores through the selected day; `time_rank` numbers its distinct times."""
-    sites = _selected_sites(requests, star)
-    facts = _facts_at(sites, star)
-    times = sites.join(facts.select(*_SITE_DAY, TIME).distinct(), _SITE_DAY)
+    columns = (*SELECTION, TIME, *COORDINATES, *VALUES, *SCORES)
+    readings = freeze(_selected_readings(requests, star).select(*columns))
     rank = F.row_number().over(Window.partitionBy(*SELECTION).orderBy(TIME))
-    ranked_times = times.select(*SELECTION, TIME).distinct().withColumn("time_rank", rank)
-    readings = ranked_times.join(sites, SELECTION).join(facts, [*_SITE_DAY, TIME])
-    return _answer(requests, readings).select(
+    times = readings.select(*SELECTION, TIME).distinct().withColumn("time_rank", rank)
+    return _answer(requests, readings.join(times, [*SELECTION, TIME])).select(
         "request_id",
         F.col(TIME).alias("measurement_time"),
         clock.measurement_hour(),
@@ -63,8 +62,7 @@ def station_trend(requests: DataFrame, star: Star) -> DataFrame:
 def station_headline(requests: DataFrame, star: Star) -> DataFrame:
     """The index of the last reading on the selected day; the largest, if there are several."""
     sites = _selected_sites(requests, star)
-    per_site = _facts_at(sites, star).groupBy(*_SITE_DAY)
-    last_at_site = per_site.agg(F.max(F.struct(TIME, "aqi")).alias("last"))
+    last_at_site = star.fact.groupBy(*_SITE_DAY).agg(F.max(F.struct(TIME, "aqi")).alias("last"))
     last = sites.join(last_at_site, _SITE_DAY).groupBy(*SELECTION).agg(F.max("last").alias("last"))
     return _answer(requests, last).select(
         "request_id", "station", F.col(f"last.{TIME}").alias("measurement_time"), "last.aqi"
@@ -123,10 +121,6 @@ def _selected_sites(requests: DataFrame, star: Star) -> DataFrame:
     return requests.select(*SELECTION).distinct().join(locations, list(STATION))
 
 
-def _facts_at(sites: DataFrame, star: Star) -> DataFrame:
-    return star.fact.join(sites.select(*_SITE_DAY), _SITE_DAY, "semi")
-
-
 def _selected_readings(requests: DataFrame, star: Star) -> DataFrame:
     return _selected_sites(requests, star).join(star.fact, _SITE_DAY)
 

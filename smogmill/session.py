@@ -14,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landed files are small; the default of 4 MB would give a task only 32 of them.
+    # Readings compress so well that the default of 4 MB gives one task a million rows.
     "spark.sql.files.openCostInBytes": "256k",
     # A stream looks up the files of a batch with one task each, unless this caps the tasks.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",

@@ -34,9 +34,10 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
     ) -> DataFrame:
         """The table as a stream of its present and future files, however old they are."""
-        reader = spark.readStream.schema(ddl(self.columns))
+        # `read` fails on a mistyped path, where a stream would wait for ever.
+        reader = spark.readStream.schema(self.read(spark, data_dir).schema)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        # A stream takes a plain path for a folder; the braces make it a pattern that fits a file too.
+        # A stream takes a plain path for a folder; as a pattern in braces it fits a file too.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 

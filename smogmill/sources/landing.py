@@ -24,6 +24,7 @@ GZIP_SUFFIX = ".gz"
 FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_TASK = 256
 _HIDDEN_PREFIXES = (".", "_")
 _LISTING_DEPTH = 2
 
@@ -36,6 +37,7 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """
     root = Folder(spark, root).uri
     stored = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    stored = _in_few_tasks(stored, stored.count())
     return _as_landed(stored.unionByName(_empty_files(spark, root, pattern)), root)
 
 
@@ -49,7 +51,7 @@ def stream_files(
     reader = reader.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
-    return _as_landed(reader.load(root), root)
+    return _as_landed(_in_few_tasks(reader.load(root), files_per_batch), root)
 
 
 def with_body(files: DataFrame) -> DataFrame:
@@ -91,6 +93,12 @@ def write_files(files: DataFrame, root: str) -> int:
     return counts.agg(F.sum("n_written")).first()[0] or 0
 
 
+def _in_few_tasks(stored: DataFrame, n_files: int) -> DataFrame:
+    """By default a task gets 32 files, however small; handing them to Python would cost more."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, n_files // _FILES_PER_TASK))
+
+
 def _as_landed(stored: DataFrame, root: str) -> DataFrame:
     return stored.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_name"),

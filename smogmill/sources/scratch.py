@@ -11,17 +11,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
+    """The folder named by `spark.checkpoint.dir`; it is made the checkpoint folder if none is set.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may do without any; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="smogmill-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="smogmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,12 +34,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder.
 
-    The result has no lineage: it outlives executors, and later changes to its inputs leave it alone.
+    The result has no lineage: it outlives executors, and ignores later changes to its inputs.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint(eager=True)
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `freeze`, but as a Parquet table, whose true size Spark knows. For use in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over twenty
+    steps of a loop they grow to numbers that take minutes to compute.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def session_table(rows: DataFrame, name: str) -> DataFrame:
     """Freeze rows as a temporary table that SQL in this session can query by name."""
     frozen = freeze(rows)

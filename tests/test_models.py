@@ -162,6 +162,20 @@ def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, cells_per_
         assert row[3:] == pytest.approx(expected[row[:3]], rel=1e-9)
 
 
+@pytest.mark.parametrize("cells_per_task", [10**6, 15], ids=["within tasks", "across the cluster"])
+def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(bias, "_step_limit", lambda n_stations: 5)
+    hours = spark.range(300_000, numPartitions=1).select(
+        F.lit("2024-03-01").cast("timestamp_ntz").alias(TIME),
+        F.lit("North").alias("state"),
+        F.lit("Alder").alias("city"),
+        F.col("id").cast("string").alias("station"),
+        (100 + F.col("id") % 2 * 300).alias("pm25_avg"),
+    )
+    factors = bag(bias.bias_factors(hours, cells_per_task), F.round("bias_factor", 9))
+    assert factors == {(0.5,): 150_000, (2.0,): 150_000}
+
+
 def station_with_peak(name: str, peak_hour: int, dice: random.Random, n_hours: int = 24):
     scale, place = dice.randrange(50, 200), Place(station=name)
     shape = [2 + math.cos((hour - peak_hour) * math.pi / 12) for hour in range(n_hours)]

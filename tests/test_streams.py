@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from smogmill.queries import streams
 from smogmill.sources import inputs, landing, tables
@@ -111,6 +112,11 @@ def test_a_late_junk_reading_withdraws_its_station_hour(warehouse, tmp_path):
     assert warehouse.read(tables.STATION_SCORES).isEmpty()
 
 
+def test_a_stream_of_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        inputs.STATION_HOURS.stream(spark, str(tmp_path))
+
+
 def test_files_are_ingested_once_however_old_they_are(spark, warehouse, landing_root):
     def start(interval=None):
         return files.ingest_raw(landing.stream_files(spark, str(landing_root)), warehouse, interval)

@@ -77,9 +77,9 @@ def test_an_update_that_dies_while_swapping_loses_nothing(spark, warehouse):
 
 def test_frozen_rows_lie_in_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
-    before = set(folder.iterdir())
+    before = set(folder.glob("*/*"))
     frozen = scratch.freeze(spark.range(3))
-    assert set(folder.iterdir()) - before
+    assert set(folder.glob("*/*")) - before
     assert frozen.count() == 3
 
 
