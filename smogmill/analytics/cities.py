@@ -73,8 +73,8 @@ def pollutant_mix(hours: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.avg("aqi").alias("mean_aqi"))
     )
     share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("month_start", "state"))
-    return counts.select(
-        "month_start", "state", "prominent_pollutant", "n_rows", share.alias("row_share"), "mean_aqi"
+    return counts.withColumn("row_share", share).select(
+        "month_start", "state", "prominent_pollutant", "n_rows", "row_share", "mean_aqi"
     )
 
 

@@ -164,7 +164,7 @@ def _with_search_radius(sites: DataFrame, k: int) -> DataFrame:
 
 
 def _with_z_order(sites: DataFrame) -> DataFrame:
-    """Interleave the bits of both coordinates, so that sites close in order are close on the map."""
+    """Interleave the coordinates' bits, so that sites close in order are close on the map."""
     # Reading binary digits as base-4 digits moves bit i to bit 2i.
-    north, east = (F.conv(F.bin(steps), 4, 10).cast("bigint") for steps in geo.steps_from_south_west())
-    return sites.withColumn("z_order", north * 2 + east)
+    north, east = (F.conv(F.bin(steps), 4, 10) for steps in geo.steps_from_south_west())
+    return sites.withColumn("z_order", north.cast("bigint") * 2 + east.cast("bigint"))

@@ -149,7 +149,7 @@ def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="smogmill", description="An air-quality warehouse on Spark.")
+    parser = argparse.ArgumentParser(prog="smogmill", description="An air-quality warehouse.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True, metavar="command")
 

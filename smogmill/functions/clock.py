@@ -1,7 +1,7 @@
 """Arithmetic on the feed's local clock.
 
 Snapshot times carry no zone. Spark's `date_trunc`, `to_timestamp` and `unix_timestamp` go through
-the session's zone and would move times that fall into a daylight-saving gap; these functions do not.
+the session's zone, which moves times that fall into a daylight-saving gap. These functions do not.
 """
 
 from pyspark.sql import Column

@@ -68,15 +68,16 @@ def evaluate(
 ) -> Backtest:
     """Freeze predictions and log their mean loss over the rows that have a baseline loss."""
     predictions = freeze(predictions)
-    compared = predictions.where(baseline_loss.isNotNull())
-    n_tested, error, baseline = compared.agg(F.count("*"), F.avg(loss), F.avg(baseline_loss)).first()
+    tested = predictions.where(baseline_loss.isNotNull())
+    n_tested, error, baseline = tested.agg(F.count("*"), F.avg(loss), F.avg(baseline_loss)).first()
     log.info("%s: %s %s, baseline %s, on %d test rows", model, metric, error, baseline, n_tested)
     return Backtest(predictions, metric, n_tested, error, baseline)
 
 
 def evaluate_index_forecast(model: str, predictions: DataFrame) -> Backtest:
     """`evaluate` for `predicted_aqi` and `baseline_aqi` against `actual_aqi`."""
-    errors = (F.abs(F.col(name) - F.col("actual_aqi")) for name in ("predicted_aqi", "baseline_aqi"))
+    actual = F.col("actual_aqi")
+    errors = (F.abs(F.col(name) - actual) for name in ("predicted_aqi", "baseline_aqi"))
     return evaluate(model, predictions, "mean absolute error", *errors)
 
 

@@ -1,8 +1,8 @@
 """Telling sensor faults from real pollution.
 
-Real pollution lifts a station's neighbours too; a fault does not. So a reading is suspect only if it
-departs both from the sensor's own history and, in the same direction, from what its neighbours show.
-Departures are in logarithms and are measured against the sensor's own usual scatter.
+Real pollution lifts a station's neighbours too; a fault does not. So a reading is suspect only if
+it departs both from the sensor's own history and, in the same direction, from what its neighbours
+show. Departures are in logarithms and are measured against the sensor's own usual scatter.
 """
 
 import math
@@ -105,8 +105,8 @@ def _with_neighbours(departures: DataFrame) -> DataFrame:
     The rest of the state counts as one more neighbour, so a city's only station has one too. The
     sums are taken per region and the station's own part is subtracted, so no stations are paired.
     """
-    aggregates = {"sum": F.sum, "count": F.count}
-    totals = {f"{v}_{kind}": total(f"{v}_own") for v in VALUES for kind, total in aggregates.items()}
+    totals = {f"{value}_sum": F.sum(f"{value}_own") for value in VALUES}
+    totals |= {f"{value}_count": F.count(f"{value}_own") for value in VALUES}
     city_hour, state_hour = [*STATE_CITY, "hour_number"], ["state", "hour_number"]
     cities = departures.groupBy(*city_hour).agg(
         *(F.coalesce(total, F.lit(0)).alias(f"city_{name}") for name, total in totals.items())

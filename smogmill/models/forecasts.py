@@ -4,6 +4,8 @@ Weights are fitted on the dates before the test dates, and each prediction uses
 dates before its own.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,21 +97,41 @@ def bad_air_day(hours: DataFrame, bad_above: int = scoring.RED_ABOVE) -> Backtes
     The baseline gives every station the share of bad days seen in training.
     """
     test_from = backtest.first_test_date(hours)
+    rows = _with_probability(_station_days(hours), test_from, bad_above)
+    is_bad, is_test = F.col("is_bad").cast("int"), F.col(DATE) >= test_from
+    base_rate = rows.where(~is_test).agg(F.avg(is_bad)).first()[0] or 0.0
+    losses = (F.pow(is_bad - guess, 2) for guess in (F.col("probability"), base_rate))
+    return backtest.evaluate("bad air day", rows.where(is_test), "Brier score", *losses)
+
+
+def bad_air_tomorrow(hours: DataFrame, bad_above: int = scoring.RED_ABOVE) -> DataFrame:
+    """The model of `bad_air_day`, fitted on all dates and applied to the day after the last one.
+
+    It covers the stations that had an index on the last date.
+    """
+    days = freeze(_station_days(hours))
+    today = days.agg(F.max(DATE)).first()[0] or date.today()
+    tomorrow = today + timedelta(days=1)
+    coming = days.where(F.col(DATE) == today).select(*STATION, F.lit(tomorrow).alias(DATE))
+    extended = days.unionByName(coming, allowMissingColumns=True)
+    rows = _with_probability(extended, tomorrow, bad_above)
+    return rows.where(F.col(DATE) == tomorrow).drop("is_bad")
+
+
+def _station_days(hours: DataFrame) -> DataFrame:
+    by_day = history.hourly_index(hours).groupBy(*STATION, DATE)
+    return by_day.agg(*history.daily_levels(), F.max("aqi").alias("peak"))
+
+
+def _with_probability(days: DataFrame, trained_until: date, bad_above: int) -> DataFrame:
     is_bad = F.col("is_bad").cast("int")
-    days = (
-        history.hourly_index(hours)
-        .groupBy(*STATION, DATE)
-        .agg(*history.daily_levels(), F.max("aqi").alias("peak"))
-        .withColumn("is_bad", F.col("peak") > bad_above)
-        .withColumns(
-            {
-                "usual_peak": history.trailing_mean(F.log("peak"), STATION),
-                "bad_share": history.trailing_mean(is_bad, STATION),
-            }
-        )
+    days = days.withColumn("is_bad", F.col("peak") > bad_above).withColumns(
+        {
+            "usual_peak": history.trailing_mean(F.log("peak"), STATION),
+            "bad_share": history.trailing_mean(is_bad, STATION),
+        }
     )
-    rows = history.with_outlook(days, STATION, history.STATION_REGIONS, test_from)
-
+    rows = history.with_outlook(days, STATION, history.STATION_REGIONS, trained_until)
     features = {
         "headroom": F.col("usual") - F.log(F.lit(bad_above)),
         "peakedness": F.col("usual_peak") - F.col("usual"),
@@ -117,12 +139,5 @@ def bad_air_day(hours: DataFrame, bad_above: int = scoring.RED_ABOVE) -> Backtes
         "is_new": F.isnull("usual_peak"),
         **history.anomalies(history.STATION_REGIONS),
     }
-    training = rows.where(F.col(DATE) < test_from)
-    probability = backtest.fit_logistic(training, features, is_bad)
-    base_rate = training.agg(F.avg(is_bad)).first()[0] or 0.0
-
-    predictions = rows.where(F.col(DATE) >= test_from).select(
-        *STATION, DATE, "is_bad", probability.alias("probability")
-    )
-    losses = (F.pow(is_bad - guess, 2) for guess in (F.col("probability"), base_rate))
-    return backtest.evaluate("bad air day", predictions, "Brier score", *losses)
+    probability = backtest.fit_logistic(rows.where(F.col(DATE) < trained_until), features, is_bad)
+    return rows.select(*STATION, DATE, "is_bad", probability.alias("probability"))

@@ -1,7 +1,7 @@
 """What is known about a place on the morning of each date: features from earlier dates only.
 
 Pollution scales rather than shifts, so everything is in logarithms. A place has a usual level; the
-weather pushes it away from that level for a few days at a time, and does the same to its neighbours.
+weather pushes it and its neighbours away from that level for a few days at a time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +23,7 @@ STATION_REGIONS = {"city": STATE_CITY, "state": ("state",)}
 
 
 def trailing_mean(value: Column | str, place: Sequence[str], days: int = USUAL_DAYS) -> Column:
-    """The mean over the calendar days before each row, in a table with one row per place and day."""
+    """The mean over the days before each row, in a table with one row per place and day."""
     by_date = Window.partitionBy(*place).orderBy(F.unix_date(DATE))
     return F.avg(value).over(by_date.rangeBetween(-days, -1))
 
@@ -64,7 +64,10 @@ def with_outlook(
         )
     )
     outlook = days.withColumns(
-        {"own_day": day_before("anomaly", place), "own_evening": day_before("evening_anomaly", place)}
+        {
+            "own_day": day_before("anomaly", place),
+            "own_evening": day_before("evening_anomaly", place),
+        }
     )
     for name, region in regions.items():
         yesterday = days.groupBy(*region, F.date_add(DATE, 1).alias(DATE)).agg(
@@ -80,6 +83,6 @@ def with_outlook(
 
 
 def anomalies(regions: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """Yesterday's departures from the usual, all day and in the evening, here and in each region."""
+    """How unusual yesterday was, all day and in the evening, here and in each region."""
     names = (f"{scope}_{part}" for scope in ("own", *regions) for part in ("day", "evening"))
     return {name: F.col(name) for name in names}

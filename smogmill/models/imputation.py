@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from smogmill.functions import clock
 from smogmill.models import backtest
 from smogmill.models.backtest import Backtest
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.schema import STATION, TIME, VALUES
-from smogmill.sources.scratch import freeze
 
 # A station's own ratio gets half weight once it rests on this many readings.
 HALF_TRUST_READINGS = 3
@@ -19,9 +18,9 @@ HALF_TRUST_READINGS = 3
 def estimate_pm25(hours: DataFrame) -> Backtest:
     """Estimate PM2.5 where only PM10 was reported ('missing'), and on the test dates ('test').
 
-    The model is of the ratio of the two: the station's usual ratio, adjusted for the time of day and
-    for how far each other pollutant is from its usual level. No PM2.5 value of a test date enters
-    it. The baseline takes PM10 for PM2.5.
+    The model is of the ratio of the two: the station's usual ratio, adjusted for the time of day
+    and for how far each other pollutant is from its usual level. No PM2.5 value of a test date
+    enters it. The baseline takes PM10 for PM2.5.
     """
     is_test_date = clock.measurement_date() >= backtest.first_test_date(hours)
     fine, coarse = F.col("pm25_avg"), F.col("pm10_avg")
@@ -38,7 +37,7 @@ def estimate_pm25(hours: DataFrame) -> Backtest:
             *(F.avg(F.log(name)).alias(f"usual_{name}") for name in others),
         )
     )
-    rows = join_null_safe(usable, freeze(usual), STATION, "left")
+    rows = join_null_safe(usable, broadcast_if_small(usual), STATION, "left")
 
     time_of_day = F.hour(TIME) * (2 * math.pi / 24)
     features = {

@@ -17,7 +17,7 @@ _HOURS = 24
 
 
 def daily_profiles(hours: DataFrame) -> DataFrame:
-    """For stations scored in all 24 hours of the day: the hourly mean indices over their average."""
+    """For stations scored at all hours of the day: the 24 mean indices over their average."""
     by_hour = F.sort_array(F.collect_list(F.struct("measurement_hour", "mean")))
     return (
         transform.with_index(hours)

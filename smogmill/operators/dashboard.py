@@ -6,11 +6,13 @@ beyond the output. A selection without data gets no rows.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring, shapes
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import ascending, descending, number_rows
 from smogmill.operators.star import Star
 from smogmill.schema import COORDINATES, DATE, POLLUTANTS, SCORES, STATION, TIME, VALUES
@@ -118,7 +120,9 @@ def _choices_below(locations: DataFrame, parents: list[str], level: str) -> Data
 def _selected_sites(requests: DataFrame, star: Star) -> DataFrame:
     """Each distinct selection with the key of every location that bears its names."""
     locations = star.locations.select(*STATION, F.col("location_pk").alias("location_fk"))
-    return requests.select(*SELECTION).distinct().join(locations, list(STATION))
+    sites = requests.select(*SELECTION).distinct().join(locations, list(STATION))
+    # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
+    return broadcast_if_small(sites).where(F.col(DATE) <= date.max)
 
 
 def _selected_readings(requests: DataFrame, star: Star) -> DataFrame:

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from smogmill.sources.scratch import freeze
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Freeze and measure one side of a join, and mark it for broadcast if the session allows that.
+
+    Spark cannot tell how small a derived table is, and would shuffle the large side while it finds
+    out. Above `spark.sql.autoBroadcastJoinThreshold` the join is shuffled as usual.
+    """
+    frozen = freeze(rows)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    n_bytes = frozen.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(frozen) if n_bytes <= limit else frozen
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

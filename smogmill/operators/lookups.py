@@ -10,7 +10,7 @@ from smogmill.functions import clock
 from smogmill.operators import star, transform
 from smogmill.operators.joins import join_as_of
 from smogmill.operators.ordering import ascending, number_rows
-from smogmill.schema import LOCATION, SCORES, STATION, TIME, VALUES
+from smogmill.schema import DATE, LOCATION, SCORES, STATE_CITY, STATION, TIME, VALUES
 
 ROWS_PER_CITY_LOOKUP = 100
 
@@ -26,8 +26,8 @@ def one_station(rows: DataFrame, country: str, state: str, station: str) -> Data
 
 def long_readings(readings: DataFrame) -> DataFrame:
     """Readings with their hour of day, and `time_rank` numbering their snapshots and files."""
-    deliveries = readings.select(TIME, "id").distinct()
-    ranked = readings.join(number_rows(deliveries, ascending(TIME, "id"), "time_rank"), [TIME, "id"])
+    ranks = number_rows(readings.select(TIME, "id").distinct(), ascending(TIME, "id"), "time_rank")
+    ranked = readings.join(ranks, [TIME, "id"])
     return ranked.select("time_rank", clock.measurement_hour(), *readings.columns)
 
 
@@ -78,6 +78,13 @@ def requested_city_hours(
     return answers.select("request_id", *city_hours.columns)
 
 
+def requested_city_days(requests: DataFrame, city_days: DataFrame) -> DataFrame:
+    """The daily rows for each request's state, city and date."""
+    key = [*STATE_CITY, DATE]
+    answers = requests.select("request_id", *key).join(city_days, key)
+    return answers.select("request_id", *city_days.columns)
+
+
 def index_as_of(requests: DataFrame, hours: DataFrame) -> DataFrame:
     """For every request, the station's last real index at the chosen moment, and its age."""
     readings = (

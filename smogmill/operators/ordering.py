@@ -54,8 +54,8 @@ def number_rows(
         return numbered
 
     group_starts = numbered.groupBy(*within).agg(F.min(name).alias("_group_start"))
-    in_group = F.col(name) - F.col("_group_start") + 1
-    return join_null_safe(numbered, group_starts, within).select(*rows.columns, in_group.alias(name))
+    in_group = (F.col(name) - F.col("_group_start") + 1).alias(name)
+    return join_null_safe(numbered, group_starts, within).select(*rows.columns, in_group)
 
 
 def with_successor(rows: DataFrame, keys: Sequence[str], position: str, block: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.operators.rollups import CITY_DAY_KEY, CITY_HOUR_KEY, city_weights
 from smogmill.schema import CITY, LOCATION, SCORES, TIME, VALUES
 
@@ -23,7 +23,7 @@ def merge_deliveries(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     offered = revisions.groupBy(TIME).agg(F.max("delivered_at").alias("delivered_at"))
     held = stored.groupBy(TIME).agg(F.max("delivered_at").alias("_held"))
-    winners = (
+    winners = broadcast_if_small(
         offered.join(held, TIME, "left")
         .where(F.isnull("_held") | (F.col("delivered_at") > F.col("_held")))
         .select(*_DELIVERY)

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock, keys, scoring
 from smogmill.operators import star
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.schema import CITY, COORDINATES, DATE, MEAN_TYPE, TIME, VALUES
 
 CITY_HOUR_KEY = ("measurement_time", *CITY)
 CITY_DAY_KEY = (DATE, *CITY)
 
+# A location key that counts for more cities than this is crowded.
+_FEW_CITIES = 4
+_TOTALS = ("n_rows", *VALUES)
 _MILLION = 1_000_000
 
 
@@ -28,17 +32,14 @@ def city_weights(locations: DataFrame) -> DataFrame:
 def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Each city's mean values per snapshot, to six places, over the facts joined to `locations`.
 
-    Both sides are summed up per key before they meet. So a key that many stations share, such as
-    that of unknown coordinates, costs a row per city and snapshot instead of facts times names.
+    The names at a key are counted first, so a fact meets one row per city instead of one per name.
     """
-    per_key = facts.groupBy(TIME, "location_fk").agg(
-        F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in VALUES)
-    )
-    weight = F.col("weight")
+    weights = broadcast_if_small(city_weights(locations))
     per_city = (
-        per_key.join(city_weights(locations), F.col("location_fk") == F.col("location_pk"))
+        _sum_up_crowded_keys(facts, weights)
+        .join(weights, F.col("location_fk") == F.col("location_pk"))
         .groupBy(F.col(TIME).alias("measurement_time"), *CITY)
-        .agg(*(F.sum(F.col(name) * weight).alias(name) for name in ("n_rows", *VALUES)))
+        .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in _TOTALS))
     )
 
     def mean(name: str) -> Column:
@@ -101,6 +102,23 @@ def _facts_and_locations(
     return facts, star.location_dim(hours, key_columns)
 
 
+def _sum_up_crowded_keys(facts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Facts with `n_rows`, those of keys that many cities share reduced to one row per snapshot.
+
+    Unknown coordinates are such a key, and each of their facts would be copied for every city.
+    All other facts pass through, and are spared the shuffle.
+    """
+    rows = facts.select(TIME, "location_fk", F.lit(1).alias("n_rows"), *VALUES)
+    cities_per_key = weights.groupBy(F.col("location_pk").alias("location_fk")).count()
+    crowded = cities_per_key.where(F.col("count") > _FEW_CITIES)
+    if crowded.isEmpty():
+        return rows
+    crowded = broadcast_if_small(crowded)
+    per_snapshot = rows.join(crowded, "location_fk", "semi").groupBy(TIME, "location_fk")
+    summed = per_snapshot.agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return rows.join(crowded, "location_fk", "anti").unionByName(summed)
+
+
 def _rounded_quotient(dividend: str, divisor: str) -> Column:
     """An integer over a positive one, both as SQL, rounded with halves away from zero."""
     # `div` truncates towards zero, and trunc(2x) - trunc(x) is that rounding of x.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, keys, scoring
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import CITY, COORDINATES, DATE, LOCATION, SCORES, TIME, VALUES
 
@@ -74,8 +75,8 @@ class Star:
         """Each fact with its date row and with every location row that has its key."""
         return (
             self.fact.drop(TIME, DATE, *COORDINATES)
-            .join(self.dates, F.col("date_fk") == F.col("date_pk"))
-            .join(self.locations, F.col("location_fk") == F.col("location_pk"))
+            .join(broadcast_if_small(self.dates), F.col("date_fk") == F.col("date_pk"))
+            .join(broadcast_if_small(self.locations), F.col("location_fk") == F.col("location_pk"))
         )
 
     def sorted_by_place(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock
 from smogmill.operators import cleaning, revisions, rollups, star, transform
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import backlog
 from smogmill.schema import CITY, DATE
 from smogmill.session import run_together
@@ -95,7 +95,8 @@ def store_city_hours(
     if dates is not None:
         before = warehouse.read(tables.LOCATION_DIM)
         reweighted = freeze(revisions.reweighted_cities(before, locations))
-        days = warehouse.read(tables.LOCATION_DAYS).join(reweighted, "location_pk", "semi")
+        changed_keys = reweighted.select("location_pk").distinct()
+        days = warehouse.read(tables.LOCATION_DAYS).join(changed_keys, "location_pk", "semi")
         if other_dates := dates_of(days, DATE).difference(dates):
             backlog.add(warehouse, other_dates)
             stored = warehouse.read(tables.CITY_HOURS, other_dates)
@@ -173,6 +174,7 @@ def _redo_cities(
 ) -> DataFrame:
     """Stored city hours, with those of the given cities computed again."""
     theirs = join_null_safe(locations, cities, CITY, "semi")
-    their_facts = facts.join(theirs, F.col("location_fk") == F.col("location_pk"), "semi")
+    their_keys = broadcast_if_small(theirs.select("location_pk").distinct())
+    their_facts = facts.join(their_keys, F.col("location_fk") == F.col("location_pk"), "semi")
     others = join_null_safe(stored, cities, CITY, "anti")
     return others.unionByName(rollups.city_hours(their_facts, theirs))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import documents
 from smogmill.operators import ingest
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.sources import landing
 from smogmill.sources.scratch import cached, freeze
 
@@ -30,7 +31,8 @@ def land_polls(polls: DataFrame, landing_root: str) -> DataFrame:
         n_written = landing.write_files(outgoing, landing_root)
         sent = freeze(outgoing.withColumn("sent_md5", F.md5("body")).drop("body"))
 
-    arrived = landing.read_files(polls.sparkSession, landing_root).join(sent, "file_name", "semi")
+    names = broadcast_if_small(sent.select("file_name"))
+    arrived = landing.read_files(polls.sparkSession, landing_root).join(names, "file_name", "semi")
     read_back = landing.with_body(arrived).select(
         "file_name",
         F.md5("body").alias("arrived_md5"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock
 from smogmill.operators import ingest
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import backlog
 from smogmill.session import run_together
 from smogmill.sources import landing, tables
@@ -17,6 +17,8 @@ from smogmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+NAMES_IN_LOG = 10
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -62,10 +64,12 @@ def load_files(warehouse: Warehouse, files: DataFrame, *, abort_folder: bool) ->
 
     def name_invalid() -> None:
         if n_invalid:
-            named = warehouse.read(tables.INVALID_FILES)
-            new = join_null_safe(ingest.invalid_files(headers), named, ingest.FILE_IDENTITY, "anti")
-            warehouse.append(tables.INVALID_FILES, _with_load_time(new))
+            invalid, named = ingest.invalid_files(headers), warehouse.read(tables.INVALID_FILES)
+            unnamed = join_null_safe(invalid, named, ingest.FILE_IDENTITY, "anti")
+            warehouse.append(tables.INVALID_FILES, _with_load_time(unnamed))
             log.warning("%d invalid files are named in %s", n_invalid, tables.INVALID_FILES.path)
+            for name, problem in invalid.select("_stg_file_name", "problem").take(NAMES_IN_LOG):
+                log.info("invalid file %s: %s", name, problem)
 
     run_together(warehouse.spark, append_accepted, name_invalid)
     report = LoadReport(n_accepted, n_invalid, n_new - n_accepted - n_invalid)
@@ -74,7 +78,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, *, abort_folder: bool) ->
 
 
 def _with_documents(headers: DataFrame, files: DataFrame) -> DataFrame:
-    wanted = files.join(headers, F.col("file_name") == F.col("_stg_file_name"))
+    wanted = files.join(broadcast_if_small(headers), F.col("file_name") == F.col("_stg_file_name"))
     # A file that was rewritten since its header was read is left to the next load.
     unchanged = landing.with_body(wanted).where(F.md5("body") == F.col("_stg_file_md5"))
     return _with_load_time(unchanged.withColumnRenamed("body", "json_data"))

@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogmill.functions import clock, numbers
+from smogmill.functions import clock, keys, numbers
 from smogmill.operators import transform
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.schema import LOCATION, TIME
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
-    """Repeated readings that disagree, and whether keeping the greatest text loses the peak."""
+    """Repeated readings that disagree, and whether keeping the greatest text loses the peak.
+
+    Most readings come once. A first pass over mere hashes finds the others, and only those are
+    grouped with all their names and texts.
+    """
     reading = (TIME, *LOCATION, "pollutant_id")
     text = F.col("pollutant_avg")
     kept_value = numbers.nearest_integer(F.col("kept_text"))
+    hashed = readings.withColumn("_hash", keys.row_hash(reading))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
     return (
-        readings.groupBy(*reading, text)
+        join_null_safe(hashed, broadcast_if_small(repeated), ["_hash"], "semi")
+        .groupBy(*reading, text)
         .agg(F.count("*").alias("n_rows"))
         .groupBy(*reading)
         .agg(
@@ -41,8 +49,8 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
     has_range = lowest.isNotNull() & highest.isNotNull()
     # One bit per hour of the day counts the distinct hours without a second shuffle.
     hour_bit = F.call_function("shiftleft", average.isNotNull().cast("int"), F.hour(TIME))
-    sensor_day = (clock.measurement_date(), transform.tidy_state(), "city", "station", "pollutant_id")
-    return as_numbers.groupBy(*sensor_day).agg(
+    sensor = (transform.tidy_state(), "city", "station", "pollutant_id")
+    return as_numbers.groupBy(clock.measurement_date(), *sensor).agg(
         F.count("*").alias("n_records"),
         F.count(average).alias("n_numeric"),
         F.count_if(text == numbers.NOT_AVAILABLE).alias("n_na"),

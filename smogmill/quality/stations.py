@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring, shapes
 from smogmill.operators import quantiles
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.operators.ordering import ascending, number_rows, with_successor
 from smogmill.schema import (
     COORDINATES,
@@ -148,7 +148,7 @@ def outages(hours: DataFrame, min_missed: int = OUTAGE_SNAPSHOTS) -> DataFrame:
     never paired with all snapshots.
     """
     snapshots = number_rows(hours.select(TIME).distinct(), ascending(TIME), "number")
-    present = hours.select(*STATION, TIME).join(snapshots, TIME)
+    present = hours.select(*STATION, TIME).join(broadcast_if_small(snapshots), TIME)
     newest = snapshots.agg(F.max("number")).scalar()
     gaps = (
         with_successor(present, STATION, "number", _SNAPSHOTS_PER_TASK)
@@ -178,7 +178,10 @@ def city_outliers(
     medians = (
         quantiles.histogram(reported, group, "pm25_avg")
         .groupBy(*group)
-        .agg(quantiles.median("pm25_avg").alias("city_median"), F.sum("n_equal").alias("n_readings"))
+        .agg(
+            quantiles.median("pm25_avg").alias("city_median"),
+            F.sum("n_equal").alias("n_readings"),
+        )
         .where(F.col("n_readings") >= min_readings)
     )
     direction = F.when(value > median * factor, "high").when(value < median / factor, "low")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogmill.operators import cleaning, transform
 from smogmill.quality import feed, readings, stations
 from smogmill.queries import sql
 from smogmill.sources import inputs
@@ -128,6 +129,27 @@ FROM (
 WHERE wait IS NOT NULL GROUP BY 1"""
 
 
+def unreadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that cleaning sets aside for their coordinates, as they were delivered."""
+    records = cleaning.current_records(inputs.RAW_SNAPSHOTS.read(spark, data_dir))
+    return cleaning.unreadable_records(records)
+
+
+UNREADABLE_RECORDS_SQL = f"""
+SELECT * FROM {sql.current_records("raw_snapshots")} WHERE NOT ({sql.HAS_READABLE_COORDINATES})"""
+
+
+def unreadable_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station hours that are set aside for a junk value, with the texts that were delivered."""
+    pivoted = transform.pivot(inputs.POLLUTANT_READINGS.read(spark, data_dir))
+    return transform.unreadable_station_hours(pivoted)
+
+
+UNREADABLE_STATION_HOURS_SQL = f"""
+SELECT * FROM {sql.pivoted("pollutant_readings")}
+WHERE {sql.each(sql.reading_value("{v}") + " IS NULL", " OR ")}"""
+
+
 def duplicate_reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated readings that disagree, and where keeping the greatest text loses the peak."""
     return readings.conflicts(inputs.POLLUTANT_READINGS.read(spark, data_dir))
@@ -208,7 +230,8 @@ WITH hourly AS (
               * row_number() OVER (PARTITION BY {sql.STATION}, pollutant, reading ORDER BY h) AS run
     FROM hourly WHERE reading > 0
 )
-SELECT {sql.STATION}, pollutant, min(h) AS run_start, max(h) AS run_end, count(*) AS n_hours, reading
+SELECT {sql.STATION}, pollutant, min(h) AS run_start, max(h) AS run_end,
+       count(*) AS n_hours, reading
 FROM runs GROUP BY {sql.STATION}, pollutant, reading, run HAVING n_hours >= 12"""
 
 

@@ -14,7 +14,7 @@ _SELECTED_READINGS = f"""(
     FROM dashboard_requests r
     JOIN {sql.LOCATIONS} l USING ({sql.STATION})
     JOIN {sql.WITH_SCORES} h
-      ON {sql.same("latitude, longitude", "h", "l")} AND h.idx_record_ts::DATE = measurement_date)"""
+      ON {sql.same(sql.COORDINATES, "h", "l")} AND h.idx_record_ts::DATE = measurement_date)"""
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:

@@ -6,7 +6,7 @@ from smogmill.operators import rollups, star, transform
 from smogmill.plans import derive, export, rebuild
 from smogmill.queries import sql
 from smogmill.queries.landing import unpack_landing
-from smogmill.schema import DATE
+from smogmill.schema import DATE, LOCATION
 from smogmill.sources import inputs, scratch, tables
 from smogmill.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ SELECT * EXCLUDE (n_records) FROM {sql.transformed("pollutant_readings")}"""
 
 
 def scored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station hour with calendar parts, prominent pollutant, sufficiency, index and colour."""
+    """Every station hour with its calendar parts, scores, data sufficiency and colour."""
     return transform.scored_readings(inputs.STATION_HOURS.read(spark, data_dir))
 
 
@@ -122,6 +122,14 @@ def build_city_day_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 CITY_DAY_AQI_SQL = f"SELECT * FROM {sql.city_days()}"
 
 
+def city_day_aqi_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily city table with each station hour counted once, and for its own city only."""
+    return rollups.city_days_of(inputs.STATION_HOURS.read(spark, data_dir), key_columns=LOCATION)
+
+
+CITY_DAYS_COUNTED_ONCE_SQL = f"SELECT * FROM {sql.city_days(key=sql.LOCATION)}"
+
+
 def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the raw table and all seven derived tables; returns the daily city table."""
     landing_root = unpack_landing(spark, data_dir)
@@ -144,5 +152,6 @@ SORTED_STAR_SQL = f"""
 SELECT row_number() OVER (
            ORDER BY country, {sql.STATION}, measurement_time, latitude, longitude, {sql.VALUES}
        ) AS sort_position,
-       (hour(measurement_time) + 1)::INT AS aqi_hour, *, {sql.aqi()} AS aqi
+       measurement_time, (hour(measurement_time) + 1)::INT AS aqi_hour,
+       {sql.LOCATION}, {sql.VALUES}, {sql.aqi()} AS aqi
 FROM {sql.paired("station_hours")}"""

@@ -15,7 +15,8 @@ _DEFAULT_STATION_READINGS = """(
     WHERE country = 'India' AND state = 'Suvarnel_Territory'
       AND station = 'Weaver''s Gate, Suvarnel - QVAB')"""
 
-_AT_REQUESTED_SNAPSHOT = "r.city = h.city AND r.station = h.station AND measurement_time = idx_record_ts"
+_AT_REQUESTED_SNAPSHOT = """r.city = h.city AND r.station = h.station
+    AND measurement_time = idx_record_ts"""
 
 
 def first_readings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -36,7 +37,8 @@ def first_city_hours(spark: SparkSession, data_dir: str, n: int = 100) -> DataFr
 
 
 FIRST_CITY_HOURS_SQL = f"""
-SELECT (row_number() OVER (ORDER BY state, city, measurement_time, country))::INT AS list_position, *
+SELECT (row_number() OVER (ORDER BY state, city, measurement_time, country))::INT
+           AS list_position, *
 FROM {sql.city_hours()} QUALIFY list_position <= 100"""
 
 
@@ -95,7 +97,7 @@ SELECT request_id, measurement_time, {sql.calendar("measurement_time", 1)}, l.*
 FROM (
     SELECT DISTINCT request_id, measurement_time, latitude, longitude
     FROM dashboard_requests r JOIN station_hours h ON {_AT_REQUESTED_SNAPSHOT}) found
-JOIN {sql.LOCATIONS} l ON {sql.same("latitude, longitude", "found", "l")}"""
+JOIN {sql.LOCATIONS} l ON {sql.same(sql.COORDINATES, "found", "l")}"""
 
 
 def city_hour_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +113,17 @@ JOIN {sql.city_hours()} h ON r.city = h.city AND r.measurement_time = h.measurem
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY h.state, h.country) <= 100"""
 
 
+def city_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily city row for each requested state, city and date."""
+    daily = rollups.city_days_of(inputs.STATION_HOURS.read(spark, data_dir))
+    return lookups.requested_city_days(inputs.DASHBOARD_REQUESTS.read(spark, data_dir), daily)
+
+
+REQUESTED_CITY_DAYS_SQL = f"""
+SELECT request_id, d.*
+FROM dashboard_requests JOIN {sql.city_days()} d USING (state, city, measurement_date)"""
+
+
 def station_aqi_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the station's last usable index at the chosen moment, and its age."""
     requests = inputs.DASHBOARD_REQUESTS.read(spark, data_dir)

@@ -21,8 +21,13 @@ def predict_bad_air_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.bad_air_day(inputs.STATION_HOURS.read(spark, data_dir)).predictions
 
 
+def warn_bad_air_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active station's probability of reaching the red bands on the day after the data end."""
+    return forecasts.bad_air_tomorrow(inputs.STATION_HOURS.read(spark, data_dir))
+
+
 def estimate_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for missing fine-particle values, and for held-out ones to judge them by."""
+    """Estimates for missing fine-particle values, and for held-out ones that show their error."""
     return imputation.estimate_pm25(inputs.STATION_HOURS.read(spark, data_dir)).predictions
 
 

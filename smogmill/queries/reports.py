@@ -202,12 +202,12 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_SITES_SQL = f"""
 WITH sites AS (SELECT DISTINCT latitude, longitude FROM station_hours WHERE {_IS_SITE})
-SELECT latitude, longitude, point_lat AS neighbour_latitude, point_lon AS neighbour_longitude,
-       {_DISTANCE_TO_POINT} AS distance_km,
+SELECT latitude, longitude,
        (row_number() OVER (
            PARTITION BY latitude, longitude ORDER BY distance_km, point_lat, point_lon
-       ))::INT AS neighbour_rank
-FROM sites, sites AS others(point_lat, point_lon)
+       ))::INT AS neighbour_rank,
+       point_lat AS neighbour_latitude, point_lon AS neighbour_longitude, distance_km
+FROM (SELECT *, {_DISTANCE_TO_POINT} AS distance_km FROM sites, sites others(point_lat, point_lon))
 WHERE latitude <> point_lat OR longitude <> point_lon
 QUALIFY neighbour_rank <= 3"""
 

@@ -5,6 +5,7 @@ statements of each rule.
 """
 
 LOCATION = "country, state, city, station, latitude, longitude"
+COORDINATES = "latitude, longitude"
 STATION = "state, city, station"
 LINEAGE = "_stg_file_name, _stg_file_load_ts, _stg_file_md5, _copy_data_ts"
 VALUES = "pm25_avg, pm10_avg, so2_avg, no2_avg, nh3_avg, co_avg, o3_avg"
@@ -41,7 +42,8 @@ def as_number(text: str) -> str:
 
 def reading_value(text: str) -> str:
     """A reading as 0, an integer or null."""
-    return f"CASE WHEN coalesce({text}, 'NA') = 'NA' THEN 0 ELSE round({as_number(text)})::BIGINT END"
+    rounded = f"round({as_number(text)})::BIGINT"
+    return f"CASE WHEN coalesce({text}, 'NA') = 'NA' THEN 0 ELSE {rounded} END"
 
 
 def feed_time(text: str) -> str:
@@ -105,7 +107,12 @@ HEADERS = f"""(
                            THEN TRY_CAST(body AS JSON) END AS document
             FROM landing_files)))"""
 
-NEW_HEADERS = f"(SELECT * FROM {HEADERS} ANTI JOIN raw_snapshots USING (_stg_file_name, _stg_file_md5))"
+NEW_HEADERS = f"""(
+    SELECT * FROM {HEADERS} ANTI JOIN raw_snapshots USING (_stg_file_name, _stg_file_md5))"""
+
+HAS_READABLE_COORDINATES = r"""
+    regexp_full_match(coalesce(latitude, '0'), '-?[0-9]{1,4}(\.[0-9]+)?')
+    AND regexp_full_match(coalesce(longitude, '0'), '-?[0-9]{1,4}(\.[0-9]+)?')"""
 
 RAW_WITH_NEW_FILES = f"""(
     SELECT * FROM raw_snapshots
@@ -131,22 +138,24 @@ def records(raw: str) -> str:
     return f"(SELECT * EXCLUDE (json_data), unnest({elements}) AS record FROM {raw})"
 
 
-def cleaned(raw: str) -> str:
-    """The readings of a raw table."""
+def current_records(raw: str) -> str:
+    """The records of the winning files, their fields as text."""
 
     def fields(names: str) -> str:
         return ", ".join(f"record ->> '{name}' AS {name}" for name in names.split(", "))
 
-    pattern = r"-?[0-9]{1,4}(\.[0-9]+)?"
+    return f"""(
+        SELECT id, idx_record_ts, {fields(LOCATION)},
+               {fields("pollutant_id, pollutant_max, pollutant_min, pollutant_avg")}, {LINEAGE}
+        FROM {records(f"(SELECT * FROM {ranked_files(raw)} WHERE file_rank = 1)")})"""
+
+
+def cleaned(raw: str) -> str:
+    """The readings of a raw table."""
     return f"""(
         SELECT * REPLACE (round(latitude::DECIMAL(38, 25), 7)::DECIMAL(12, 7) AS latitude,
                           round(longitude::DECIMAL(38, 25), 7)::DECIMAL(12, 7) AS longitude)
-        FROM (
-            SELECT id, idx_record_ts, {fields(LOCATION)},
-                   {fields("pollutant_id, pollutant_max, pollutant_min, pollutant_avg")}, {LINEAGE}
-            FROM {records(f"(SELECT * FROM {ranked_files(raw)} WHERE file_rank = 1)")})
-        WHERE regexp_full_match(coalesce(latitude, '0'), '{pattern}')
-          AND regexp_full_match(coalesce(longitude, '0'), '{pattern}'))"""
+        FROM {current_records(raw)} WHERE {HAS_READABLE_COORDINATES})"""
 
 
 def pivoted(readings: str) -> str:
@@ -166,21 +175,22 @@ def transformed(readings: str) -> str:
         WHERE {each("{v} IS NOT NULL", " AND ")})"""
 
 
-def paired(hours: str) -> str:
-    """Each station hour under every location that has its coordinates."""
+def paired(hours: str, key: str = COORDINATES) -> str:
+    """Each station hour under every location that has its key."""
     return f"""(
         SELECT h.idx_record_ts AS measurement_time, l.*, {VALUES}
-        FROM {hours} h
-        JOIN (SELECT DISTINCT {LOCATION} FROM {hours}) l ON {same("latitude, longitude", "h", "l")})"""
+        FROM {hours} h JOIN (SELECT DISTINCT {LOCATION} FROM {hours}) l ON {same(key, "h", "l")})"""
 
 
 def _rounded_ratio(top: str, bottom: str) -> str:
     return f"(sign({top}) * ((2 * abs({top}) + {bottom}) // (2 * {bottom})))::BIGINT"
 
 
-def _hourly_millionths(hours: str) -> str:
+def _hourly_millionths(hours: str, key: str = COORDINATES) -> str:
     means = each(_rounded_ratio("sum({v}) * 1000000", "count(*)") + " AS {v}")
-    return f"(SELECT measurement_time, country, state, city, {means} FROM {paired(hours)} GROUP BY ALL)"
+    return f"""(
+        SELECT measurement_time, country, state, city, {means}
+        FROM {paired(hours, key)} GROUP BY ALL)"""
 
 
 def city_hours(hours: str = "station_hours") -> str:
@@ -192,14 +202,14 @@ def city_hours(hours: str = "station_hours") -> str:
         FROM (SELECT * REPLACE ({means}) FROM {_hourly_millionths(hours)}))"""
 
 
-def city_days(hours: str = "station_hours") -> str:
+def city_days(hours: str = "station_hours", key: str = COORDINATES) -> str:
     """The daily city table."""
     means = each(_rounded_ratio("sum({v})", "count(*) * 1000000") + " AS {v}")
     return f"""(
         SELECT *, {SCORES}
         FROM (
             SELECT measurement_time::DATE AS measurement_date, country, state, city, {means}
-            FROM {_hourly_millionths(hours)} GROUP BY ALL))"""
+            FROM {_hourly_millionths(hours, key)} GROUP BY ALL))"""
 
 
 def city_days_from_raw(raw: str) -> str:

@@ -50,7 +50,9 @@ def stream_station_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(stations.keep_station_scores, readings, tables.STATION_SCORES)
 
 
-STATION_SCORES_SQL = f"SELECT *, {sql.SCORES} FROM {sql.transformed('pollutant_readings')}"
+STATION_SCORES_SQL = f"""
+SELECT * EXCLUDE (n_records), {sql.SCORES}, n_records
+FROM {sql.transformed("pollutant_readings")}"""
 
 
 def stream_city_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:

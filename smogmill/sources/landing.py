@@ -37,7 +37,7 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """
     root = Folder(spark, root).uri
     stored = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    stored = _in_few_tasks(stored, stored.count())
+    stored = stored.coalesce(_tasks(spark, stored.count()))
     return _as_landed(stored.unionByName(_empty_files(spark, root, pattern)), root)
 
 
@@ -51,7 +51,7 @@ def stream_files(
     reader = reader.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
-    return _as_landed(_in_few_tasks(reader.load(root), files_per_batch), root)
+    return _as_landed(reader.load(root).coalesce(_tasks(spark, files_per_batch)), root)
 
 
 def with_body(files: DataFrame) -> DataFrame:
@@ -82,21 +82,15 @@ def write_files(files: DataFrame, root: str) -> int:
     folder.create()
     micros = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None)
     pending = files.select("file_name", "body", micros.cast("bigint").alias("modified_micros"))
-    # Writing costs by the file, not by the byte, so use every core even for few bytes.
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    counts = pending.repartition(tasks, "file_name").mapInArrow(
+    counts = pending.repartition(_tasks(files.sparkSession, files.count()), "file_name").mapInArrow(
         partial(_write_batches, folder.uri), "n_written bigint"
     )
     return counts.agg(F.sum("n_written")).first()[0] or 0
 
 
-def _in_few_tasks(stored: DataFrame, n_files: int) -> DataFrame:
-    """By default a task gets 32 files, however small; handing them to Python would cost more."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.coalesce(max(cores, n_files // _FILES_PER_TASK))
+def _tasks(spark: SparkSession, n_files: int) -> int:
+    """Work goes by the file here, not by the byte, and each task pays for starting Python."""
+    return max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
 
 
 def _as_landed(stored: DataFrame, root: str) -> DataFrame:
@@ -158,8 +152,8 @@ def _list_batches(
             yield entry
             return
         for info in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['name']}")):
-            is_wanted = not info.is_file or (info.size == 0 and fnmatchcase(info.base_name, pattern))
-            if is_wanted and not info.base_name.startswith(_HIDDEN_PREFIXES):
+            is_wanted = info.size == 0 and fnmatchcase(info.base_name, pattern)
+            if (is_wanted or not info.is_file) and not info.base_name.startswith(_HIDDEN_PREFIXES):
                 name = posixpath.join(entry["name"], info.base_name)
                 child = (name, not info.is_file, (info.mtime_ns or 0) // 1_000_000)
                 yield from expand(dict(zip(fields, child)), level + 1)

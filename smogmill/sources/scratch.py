@@ -60,8 +60,12 @@ def session_table(rows: DataFrame, name: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the several jobs of one block. Lost partitions are recomputed."""
+    """Cache rows for the several jobs of one block. Lost partitions are recomputed.
+
+    The cache is filled at once, or jobs that start together would each begin to fill it.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -138,8 +138,7 @@ class Warehouse:
         return f"{self.root}/state/staged/{table.name}"
 
     def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items())
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.createDataFrame([], ddl(table.columns)).limit(0)
 
 
 def _update_note(table: Table) -> str:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 The feed may be late by any amount, so no job uses a watermark, and none keeps history in the state
-store, where it could never expire. Instead a batch is reduced and appended to a table partitioned by
-date, under its batch id, and the dates it touched are recomputed from there. A repeated batch
+store, where it could never expire. Instead a batch is reduced and appended, under its batch id, to
+a table partitioned by date, and the dates it touched are recomputed from there. A repeated batch
 replaces itself, which makes the results exactly-once; quiet dates cost nothing.
 
 Every job returns its running query. With an `interval` such as "30 minutes" it runs until stopped;

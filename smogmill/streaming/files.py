@@ -8,7 +8,9 @@ from smogmill.sources.warehouse import Warehouse
 from smogmill.streaming import runner
 
 
-def ingest_raw(files: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def ingest_raw(
+    files: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each valid file to the raw table once. Invalid files hold up no others."""
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:

@@ -38,6 +38,7 @@ PLACES = [
     Place("Far", "Line", "West of the date line", "5.01", "179.97", "Elsewhere"),
     Place("Far", "Line", "East of the date line", "5.03", "-180", "Elsewhere"),
     Place("Far", "Void", "Off the globe", "1234.5", "-9999.9999999", "Elsewhere"),
+    *(Place("North", f"Town {number}", "Position unknown", None, None) for number in range(4)),
 ]
 FEED_PLACES = [
     *PLACES[:7],
@@ -179,7 +180,8 @@ def _document(dice: random.Random, time: datetime) -> str:
         for pollutant_id in dice.choices(POLLUTANT_IDS, k=10):
             record = place._asdict() | {"last_update": stamp, "pollutant_id": pollutant_id}
             record |= {"pollutant_avg": _text(dice), "pollutant_min": _text(dice)}
-            records.append(record | dice.choice(dirt) if records and dice.random() < 0.2 else record)
+            is_dirty = records and dice.random() < 0.2
+            records.append(record | dice.choice(dirt) if is_dirty else record)
     records += dice.choice([[], [None], [5, "text", [1], {}, None]])
     return json.dumps({"version": "1.0", "total": len(records), "records": records}, indent=1)
 
@@ -208,8 +210,7 @@ def _landing_files(dice: random.Random, raw: list[dict]) -> list[dict]:
     bodies |= {"deep/er/empty.json.gz": "", "deep/er/and/empty.json": ""}
     first = datetime(2024, 3, 9, 23, tzinfo=UTC)
     return [
-        {"file_name": name, "modified_at": first + dice.choice([-900, 0, 2, 5]) * HOUR, "body": body}
-        for name, body in bodies.items()
+        (name, first + dice.choice([-900, 0, 2, 5]) * HOUR, body) for name, body in bodies.items()
     ]
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from smogmill.schema import POLLUTANTS, TIME, VALUES, Columns
+from smogmill.schema import POLLUTANTS, TIME, VALUES, Columns, ddl
 from smogmill.sources import inputs
 
 ARROW_TYPES = {
@@ -79,15 +79,16 @@ def arrow_table(columns: Columns, rows: list) -> pa.Table:
 
 def frame(spark: SparkSession, columns: Columns, rows: list) -> DataFrame:
     """Rows, as dicts or tuples, as a DataFrame."""
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-    return spark.createDataFrame(arrow_table(columns, rows), schema)
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def hours_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return frame(spark, inputs.STATION_HOURS.columns, rows)
 
 
-def write_input(folder: Path, table: inputs.InputTable, rows: list, part: int | None = None) -> None:
+def write_input(
+    folder: Path, table: inputs.InputTable, rows: list, part: int | None = None
+) -> None:
     """Store rows as an input table, or as one more file of it."""
     path = folder / f"{table.name}.parquet"
     if part is not None:

@@ -1,4 +1,4 @@
-"""Comparing results, and stopping jobs at chosen points."""
+"""Comparing results, looking at plans, and stopping jobs at chosen points."""
 
 import math
 from collections import Counter
@@ -10,7 +10,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from smogmill.sources import inputs
 from smogmill.sources.tables import Table
@@ -57,6 +58,32 @@ def assert_matches(rows: DataFrame, expected: pa.Table) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_plans() -> Iterator[list[str]]:
+    """Collect the plans of everything that is checkpointed or written in the block."""
+    plans = []
+
+    def recording(action, rows_of):
+        def record_and_run(target, *arguments, **options):
+            plans.append(plan_of(rows_of(target)))
+            return action(target, *arguments, **options)
+
+        return record_and_run
+
+    checkpoint = recording(ClassicDataFrame.checkpoint, lambda rows: rows)
+    parquet = recording(DataFrameWriter.parquet, lambda writer: writer._df)
+    with (
+        mock.patch.object(ClassicDataFrame, "checkpoint", checkpoint),
+        mock.patch.object(DataFrameWriter, "parquet", parquet),
+    ):
+        yield plans
+
+
 def table_folder(warehouse: Warehouse, table: Table) -> Path:
     return Path(warehouse.root.removeprefix("file:"), table.path)
 

@@ -65,7 +65,8 @@ def test_a_station_keeps_its_identity_through_many_moves_and_renamings(spark):
     places = [Place(station=f"Name {n // 2}", latitude=f"{(n + 1) // 2}e-2") for n in range(400)]
     rows = [station_hour(NOON + timedelta(days=n), place) for n, place in enumerate(places)]
     found = stations.identities(hours_frame(spark, rows))
-    assert bag(found, "identity_id", "n_locations", "current_station") == {(1, 400, "Name 199"): 400}
+    identities = bag(found, "identity_id", "n_locations", "current_station")
+    assert identities == {(1, 400, "Name 199"): 400}
 
 
 def test_correlations_of_large_steady_values(spark):
@@ -117,11 +118,11 @@ def test_small_station_counts_are_exact(spark, awkward_data):
 
 def test_large_station_counts_are_close_and_ignore_repeats_and_order(spark):
     n_stations = 90_000
+    constants = {"state": "North", "city": "Alder", "pollutant_id": "CO", "pollutant_avg": "5"}
     readings = spark.range(n_stations).select(
         F.lit("2024-03-01").cast("timestamp_ntz").alias(TIME),
         F.col("id").cast("string").alias("station"),
-        *(F.lit(text).alias(name) for name, text in [("state", "North"), ("city", "Alder")]),
-        *(F.lit(text).alias(name) for name, text in [("pollutant_id", "CO"), ("pollutant_avg", "5")]),
+        *(F.lit(text).alias(name) for name, text in constants.items()),
     )
     estimates = bag(sketches.reporting_stations(readings), "n_stations")
     assert all(estimate == pytest.approx(n_stations, rel=0.03) for (estimate,) in estimates)

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from smogmill.functions import scoring
 from smogmill.models import backtest, bias, faults, forecasts, imputation, profiles
 from smogmill.queries import sql
 from smogmill.schema import STATION, TIME, VALUES
 from smogmill.sources import inputs
+from smogmill.sources.warehouse import dates_of
 from tests.builders import Place, at, hours_frame, station_hour
 from tests.checks import assert_matches, bag, run_sql, tuples
 
@@ -60,6 +62,7 @@ MODELS = {
     ),
 }
 each_model = pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
+each_solver = pytest.mark.parametrize("cells_per_task", [10**6, 15], ids=["in task", "on cluster"])
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +125,20 @@ def test_predictions_do_not_depend_on_the_values_they_predict(spark, sample_data
     assert_matches(first_day(altered), original)
 
 
+def test_warnings_for_tomorrow_beat_the_base_rate(spark, sample_data):
+    hours = inputs.STATION_HOURS.read(spark, str(sample_data / "sf0.01"))
+    tomorrow = max(dates_of(hours))
+    is_known = F.col(TIME).cast("date") < tomorrow
+    warnings = forecasts.bad_air_tomorrow(hours.where(is_known))
+    assert set(bag(warnings, "measurement_date")) == {(tomorrow,)}
+
+    peaks = hours.where(~is_known).groupBy(*STATION).agg(F.max(scoring.aqi()).alias("peak"))
+    outcomes = tuples(warnings.join(peaks, list(STATION)), "probability", F.col("peak") > 200)
+    probability, is_bad = np.array(outcomes).T
+    assert len(outcomes) > 50
+    assert np.mean((probability - is_bad) ** 2) < 0.7 * is_bad.var()
+
+
 def test_the_latest_fifth_of_the_dates_is_held_out(spark):
     rows = [station_hour(f"2024-03-{day:02}") for day in (1, 2, 3, 4, 10, 20)]
     assert backtest.first_test_date(hours_frame(spark, rows[1:])) == date(2024, 3, 20)
@@ -146,7 +163,7 @@ def least_squares_factors(readings: list[tuple]) -> dict[tuple, tuple]:
     }
 
 
-@pytest.mark.parametrize("cells_per_task", [10**6, 15], ids=["within tasks", "across the cluster"])
+@each_solver
 def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, cells_per_task):
     dice = random.Random(8)
     two_chains = [
@@ -155,14 +172,15 @@ def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, cells_per_
         for day, value in [(n, dice.randrange(5, 500)), (n + 1, dice.randrange(5, 500))]
     ]
     hours = awkward_hours.union(hours_frame(spark, two_chains))
-    expected = least_squares_factors(tuples(hours.where("pm25_avg > 0"), *STATION, TIME, "pm25_avg"))
+    reported = tuples(hours.where("pm25_avg > 0"), *STATION, TIME, "pm25_avg")
+    expected = least_squares_factors(reported)
     found = tuples(bias.bias_factors(hours, cells_per_task))
     assert len(found) == len(expected)
     for row in found:
         assert row[3:] == pytest.approx(expected[row[:3]], rel=1e-9)
 
 
-@pytest.mark.parametrize("cells_per_task", [10**6, 15], ids=["within tasks", "across the cluster"])
+@each_solver
 def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch, cells_per_task):
     monkeypatch.setattr(bias, "_step_limit", lambda n_stations: 5)
     hours = spark.range(300_000, numPartitions=1).select(
@@ -179,10 +197,8 @@ def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch,
 def station_with_peak(name: str, peak_hour: int, dice: random.Random, n_hours: int = 24):
     scale, place = dice.randrange(50, 200), Place(station=name)
     shape = [2 + math.cos((hour - peak_hour) * math.pi / 12) for hour in range(n_hours)]
-    return [
-        station_hour(START + timedelta(hours=hour), place, round(scale * (level + dice.random() / 5)))
-        for hour, level in enumerate(shape)
-    ]
+    indices = enumerate(round(scale * (level + dice.random() / 5)) for level in shape)
+    return [station_hour(START + timedelta(hours=hour), place, index) for hour, index in indices]
 
 
 def test_clusters_follow_the_shape_of_the_day_not_its_level(spark):
@@ -247,7 +263,8 @@ def test_faults_are_flagged_and_a_shared_smog_peak_is_not(spark):
     ]
     found = faults.detect_faults(hours_frame(spark, rows + rows[:50]))
     flagged = tuples(found, "station", "pollutant", "hour_start", "fault", "expected")
-    assert sorted((*row[:2], (row[2] - START) // timedelta(hours=1), row[3]) for row in flagged) == [
+    by_hour = [(*row[:2], (row[2] - START) // timedelta(hours=1), row[3]) for row in flagged]
+    assert sorted(by_hour) == [
         ("A", "PM25", 30, "spike"),
         ("Alone", "PM10", 31, "spike"),
         ("B", "SO2", 50, "drop"),

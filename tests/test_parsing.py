@@ -1,4 +1,4 @@
-"""Numbers, times and documents as the feed delivers them. Broken texts are made up for the tests."""
+"""Numbers, times and documents of the feed. Broken texts are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +64,8 @@ def test_a_document_is_exactly_one_json_value(spark):
     expected = dict.fromkeys(["{}", ' {"a": [1]}\n', "[]", "null", "0", '"x"'], True)
     broken = ["", " ", "{", "{} x", "{}{}", "{}, 1", "{}]", "{}, 1]", "{'a': 1}", "NaN", "01", None]
     expected |= dict.fromkeys(broken, False)
-    assert applied(spark, lambda text: documents.parse_whole(text).isNotNull(), expected) == expected
+    found = applied(spark, lambda text: documents.parse_whole(text).isNotNull(), expected)
+    assert found == expected
 
 
 def test_json_numbers_keep_their_text(spark):
@@ -86,7 +87,7 @@ def test_strings_that_look_like_fields_are_left_alone(spark):
 
 def test_records_that_are_no_objects_keep_their_place(spark):
     expected = {
-        '{"records": [{"value": "a"}, 5, null, [1], {"Value": "b"}]}': ["a", None, None, None, None],
+        '{"records": [{"value": "a"}, 5, null, [1], {"Value": "b"}]}': ["a", *[None] * 4],
         '{"records": []}': [],
         '{"records": {"value": "a"}}': None,
         '{"records": [{"value": "a"}, {"val': None,

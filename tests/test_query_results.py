@@ -1,11 +1,13 @@
 """Every query against the plain SQL beside it, on sample data and on a heap of edge cases."""
 
+import re
+
 import pytest
 
 from smogmill.queries import catalog, lookups
 from smogmill.sources import inputs
 from tests.builders import write_input
-from tests.checks import assert_matches, bag, run_sql
+from tests.checks import assert_matches, bag, plan_of, recording_plans, run_sql
 
 QUERIES = catalog.all_queries()
 
@@ -15,6 +17,10 @@ OPEN_COLUMNS = {
     *("id", "_copy_data_ts", "stored_bytes"),
 }
 
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+# Fine only for numbering the few rows that a limit has left.
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+
 
 def _statements() -> dict[str, str]:
     """Each query's SQL, which is the constant that follows it in its module."""
@@ -56,8 +62,12 @@ def test_on_edge_cases(spark, awkward_data, as_on_a_cluster, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, no_data, name):
-    rows = QUERIES[name](spark, no_data)
+def test_on_empty_tables_and_for_unscalable_steps(spark, no_data, name):
+    with recording_plans() as plans:
+        rows = QUERIES[name](spark, no_data)
+    for plan in (*plans, plan_of(rows)):
+        assert not re.search(UNSCALABLE, plan)
+        assert name.startswith("first_") or not re.search(UNPARTITIONED_WINDOW, plan)
     if name in STATEMENTS:
         assert_matches(rows, run_sql(STATEMENTS[name], no_data))
     else:

@@ -64,8 +64,8 @@ def test_what_is_set_aside_is_named(built):
 
 
 def test_city_tables(built):
-    hourly = bag(built.read(tables.CITY_HOURS), F.hour("measurement_time"), "city", *VALUES, *SCORES)
-    assert hourly == {
+    hourly = built.read(tables.CITY_HOURS)
+    assert bag(hourly, F.hour("measurement_time"), "city", *VALUES, *SCORES) == {
         (10, "Alder", 78, 35, 11, 12, 8.5, 38.5, 4, "PM25", 78): 1,
         (11, "Alder", 121, 90, 8, 30, 6, 40, 10, "PM25", 121): 1,
         (11, "Birch", 30, 45, 0, 0, 0, 20, 0, "PM10", 0): 1,
@@ -105,7 +105,8 @@ def test_the_export_is_sorted_across_files_and_replaces_nothing(built, tmp_path,
     files = sorted(folder.glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1
-    assert [(row["sort_position"], row["aqi"]) for row in rows] == [(1, 0), (2, 100), (3, 70), (4, 121)]
+    assert [row["sort_position"] for row in rows] == [1, 2, 3, 4]
+    assert [row["aqi"] for row in rows] == [0, 100, 70, 121]
     with pytest.raises(AnalysisException, match="already exists"):
         export.export_sorted(derive.stored_star(built), str(folder))
 

@@ -90,7 +90,8 @@ def test_location_keys_differ_exactly_when_coordinates_do(spark):
     edges = [None, "0", "0.0000001", "-90", "90", "90.0000001", "-180", "180", "-99999.9999999"]
     places = [Place(latitude=a, longitude=b) for a, b in product(edges, repeat=2)]
     renamed = [place._replace(station="Renamed") for place in places]
-    dimension = star.location_dim(hours_frame(spark, [station_hour(TEN, p) for p in places + renamed]))
+    hours = hours_frame(spark, [station_hour(TEN, place) for place in places + renamed])
+    dimension = star.location_dim(hours)
     keys = bag(dimension, "location_pk")
     assert (None,) not in keys
     assert len(keys) == len(bag(dimension, "location_pk", *COORDINATES)) == len(places)
@@ -133,7 +134,8 @@ def test_hourly_means_round_halves_away_from_zero(spark):
     # 1/128 is 0.0078125, exactly between two millionths.
     rows = [station_hour(TEN, MILL, (1, -1, 128 * 10**9 + 1, 0, 0, 0, 0))]
     rows += [station_hour(TEN, MILL, (0,) * 7)] * 127
-    means = tuples(rollups.city_hours_of(hours_frame(spark, rows)), "pm25_avg", "pm10_avg", "so2_avg")
+    hourly = rollups.city_hours_of(hours_frame(spark, rows))
+    means = tuples(hourly, "pm25_avg", "pm10_avg", "so2_avg")
     assert means == [(Decimal("0.007813"), Decimal("-0.007813"), Decimal("1000000000.007813"))]
 
 

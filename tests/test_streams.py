@@ -62,9 +62,10 @@ def test_late_rows_and_a_stop_in_mid_batch_change_nothing(warehouse, tmp_path, j
     result, last_written, statement = JOBS[job]
     dice = random.Random(3)
     if job is stations.keep_station_scores:
-        feed, rows = Feed(warehouse, tmp_path, job, inputs.POLLUTANT_READINGS), awkward.readings(dice)
+        table, rows = inputs.POLLUTANT_READINGS, awkward.readings(dice)
     else:
-        feed, rows = Feed(warehouse, tmp_path, job), awkward.station_hours(dice)
+        table, rows = inputs.STATION_HOURS, awkward.station_hours(dice)
+    feed = Feed(warehouse, tmp_path, job, table)
     scattered, others = rows[:100], rows[100:]
     late_day = [row for row in others if row["idx_record_ts"].day == 9]
     on_time = [row for row in others if row["idx_record_ts"].day != 9]
