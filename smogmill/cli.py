@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogmill import adhoc
 from smogmill.operators import ingest
 from smogmill.plans import derive, export, land, load, rebuild, revise
 from smogmill.queries import catalog
@@ -66,7 +67,7 @@ def _load(arguments: argparse.Namespace) -> int:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Bring the derived tables up to date with the raw table."""
-    derive.refresh(_warehouse(arguments))
+    derive.refresh(_existing(arguments))
 
 
 def _catch_up(arguments: argparse.Namespace) -> None:
@@ -87,7 +88,7 @@ def _adopt(arguments: argparse.Namespace) -> None:
 
 def _revise(arguments: argparse.Namespace) -> None:
     """Merge snapshot_revisions into adopted station hours and refresh the derived tables."""
-    warehouse = _warehouse(arguments)
+    warehouse = _existing(arguments)
     deliveries = inputs.SNAPSHOT_REVISIONS.read(warehouse.spark, arguments.data_dir)
     revise.merge_revisions(warehouse, deliveries)
     derive.refresh(warehouse)
@@ -108,17 +109,25 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _trend(arguments: argparse.Namespace) -> None:
     """Show one station's values and index through one day."""
     selection = (arguments.state, arguments.city, arguments.station, arguments.date)
-    _deliver(Dashboard(_warehouse(arguments)).trend(*selection), arguments)
+    _deliver(Dashboard(_existing(arguments)).trend(*selection), arguments)
 
 
 def _map(arguments: argparse.Namespace) -> None:
     """Show every station of the newest snapshot with its index and colour."""
-    _deliver(Dashboard(_warehouse(arguments)).latest_map(), arguments)
+    _deliver(Dashboard(_existing(arguments)).latest_map(), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL over the stored tables, with the scoring rules as functions."""
+    warehouse = _existing(arguments)
+    adhoc.register_functions(warehouse.spark)
+    adhoc.register_tables(warehouse)
+    _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
 def _export(arguments: argparse.Namespace) -> None:
     """Write the facts with both dimensions to a new folder, sorted by place and time."""
-    export.export_sorted(derive.stored_star(_warehouse(arguments)), arguments.folder)
+    export.export_sorted(derive.stored_star(_existing(arguments)), arguments.folder)
 
 
 def _queries(_arguments: argparse.Namespace) -> None:
@@ -141,6 +150,10 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(arguments), arguments.warehouse)
 
 
+def _existing(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse.existing(_session(arguments), arguments.warehouse)
+
+
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         rows.write.mode("errorifexists").parquet(arguments.output)
@@ -186,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         trend.add_argument(name)
     trend.add_argument("date", type=date.fromisoformat, help="as 2024-03-01")
     add(_map, "warehouse", returns_rows=True)
+    add(_sql, "warehouse", returns_rows=True).add_argument("statement")
     add(_export, "warehouse").add_argument("folder")
 
     add(_queries)

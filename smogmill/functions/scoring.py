@@ -37,40 +37,47 @@ GASES_NEEDED = 2
 SUFFICIENT = 1 + GASES_NEEDED
 
 
-def _zero_filled(values: Sequence[str]) -> list[Column]:
-    zero = F.lit(0)
-    return [F.coalesce(value, zero) for value in values]
+def formulas(values: Sequence[str] = VALUES) -> dict[str, str]:
+    """The scoring rules as SQL, from which both the columns below and SQL functions are made."""
+    filled = {p: f"coalesce(`{name}`, 0)" for p, name in zip(POLLUTANTS, values, strict=True)}
+    largest = f"greatest({', '.join(filled.values())})"
+    labels = " ".join(f"WHEN {value} THEN '{p.label}'" for p, value in filled.items())
+    particles = " + ".join(f"int({value} > 0)" for p, value in filled.items() if p.is_particle)
+    gases = " + ".join(f"int({value} <> 0)" for p, value in filled.items() if not p.is_particle)
+    points = f"least({particles}, 1) + least({gases}, {GASES_NEEDED})"
+    return {
+        "largest_value": largest,
+        "prominent_pollutant": f"CASE {largest} {labels} END",
+        "particles_reported": particles,
+        "gases_reported": gases,
+        "sufficiency": points,
+        "aqi": f"if({points} = {SUFFICIENT}, {largest}, 0)",
+    }
 
 
 def largest_value(values: Sequence[str] = VALUES) -> Column:
     """The largest of the seven values."""
-    return F.greatest(*_zero_filled(values))
+    return F.expr(formulas(values)["largest_value"])
 
 
 def prominent_pollutant(values: Sequence[str] = VALUES) -> Column:
     """The label of the largest value. A pollutant is named even when there is no index."""
-    filled = _zero_filled(values)
-    largest = F.greatest(*filled)
-    labels = [F.when(value == largest, p.label) for p, value in zip(POLLUTANTS, filled)]
-    return F.coalesce(*labels)
+    return F.expr(formulas(values)["prominent_pollutant"])
 
 
 def particles_reported(values: Sequence[str] = VALUES) -> Column:
     """How many of the two particle values are positive."""
-    pairs = zip(POLLUTANTS, _zero_filled(values))
-    return sum((value > 0).cast("int") for p, value in pairs if p.is_particle)
+    return F.expr(formulas(values)["particles_reported"])
 
 
 def gases_reported(values: Sequence[str] = VALUES) -> Column:
     """How many of the five gas values are not zero. Unlike particles, negative gases count."""
-    pairs = zip(POLLUTANTS, _zero_filled(values))
-    return sum((value != 0).cast("int") for p, value in pairs if not p.is_particle)
+    return F.expr(formulas(values)["gases_reported"])
 
 
 def sufficiency(values: Sequence[str] = VALUES) -> Column:
     """0 to 3: one point for particles of either size, and one each for up to two gases."""
-    particles = F.least(particles_reported(values), F.lit(1))
-    return particles + F.least(gases_reported(values), F.lit(GASES_NEEDED))
+    return F.expr(formulas(values)["sufficiency"])
 
 
 def is_scored(values: Sequence[str] = VALUES) -> Column:
@@ -80,7 +87,7 @@ def is_scored(values: Sequence[str] = VALUES) -> Column:
 
 def aqi(values: Sequence[str] = VALUES) -> Column:
     """The largest value if there is enough data, else 0. A real index is always positive."""
-    return F.when(is_scored(values), largest_value(values)).otherwise(0)
+    return F.expr(formulas(values)["aqi"])
 
 
 def scores() -> dict[str, Column]:

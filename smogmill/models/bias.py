@@ -19,10 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogmill.functions import keys
 from smogmill.operators.components import label_components, lowest_connected
 from smogmill.operators.joins import join_null_safe
 from smogmill.operators.ordering import ascending, number_rows
-from smogmill.schema import STATE_CITY, STATION, STATION_COLUMNS, TIME, ddl
+from smogmill.schema import STATE_CITY, STATION, STATION_COLUMNS, ddl
 from smogmill.sources.scratch import as_table, freeze
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ CELLS_PER_TASK = 500_000
 TOLERANCE = 1e-12
 
 _RESULT = STATION_COLUMNS | {"n_rows": "bigint", "n_linked": "bigint", "bias_factor": "double"}
-_SNAPSHOT = ("city_id", TIME)
+_SNAPSHOT = ("city_id", "snapshot")
 
 
 class ConvergenceError(ArithmeticError):
@@ -47,7 +48,7 @@ def bias_factors(hours: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> Data
     """
     cells = freeze(
         hours.where(F.col("pm25_avg") > 0)
-        .groupBy(*STATION, TIME)
+        .groupBy(*STATION, keys.date_key().alias("snapshot"))
         .agg(F.count("*").alias("weight"), F.avg(F.log("pm25_avg")).alias("value"))
     )
     sizes = cells.groupBy(*STATE_CITY).count()
@@ -67,7 +68,7 @@ def _step_limit(n_stations: int) -> int:
 
 def _fit_in_task(cells: pd.DataFrame) -> pd.DataFrame:
     station, _ = pd.factorize(cells["station"], use_na_sentinel=False)
-    snapshot, _ = pd.factorize(cells[TIME])
+    snapshot, _ = pd.factorize(cells["snapshot"])
     weight = cells["weight"].to_numpy(float)
     n_rows, snapshot_weight = np.bincount(station, weight), np.bincount(snapshot, weight)
     first_in_snapshot = station[np.unique(snapshot, return_index=True)[1]]

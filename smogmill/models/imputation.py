@@ -10,6 +10,7 @@ from smogmill.models import backtest
 from smogmill.models.backtest import Backtest
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.schema import STATION, TIME, VALUES
+from smogmill.sources.scratch import freeze
 
 # A station's own ratio gets half weight once it rests on this many readings.
 HALF_TRUST_READINGS = 3
@@ -37,7 +38,7 @@ def estimate_pm25(hours: DataFrame) -> Backtest:
             *(F.avg(F.log(name)).alias(f"usual_{name}") for name in others),
         )
     )
-    rows = join_null_safe(usable, broadcast_if_small(usual), STATION, "left")
+    rows = join_null_safe(usable, broadcast_if_small(freeze(usual)), STATION, "left")
 
     time_of_day = F.hour(TIME) * (2 * math.pi / 24)
     features = {

@@ -120,7 +120,7 @@ def _choices_below(locations: DataFrame, parents: list[str], level: str) -> Data
 def _selected_sites(requests: DataFrame, star: Star) -> DataFrame:
     """Each distinct selection with the key of every location that bears its names."""
     locations = star.locations.select(*STATION, F.col("location_pk").alias("location_fk"))
-    sites = requests.select(*SELECTION).distinct().join(locations, list(STATION))
+    sites = freeze(requests.select(*SELECTION).distinct().join(locations, list(STATION)))
     # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
     return broadcast_if_small(sites).where(F.col(DATE) <= date.max)
 

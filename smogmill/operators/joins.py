@@ -9,16 +9,16 @@ from smogmill.sources.scratch import freeze
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Freeze and measure one side of a join, and mark it for broadcast if the session allows that.
+    """Measure one side of a join, and mark it for broadcast if it is within the session's limit.
 
     Spark cannot tell how small a derived table is, and would shuffle the large side while it finds
-    out. Above `spark.sql.autoBroadcastJoinThreshold` the join is shuffled as usual.
+    out. Above `spark.sql.autoBroadcastJoinThreshold` the join is shuffled as usual. Measuring reads
+    the rows, so freeze them first if they are costly to compute.
     """
-    frozen = freeze(rows)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
-    n_bytes = frozen.agg(F.sum(row_bytes)).first()[0] or 0
+    n_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(frozen) if n_bytes <= limit else frozen
+    return F.broadcast(rows) if n_bytes <= limit else rows
 
 
 def join_null_safe(

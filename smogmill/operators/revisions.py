@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.operators.rollups import CITY_DAY_KEY, CITY_HOUR_KEY, city_weights
 from smogmill.schema import CITY, LOCATION, SCORES, TIME, VALUES
+from smogmill.sources.scratch import freeze
 
 _DELIVERY = (TIME, "delivered_at")
 
@@ -23,11 +24,9 @@ def merge_deliveries(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     offered = revisions.groupBy(TIME).agg(F.max("delivered_at").alias("delivered_at"))
     held = stored.groupBy(TIME).agg(F.max("delivered_at").alias("_held"))
-    winners = broadcast_if_small(
-        offered.join(held, TIME, "left")
-        .where(F.isnull("_held") | (F.col("delivered_at") > F.col("_held")))
-        .select(*_DELIVERY)
-    )
+    is_newer = F.isnull("_held") | (F.col("delivered_at") > F.col("_held"))
+    newer = offered.join(held, TIME, "left").where(is_newer).select(*_DELIVERY)
+    winners = broadcast_if_small(freeze(newer))
     kept = join_null_safe(stored, winners.select(TIME), [TIME], "anti")
     return kept.unionByName(join_null_safe(revisions, winners, _DELIVERY, "semi"))
 

@@ -14,6 +14,7 @@ from smogmill.functions import clock, keys, scoring
 from smogmill.operators import star
 from smogmill.operators.joins import broadcast_if_small
 from smogmill.schema import CITY, COORDINATES, DATE, MEAN_TYPE, TIME, VALUES
+from smogmill.sources.scratch import freeze
 
 CITY_HOUR_KEY = ("measurement_time", *CITY)
 CITY_DAY_KEY = (DATE, *CITY)
@@ -34,10 +35,10 @@ def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
 
     The names at a key are counted first, so a fact meets one row per city instead of one per name.
     """
-    weights = broadcast_if_small(city_weights(locations))
+    weights = freeze(city_weights(locations))
     per_city = (
         _sum_up_crowded_keys(facts, weights)
-        .join(weights, F.col("location_fk") == F.col("location_pk"))
+        .join(broadcast_if_small(weights), F.col("location_fk") == F.col("location_pk"))
         .groupBy(F.col(TIME).alias("measurement_time"), *CITY)
         .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in _TOTALS))
     )

@@ -14,6 +14,7 @@ from smogmill.functions import clock, keys, scoring
 from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import CITY, COORDINATES, DATE, LOCATION, SCORES, TIME, VALUES
+from smogmill.sources.scratch import freeze
 
 
 def date_dim(hours: DataFrame) -> DataFrame:
@@ -73,10 +74,11 @@ class Star:
 
     def joined(self) -> DataFrame:
         """Each fact with its date row and with every location row that has its key."""
+        dates, locations = (broadcast_if_small(freeze(dim)) for dim in (self.dates, self.locations))
         return (
             self.fact.drop(TIME, DATE, *COORDINATES)
-            .join(broadcast_if_small(self.dates), F.col("date_fk") == F.col("date_pk"))
-            .join(broadcast_if_small(self.locations), F.col("location_fk") == F.col("location_pk"))
+            .join(dates, F.col("date_fk") == F.col("date_pk"))
+            .join(locations, F.col("location_fk") == F.col("location_pk"))
         )
 
     def sorted_by_place(self) -> DataFrame:

@@ -7,6 +7,7 @@ from smogmill.functions import clock, keys, numbers
 from smogmill.operators import transform
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.schema import LOCATION, TIME
+from smogmill.sources.scratch import freeze
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def conflicts(readings: DataFrame) -> DataFrame:
     text = F.col("pollutant_avg")
     kept_value = numbers.nearest_integer(F.col("kept_text"))
     hashed = readings.withColumn("_hash", keys.row_hash(reading))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    repeated = freeze(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
     return (
         join_null_safe(hashed, broadcast_if_small(repeated), ["_hash"], "semi")
         .groupBy(*reading, text)

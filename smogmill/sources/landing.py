@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -126,7 +127,7 @@ def _open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return arrow_fs.FileSystem.from_uri(quote(f"s3:{rest}" if scheme == "s3a" else uri, safe="/:@"))
 
 
 def _unpack_all(contents: pa.Array, compressed: pa.Array) -> pa.Array:

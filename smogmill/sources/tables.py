@@ -34,7 +34,7 @@ class Table:
         dated_by: the column whose date partitions the table; None for no partitions.
         sorted_by: the order inside a file, which lets filters skip row groups.
         append_only: whether rows arrive in batches and are never changed.
-        is_summary: whether a date has at most a few rows per place, and so fits one file.
+        is_compact: whether a date has at most a few rows per city, and so fits one file.
     """
 
     path: str
@@ -42,7 +42,7 @@ class Table:
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
     append_only: bool = False
-    is_summary: bool = False
+    is_compact: bool = False
 
     @property
     def layer(self) -> str:
@@ -115,7 +115,7 @@ CITY_DAYS = Table(
     "consumption/city_day_aqi",
     {DATE: "date"} | CITY_COLUMNS | VALUE_COLUMNS | SCORE_COLUMNS,
     DATE,
-    is_summary=True,
+    is_compact=True,
 )
 
 STATION_SCORES = Table(
@@ -133,7 +133,6 @@ EPISODES = Table(
     | dict.fromkeys(("episode_start", "episode_end"), "timestamp_ntz")
     | dict.fromkeys(("n_snapshots", "peak_aqi"), "bigint"),
     "episode_end",
-    is_summary=True,
 )
 CITY_PM_WINDOWS = Table(
     "live/city_pm_windows",
@@ -141,13 +140,18 @@ CITY_PM_WINDOWS = Table(
     | dict.fromkeys(("window_start", "window_end"), "timestamp_ntz")
     | {"n_readings": "bigint", "mean_pm25": "double", "max_pm25": "bigint"},
     "window_start",
-    is_summary=True,
+    is_compact=True,
 )
 
-# The state layer is what incremental jobs remember so that they need not reread all history.
-LOCATION_DAYS = Table(
-    "state/location_days", {DATE: "date"} | LOCATION_DIM.columns, DATE, is_summary=True
+PUBLISHED = (
+    *(RAW, READINGS, STATION_HOURS),
+    *(INVALID_FILES, UNREADABLE_RECORDS, UNREADABLE_STATION_HOURS),
+    *(DATE_DIM, LOCATION_DIM, FACT, CITY_HOURS, CITY_DAYS),
+    *(STATION_SCORES, STATION_BOARD, EPISODES, CITY_PM_WINDOWS),
 )
+
+# The state layer is what incremental jobs remember so that they need not reread all history.
+LOCATION_DAYS = Table("state/location_days", {DATE: "date"} | LOCATION_DIM.columns, DATE)
 PARTIAL_PIVOTS = Table(
     "state/partial_pivots",
     TIME_COLUMN | LOCATION_COLUMNS | VALUE_TEXT_COLUMNS | {"n_records": "bigint"},
@@ -163,9 +167,7 @@ ARRIVED_STATION_HOURS = Table(
 RED_READINGS = Table(
     "state/red_readings", STATION_COLUMNS | TIME_COLUMN | {"aqi": "bigint"}, TIME, append_only=True
 )
-EPISODE_PROGRESS = Table(
-    "state/episode_progress", EPISODES.columns, "episode_end", is_summary=True
-)
+EPISODE_PROGRESS = Table("state/episode_progress", EPISODES.columns, "episode_end")
 CITY_PM_PANES = Table(
     "state/city_pm_panes",
     dict.fromkeys(STATE_CITY, "string")
@@ -173,5 +175,5 @@ CITY_PM_PANES = Table(
     | dict.fromkeys(("n_readings", "sum_pm25", "max_pm25"), "bigint"),
     "pane_start",
     append_only=True,
-    is_summary=True,
+    is_compact=True,
 )

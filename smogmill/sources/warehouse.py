@@ -4,6 +4,7 @@ Parquet has no transactions. A warehouse therefore takes one writer per table at
 write here is safe to repeat after a stop.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection
 from datetime import date
@@ -16,12 +17,13 @@ from smogmill.functions import clock
 from smogmill.schema import DATE, TIME, ddl
 from smogmill.sources import scratch
 from smogmill.sources.folders import Folder
-from smogmill.sources.tables import Table
+from smogmill.sources.tables import PUBLISHED, Table
 
 Dates = Collection[date] | None
 """The dates that an operation covers; None stands for the whole table."""
 
 _BATCH = "batch"
+_DATE_FOLDER = re.compile(rf"{DATE}=(\d{{4}}-\d\d-\d\d)")
 
 
 def dates_of(rows: DataFrame, time: str = TIME) -> set[date]:
@@ -42,14 +44,22 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse with tables in it; a mistyped root would pass for an empty one."""
+        warehouse = cls(spark, root)
+        if not any(map(warehouse.has, PUBLISHED)):
+            raise FileNotFoundError(f"there is no warehouse in {warehouse.root}")
+        return warehouse
+
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
         return self._folder.has(table.path)
 
     def dates(self, table: Table) -> set[date]:
         """The dates for which the table has a partition."""
-        names = (name.partition("=") for name in self._folder.children(table.path))
-        return {date.fromisoformat(value) for column, _, value in names if column == DATE}
+        matches = map(_DATE_FOLDER.fullmatch, self._folder.children(table.path))
+        return {date.fromisoformat(match[1]) for match in matches if match}
 
     def read(self, table: Table, dates: Dates = None) -> DataFrame:
         """The table's rows; none if it was never written. Other dates are not even listed."""
@@ -163,7 +173,7 @@ def _writer(table: Table, rows: DataFrame, batch_id: int | None = None) -> DataF
 
     if not table.dated_by:
         rows = rows.hint("rebalance")
-    elif table.is_summary:
+    elif table.is_compact:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE)
     else:
         # Unlike `repartition`, rebalancing splits a heavy date over as many tasks as it needs.

@@ -30,11 +30,20 @@ def test_from_polls_to_the_dashboard(warehouse, landing_root, tmp_path, capsys):
 
     run("map", warehouse.root)
     assert "#FF0000" in capsys.readouterr().out
+    run("sql", warehouse.root, "SELECT sum(aqi) FROM aqi_fact")
+    assert "357" in capsys.readouterr().out
     selection = (MILL.state, MILL.city, MILL.station, "2024-03-01")
     run("trend", warehouse.root, *selection, "--output", tmp_path / "trend")
     assert pq.read_table(tmp_path / "trend")["aqi"].to_pylist() == [123, 234]
 
 
+@pytest.mark.parametrize("command", ["map", "refresh"])
+def test_a_mistyped_warehouse_is_an_error(tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        run(command, tmp_path / "typo")
+    assert not (tmp_path / "typo").exists()
+
+
 def test_revisions_streams_and_queries(warehouse, tmp_path, capsys):
     revision = station_hour("2024-03-01", MILL, 77, delivered_at=instant("2024-03-02"))
     write_input(tmp_path, inputs.STATION_HOURS, [station_hour("2024-03-01", MILL, 55)])

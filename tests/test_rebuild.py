@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from smogmill import adhoc
 from smogmill.plans import derive, export, rebuild
 from smogmill.schema import SCORES, VALUES
 from smogmill.serving import Dashboard
@@ -99,6 +100,17 @@ def test_selections_are_values_and_may_find_nothing(built, warehouse):
     assert Dashboard(warehouse).latest_map().isEmpty()
 
 
+def test_tables_and_rules_can_be_used_from_sql(spark, built):
+    adhoc.register_functions(spark)
+    assert "city_day_aqi" in adhoc.register_tables(built)
+    values = ", ".join(VALUES)
+    rescored = f"SELECT prominent_pollutant({values}), aqi({values}) FROM station_hours"
+    assert bag(spark.sql(rescored)) == bag(spark.table("aqi_fact"), *SCORES)
+
+    calls = "sufficiency(NULL, 1, 0, 0, 0, 0, 5), reading_value('NA'), reading_value('-2.5')"
+    assert tuples(spark.sql(f"SELECT {calls}, reading_value('2x5')")) == [(2, 0, -3, None)]
+
+
 def test_the_export_is_sorted_across_files_and_replaces_nothing(built, tmp_path, as_on_a_cluster):
     folder = tmp_path / "export"
     export.export_sorted(derive.stored_star(built), str(folder))
