@@ -1,5 +1,6 @@
 """Reports by city, state and country."""
 
+from collections.abc import Callable
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -140,44 +141,51 @@ def pollutant_correlations(hours: DataFrame) -> DataFrame:
     Rows are not copied once per pair. They are summed up per city and set of reporting sensors,
     and each pair then adds the sums of the sets that include it.
     """
+    both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
+    pearson = F.try_divide(_comoment("x", "y"), F.sqrt(_comoment("x", "x") * _comoment("y", "y")))
+    return _moments_by_pair(_moments_by_sensor_set(hours)).select(
+        *STATE_CITY,
+        "pollutant_a",
+        "pollutant_b",
+        F.coalesce("n", F.lit(0)).alias("n_rows"),
+        F.when((F.col("n") >= MIN_CORRELATED_ROWS) & both_vary, pearson).alias("correlation"),
+    )
+
+
+def _moments_by_sensor_set(hours: DataFrame) -> DataFrame:
+    """Count, extremes, sums and sums of products, per city and set of reporting sensors."""
     number = {name: F.col(name).cast("double") for name in VALUES}
     reporting = [(F.col(name) > 0).alias(f"has_{name}") for name in VALUES]
-    moments = hours.groupBy(*STATE_CITY, *reporting).agg(
+    return hours.groupBy(*STATE_CITY, *reporting).agg(
         F.count("*").alias("n"),
-        *(F.sum(value).alias(f"sum_{name}") for name, value in number.items()),
         *(F.min(name).alias(f"min_{name}") for name in VALUES),
         *(F.max(name).alias(f"max_{name}") for name in VALUES),
+        *(F.sum(number[name]).alias(f"sum_{name}") for name in VALUES),
         *(
             F.sum(number[a] * number[b]).alias(f"sum_{a}_{b}")
             for a, b in combinations_with_replacement(VALUES, 2)
         ),
     )
 
-    parts = dict.fromkeys(("n", "sum_{x}", "sum_{y}"), F.sum)
-    parts |= dict.fromkeys(("sum_{x}_{x}", "sum_{x}_{y}", "sum_{y}_{y}"), F.sum)
-    parts |= {"min_{x}": F.min, "max_{x}": F.max, "min_{y}": F.min, "max_{y}": F.max}
-    generic = {part: part.format(x="x", y="y") for part in parts}
+
+def _moments_by_pair(moments: DataFrame) -> DataFrame:
+    """The same per city and pair of pollutants, which are now called x and y."""
+
+    def combiners(x: str, y: str) -> dict[str, Callable[[Column], Column]]:
+        sums = ("n", f"sum_{x}", f"sum_{y}", f"sum_{x}_{x}", f"sum_{x}_{y}", f"sum_{y}_{y}")
+        extremes = {f"min_{x}": F.min, f"max_{x}": F.max, f"min_{y}": F.min, f"max_{y}": F.max}
+        return dict.fromkeys(sums, F.sum) | extremes
+
+    parts = combiners("x", "y")
     pairs = shapes.stack(
         {"pollutant_a": F.lit(a.label), "pollutant_b": F.lit(b.label)}
-        | {name: F.col(part.format(x=a.column, y=b.column)) for part, name in generic.items()}
+        | dict(zip(parts, map(F.col, combiners(a.column, b.column))))
         for a, b in combinations(POLLUTANTS, 2)
     )
     has_both = F.least("min_x", "min_y") > 0
-    totals = (
-        moments.select(*STATE_CITY, pairs)
-        .groupBy(*STATE_CITY, "pollutant_a", "pollutant_b")
-        .agg(*(parts[p](F.when(has_both, F.col(name))).alias(name) for p, name in generic.items()))
-    )
-
-    both_vary = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y"))
-    pearson = F.try_divide(_comoment("x", "y"), F.sqrt(_comoment("x", "x") * _comoment("y", "y")))
-    return totals.select(
-        *STATE_CITY,
-        "pollutant_a",
-        "pollutant_b",
-        F.coalesce("n", F.lit(0)).alias("n_rows"),
-        F.when((F.col("n") >= MIN_CORRELATED_ROWS) & both_vary, pearson).alias("correlation"),
-    )
+    totals = (combine(F.when(has_both, F.col(name))).alias(name) for name, combine in parts.items())
+    by_pair = moments.select(*STATE_CITY, pairs).groupBy(*STATE_CITY, "pollutant_a", "pollutant_b")
+    return by_pair.agg(*totals)
 
 
 def _comoment(a: str, b: str) -> Column:

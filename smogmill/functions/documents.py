@@ -9,6 +9,7 @@ from smogmill.schema import ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_FRACTION = r"\A(DECIMAL|DOUBLE)"
 _MAY_HOLD_FRACTION = r":\s*+-?[0-9]++[.eE]"
 _FIELD_WITH_NUMBER = (
     r'("[a-z_]++"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
@@ -43,6 +44,21 @@ def parse_whole(text: Column) -> Column:
     )[0]
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return F.try_variant_get(value, "$", "struct<any_field variant>").isNotNull()
+
+
+def field_text(document: Column, parsed: Column, path: str) -> Column:
+    """The text of one field of a document that `parse_whole` has parsed, or null.
+
+    Only for a fraction, whose spelling the variant has lost, is the document parsed again.
+    """
+    is_fraction = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(_FRACTION)
+    source = F.when(is_fraction, F.try_parse_json(keep_number_text(document))).otherwise(parsed)
+    return F.try_variant_get(source, path, "string")
+
+
 def records(document: Column, fields: Sequence[str]) -> Column:
     """The `records` array with the given fields as text, or null without a readable array.
 

@@ -61,15 +61,13 @@ def scan_headers(files: DataFrame) -> DataFrame:
 
     The snapshot time is that of the first record. `total` is not compared with the records.
     """
+    body, document = F.col("body"), F.col("_document")
 
     def field(path: str) -> Column:
-        return F.try_variant_get("_document", path, "string")
+        return documents.field_text(body, document, path)
 
-    body = F.col("body")
-    parsed = documents.parse_whole(documents.keep_number_text(body))
-    headers = files.select(
-        *lineage(), F.when(body.rlike(r"\A\s*\{"), parsed).alias("_document")
-    ).withColumns(
+    parsed = files.select(*lineage(), body, documents.parse_whole(body).alias("_document"))
+    headers = parsed.withColumns(
         {
             TIME: clock.parse_feed_time(field("$.records[0].last_update")),
             "record_count": numbers.whole_number(field("$.total")),
@@ -77,12 +75,12 @@ def scan_headers(files: DataFrame) -> DataFrame:
         }
     )
     problem = (
-        F.when(F.isnull("_document"), "not_json_object")
+        F.when(~documents.is_object(document), "not_json_object")
         .when(F.isnull(TIME), "bad_time")
         .when(F.isnull("record_count"), "bad_total")
         .when(F.isnull("json_version"), "no_version")
     )
-    return headers.withColumn("problem", problem).drop("_document")
+    return headers.withColumn("problem", problem).drop("body", "_document")
 
 
 def not_yet_loaded(headers: DataFrame, raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ its rows: `histogram(rows, keys, "aqi").groupBy(*keys).agg(median("aqi"))`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -31,7 +31,10 @@ def percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_in_group") * percent, F.col(value)))
 
 
-def median(value: str) -> Column:
-    """Aggregate of a histogram: the middle value, or the mean of the middle two."""
-    upper_middle = F.min(F.when(F.col("n_up_to") * 2 > F.col("n_in_group"), F.col(value)))
-    return percentile(value, 50) / 2 + upper_middle / 2
+def median(value: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window function of a histogram: the middle value, or the mean of the two."""
+    lower = percentile(value, 50)
+    upper = F.min(F.when(F.col("n_up_to") * 2 > F.col("n_in_group"), F.col(value)))
+    if over is not None:
+        lower, upper = lower.over(over), upper.over(over)
+    return lower / 2 + upper / 2

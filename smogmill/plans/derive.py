@@ -83,6 +83,15 @@ def current_locations(warehouse: Warehouse) -> DataFrame:
     return freeze(star.location_dim(warehouse.read(tables.LOCATION_DAYS)))
 
 
+def store_locations(warehouse: Warehouse, locations: DataFrame) -> None:
+    """Store the location dimension, unless it is unchanged: every reader depends on it."""
+    if warehouse.has(tables.LOCATION_DIM):
+        changes = revisions.location_changes(warehouse.read(tables.LOCATION_DIM), locations)
+        if changes.where(F.col("change_type") != "kept").isEmpty():
+            return
+    warehouse.replace(tables.LOCATION_DIM, locations)
+
+
 def store_city_hours(
     warehouse: Warehouse, facts: Table, locations: DataFrame, dates: Dates
 ) -> Dates:
@@ -117,7 +126,7 @@ def _derive(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> No
     if tables.CITY_DAYS in stages:
         daily = rollups.city_days(warehouse.read(tables.CITY_HOURS, dates))
         warehouse.replace(tables.CITY_DAYS, daily, dates)
-    warehouse.replace(tables.LOCATION_DIM, locations)
+    store_locations(warehouse, locations)
     backlog.clear(warehouse)
 
 

@@ -17,6 +17,7 @@ from smogmill.schema import (
     TIME,
     VALUES,
 )
+from smogmill.sources.scratch import freeze
 
 STUCK_HOURS = 12
 OUTAGE_SNAPSHOTS = 3
@@ -171,19 +172,19 @@ def outages(hours: DataFrame, min_missed: int = OUTAGE_SNAPSHOTS) -> DataFrame:
 def city_outliers(
     hours: DataFrame, factor: float = OUTLIER_FACTOR, min_readings: int = OUTLIER_GROUP
 ) -> DataFrame:
-    """Fine-particle readings more than `factor` times above or below their city's median."""
+    """Fine-particle readings more than `factor` times above or below their city's median.
+
+    The odd values are found in the counts per value, and only those few are joined back to rows.
+    """
     group = (TIME, *STATE_CITY)
     value, median = F.col("pm25_avg"), F.col("city_median")
     reported = hours.where(value > 0).select(*group, "station", value)
-    medians = (
+    direction = F.when(value > median * factor, "high").when(value < median / factor, "low")
+    odd_values = freeze(
         quantiles.histogram(reported, group, "pm25_avg")
-        .groupBy(*group)
-        .agg(
-            quantiles.median("pm25_avg").alias("city_median"),
-            F.sum("n_equal").alias("n_readings"),
-        )
-        .where(F.col("n_readings") >= min_readings)
+        .withColumn("city_median", quantiles.median("pm25_avg", Window.partitionBy(*group)))
+        .select(*group, value, median, F.col("n_in_group").alias("n_readings"))
+        .withColumn("direction", direction)
+        .where(F.isnotnull("direction") & (F.col("n_readings") >= min_readings))
     )
-    direction = F.when(value > median * factor, "high").when(value < median / factor, "low")
-    compared = join_null_safe(reported, medians, group).withColumn("direction", direction)
-    return compared.where(F.isnotnull("direction"))
+    return join_null_safe(reported, broadcast_if_small(odd_values), [*group, "pm25_avg"])

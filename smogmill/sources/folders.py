@@ -16,7 +16,7 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         given = self._path_class(str(path))
         self._store = given.getFileSystem(self._settings)
-        self.uri: str = self._store.makeQualified(given).toString()
+        self.uri: str = self._store.makeQualified(given).toString().rstrip("/")
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")

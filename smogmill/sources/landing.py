@@ -7,6 +7,7 @@ them itself, but one cut-off archive would fail the job, and would block a strea
 import gzip
 import os
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from smogmill.sources.folders import Folder
 
@@ -26,8 +28,10 @@ FILES_PER_BATCH = 10_000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_TASK = 256
+_FILES_IN_MEMORY = 16
 _HIDDEN_PREFIXES = (".", "_")
 _LISTING_DEPTH = 2
+_KEPT_TIMES = "_restored/modified_at"
 
 
 def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -36,30 +40,30 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     `pattern` is a wildcard for the part of the name after the last slash. Names that begin with a
     dot or an underscore are unfinished uploads or markers and are left out.
     """
-    root = Folder(spark, root).uri
-    stored = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    folder = Folder(spark, root)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    stored = reader.format("binaryFile").load(folder.uri)
     stored = stored.coalesce(_tasks(spark, stored.count()))
-    return _as_landed(stored.unionByName(_empty_files(spark, root, pattern)), root)
+    return _as_landed(stored.unionByName(_empty_files(spark, folder.uri, pattern)), folder)
 
 
 def stream_files(
     spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """`read_files` as a stream. It sees each name once, and no files of zero bytes."""
-    root = Folder(spark, root).uri
+    folder = Folder(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # By default a stream ignores files that are a week older than the newest it has seen.
     reader = reader.options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
-    return _as_landed(reader.load(root).coalesce(_tasks(spark, files_per_batch)), root)
+    return _as_landed(reader.load(folder.uri).coalesce(_tasks(spark, files_per_batch)), folder)
 
 
 def with_body(files: DataFrame) -> DataFrame:
     """Replace the stored content by `body`, its text; null for a broken archive or encoding."""
-    # Declared non-deterministic so that filters on the body do not each unpack the file again.
-    unpack = F.arrow_udf(_unpack_all, "string").asNondeterministic()
-    return files.withColumn("body", unpack("content", is_gzip(F.col("file_name")))).drop("content")
+    schema = StructType([*files.drop("content").schema, StructField("body", StringType())])
+    return files.mapInArrow(_unpack_batches, schema)
 
 
 def is_gzip(file_name: Column) -> Column:
@@ -76,15 +80,23 @@ def write_files(files: DataFrame, root: str) -> int:
     """Write each `body` under its `file_name`, from the executors; returns how many were new.
 
     A file appears whole or not at all, and a name that exists is left as it is, so tasks and runs
-    can be repeated. A `modified_at` column, if present, becomes the modification time; that needs
-    a mounted file system, as object stores keep their own times.
+    can be repeated. A `modified_at` column, if present, becomes the modification time. Only mounted
+    file systems let tasks set that; elsewhere it is kept in a hidden table that the readers apply.
     """
     folder = Folder(files.sparkSession, root)
     folder.create()
-    micros = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None)
-    pending = files.select("file_name", "body", micros.cast("bigint").alias("modified_micros"))
-    counts = pending.repartition(_tasks(files.sparkSession, files.count()), "file_name").mapInArrow(
-        partial(_write_batches, folder.uri), "n_written bigint"
+    micros = F.lit(None).cast("bigint")
+    if "modified_at" in files.columns:
+        if _is_mounted(folder.uri):
+            micros = F.unix_micros("modified_at")
+        else:
+            times = files.select("file_name", "modified_at")
+            times.write.mode("append").parquet(f"{folder.uri}/{_KEPT_TIMES}")
+
+    counts = (
+        files.select("file_name", "body", micros.alias("modified_micros"))
+        .repartition(_tasks(files.sparkSession, files.count()), "file_name")
+        .mapInArrow(partial(_write_batches, folder.uri), "n_written bigint")
     )
     return counts.agg(F.sum("n_written")).first()[0] or 0
 
@@ -94,13 +106,19 @@ def _tasks(spark: SparkSession, n_files: int) -> int:
     return max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
 
 
-def _as_landed(stored: DataFrame, root: str) -> DataFrame:
-    return stored.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
+def _as_landed(stored: DataFrame, root: Folder) -> DataFrame:
+    files = stored.select(
+        F.substr("path", F.lit(len(f"{root.uri}/") + 1)).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("stored_bytes"),
         "content",
     )
+    if not root.has(_KEPT_TIMES):
+        return files
+    times = files.sparkSession.read.parquet(f"{root.uri}/{_KEPT_TIMES}")
+    kept = times.groupBy("file_name").agg(F.min("modified_at").alias("_kept"))
+    restored = files.join(kept, "file_name", "left")
+    return restored.withColumn("modified_at", F.coalesce("_kept", "modified_at")).drop("_kept")
 
 
 def _empty_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
@@ -122,21 +140,30 @@ def _empty_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     )
 
 
+def _is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
 def _open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(quote(f"s3:{rest}" if scheme == "s3a" else uri, safe="/:@"))
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _FILES_IN_MEMORY):
+            yield batch.slice(start, _FILES_IN_MEMORY)
 
 
-def _unpack_all(contents: pa.Array, compressed: pa.Array) -> pa.Array:
-    return pa.array(map(_unpack, contents.to_pylist(), compressed.to_pylist()), pa.string())
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in _few_at_a_time(batches):
+        bodies = map(_unpack, files["file_name"].to_pylist(), files["content"].to_pylist())
+        yield files.drop_columns("content").append_column("body", pa.array(bodies, pa.string()))
 
 
-def _unpack(content: bytes, compressed: bool) -> str | None:
+def _unpack(file_name: str, content: bytes) -> str | None:
     try:
-        return (gzip.decompress(content) if compressed else content).decode()
+        return (gzip.decompress(content) if file_name.endswith(GZIP_SUFFIX) else content).decode()
     except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return None
 
@@ -166,7 +193,7 @@ def _list_batches(
 
 def _write_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = _open_store(root)
-    for batch in batches:
+    for batch in _few_at_a_time(batches):
         n_written = sum(_write_file(store, base, **file) for file in batch.to_pylist())
         yield pa.record_batch({"n_written": [n_written]})
 
@@ -176,8 +203,6 @@ def _write_file(
 ) -> bool:
     if {"", ".", ".."} & set(file_name.split("/")):
         raise ValueError(f"{file_name!r} is not a path below the landing root")
-    if modified_micros is not None and not isinstance(store, arrow_fs.LocalFileSystem):
-        raise ValueError(f"modification times cannot be set on {store.type_name}")
     target = f"{base}/{file_name}"
     if store.get_file_info(target).is_file:
         return False

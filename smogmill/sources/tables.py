@@ -35,6 +35,7 @@ class Table:
         sorted_by: the order inside a file, which lets filters skip row groups.
         append_only: whether rows arrive in batches and are never changed.
         is_compact: whether a date has at most a few rows per city, and so fits one file.
+        holds_documents: whether single rows can be megabytes long.
     """
 
     path: str
@@ -43,6 +44,7 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     append_only: bool = False
     is_compact: bool = False
+    holds_documents: bool = False
 
     @property
     def layer(self) -> str:
@@ -55,7 +57,13 @@ class Table:
         return self.path.partition("/")[2]
 
 
-RAW = Table("stage/raw_snapshots", inputs.RAW_SNAPSHOTS.columns, TIME, append_only=True)
+RAW = Table(
+    "stage/raw_snapshots",
+    inputs.RAW_SNAPSHOTS.columns,
+    TIME,
+    append_only=True,
+    holds_documents=True,
+)
 
 READINGS = Table("clean/pollutant_readings", inputs.POLLUTANT_READINGS.columns, TIME)
 STATION_HOURS = Table(

@@ -25,6 +25,9 @@ Dates = Collection[date] | None
 _BATCH = "batch"
 _DATE_FOLDER = re.compile(rf"{DATE}=(\d{{4}}-\d\d-\d\d)")
 
+# Spark decodes up to 4,096 rows of a row group at once, which for documents is gigabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32"}
+
 
 def dates_of(rows: DataFrame, time: str = TIME) -> set[date]:
     """The distinct dates in a column. Their number is bounded by the calendar, not by the rows."""
@@ -185,4 +188,5 @@ def _writer(table: Table, rows: DataFrame, batch_id: int | None = None) -> DataF
     partitions = _partition_columns(table)
     if table.sorted_by:
         rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
-    return rows.write.mode("overwrite").partitionBy(*partitions)
+    options = _SMALL_ROW_GROUPS if table.holds_documents else {}
+    return rows.write.mode("overwrite").options(**options).partitionBy(*partitions)

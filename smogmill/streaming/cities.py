@@ -41,7 +41,7 @@ def keep_city_hours(
         warehouse.replace(tables.LOCATION_DAYS, star.location_days(arrived), dates)
         locations = derive.current_locations(warehouse)
         derive.store_city_hours(warehouse, tables.ARRIVED_STATION_HOURS, locations, dates)
-        warehouse.replace(tables.LOCATION_DIM, locations)
+        derive.store_locations(warehouse, locations)
         backlog.clear(warehouse)
 
     return runner.start("city_hours", hours, warehouse, write_batch, interval)

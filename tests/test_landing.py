@@ -8,7 +8,8 @@ from pyspark.errors import PythonException
 
 from smogmill.operators import ingest
 from smogmill.plans import land
-from smogmill.sources import inputs, landing
+from smogmill.sources import inputs, landing, tables
+from smogmill.streaming.files import ingest_raw
 from tests.builders import MILL, document, frame, instant, put_file
 from tests.checks import bag, tuples
 
@@ -33,6 +34,20 @@ def test_files_survive_a_round_trip(spark, awkward_data, tmp_path, scheme):
     assert bag(texts(spark, root), *files.columns) == bag(files)
 
 
+def test_modification_times_survive_on_a_store_that_cannot_set_them(
+    spark, warehouse, landing_root, monkeypatch
+):
+    monkeypatch.setattr(landing, "_is_mounted", lambda uri: False)
+    modified = instant("2024-03-01 18:30")
+    files = frame(spark, inputs.LANDING_FILES.columns, [(NAME, modified, BODY)])
+    assert [landing.write_files(files, str(landing_root)) for _ in range(2)] == [1, 0]
+    assert (landing_root / NAME).stat().st_mtime != modified.timestamp()
+    assert bag(texts(spark, landing_root), *files.columns) == bag(files)
+
+    ingest_raw(landing.stream_files(spark, str(landing_root)), warehouse).awaitTermination()
+    assert tuples(warehouse.read(tables.RAW), "_stg_file_load_ts") == [(modified,)]
+
+
 def test_a_name_cannot_leave_the_landing_root(spark, landing_root):
     files = frame(spark, {"file_name": "string", "body": "string"}, [("../outside.json", "{}")])
     with pytest.raises(PythonException, match="not a path below"):

@@ -4,13 +4,14 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from smogmill.sources import inputs, scratch
-from smogmill.sources.tables import Table
+from smogmill.sources.tables import RAW, Table
 from smogmill.sources.warehouse import Warehouse
-from tests.builders import MILL, hours_frame, station_hour
+from tests.builders import MILL, at, frame, hours_frame, station_hour
 from tests.checks import stored_files, tuples
 
 DATED = Table("test/dated", inputs.STATION_HOURS.columns, "idx_record_ts")
@@ -75,6 +76,13 @@ def test_an_update_that_dies_while_swapping_loses_nothing(spark, warehouse):
     assert values(warehouse, DATED) == [11, 25]
 
 
+def test_documents_are_stored_in_row_groups_that_fit_in_memory(spark, warehouse):
+    rows = [{"id": n, "idx_record_ts": at("2024-03-01"), "json_data": "{}"} for n in range(200)]
+    warehouse.append(RAW, frame(spark, RAW.columns, rows))
+    (path,) = stored_files(warehouse, RAW, "2024-03-01")
+    assert pq.read_metadata(path).row_group(0).num_rows <= 32
+
+
 def test_frozen_rows_lie_in_the_shared_folder(spark):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
     before = set(folder.glob("*/*"))
