@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.operators.joins import join_null_safe
-from smogmill.sources.scratch import as_table
+from smogmill.sources.scratch import Workspace, freeze
 
 EDGES_IN_MEMORY = 2_000_000
 
@@ -28,19 +28,21 @@ def label_components(
     `edges` has the bigint columns `a` and `b`, in either direction. A component is labelled by one
     of its nodes; which one may differ between runs.
     """
-    edges = as_table(_without_repeats(edges))
-    passes = []
-    while not edges.isEmpty():
-        leaders = as_table(_choose_leaders(edges, len(passes), edges_in_memory))
-        edges = as_table(_without_repeats(_follow(_follow(edges, "a", leaders), "b", leaders)))
-        passes.append(leaders)
-
-    # Later passes have fewer nodes, so their choices are folded in from the end.
-    while len(passes) > 1:
-        later = passes.pop()
-        passes.append(as_table(_follow(passes.pop(), "leader", later)))
     labelled = nodes.withColumn("component", F.col("node"))
-    return _follow(labelled, "component", passes[0]) if passes else labelled
+    with Workspace(edges.sparkSession) as work:
+        edges = work.table(_without_repeats(edges))
+        passes = []
+        while not edges.isEmpty():
+            leaders = work.table(_choose_leaders(edges, len(passes), edges_in_memory))
+            between_leaders = _follow(_follow(edges, "a", leaders), "b", leaders)
+            edges = work.table(_without_repeats(between_leaders))
+            passes.append(leaders)
+
+        # Later passes have fewer nodes, so their choices are folded in from the end.
+        while len(passes) > 1:
+            later = passes.pop()
+            passes.append(work.table(_follow(passes.pop(), "leader", later)))
+        return _follow(labelled, "component", freeze(passes[0])) if passes else labelled
 
 
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

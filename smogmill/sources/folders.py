@@ -35,6 +35,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._store.listStatus(self._path(name))]
 
+    def remove(self, name: str) -> None:
+        """Remove a file or a whole subfolder. Only for what the caller has just made itself."""
+        self._store.delete(self._path(name), True)
+
     def read_json(self, name: str) -> Any:
         """The value in a small JSON file, or None if there is no such file."""
         if not self.has(name):

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogmill.session import temporary_settings
+from smogmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,14 +45,49 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Like `freeze`, but as a Parquet table, whose true size Spark knows. For use in loops.
+    """Like `freeze`, but as a Parquet table, which is compressed and whose true size Spark knows.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over twenty
     steps of a loop they grow to numbers that take minutes to compute.
     """
-    folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, "table"))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Nothing reads the write's shuffle files again, so they need not wait for a garbage collection.
+    with temporary_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Workspace:
+    """The intermediate tables of one job, in a new folder that is removed when the block ends.
+
+    Whatever must outlive the block has to pass through `as_table` or `freeze` inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "workspace"))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove("")
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows now and keep them until the block ends. See `as_table`."""
+        name = uuid.uuid4().hex
+        stored = _store(rows, f"{self._folder.uri}/{name}")
+        self._names[stored] = name
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace early."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
 
 
 def session_table(rows: DataFrame, name: str) -> DataFrame:
