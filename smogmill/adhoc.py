@@ -1,9 +1,9 @@
 """Ad-hoc SQL over a warehouse."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.functions import numbers, scoring
-from smogmill.schema import VALUE_COLUMNS, ddl
+from smogmill.schema import LOCATION, POLLUTANTS, TIME, VALUE_COLUMNS, VALUES, ddl
 from smogmill.sources import tables
 from smogmill.sources.warehouse import Warehouse
 
@@ -34,3 +34,33 @@ def register_functions(spark: SparkSession) -> None:
     bodies["reading_value(text string)"] = _READING_VALUE
     for signature, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def score_ranges(readings: DataFrame) -> DataFrame:
+    """Score each station snapshot three times, in SQL: on its minima, averages and maxima.
+
+    The scores of a `basis` are null if one of its chosen texts is junk.
+    """
+    bases, keys, values = ("min", "avg", "max"), ", ".join((TIME, *LOCATION)), ", ".join(VALUES)
+    texts = (
+        f"max(if(pollutant_id = '{p.feed_id}', pollutant_{basis}, NULL)) AS {basis}_{p.column}"
+        for basis in bases
+        for p in POLLUTANTS
+    )
+    rows = (f"'{basis}', " + ", ".join(f"{basis}_{name}" for name in VALUES) for basis in bases)
+    register_functions(readings.sparkSession)
+    statement = f"""
+        WITH snapshots AS (
+            SELECT {keys}, {", ".join(texts)} FROM {{readings}} GROUP BY {keys}
+        ), texts AS (
+            SELECT {keys}, stack(3, {", ".join(rows)}) AS (basis, {values}) FROM snapshots
+        ), by_basis AS (
+            SELECT {keys}, basis, {", ".join(f"reading_value({name}) AS {name}" for name in VALUES)}
+            FROM texts
+        )
+        SELECT {keys}, basis,
+               if(is_readable, prominent_pollutant({values}), NULL) AS prominent_pollutant,
+               if(is_readable, sufficiency({values}), NULL) AS sufficiency,
+               if(is_readable, aqi({values}), NULL) AS aqi
+        FROM (SELECT *, isnotnull({" + ".join(VALUES)}) AS is_readable FROM by_basis)"""
+    return readings.sparkSession.sql(statement, readings=readings)

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogmill import adhoc
 from smogmill.operators import ingest
-from smogmill.plans import derive, export, land, load, rebuild, revise
+from smogmill.plans import compact, derive, export, land, load, rebuild, revise
+from smogmill.quality import feed
 from smogmill.queries import catalog
 from smogmill.serving import Dashboard
 from smogmill.session import get_session
 from smogmill.sources import inputs, landing
+from smogmill.sources.scratch import freeze
 from smogmill.sources.warehouse import Warehouse
 from smogmill.streaming import cities, files, stations
 
@@ -49,9 +51,16 @@ def _land(arguments: argparse.Namespace) -> None:
 
 
 def _files(arguments: argparse.Namespace) -> None:
-    """List the files in the landing area."""
-    found = landing.read_files(_session(arguments), arguments.landing, arguments.name)
-    _deliver(ingest.inventory(landing.with_body(found)).orderBy("file_name"), arguments)
+    """List the files in the landing area; with --unpack, also the size of their content."""
+    found = landing.list_files(_session(arguments), arguments.landing, arguments.name)
+    listed = ingest.inventory(landing.with_body(found)) if arguments.unpack else found.drop("root")
+    _deliver(freeze(listed).orderBy("file_name"), arguments)
+
+
+def _arrivals(arguments: argparse.Namespace) -> None:
+    """Show per landing folder how completely and promptly the hourly files arrived."""
+    found = landing.list_files(_session(arguments), arguments.landing)
+    _deliver(feed.arrivals(found).orderBy("folder"), arguments)
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
@@ -72,7 +81,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _catch_up(arguments: argparse.Namespace) -> None:
     """Load all new valid files and refresh the derived tables."""
-    rebuild.catch_up(_warehouse(arguments), arguments.landing)
+    rebuild.catch_up(_warehouse(arguments), arguments.landing, verify=arguments.verify)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files that loads have left in the raw table."""
+    compact.compact_raw(_existing(arguments))
 
 
 def _adopt(arguments: argparse.Namespace) -> None:
@@ -180,10 +194,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_land, "data_dir", "landing")
     listing = add(_files, "landing", returns_rows=True)
     listing.add_argument("--name", default="*", help="only files whose own name fits this pattern")
+    listing.add_argument("--unpack", action="store_true", help="open and measure every file")
+    add(_arrivals, "landing", returns_rows=True)
     add(_rebuild, "landing", "warehouse")
     add(_load, "landing", "warehouse")
     add(_refresh, "warehouse")
-    add(_catch_up, "landing", "warehouse")
+    catch_up = add(_catch_up, "landing", "warehouse")
+    catch_up.add_argument("--verify", action="store_true", help="compare old files' digests too")
+    add(_compact, "warehouse")
     adopt = add(_adopt, "data_dir", "warehouse")
     adopt.add_argument("table", choices=[inputs.RAW_SNAPSHOTS.name, inputs.STATION_HOURS.name])
     add(_revise, "data_dir", "warehouse")

@@ -1,15 +1,23 @@
-"""Reading snapshot documents. No input, however broken, makes these expressions fail."""
+"""Reading snapshot documents. No input, however broken or large, makes these expressions fail.
 
-from collections.abc import Sequence
+Where an object repeats a key, the last value wins.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from smogmill.schema import ddl
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT = "_misfit"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
 
-_FRACTION = r"\A(DECIMAL|DOUBLE)"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _MAY_HOLD_FRACTION = r":\s*+-?[0-9]++[.eE]"
 _FIELD_WITH_NUMBER = (
     r'("[a-z_]++"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
@@ -26,37 +34,40 @@ def keep_number_text(document: Column) -> Column:
     return F.when(document.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(document)
 
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def is_well_formed(text: Column) -> Column:
+    """Whether the text is exactly one JSON value; false for null.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
     as the first element of an array, and its own hash has to come out as the second.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    # Binding the parsed array to a lambda variable parses it once for both of its uses.
-    return F.transform(
-        F.array(sealed),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )[0]
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(_parse(sealed, "array<string>"), 1).eqNullSafe(seal)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<any_field variant>").isNotNull()
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object; false for null."""
+    return is_well_formed(text) & text.rlike(r"\A\s*\{")
 
 
-def field_text(document: Column, parsed: Column, path: str) -> Column:
-    """The text of one field of a document that `parse_whole` has parsed, or null.
+def contents(document: Column, fields: Sequence[str], record_fields: Sequence[str]) -> Column:
+    """A struct of the document's given top-level fields as text, and of its `records`."""
+    texts, record = dict.fromkeys(fields, "string"), ddl(dict.fromkeys(record_fields, "string"))
+    text = keep_number_text(document)
+    in_one_pass = _parse(text, ddl(texts | {"records": f"array<struct<{record}>>", _MISFIT: "string"}))
 
-    Only for a fraction, whose spelling the variant has lost, is the document parsed again.
-    """
-    is_fraction = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")).rlike(_FRACTION)
-    source = F.when(is_fraction, F.try_parse_json(keep_number_text(document))).otherwise(parsed)
-    return F.try_variant_get(source, path, "string")
+    # A document that does not fit that schema is taken apart one element at a time.
+    one_by_one = F.zip_with(
+        tagged_records(text),
+        _elements(text, "records"),
+        lambda tagged, element: F.when(tagged.startswith("{"), _parse(element, record)),
+    )
+    own_fields = (_parse(text, ddl(texts))[name].alias(name) for name in fields)
+    in_steps = F.struct(*own_fields, one_by_one.alias("records"))
+    return _once(
+        in_one_pass,
+        lambda parsed: F.when(parsed[_MISFIT].isNull(), parsed.dropFields(_MISFIT)).otherwise(in_steps),
+    )
 
 
 def records(document: Column, fields: Sequence[str]) -> Column:
@@ -64,25 +75,58 @@ def records(document: Column, fields: Sequence[str]) -> Column:
 
     An element that is no object comes out as null.
     """
-    array_type = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
-    text = keep_number_text(document)
-    # `from_json` is twice as fast, but gives up on the whole array if one element is no object.
-    return F.coalesce(
-        F.from_json(text, f"records {array_type}", _STRICT_JSON)["records"],
-        F.try_variant_get(F.try_parse_json(text), "$.records", array_type),
-    )
+    return contents(document, (), fields)["records"]
 
 
-def untyped_records(document: Column) -> Column:
-    """The `records` array with each element as a variant, or null without a readable array."""
-    return F.try_variant_get(F.try_parse_json(document), "$.records", "array<variant>")
+def count_records(document: Column) -> Column:
+    """The length of the `records` array, or null without a readable array."""
+    return F.array_size(records(document, ["last_update"])).cast("bigint")
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
-        .when(sql_type == "VOID", "null")
-        .otherwise("number")
-    )
+def tagged_records(document: Column) -> Column:
+    """The text of each element of `records`, with an `s` put before every string and key in it.
+
+    The first character of any value in it then tells its type, even after its quotes are gone.
+    """
+    return _elements(F.regexp_replace(document, _STRING, '"s$1"'), "srecords")
+
+
+def field_types(tagged: Column) -> Column:
+    """The `field_name` and `json_type` of each field in one of `tagged_records`, as an array.
+
+    The types are string, number, boolean, null, array and object. What is no object gives null.
+    """
+
+    def describe(entry: Column) -> Column:
+        first = F.substring(entry["value"], 1, 1)
+        json_type = (
+            F.when(first == "s", "string")
+            .when(first.isNull(), "null")
+            .when(first.isin("t", "f"), "boolean")
+            .when(first == "[", "array")
+            .when(first == "{", "object")
+            .otherwise("number")
+        )
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+    def first_of_each_key(entries: Column) -> Column:
+        keys = entries["key"]
+        firsts = F.filter(entries, lambda entry, n: F.array_position(keys, entry["key"]) == n + 1)
+        return F.when(F.array_distinct(keys) == keys, entries).otherwise(firsts)
+
+    fields = F.when(tagged.startswith("{"), _parse(tagged, "map<string, string>"))
+    return F.transform(_once(F.reverse(F.map_entries(fields)), first_of_each_key), describe)
+
+
+def _parse(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
+def _elements(document: Column, key: str) -> Column:
+    return _parse(_parse(document, f"{key} string")[key], "array<string>")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable, so that it is computed once for all its uses."""
+    return F.transform(F.array(value), use)[0]

@@ -4,22 +4,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import documents, numbers
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import descending
 from smogmill.schema import COORDINATES, LINEAGE, LOCATION, READING, TIME
+from smogmill.sources.scratch import freeze
 
 
 def newest_files(raw: DataFrame, per_snapshot: int = 1) -> DataFrame:
     """The newest files of each snapshot, numbered from 1 in `latest_file_rank`.
 
     Modification time decides, not load order. Files without a snapshot time are ignored. Spark
-    applies the limit before the shuffle too, so many editions of one snapshot do not pile up.
+    applies the limit before the shuffle too, so many editions of one snapshot do not pile up. Only
+    the headers are ranked and returned; the documents stay where they are.
     """
     newest_first = descending("_stg_file_load_ts", "_stg_file_name", "_stg_file_md5", "id")
     rank = F.row_number().over(Window.partitionBy(TIME).orderBy(*newest_first))
-    ranked = raw.where(F.isnotnull(TIME)).withColumn("latest_file_rank", rank)
+    ranked = raw.drop("json_data").where(F.isnotnull(TIME)).withColumn("latest_file_rank", rank)
     return ranked.where(F.col("latest_file_rank") <= per_snapshot)
 
 
+def current_files(raw: DataFrame) -> DataFrame:
+    """The newest file of each snapshot with its document. The others are usually few."""
+    superseded = freeze(raw.select("id").join(newest_files(raw), "id", "anti"))
+    return raw.join(broadcast_if_small(superseded), "id", "anti")
+
+
 def flatten_records(raw: DataFrame) -> DataFrame:
     """One row per record, its fields still text, with the id, time and lineage of its file."""
     records = documents.records(F.col("json_data"), (*LOCATION, *READING))
@@ -28,20 +37,25 @@ def flatten_records(raw: DataFrame) -> DataFrame:
 
 def current_records(raw: DataFrame) -> DataFrame:
     """The records of each snapshot's newest file. A station that only older files have is gone."""
-    return flatten_records(newest_files(raw))
+    return flatten_records(current_files(raw))
 
 
 def typed_readings(records: DataFrame) -> DataFrame:
     """The records whose coordinates are readable or absent, with those as decimals."""
-    typed = {name: F.col(name).try_cast("decimal(12,7)") for name in COORDINATES}
-    return records.where(~_has_unreadable_coordinate()).withColumns(typed)
+    return records.where(~has_unreadable_coordinate()).withColumns(typed_coordinates())
+
+
+def typed_coordinates() -> dict[str, Column]:
+    """A record's coordinates as decimals, for `withColumns`."""
+    return {name: F.col(name).try_cast("decimal(12,7)") for name in COORDINATES}
 
 
 def unreadable_records(records: DataFrame) -> DataFrame:
     """The records that `typed_readings` leaves out, as delivered."""
-    return records.where(_has_unreadable_coordinate())
+    return records.where(has_unreadable_coordinate())
 
 
-def _has_unreadable_coordinate() -> Column:
+def has_unreadable_coordinate() -> Column:
+    """Whether a record has a coordinate that is given but is no plain number."""
     latitude, longitude = (numbers.is_coordinate(F.col(name)) for name in COORDINATES)
     return (latitude & longitude).eqNullSafe(False)

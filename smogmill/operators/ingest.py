@@ -13,6 +13,7 @@ from smogmill.sources import landing
 FETCH_ZONE = "Asia/Kolkata"
 FILE_NAME_FORMAT = "india/%s/air_quality_data_%s.json.gz"
 HTTP_OK = 200
+_WELL_NAMED = r"(?s)\A(?:.*/)?air_quality_data_(\d{4})" + r"_(\d\d)" * 5 + r"\.json(?:\.gz)?\z"
 
 FILE_IDENTITY = ["_stg_file_name", "_stg_file_md5"]
 
@@ -25,7 +26,7 @@ def files_to_land(polls: DataFrame) -> DataFrame:
     first_fetched = Window.partitionBy("file_name").orderBy("fetched_at", "poll_id")
     return (
         polls.where(F.col("status_code") == HTTP_OK)
-        .where(documents.parse_whole(F.col("body")).isNotNull())
+        .where(documents.is_well_formed(F.col("body")))
         .withColumn("_local_time", clock.wall_clock("fetched_at", FETCH_ZONE))
         .withColumn("file_name", file_name)
         .withColumn("_rank", F.row_number().over(first_fetched))
@@ -34,6 +35,12 @@ def files_to_land(polls: DataFrame) -> DataFrame:
     )
 
 
+def fetch_time(file_name: Column) -> Column:
+    """The local time in a collector's file name; null for other names and impossible times."""
+    day_first = F.regexp_replace(file_name, _WELL_NAMED, "$3-$2-$1 $4:$5:$6")
+    return F.when(file_name.rlike(_WELL_NAMED), clock.parse_feed_time(day_first))
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Folder, modification time and sizes of each file that comes with its `body`."""
     name = F.col("file_name")
@@ -56,36 +63,38 @@ def lineage() -> list[Column]:
     ]
 
 
-def scan_headers(files: DataFrame) -> DataFrame:
-    """Lineage and header fields of each file, and the first `problem` that bars it from loading.
+def with_headers(files: DataFrame) -> DataFrame:
+    """Each file's lineage, text as `json_data`, header fields, and the first `problem` with them.
 
     The snapshot time is that of the first record. `total` is not compared with the records.
     """
-    body, document = F.col("body"), F.col("_document")
-
-    def field(path: str) -> Column:
-        return documents.field_text(body, document, path)
-
-    parsed = files.select(*lineage(), body, documents.parse_whole(body).alias("_document"))
+    body, header = F.col("body"), F.col("_header")
+    parsed = files.select(
+        *lineage(),
+        body.alias("json_data"),
+        F.when(
+            documents.is_object(body), documents.contents(body, ["total", "version"], ["last_update"])
+        ).alias("_header"),
+    )
     headers = parsed.withColumns(
         {
-            TIME: clock.parse_feed_time(field("$.records[0].last_update")),
-            "record_count": numbers.whole_number(field("$.total")),
-            "json_version": field("$.version"),
+            TIME: clock.parse_feed_time(F.get(header["records"], 0)["last_update"]),
+            "record_count": numbers.whole_number(header["total"]),
+            "json_version": header["version"],
         }
     )
     problem = (
-        F.when(~documents.is_object(document), "not_json_object")
+        F.when(header.isNull(), "not_json_object")
         .when(F.isnull(TIME), "bad_time")
         .when(F.isnull("record_count"), "bad_total")
         .when(F.isnull("json_version"), "no_version")
     )
-    return headers.withColumn("problem", problem).drop("body", "_document")
+    return headers.withColumn("problem", problem).drop("_header")
 
 
-def not_yet_loaded(headers: DataFrame, raw: DataFrame) -> DataFrame:
-    """The files whose name and digest do not stand together in the raw table."""
-    return headers.join(raw.select(*FILE_IDENTITY).distinct(), FILE_IDENTITY, "left_anti")
+def scan_headers(files: DataFrame) -> DataFrame:
+    """`with_headers` without the documents."""
+    return with_headers(files).drop("json_data")
 
 
 def invalid_files(headers: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ def pivot(readings: DataFrame) -> DataFrame:
     Of repeated readings the greatest *text* is kept, so '9' beats '100' and 'NA' beats any number.
     Readings of unknown pollutants add no value, but do create their row.
     """
+    return readings.groupBy(TIME, *LOCATION).agg(*pollutant_texts(), F.count("*").alias("n_records"))
+
+
+def pollutant_texts() -> list[Column]:
+    """The aggregates of `pivot` that choose each pollutant's text."""
     pollutant_id, average = F.col("pollutant_id"), F.col("pollutant_avg")
-    return readings.groupBy(TIME, *LOCATION).agg(
-        *(F.max(F.when(pollutant_id == p.feed_id, average)).alias(p.column) for p in POLLUTANTS),
-        F.count("*").alias("n_records"),
-    )
+    return [F.max(F.when(pollutant_id == p.feed_id, average)).alias(p.column) for p in POLLUTANTS]
 
 
 def combine_pivots(pivots: DataFrame) -> DataFrame:
@@ -41,12 +43,12 @@ def station_hours(pivoted: DataFrame) -> DataFrame:
     States are tidied only now, so a station delivered under both spellings keeps two rows.
     """
     values = {name: numbers.reading_value(F.col(name)) for name in VALUES}
-    return pivoted.where(_is_readable()).withColumns({"state": tidy_state(), **values})
+    return pivoted.where(is_readable()).withColumns({"state": tidy_state(), **values})
 
 
 def unreadable_station_hours(pivoted: DataFrame) -> DataFrame:
     """The pivoted rows that `station_hours` leaves out, as delivered."""
-    return pivoted.where(~_is_readable())
+    return pivoted.where(~is_readable())
 
 
 def numeric_readings(readings: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ def with_index(hours: DataFrame) -> DataFrame:
     return hours.where(scoring.is_scored()).withColumn("aqi", scoring.largest_value())
 
 
-def _is_readable() -> Column:
+def is_readable() -> Column:
+    """Whether none of a pivoted row's seven texts is junk."""
     texts = map(F.col, VALUES)
     return reduce(and_, (numbers.is_missing(text) | numbers.is_numeric(text) for text in texts))

@@ -66,10 +66,12 @@ def stored_star(warehouse: Warehouse) -> star.Star:
     return star.Star(*map(warehouse.read, (tables.FACT, tables.DATE_DIM, tables.LOCATION_DIM)))
 
 
-def store_readings(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Flatten the newest file of each snapshot; records with junk coordinates go to quarantine."""
-    with cached(cleaning.current_records(raw)) as records:
-        _store_all(warehouse, _sort_out_records(records), None)
+def store_readings(warehouse: Warehouse, raw: DataFrame, dates: Dates = None) -> None:
+    """Flatten the newest file of each snapshot; records with junk coordinates go to quarantine.
+
+    The records are the largest table of all, so each of the two writes parses them anew.
+    """
+    _store_all(warehouse, _sort_out_records(cleaning.current_records(raw)), dates)
 
 
 def store_station_hours(warehouse: Warehouse, readings: DataFrame) -> None:
@@ -119,6 +121,7 @@ def store_city_hours(
 def _derive(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> None:
     scope = "all" if dates is None else len(dates)
     log.info("deriving %s dates through %s", scope, stages[-1].name)
+    warehouse.recover(tables.RAW, tables.STATION_HOURS)
     _store_row_tables(warehouse, stages, dates)
     locations = current_locations(warehouse)
     if tables.CITY_HOURS in stages:
@@ -131,13 +134,12 @@ def _derive(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> No
 
 
 def _store_row_tables(warehouse: Warehouse, stages: tuple[Table, ...], dates: Dates) -> None:
-    """Write all tables up to the facts side by side, parsing and pivoting only once."""
+    """Write the readings, and then all tables up to the facts side by side from one pivot."""
     with ExitStack() as caches:
         if warehouse.has(tables.RAW):
-            records = cleaning.current_records(warehouse.read(tables.RAW, dates))
-            outputs = _sort_out_records(caches.enter_context(cached(records)))
-            pivoted = transform.pivot(outputs[tables.READINGS])
-            outputs |= _sort_out_pivoted(caches.enter_context(cached(pivoted)))
+            store_readings(warehouse, warehouse.read(tables.RAW, dates), dates)
+            pivoted = transform.pivot(warehouse.read(tables.READINGS, dates))
+            outputs = _sort_out_pivoted(caches.enter_context(cached(pivoted)))
             hours = outputs[tables.STATION_HOURS]
         else:
             outputs, hours = {}, warehouse.read(tables.STATION_HOURS, dates)
@@ -174,7 +176,7 @@ def _store(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) ->
         warehouse.update(table, lambda stored: stored.where(untouched).unionByName(rows))
     else:
         warehouse.replace(table, rows, dates)
-    if table.layer == "quarantine" and (n_rows := rows.count()):
+    if table.layer == "quarantine" and (n_rows := warehouse.read(table, dates).count()):
         log.warning("%d unreadable rows are set aside in %s", n_rows, table.path)
 
 

@@ -32,11 +32,11 @@ def land_polls(polls: DataFrame, landing_root: str) -> DataFrame:
         sent = freeze(outgoing.withColumn("sent_md5", F.md5("body")).drop("body"))
 
     names = broadcast_if_small(sent.select("file_name"))
-    arrived = landing.read_files(polls.sparkSession, landing_root).join(names, "file_name", "semi")
+    arrived = landing.list_files(polls.sparkSession, landing_root).join(names, "file_name", "semi")
     read_back = landing.with_body(arrived).select(
         "file_name",
         F.md5("body").alias("arrived_md5"),
-        F.array_size(documents.untyped_records(F.col("body"))).cast("bigint").alias("n_records"),
+        documents.count_records(F.col("body")).alias("n_records"),
     )
     receipt = freeze(sent.join(read_back, "file_name", "left"))
 
@@ -45,6 +45,8 @@ def land_polls(polls: DataFrame, landing_root: str) -> DataFrame:
     if n_lost:
         raise LandingError(f"{n_lost} files did not arrive in {landing_root}, first {first_lost}")
     log.info("landed %d new files in %s", n_written, landing_root)
+    if n_rejected := polls.count() - sent.count():
+        log.warning("%d polls were rejected: failed, malformed or in a taken second", n_rejected)
 
     poll_id = F.when(F.col("arrived_md5") == F.col("sent_md5"), F.col("poll_id")).alias("poll_id")
     return receipt.select("file_name", "fetch_date", poll_id, "n_records")

@@ -12,8 +12,8 @@ from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import backlog
 from smogmill.session import run_together
 from smogmill.sources import landing, tables
-from smogmill.sources.scratch import freeze
-from smogmill.sources.warehouse import Warehouse
+from smogmill.sources.scratch import Workspace, freeze
+from smogmill.sources.warehouse import SMALL_ROW_GROUPS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,59 +29,81 @@ class LoadReport:
     n_held_back: int
 
 
-def load_landing(warehouse: Warehouse, landing_root: str, *, abort_folder: bool) -> LoadReport:
+def load_landing(
+    warehouse: Warehouse, landing_root: str, *, abort_folder: bool, trust_listing: bool = False
+) -> LoadReport:
     """`load_files` for a whole landing area."""
-    files = landing.read_files(warehouse.spark, landing_root)
-    return load_files(warehouse, files, abort_folder=abort_folder)
+    files = landing.list_files(warehouse.spark, landing_root)
+    return load_files(warehouse, files, abort_folder=abort_folder, trust_listing=trust_listing)
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, *, abort_folder: bool) -> LoadReport:
+def load_files(
+    warehouse: Warehouse, files: DataFrame, *, abort_folder: bool, trust_listing: bool = False
+) -> LoadReport:
     """Append the valid files that the raw table lacks, and name the invalid ones in quarantine.
 
     A file is known by its name and digest, so a rewritten file loads again and a repeated load adds
-    nothing. With `abort_folder`, one invalid file holds back all new files of its folder.
-
-    Everything is decided on the files' small headers. Only the documents of accepted files are
-    unpacked a second time, on their way into the table.
+    nothing. Only unknown files are parsed. With `trust_listing`, a file is not even opened if an
+    earlier load dealt with it at the same size and modification time. With `abort_folder`, one
+    invalid file holds back all new files of its folder.
     """
+    warehouse.recover(tables.RAW, tables.SEEN_FILES)
+    seen = warehouse.read(tables.SEEN_FILES)
+    files = freeze(files.join(seen, seen.columns, "anti") if trust_listing else files)
+    if files.isEmpty():
+        return LoadReport(0, 0, 0)
+
     raw = warehouse.read(tables.RAW)
-    headers = freeze(ingest.not_yet_loaded(ingest.scan_headers(landing.with_body(files)), raw))
-    accepted = ingest.loadable_files(headers, abort_folder=abort_folder)
-    n_new, n_invalid = headers.agg(F.count("*"), F.count("problem")).first()
-    n_accepted, oldest, dates = accepted.agg(
-        F.count("*"),
-        F.min(F.unix_micros("_stg_file_load_ts")),
-        F.collect_set(clock.measurement_date()),
-    ).first()
-
-    def append_accepted() -> None:
-        if n_accepted:
-            backlog.add(warehouse, dates)
-            numbered = ingest.with_load_ids(accepted, raw.agg(F.max("id")).first()[0] or 0)
-            # The file source tests this condition before it opens a file.
-            recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-            warehouse.append(tables.RAW, _with_documents(numbered, recent))
-
-    def name_invalid() -> None:
-        if n_invalid:
-            invalid, named = ingest.invalid_files(headers), warehouse.read(tables.INVALID_FILES)
-            unnamed = join_null_safe(invalid, named, ingest.FILE_IDENTITY, "anti")
-            warehouse.append(tables.INVALID_FILES, _with_load_time(unnamed))
-            log.warning("%d invalid files are named in %s", n_invalid, tables.INVALID_FILES.path)
-            for name, problem in invalid.select("_stg_file_name", "problem").take(NAMES_IN_LOG):
-                log.info("invalid file %s: %s", name, problem)
-
-    run_together(warehouse.spark, append_accepted, name_invalid)
+    with Workspace(warehouse.spark) as work:
+        parsed = ingest.with_headers(landing.with_body(_not_in_raw(files, raw)))
+        documents = work.table(parsed, SMALL_ROW_GROUPS)
+        headers = documents.drop("json_data")
+        accepted = ingest.loadable_files(headers, abort_folder=abort_folder)
+        n_new, n_invalid = headers.agg(F.count("*"), F.count("problem")).first()
+        n_accepted, dates = accepted.agg(
+            F.count("*"), F.collect_set(clock.measurement_date())
+        ).first()
+
+        def append_accepted() -> None:
+            if n_accepted:
+                backlog.add(warehouse, dates)
+                numbered = ingest.with_load_ids(accepted, raw.agg(F.max("id")).first()[0] or 0)
+                ids = broadcast_if_small(numbered.select("_stg_file_name", "id"))
+                warehouse.append(tables.RAW, _with_load_time(documents.join(ids, "_stg_file_name")))
+
+        def name_invalid() -> None:
+            if n_invalid:
+                log.warning("%d invalid files are named in %s", n_invalid, tables.INVALID_FILES.path)
+                _quarantine(warehouse, ingest.invalid_files(headers))
+
+        run_together(warehouse.spark, append_accepted, name_invalid)
+        if abort_folder:
+            waiting = headers.join(accepted, "_stg_file_name", "anti")
+            files = files.join(waiting, F.col("file_name") == F.col("_stg_file_name"), "anti")
+        # Noted last: after a stop, files are opened once more rather than lost.
+        warehouse.append(tables.SEEN_FILES, files.join(seen, seen.columns, "anti"))
+
     report = LoadReport(n_accepted, n_invalid, n_new - n_accepted - n_invalid)
     log.info("%s", report)
     return report
 
 
-def _with_documents(headers: DataFrame, files: DataFrame) -> DataFrame:
-    wanted = files.join(broadcast_if_small(headers), F.col("file_name") == F.col("_stg_file_name"))
-    # A file that was rewritten since its header was read is left to the next load.
-    unchanged = landing.with_body(wanted).where(F.md5("body") == F.col("_stg_file_md5"))
-    return _with_load_time(unchanged.withColumnRenamed("body", "json_data"))
+def _not_in_raw(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """The listed files that were never loaded as they are. Only known names need their digest."""
+    is_known = F.col("file_name") == F.col("_stg_file_name")
+    known = files.join(raw, is_known, "semi")
+    if known.isEmpty():
+        return files
+    digests = landing.with_body(known).select(*ingest.lineage())
+    return files.join(digests.join(raw, ingest.FILE_IDENTITY, "semi"), is_known, "anti")
+
+
+def _quarantine(warehouse: Warehouse, invalid: DataFrame) -> None:
+    named = warehouse.read(tables.INVALID_FILES)
+    unnamed = join_null_safe(invalid, named, ingest.FILE_IDENTITY, "anti")
+    warehouse.append(tables.INVALID_FILES, _with_load_time(unnamed))
+    for name, problem in invalid.select("_stg_file_name", "problem").take(NAMES_IN_LOG):
+        log.info("invalid file %s: %s", name, problem)
 
 
 def _with_load_time(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The end-to-end jobs, from a landing area to the daily city index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogmill.plans import derive, load
+from smogmill.quality.feed import LOAD_INTERVAL_SECONDS
 from smogmill.sources import landing, tables
 from smogmill.sources.warehouse import Warehouse
 
@@ -15,8 +17,9 @@ def rebuild(spark: SparkSession, landing_root: str, warehouse_root: str) -> Ware
     """
     warehouse = Warehouse(spark, warehouse_root)
     # Listed first, so that a mistyped landing root fails before anything is emptied.
-    files = landing.read_files(spark, landing_root)
+    files = landing.list_files(spark, landing_root)
     derive.invalidate(warehouse)
+    _forget_files(warehouse)
     warehouse.clear(tables.RAW)
     warehouse.clear(tables.INVALID_FILES)
     load.load_files(warehouse, files, abort_folder=False)
@@ -24,9 +27,12 @@ def rebuild(spark: SparkSession, landing_root: str, warehouse_root: str) -> Ware
     return warehouse
 
 
-def catch_up(warehouse: Warehouse, landing_root: str) -> load.LoadReport:
-    """Load new, late and corrected files, and redo only the dates that they touch."""
-    report = load.load_landing(warehouse, landing_root, abort_folder=False)
+def catch_up(warehouse: Warehouse, landing_root: str, *, verify: bool = False) -> load.LoadReport:
+    """Load new, late and corrected files, and redo only the dates that they touch.
+
+    With `verify`, old files are opened too, to find those rewritten with the same size and time.
+    """
+    report = load.load_landing(warehouse, landing_root, abort_folder=False, trust_listing=not verify)
     derive.refresh(warehouse)
     return report
 
@@ -34,4 +40,19 @@ def catch_up(warehouse: Warehouse, landing_root: str) -> load.LoadReport:
 def adopt_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Take over an existing raw table with its ids and lineage, in place of the stored one."""
     derive.invalidate(warehouse)
+    _forget_files(warehouse)
     warehouse.replace(tables.RAW, raw)
+
+
+def adopt_raw_by_load(warehouse: Warehouse, raw: DataFrame) -> None:
+    """`adopt_raw`, with each half-hourly load as a batch of its own, as the loads had left it."""
+    adopt_raw(warehouse, raw.limit(0))
+    loaded_at = F.unix_seconds("_copy_data_ts")
+    load_start = loaded_at - F.pmod(loaded_at, F.lit(LOAD_INTERVAL_SECONDS))
+    by_load = raw.repartition(warehouse.spark.sparkContext.defaultParallelism, load_start)
+    warehouse.append(tables.RAW, by_load, load_start)
+
+
+def _forget_files(warehouse: Warehouse) -> None:
+    if warehouse.has(tables.SEEN_FILES):
+        warehouse.clear(tables.SEEN_FILES)

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, documents
-from smogmill.operators import cleaning, quantiles
+from smogmill.operators import cleaning, ingest, quantiles
+from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import RECORD_FIELDS, TIME
+from smogmill.sources import landing
 from smogmill.sources.scratch import freeze
 
 # The collector asks for at most this many records, and files are loaded every 30 minutes.
 FETCH_LIMIT = 4000
 LOAD_INTERVAL_SECONDS = 1800
+# The clock in file names is five and a half hours ahead of UTC; in microseconds.
+FETCH_CLOCK_AHEAD = 11 * clock.MICROS_PER_HOUR // 2
 
 
 def load_counts(raw: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def load_counts(raw: DataFrame) -> DataFrame:
 
 def recent_files(raw: DataFrame, n: int = 10) -> DataFrame:
     """The `n` files of the newest snapshots, each with its rank among its snapshot's files."""
-    ranked = cleaning.newest_files(raw.drop("json_data"), per_snapshot=n)
+    ranked = cleaning.newest_files(raw, per_snapshot=n)
     return ranked.orderBy(F.desc(TIME), "latest_file_rank").limit(n)
 
 
@@ -59,7 +63,7 @@ def corrections(raw: DataFrame) -> DataFrame:
     """The readings that each snapshot's newest file added, removed or changed against the next."""
     is_new, average = F.col("latest_file_rank") == 1, F.col("pollutant_avg")
     both_files = Window.partitionBy(TIME)
-    editions = (
+    editions = freeze(
         cleaning.newest_files(raw, per_snapshot=2)
         .withColumns(
             {
@@ -68,6 +72,7 @@ def corrections(raw: DataFrame) -> DataFrame:
             }
         )
         .where(F.isnotnull("old_id"))
+        .select("id", "old_id", "new_id", "latest_file_rank")
     )
     records = documents.records(F.col("json_data"), ("station", "pollutant_id", "pollutant_avg"))
     reading = (TIME, "station", "pollutant_id", "old_id", "new_id")
@@ -77,7 +82,8 @@ def corrections(raw: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        editions.select(TIME, "old_id", "new_id", "latest_file_rank", F.inline(records))
+        raw.join(broadcast_if_small(editions), "id")
+        .select(TIME, "old_id", "new_id", "latest_file_rank", F.inline(records))
         .dropna(subset=["station", "pollutant_id"])
         .groupBy(*reading)
         .agg(
@@ -91,13 +97,11 @@ def corrections(raw: DataFrame) -> DataFrame:
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """Which field names and JSON types the records of each feed version have, and since when."""
-    records = documents.untyped_records(F.col("json_data"))
-    fields = F.try_variant_get("record", "$", "map<string, variant>")
+    records = documents.tagged_records(F.col("json_data"))
     shape = ("json_version", "field_name", "json_type")
     per_file = (
         raw.select("id", TIME, "json_version", F.explode(records).alias("record"))
-        .select("id", TIME, "json_version", F.explode(fields).alias("field_name", "value"))
-        .withColumn("json_type", documents.json_type(F.col("value")))
+        .select("id", TIME, "json_version", F.inline(documents.field_types(F.col("record"))))
         .groupBy(*shape, "id", TIME)
         .agg(F.count("*").alias("n_records"))
     )
@@ -146,6 +150,25 @@ def load_latency(raw: DataFrame, late_after: int = LOAD_INTERVAL_SECONDS) -> Dat
     )
 
 
+def arrivals(files: DataFrame) -> DataFrame:
+    """Per folder of a listing, how many fetch hours have a file and how late the latest came."""
+    fetched = F.col("fetch_time")
+    named = files.select(
+        landing.folder_of(F.col("file_name")).alias("folder"),
+        "modified_at",
+        ingest.fetch_time(F.col("file_name")).alias("fetch_time"),
+    )
+    delay = F.unix_micros("modified_at") - clock.epoch_micros("fetch_time") + FETCH_CLOCK_AHEAD
+    return named.groupBy("folder").agg(
+        F.count("*").alias("n_files"),
+        F.count_if(fetched.isNull()).alias("n_misnamed"),
+        F.max("modified_at").alias("last_modified_at"),
+        F.count_distinct(clock.hour_number("fetch_time")).alias("n_hours"),
+        F.max(fetched).alias("last_fetch_time"),
+        F.max(clock.whole_seconds(delay)).alias("max_delay_seconds"),
+    )
+
+
 def reconcile(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Each file name in the landing area or the raw table: loaded, rewritten, pending or gone."""
     digests = freeze(files.select("file_name", F.md5("body").alias("md5")))

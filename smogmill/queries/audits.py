@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.operators import cleaning, transform
-from smogmill.quality import feed, readings, stations
+from smogmill.quality import feed, layers, readings, stations
 from smogmill.queries import sql
 from smogmill.sources import inputs
 
@@ -277,3 +277,39 @@ SELECT idx_record_ts, {sql.STATION}, pm25_avg, median(pm25_avg) OVER snapshot AS
 FROM station_hours WHERE pm25_avg > 0
 WINDOW snapshot AS (PARTITION BY idx_record_ts, state, city)
 QUALIFY n_readings >= 3 AND (pm25_avg > 2 * city_median OR 2 * pm25_avg < city_median)"""
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many loaded records were published as facts, and why the others were not."""
+    return layers.account_for_records(inputs.RAW_SNAPSHOTS.read(spark, data_dir))
+
+
+RECORD_FATES_SQL = f"""
+WITH readings AS MATERIALIZED {sql.cleaned("raw_snapshots")}, chosen AS (
+    SELECT *, coalesce(pollutant_id IN ({sql.each("'{id}'")}), false) AS is_known,
+           row_number() OVER (
+               PARTITION BY idx_record_ts, {sql.LOCATION}, pollutant_id
+               ORDER BY pollutant_avg DESC NULLS LAST) = 1 AS is_chosen
+    FROM readings
+), events AS (
+    SELECT idx_record_ts, CASE
+        WHEN NOT is_known THEN 'n_unknown_pollutant'
+        WHEN bool_or(is_known AND is_chosen AND {sql.reading_value("pollutant_avg")} IS NULL)
+             OVER (PARTITION BY idx_record_ts, {sql.LOCATION}) THEN 'n_in_unreadable_row'
+        WHEN NOT is_chosen THEN 'n_repeated'
+        WHEN coalesce(pollutant_avg, 'NA') = 'NA' THEN 'n_missing'
+        ELSE 'n_published' END AS event
+    FROM chosen
+    UNION ALL SELECT idx_record_ts, 'n_files' FROM raw_snapshots
+    UNION ALL SELECT idx_record_ts, 'n_records' FROM {sql.records("raw_snapshots")}
+    UNION ALL SELECT idx_record_ts, 'n_superseded'
+    FROM {sql.records(sql.ranked_files("raw_snapshots"))} WHERE file_rank > 1
+    UNION ALL SELECT idx_record_ts, 'n_bad_coordinates'
+    FROM {sql.current_records("raw_snapshots")} WHERE NOT ({sql.HAS_READABLE_COORDINATES})
+    UNION ALL SELECT idx_record_ts, unnest(['n_facts', if({sql.is_scored()}, 'n_scored', NULL)])
+    FROM {sql.transformed("readings")}
+)
+PIVOT (SELECT idx_record_ts::DATE AS measurement_date, event FROM events)
+ON event IN ('n_files', 'n_records', 'n_superseded', 'n_bad_coordinates', 'n_unknown_pollutant',
+             'n_in_unreadable_row', 'n_repeated', 'n_missing', 'n_published', 'n_facts', 'n_scored')
+USING count(*)"""

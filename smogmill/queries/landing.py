@@ -5,9 +5,11 @@ unchanged and then work on the real files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smogmill.functions import documents
 from smogmill.operators import ingest
-from smogmill.plans import land, load, rebuild
+from smogmill.plans import compact, land, load, rebuild
 from smogmill.quality import feed
 from smogmill.queries import sql
 from smogmill.sources import inputs, landing, scratch, tables
@@ -22,7 +24,7 @@ def unpack_landing(spark: SparkSession, data_dir: str) -> str:
 
 
 def _landed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.with_body(landing.read_files(spark, unpack_landing(spark, data_dir)))
+    return landing.with_body(landing.list_files(spark, unpack_landing(spark, data_dir)))
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,25 @@ SELECT file_name, regexp_replace(file_name, '/?[^/]*$', '') AS folder, modified_
 FROM landing_files"""
 
 
+def landing_arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the listing alone, how completely and promptly each folder's hourly files arrived."""
+    return feed.arrivals(landing.list_files(spark, unpack_landing(spark, data_dir)))
+
+
+ARRIVALS_SQL = r"""
+SELECT regexp_replace(file_name, '/?[^/]*$', '') AS folder, count(*) AS n_files,
+       count(*) - count(fetched) AS n_misnamed, max(modified_at) AS last_modified_at,
+       count(DISTINCT date_trunc('hour', fetched)) AS n_hours, max(fetched) AS last_fetch_time,
+       floor(max(epoch_us(modified_at) - epoch_us(fetched)) / 1e6)::BIGINT + 19800
+           AS max_delay_seconds
+FROM (
+    SELECT *, try_strptime(
+        regexp_extract(file_name, '(^|/)air_quality_data_(\d{4}(_\d\d){5})\.json(\.gz)?$', 2),
+        '%Y_%m_%d_%H_%M_%S') AS fetched
+    FROM landing_files)
+GROUP BY folder"""
+
+
 def scan_snapshot_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's lineage and header, and why a load would refuse it."""
     return ingest.scan_headers(_landed_texts(spark, data_dir))
@@ -93,3 +114,19 @@ FROM (
     UNION ALL BY NAME
     SELECT * FROM {sql.NEW_HEADERS}
     QUALIFY count(problem) OVER (PARTITION BY regexp_replace(_stg_file_name, '[^/]*$', '')) = 0)"""
+
+
+def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw table's half-hourly files; returns its rows with the file that holds each."""
+    warehouse = Warehouse.temporary(spark)
+    rebuild.adopt_raw_by_load(warehouse, inputs.RAW_SNAPSHOTS.read(spark, data_dir))
+    compact.compact_raw(warehouse)
+    n_records = F.coalesce(documents.count_records(F.col("json_data")), F.lit(0))
+    counted = warehouse.read(tables.RAW).withColumn("n_records", n_records)
+    return compact.with_stored_file(counted.drop("json_data"))
+
+
+COUNTED_RAW_FILES_SQL = """
+SELECT * EXCLUDE (json_data),
+       coalesce(json_array_length(TRY_CAST(json_data AS JSON), '$.records'), 0)::BIGINT AS n_records
+FROM raw_snapshots"""

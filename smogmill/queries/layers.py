@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogmill import adhoc
 from smogmill.operators import rollups, star, transform
 from smogmill.plans import derive, export, rebuild
 from smogmill.queries import sql
@@ -76,6 +77,29 @@ SELECT idx_record_ts, {sql.calendar("idx_record_ts", 0)}, {sql.LOCATION}, {sql.V
 FROM {sql.WITH_SCORES}"""
 
 
+def sql_aqi_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the scoring rules to SQL, and score each station hour's minima, averages and maxima."""
+    return adhoc.score_ranges(inputs.POLLUTANT_READINGS.read(spark, data_dir))
+
+
+SCORE_RANGES_SQL = f"""
+WITH by_basis AS (
+    SELECT idx_record_ts, {sql.LOCATION}, pollutant_id, unnest(['min', 'avg', 'max']) AS basis,
+           unnest([pollutant_min, pollutant_avg, pollutant_max]) AS reading
+    FROM pollutant_readings
+), pivoted AS (
+    SELECT idx_record_ts, {sql.LOCATION}, basis,
+           {sql.each(sql.reading_value("max(reading) FILTER (pollutant_id = '{id}')") + " AS {v}")}
+    FROM by_basis GROUP BY ALL
+)
+SELECT idx_record_ts, {sql.LOCATION}, basis,
+       CASE WHEN readable THEN {sql.prominent()} END AS prominent_pollutant,
+       CASE WHEN readable THEN (pm25_avg > 0 OR pm10_avg > 0)::INT + least({sql.gases()}, 2) END
+           AS sufficiency,
+       CASE WHEN readable THEN {sql.aqi()} END AS aqi
+FROM (SELECT *, {sql.each("{v} IS NOT NULL", " AND ")} AS readable FROM pivoted)"""
+
+
 def build_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each snapshot time with its key and calendar parts."""
     return _stored(tables.DATE_DIM, star.date_dim(inputs.STATION_HOURS.read(spark, data_dir)))

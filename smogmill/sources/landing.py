@@ -1,7 +1,8 @@
 """The landing area: nested folders of plain and gzip files, one JSON document each.
 
-Files are read as bytes and unpacked by a small Arrow function. Spark's text reader could unpack
-them itself, but one cut-off archive would fail the job, and would block a stream for good.
+Tasks list and read the files through Arrow. Spark's own file sources would lose some: they skip
+empty files and names that begin with a dot or an underscore, fail on a colon in a name or a cut-off
+archive, and cut modification times to milliseconds.
 """
 
 import gzip
@@ -12,7 +13,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
-from functools import partial
+from functools import cache, partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,48 +24,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from smogmill.sources.folders import Folder
+from smogmill.sources.scratch import freeze
 
 GZIP_SUFFIX = ".gz"
-FILES_PER_BATCH = 10_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES_PER_TASK = 256
 _FILES_IN_MEMORY = 16
-_HIDDEN_PREFIXES = (".", "_")
+_ENTRIES_IN_MEMORY = 10_000
 _LISTING_DEPTH = 2
+_ENTRY = "file_name string, is_folder boolean, modified_micros bigint, stored_bytes bigint"
+_ENTRY_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "modified_micros": pa.int64(),
+        "stored_bytes": pa.int64(),
+    }
+)
+
 _KEPT_TIMES = "_restored/modified_at"
+# The only names that are no landed files: those which `write_files` makes for itself.
+_OWN_NAME = re.compile(rf"(?s){_KEPT_TIMES}|(.*/)?\.[0-9a-f]{{32}}\.part")
 
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files below `root`: file_name, modified_at, stored_bytes and the stored content.
+def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Every file below `root`, without opening any: file_name, modified_at, stored_bytes and root.
 
-    `pattern` is a wildcard for the part of the name after the last slash. Names that begin with a
-    dot or an underscore are unfinished uploads or markers and are left out.
+    `pattern` is a wildcard for the part of the name after the last slash.
     """
-    folder = Folder(spark, root)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    stored = reader.format("binaryFile").load(folder.uri)
-    stored = stored.coalesce(_tasks(spark, stored.count()))
-    return _as_landed(stored.unionByName(_empty_files(spark, folder.uri, pattern)), folder)
+    return _listing(spark.range(1, numPartitions=1), root, pattern)
 
 
-def stream_files(
-    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """`read_files` as a stream. It sees each name once, and no files of zero bytes."""
-    folder = Folder(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default a stream ignores files that are a week older than the newest it has seen.
-    reader = reader.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return _as_landed(reader.load(folder.uri).coalesce(_tasks(spark, files_per_batch)), folder)
+def stream_files(spark: SparkSession, root: str) -> DataFrame:
+    """`list_files` as a stream: at each trigger the executors list the landing area afresh.
+
+    A load passes over the files that it has seen, which it keeps in a table. So no machine holds
+    all names, and a file is found however old it is, and again when it is rewritten.
+    """
+    triggers = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return _listing(triggers, root, "*")
 
 
 def with_body(files: DataFrame) -> DataFrame:
-    """Replace the stored content by `body`, its text; null for a broken archive or encoding."""
-    schema = StructType([*files.drop("content").schema, StructField("body", StringType())])
-    return files.mapInArrow(_unpack_batches, schema)
+    """Read listed files as `body`; null if the archive or encoding is broken, or the file is gone.
+
+    Each task takes a range of names, so the files of a date folder stay together.
+    """
+    files = freeze(files)
+    schema = StructType([*files.drop("root").schema, StructField("body", StringType())])
+    in_ranges = files.repartitionByRange(_tasks(files.sparkSession, files.count()), "file_name")
+    return in_ranges.mapInArrow(_read_batches, schema)
 
 
 def is_gzip(file_name: Column) -> Column:
@@ -106,40 +116,32 @@ def _tasks(spark: SparkSession, n_files: int) -> int:
     return max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
 
 
-def _as_landed(stored: DataFrame, root: Folder) -> DataFrame:
-    files = stored.select(
-        F.substr("path", F.lit(len(f"{root.uri}/") + 1)).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("stored_bytes"),
-        "content",
+def _listing(triggers: DataFrame, root: str, pattern: str) -> DataFrame:
+    """For each row, one task lists the upper folders, and all tasks share those below."""
+    spark = triggers.sparkSession
+    folder = Folder(spark, root)
+    if not folder.has(""):
+        raise FileNotFoundError(f"the landing area {folder.uri} does not exist")
+    files = (
+        triggers.select(F.lit("").alias("file_name"), F.lit(True).alias("is_folder"))
+        .mapInArrow(partial(_list_batches, folder.uri, pattern, _LISTING_DEPTH), _ENTRY)
+        .repartition(spark.sparkContext.defaultParallelism, "file_name")
+        .mapInArrow(partial(_list_batches, folder.uri, pattern, None), _ENTRY)
+        .select(
+            "file_name",
+            F.timestamp_micros("modified_micros").alias("modified_at"),
+            "stored_bytes",
+            F.lit(folder.uri).alias("root"),
+        )
     )
-    if not root.has(_KEPT_TIMES):
+    if not folder.has(_KEPT_TIMES):
         return files
-    times = files.sparkSession.read.parquet(f"{root.uri}/{_KEPT_TIMES}")
+    times = spark.read.parquet(f"{folder.uri}/{_KEPT_TIMES}")
     kept = times.groupBy("file_name").agg(F.min("modified_at").alias("_kept"))
     restored = files.join(kept, "file_name", "left")
     return restored.withColumn("modified_at", F.coalesce("_kept", "modified_at")).drop("_kept")
 
 
-def _empty_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Files of zero bytes, which Spark's file sources skip. Tasks share the folders among them."""
-    tasks = spark.sparkContext.defaultParallelism
-    entry = "name string, is_folder boolean, modified_millis bigint"
-    top = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("name"), F.lit(True).alias("is_folder")
-    )
-    upper_levels = top.mapInArrow(partial(_list_batches, root, pattern, _LISTING_DEPTH), entry)
-    empty = upper_levels.repartition(tasks, "name").mapInArrow(
-        partial(_list_batches, root, pattern, None), entry
-    )
-    return empty.select(
-        F.concat(F.lit(f"{root}/"), "name").alias("path"),
-        F.timestamp_millis("modified_millis").alias("modificationTime"),
-        F.lit(0).cast("bigint").alias("length"),
-        F.lit(b"").alias("content"),
-    )
-
-
 def _is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
@@ -155,40 +157,44 @@ def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.slice(start, _FILES_IN_MEMORY)
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_store = cache(_open_store)
     for files in _few_at_a_time(batches):
-        bodies = map(_unpack, files["file_name"].to_pylist(), files["content"].to_pylist())
-        yield files.drop_columns("content").append_column("body", pa.array(bodies, pa.string()))
+        places = zip(files["root"].to_pylist(), files["file_name"].to_pylist())
+        bodies = [_read_file(*open_store(root), file_name) for root, file_name in places]
+        yield files.drop_columns("root").append_column("body", pa.array(bodies, pa.string()))
 
 
-def _unpack(file_name: str, content: bytes) -> str | None:
+def _read_file(store: arrow_fs.FileSystem, base: str, file_name: str) -> str | None:
     try:
+        with store.open_input_stream(f"{base}/{file_name}", compression=None) as stream:
+            content = stream.read()
         return (gzip.decompress(content) if file_name.endswith(GZIP_SUFFIX) else content).decode()
-    except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
+    except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return None
 
 
 def _list_batches(
     root: str, pattern: str, depth: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace folders by the empty files in them, and by the folders that lie `depth` below."""
+    """Replace folders by the files in them, and by the folders that lie `depth` below."""
     store, base = _open_store(root)
-    fields = {"name": pa.string(), "is_folder": pa.bool_(), "modified_millis": pa.int64()}
 
     def expand(entry: dict, level: int) -> Iterator[dict]:
         if not entry["is_folder"] or level == depth:
             yield entry
             return
-        for info in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['name']}")):
-            is_wanted = info.size == 0 and fnmatchcase(info.base_name, pattern)
-            if (is_wanted or not info.is_file) and not info.base_name.startswith(_HIDDEN_PREFIXES):
-                name = posixpath.join(entry["name"], info.base_name)
-                child = (name, not info.is_file, (info.mtime_ns or 0) // 1_000_000)
-                yield from expand(dict(zip(fields, child)), level + 1)
-
-    for batch in batches:
-        for entry in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist(list(expand(entry, 0)), pa.schema(fields))
+        for info in store.get_file_info(arrow_fs.FileSelector(f"{base}/{entry['file_name']}")):
+            name = posixpath.join(entry["file_name"], info.base_name)
+            is_folder = info.type == arrow_fs.FileType.Directory
+            is_wanted = is_folder or info.is_file and fnmatchcase(info.base_name, pattern)
+            if is_wanted and not _OWN_NAME.fullmatch(name):
+                child = name, is_folder, (info.mtime_ns or 0) // 1000, info.size
+                yield from expand(dict(zip(_ENTRY_SCHEMA.names, child)), level + 1)
+
+    found = (child for batch in batches for entry in batch.to_pylist() for child in expand(entry, 0))
+    while entries := list(islice(found, _ENTRIES_IN_MEMORY)):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
 
 
 def _write_batches(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +53,11 @@ def as_table(rows: DataFrame) -> DataFrame:
     return _store(rows, new_folder(rows.sparkSession, "table"))
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the write's shuffle files again, so they need not wait for a garbage collection.
     with temporary_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.option("compression", "zstd").parquet(folder)
+        rows.write.options(compression="zstd", **(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -77,10 +77,10 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self._folder.remove("")
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Compute rows now and keep them until the block ends. See `as_table`."""
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute rows now and keep them until the block ends. `options` go to the writer."""
         name = uuid.uuid4().hex
-        stored = _store(rows, f"{self._folder.uri}/{name}")
+        stored = _store(rows, f"{self._folder.uri}/{name}", options)
         self._names[stored] = name
         return stored
 

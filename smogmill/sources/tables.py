@@ -159,6 +159,11 @@ PUBLISHED = (
 )
 
 # The state layer is what incremental jobs remember so that they need not reread all history.
+SEEN_FILES = Table(
+    "state/seen_files",
+    {"file_name": "string", "modified_at": "timestamp", "stored_bytes": "bigint"},
+    append_only=True,
+)
 LOCATION_DAYS = Table("state/location_days", {DATE: "date"} | LOCATION_DIM.columns, DATE)
 PARTIAL_PIVOTS = Table(
     "state/partial_pivots",

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock
@@ -23,10 +23,13 @@ Dates = Collection[date] | None
 """The dates that an operation covers; None stands for the whole table."""
 
 _BATCH = "batch"
+_BATCH_FOLDER = re.compile(f"{_BATCH}=")
 _DATE_FOLDER = re.compile(rf"{DATE}=(\d{{4}}-\d\d-\d\d)")
 
 # Spark decodes up to 4,096 rows of a row group at once, which for documents is gigabytes.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32"}
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32"}
+# A rewritten date of documents gets one file, and one more for each time that it has this many.
+DOCUMENT_BYTES_PER_FILE = 32 * 2**20
 
 
 def dates_of(rows: DataFrame, time: str = TIME) -> set[date]:
@@ -64,6 +67,11 @@ class Warehouse:
         matches = map(_DATE_FOLDER.fullmatch, self._folder.children(table.path))
         return {date.fromisoformat(match[1]) for match in matches if match}
 
+    def appended_dates(self, table: Table) -> set[date]:
+        """The dates to which a batch was appended since they were last replaced."""
+        entries = {day: self._folder.children(_partition(table, day)) for day in self.dates(table)}
+        return {day for day, names in entries.items() if any(map(_BATCH_FOLDER.match, names))}
+
     def read(self, table: Table, dates: Dates = None) -> DataFrame:
         """The table's rows; none if it was never written. Other dates are not even listed."""
         if dates is None:
@@ -72,8 +80,12 @@ class Warehouse:
             folders = [_partition(table, day) for day in self.dates(table).intersection(dates)]
         if not folders:
             return self._no_rows(table)
-        reader = self.spark.read.schema(ddl(table.columns | _partition_columns(table)))
-        reader = reader.option("basePath", f"{self.root}/{table.path}")
+        if table.append_only:
+            # Appended batches are subfolders, beside the files of the last replacement.
+            reader = self.spark.read.schema(ddl(table.columns)).option("recursiveFileLookup", True)
+        else:
+            reader = self.spark.read.schema(ddl(table.columns | {DATE: "date"}))
+            reader = reader.option("basePath", f"{self.root}/{table.path}")
         stored = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         return stored.select(*table.columns)
 
@@ -90,13 +102,15 @@ class Warehouse:
         """Make the table empty."""
         self.replace(table, self._no_rows(table))
 
-    def append(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, table: Table, rows: DataFrame, batch_id: int | Column | None = None) -> None:
         """Add a batch to an append-only table. Appending under the same id again replaces it.
 
         Each batch has folders of its own. Spark's append mode is avoided because it also commits
         the files that a killed earlier job left behind.
         """
-        writer = _writer(table, rows, batch_id).option("partitionOverwriteMode", "dynamic")
+        self._apply_staged(table)
+        batch = F.lit(uuid.uuid4().hex if batch_id is None else batch_id)
+        writer = _writer(table, rows, batch).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/{table.path}")
 
     def update(
@@ -105,15 +119,20 @@ class Warehouse:
         """Replace the stored rows of the given dates by `change(stored rows)`.
 
         The result is staged before the table is touched. If the job stops while partitions are
-        being swapped, the next write completes the swap first, so no stored row is ever lost.
+        being swapped, the next write or `recover` completes the swap, so no stored row is lost.
         """
         self._apply_staged(table)
         changed = change(self.read(table, dates)).select(*table.columns)
-        changed.write.mode("overwrite").parquet(self._staging(table))
+        changed.write.mode("overwrite").options(**_options(table)).parquet(self._staging(table))
         iso_dates = None if dates is None else [day.isoformat() for day in dates]
         self.remember(_update_note(table), {"dates": iso_dates})
         self._apply_staged(table)
 
+    def recover(self, *updated: Table) -> None:
+        """Complete stopped updates. A job must do so before it derives anything from a table."""
+        for table in updated:
+            self._apply_staged(table)
+
     def recall(self, note: str) -> Any:
         """The value last given to `remember`, or None."""
         return self._folder.read_json(f"state/notes/{note}.json")
@@ -162,19 +181,28 @@ def _partition(table: Table, day: date) -> str:
     return f"{table.path}/{DATE}={day.isoformat()}"
 
 
-def _partition_columns(table: Table) -> dict[str, str]:
-    by_date = {DATE: "date"} if table.dated_by else {}
-    by_batch = {_BATCH: "string"} if table.append_only else {}
-    return by_date | by_batch
+def files_needed() -> Column:
+    """An aggregate: over how many files a group of documents is spread when it is rewritten."""
+    n_bytes = F.coalesce(F.sum(F.octet_length("json_data")), F.lit(0))
+    return 1 + F.floor(n_bytes / DOCUMENT_BYTES_PER_FILE)
+
 
+def _options(table: Table) -> dict[str, str]:
+    return SMALL_ROW_GROUPS if table.holds_documents else {}
 
-def _writer(table: Table, rows: DataFrame, batch_id: int | None = None) -> DataFrameWriter:
+
+def _writer(table: Table, rows: DataFrame, batch: Column | None = None) -> DataFrameWriter:
     """A writer that lays rows out in few, evenly sized, sorted files."""
     rows = rows.select(*(F.col(name).cast(sql_type) for name, sql_type in table.columns.items()))
-    if table.dated_by:
-        rows = rows.withColumn(DATE, clock.measurement_date(table.dated_by))
-
-    if not table.dated_by:
+    partitions = {DATE: clock.measurement_date(table.dated_by)} if table.dated_by else {}
+    if batch is not None:
+        partitions[_BATCH] = batch
+    rows = rows.withColumns(partitions)
+
+    if table.holds_documents:
+        # A batch of documents comes grouped by date folder, and is too bulky to shuffle again.
+        rows = _in_sized_files(rows) if batch is None else rows
+    elif not table.dated_by:
         rows = rows.hint("rebalance")
     elif table.is_compact:
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, DATE)
@@ -182,11 +210,13 @@ def _writer(table: Table, rows: DataFrame, batch_id: int | None = None) -> DataF
         # Unlike `repartition`, rebalancing splits a heavy date over as many tasks as it needs.
         rows = rows.hint("rebalance", DATE)
 
-    if table.append_only:
-        label = uuid.uuid4().hex if batch_id is None else str(batch_id)
-        rows = rows.withColumn(_BATCH, F.lit(label))
-    partitions = _partition_columns(table)
     if table.sorted_by:
         rows = rows.sortWithinPartitions(*partitions, *table.sorted_by)
-    options = _SMALL_ROW_GROUPS if table.holds_documents else {}
-    return rows.write.mode("overwrite").options(**options).partitionBy(*partitions)
+    return rows.write.mode("overwrite").options(**_options(table)).partitionBy(*partitions)
+
+
+def _in_sized_files(documents: DataFrame) -> DataFrame:
+    # The calendar bounds what is broadcast: one row per date.
+    per_date = F.broadcast(documents.groupBy(DATE).agg(files_needed().alias("_n_files")))
+    file_number = F.pmod(F.xxhash64("id"), F.col("_n_files"))
+    return documents.join(per_date, DATE, "left").repartition(DATE, file_number).drop("_n_files")

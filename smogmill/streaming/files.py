@@ -14,7 +14,7 @@ def ingest_raw(
     """Append each valid file to the raw table once. Invalid files hold up no others."""
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        load.load_files(warehouse, batch, abort_folder=False)
+        load.load_files(warehouse, batch, abort_folder=False, trust_listing=True)
 
     return runner.start("ingest_raw", files, warehouse, write_batch, interval)
 
@@ -29,7 +29,7 @@ def keep_all_layers(
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        load.load_files(warehouse, batch, abort_folder=False)
+        load.load_files(warehouse, batch, abort_folder=False, trust_listing=True)
         derive.refresh(warehouse)
 
     return runner.start("all_layers", files, warehouse, write_batch, interval)

@@ -123,4 +123,4 @@ def put_file(root: Path, name: str, body: str | bytes, modified: str = "2024-03-
     path = root / name
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(body)
-    os.utime(path, (instant(modified).timestamp(),) * 2)
+    os.utime(path, ns=(round(instant(modified).timestamp() * 10**6) * 1000,) * 2)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -109,3 +109,17 @@ def stopping_after(table: Table) -> Iterator[None]:
     with mock.patch.multiple(Warehouse, **writes):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopping_in_swap(lost: Iterable[Path] = ()) -> Iterator[None]:
+    """Make the update in the block die after staging, when only the given old files are gone."""
+
+    def lose_files_and_stop(*_):
+        for path in lost:
+            path.unlink()
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Warehouse, "_overwrite", lose_files_and_stop):
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            yield

@@ -8,9 +8,10 @@ from pyspark.errors import PythonException
 
 from smogmill.operators import ingest
 from smogmill.plans import land
+from smogmill.quality import feed
 from smogmill.sources import inputs, landing, tables
 from smogmill.streaming.files import ingest_raw
-from tests.builders import MILL, document, frame, instant, put_file
+from tests.builders import MILL, at, document, frame, instant, put_file
 from tests.checks import bag, tuples
 
 BODY = document("2024-03-01 10:00", {MILL: 50})
@@ -23,7 +24,7 @@ def polls(spark, *replies):
 
 
 def texts(spark, root, pattern="*"):
-    return landing.with_body(landing.read_files(spark, str(root), pattern))
+    return landing.with_body(landing.list_files(spark, str(root), pattern))
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
@@ -59,7 +60,9 @@ def test_inventory_gives_sizes_and_can_confirm_one_name(spark, landing_root):
     for name, body in {"a/b.json.gz": BODY, "c.json": "é", "d.json": "", "a/.part": "x"}.items():
         put_file(landing_root, name, body)
     columns = ("file_name", "content_bytes", "stored_bytes")
+    put_file(landing_root, f"a/.{'0' * 32}.part", "an unfinished write of the landing job")
     assert sorted(tuples(ingest.inventory(texts(spark, landing_root)), *columns)) == [
+        ("a/.part", 1, 1),
         ("a/b.json.gz", len(BODY), (landing_root / "a/b.json.gz").stat().st_size),
         ("c.json", 2, 2),
         ("d.json", 0, 0),
@@ -104,3 +107,23 @@ def test_a_file_that_cannot_be_read_back_is_an_error(spark, landing_root):
     put_file(landing_root, NAME, b"not gzip")
     with pytest.raises(land.LandingError, match=NAME):
         land.land_polls(polls(spark, (1, "2024-03-01 18:30:05", "{}")), str(landing_root))
+
+
+def test_a_repeated_key_lands_and_rejected_polls_are_reported(spark, landing_root, caplog):
+    replies = polls(spark, (1, "2024-03-01", '{"a": 1, "a": 2}'), (2, "2024-03-02", "{} x"))
+    assert tuples(land.land_polls(replies, str(landing_root)), "poll_id") == [(1,)]
+    assert "1 polls were rejected" in caplog.text
+
+
+def test_arrivals_are_judged_by_names_and_times_alone(spark, landing_root):
+    for name, modified in {
+        "a/air_quality_data_2024_03_02_00_00_05.json.gz": "2024-03-01 18:30:04.5",
+        "a/air_quality_data_2024_03_02_00_59_59.json": "2024-03-01 18:00",
+        "a/air_quality_data_2024_02_30_00_00_00.json": "2024-03-09",
+        "_b/.air_quality_data_2024_03_02_00_00_05.json": "2024-03-08",
+    }.items():
+        put_file(landing_root, name, b"", modified)
+    assert sorted(tuples(feed.arrivals(landing.list_files(spark, str(landing_root))))) == [
+        ("_b", 1, 1, instant("2024-03-08"), 0, None, None),
+        ("a", 3, 1, instant("2024-03-09"), 1, at("2024-03-02 00:59:59"), -1),
+    ]

@@ -2,8 +2,13 @@
 
 from datetime import UTC, datetime
 
+import pytest
+
+from smogmill.operators import cleaning
 from smogmill.plans.load import LoadReport, load_landing
-from smogmill.sources import tables
+from smogmill.quality import feed
+from smogmill.sources import landing, tables
+from smogmill.streaming.files import ingest_raw
 from tests.builders import MILL, document, put_file
 from tests.checks import bag, tuples
 
@@ -56,3 +61,48 @@ def test_invalid_files_can_be_set_aside_one_by_one(warehouse, landing_root):
         report = load_landing(warehouse, str(landing_root), abort_folder=False)
         assert report == LoadReport(n_loaded, 1, 0)
     assert tuples(warehouse.read(tables.INVALID_FILES), "_stg_file_name") == [("broken.json.gz",)]
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_every_file_is_loaded_or_named_whatever_it_is_called(warehouse, landing_root, streamed):
+    names = ["_late/c.json", "i/.e.json", "i/10:00:00.json", "i/_d.json", "i/a b%20[1]*.json.gz"]
+    for micros, name in enumerate(reversed(names)):
+        put_file(landing_root, name, BODY, f"2024-03-01 12:00:00.{200 * micros:06}")
+    put_file(landing_root, "i/empty.json", "")
+    if streamed:
+        arrivals = landing.stream_files(warehouse.spark, str(landing_root))
+        ingest_raw(arrivals, warehouse).awaitTermination()
+    else:
+        load_landing(warehouse, str(landing_root), abort_folder=False)
+
+    assert loaded(warehouse, "_stg_file_name") == [(name,) for name in reversed(names)]
+    assert tuples(warehouse.read(tables.INVALID_FILES), "_stg_file_name") == [("i/empty.json",)]
+    newest = cleaning.newest_files(warehouse.read(tables.RAW))
+    assert tuples(newest, "_stg_file_name") == [("_late/c.json",)]
+
+
+def test_a_routine_load_opens_only_files_whose_listing_has_changed(warehouse, landing_root):
+    def load(trust_listing: bool) -> LoadReport:
+        root = str(landing_root)
+        return load_landing(warehouse, root, abort_folder=False, trust_listing=trust_listing)
+
+    for name in ("disguised.json", "touched.json", "rewritten.json"):
+        put_file(landing_root, name, BODY)
+    assert load(trust_listing=True) == LoadReport(3, 0, 0)
+
+    put_file(landing_root, "disguised.json", "x" * len(BODY))
+    put_file(landing_root, "touched.json", BODY, "2024-03-02")
+    put_file(landing_root, "rewritten.json", f"{BODY} ")
+    put_file(landing_root, "new.json", BODY)
+    assert load(trust_listing=True) == LoadReport(2, 0, 0)
+    assert load(trust_listing=True) == LoadReport(0, 0, 0)
+    assert load(trust_listing=False) == LoadReport(0, 1, 0)
+
+
+def test_a_document_with_a_repeated_key_is_loaded_cleaned_and_profiled(warehouse, landing_root):
+    put_file(landing_root, "a.json", BODY.replace('"city"', '"city": 5, "city"', 1))
+    assert load_landing(warehouse, str(landing_root), abort_folder=True) == LoadReport(1, 0, 0)
+    raw = warehouse.read(tables.RAW)
+    assert bag(cleaning.current_records(raw), "city") == {(MILL.city,): 7}
+    cities = feed.schema_drift(raw).where("field_name = 'city'")
+    assert tuples(cities, "json_type", "n_records") == [("string", 7)]

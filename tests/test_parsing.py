@@ -62,9 +62,11 @@ def test_wall_clock_tells_a_repeated_session_hour_apart(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     expected = dict.fromkeys(["{}", ' {"a": [1]}\n', "[]", "null", "0", '"x"'], True)
+    expected['{"a": 1, "a": 2}'] = True
     broken = ["", " ", "{", "{} x", "{}{}", "{}, 1", "{}]", "{}, 1]", "{'a': 1}", "NaN", "01", None]
+    broken += ['{"a": [1,]}', '{"a": 1, "a": 2} x', '{"a": {"b": tru}}']
     expected |= dict.fromkeys(broken, False)
-    found = applied(spark, lambda text: documents.parse_whole(text).isNotNull(), expected)
+    found = applied(spark, documents.is_well_formed, expected)
     assert found == expected
 
 
@@ -94,3 +96,29 @@ def test_records_that_are_no_objects_keep_their_place(spark):
     }
     found = applied(spark, lambda text: documents.records(text, ["value"])["value"], expected)
     assert found == expected
+
+
+def test_the_last_of_repeated_keys_wins(spark):
+    expected = {
+        '{"records": [{"value": "a", "value": "b"}]}': ["b"],
+        '{"records": [{"value": "a", "value": null}]}': [None],
+        r'{"records": [{"value": "a", "value": "b"}, "{\"value\": 1}"]}': ["b", None],
+        '{"records": 5, "records": [{"value": "a"}]}': ["a"],
+        '{"records": [{"value": "a"}], "records": 5}': None,
+    }
+    found = applied(spark, lambda text: documents.records(text, ["value"])["value"], expected)
+    assert found == expected
+
+
+def test_fields_have_the_type_of_their_last_value(spark):
+    record = r'{"a": 1, "a": "1", "b\"": -1.5, "c": "true", "d": false, "": null, "f": [], "g": {}}'
+    text = rf'{{"records": [{record}, "{{\"h\": 1}}"]}}'
+    found = applied(
+        spark, lambda text: F.transform(documents.tagged_records(text), documents.field_types), [text]
+    )
+    fields, of_string = found[text]
+    assert of_string is None
+    assert sorted(tuple(field.values()) for field in fields) == [
+        *(("", "null"), ("a", "string"), ('b"', "number"), ("c", "string")),
+        *(("d", "boolean"), ("f", "array"), ("g", "object")),
+    ]

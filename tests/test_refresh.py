@@ -95,7 +95,7 @@ def test_a_retry_completes_a_stopped_refresh(scenario, stale, last_written):
 
 def test_a_stream_resumes_between_the_append_and_the_refresh(spark, scenario, stale):
     def run():
-        arrivals = landing.stream_files(spark, scenario.landing_root, files_per_batch=3)
+        arrivals = landing.stream_files(spark, scenario.landing_root)
         files.keep_all_layers(arrivals, stale).awaitTermination()
 
     with stopping_after(tables.RAW):

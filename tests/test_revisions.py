@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from smogmill.operators import revisions, rollups
+from smogmill.operators import revisions, rollups, star
 from smogmill.plans import derive, revise
 from smogmill.schema import TIME
 from smogmill.sources import tables
 from smogmill.sources.scratch import freeze
 from tests.builders import AIRPORT, MILL, frame, hours_frame, instant, station_hour
-from tests.checks import bag, stopping_after, stored_files, tuples
+from tests.checks import bag, stopping_after, stopping_in_swap, stored_files, tuples
 
 
 def delivery(time: str, delivered: str, stations: dict) -> list[dict]:
@@ -67,6 +67,29 @@ def test_a_name_that_vanishes_restates_an_unrevised_day_even_after_a_stop(spark,
     ]
 
 
+@pytest.mark.parametrize("swap_began", [False, True])
+def test_a_refresh_after_a_stopped_merge_leaves_nothing_stale(spark, warehouse, swap_began):
+    revise.adopt_station_hours(warehouse, hours_frame(spark, STORED))
+    derive.build(warehouse)
+    old_files = stored_files(warehouse, tables.STATION_HOURS, "2024-03-02")
+    with stopping_in_swap(old_files if swap_began else ()):
+        merge(warehouse, LATER)
+    derive.refresh(warehouse)
+    merge(warehouse, NEW)
+    derive.refresh(warehouse)
+
+    hours = warehouse.read(tables.STATION_HOURS)
+    assert bag(hours, "pm25_avg")[42,] == 2
+    for table, derived in {
+        tables.FACT: star.aqi_fact,
+        tables.DATE_DIM: star.date_dim,
+        tables.LOCATION_DIM: star.location_dim,
+        tables.CITY_HOURS: rollups.city_hours_of,
+        tables.CITY_DAYS: rollups.city_days_of,
+    }.items():
+        assert bag(warehouse.read(table)) == bag(derived(hours), *table.columns)
+
+
 def test_station_hours_that_come_from_files_cannot_be_revised(warehouse):
     warehouse.clear(tables.RAW)
     with pytest.raises(ValueError, match="land corrected files"):

@@ -91,6 +91,20 @@ def test_frozen_rows_lie_in_the_shared_folder(spark):
     assert frozen.count() == 3
 
 
+def test_a_workspace_removes_its_own_tables_even_after_an_error(spark):
+    def exists(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file:")).exists()
+
+    with pytest.raises(KeyError), scratch.Workspace(spark) as work:
+        early, late = work.table(spark.range(3)), work.table(spark.range(4))
+        result = scratch.as_table(late)
+        work.drop(early)
+        assert not exists(early.inputFiles()) and exists(late.inputFiles())
+        work.drop(result)
+    assert not exists(late.inputFiles())
+    assert result.count() == 4
+
+
 def session_without_folder(master: str, setting: str | None):
     session = mock.Mock()
     session.sparkContext.master = master
