@@ -43,17 +43,36 @@ def list_dates(dates: DataFrame) -> DataFrame:
     return number_rows(days, descending(DATE), "list_position")
 
 
-def station_trend(requests: DataFrame, star: Star) -> DataFrame:
+def sites(locations: DataFrame) -> DataFrame:
+    """The names of each location, with the key under which its facts are found."""
+    return locations.select(*STATION, F.col("location_pk").alias("location_fk"))
+
+
+def selected_readings(requests: DataFrame, star: Star) -> DataFrame:
+    """The facts of each distinct selection, once for every location that bears its names.
+
+    Each panel below is a function of these, so nothing else is ever sorted or aggregated.
+    """
+    selected = requests.select(*SELECTION).distinct().join(sites(star.locations), list(STATION))
+    # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
+    selected = broadcast_if_small(freeze(selected)).where(F.col(DATE) <= date.max)
+    return selected.join(star.fact, _SITE_DAY)
+
+
+def answer(requests: DataFrame, panel: DataFrame) -> DataFrame:
+    """A panel's rows for each request, with `request_id` in place of their `selection`."""
+    asked = requests.select("request_id", F.struct(*SELECTION).alias("asked"))
+    matches = [F.col("asked")[name] == F.col("selection")[name] for name in SELECTION]
+    return asked.join(panel, matches).drop("asked", "selection")
+
+
+def trend(readings: DataFrame) -> DataFrame:
     """Values and scores through the selected day; `time_rank` numbers its distinct times."""
-    columns = (*SELECTION, TIME, *COORDINATES, *VALUES, *SCORES)
-    readings = freeze(_selected_readings(requests, star).select(*columns))
-    rank = F.row_number().over(Window.partitionBy(*SELECTION).orderBy(TIME))
-    times = readings.select(*SELECTION, TIME).distinct().withColumn("time_rank", rank)
-    return _answer(requests, readings.join(times, [*SELECTION, TIME])).select(
-        "request_id",
+    return readings.select(
+        _selection(),
         F.col(TIME).alias("measurement_time"),
         clock.measurement_hour(),
-        "time_rank",
+        F.dense_rank().over(Window.partitionBy(*SELECTION).orderBy(TIME)).alias("time_rank"),
         *STATION,
         *(F.col(name).try_cast("decimal(10,7)").alias(name) for name in COORDINATES),
         *VALUES,
@@ -61,40 +80,30 @@ def station_trend(requests: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def station_headline(requests: DataFrame, star: Star) -> DataFrame:
+def headline(readings: DataFrame) -> DataFrame:
     """The index of the last reading on the selected day; the largest, if there are several."""
-    sites = _selected_sites(requests, star)
-    last_at_site = star.fact.groupBy(*_SITE_DAY).agg(F.max(F.struct(TIME, "aqi")).alias("last"))
-    last = sites.join(last_at_site, _SITE_DAY).groupBy(*SELECTION).agg(F.max("last").alias("last"))
-    return _answer(requests, last).select(
-        "request_id", "station", F.col(f"last.{TIME}").alias("measurement_time"), "last.aqi"
-    )
+    last = F.max(F.struct(F.col(TIME).alias("measurement_time"), "aqi")).alias("last")
+    return readings.groupBy(*SELECTION).agg(last).select(_selection(), "station", "last.*")
 
 
-def station_history(requests: DataFrame, star: Star) -> DataFrame:
+def history(readings: DataFrame) -> DataFrame:
     """The readings of the selected day, numbered from the newest."""
-    readings = _selected_readings(requests, star).select(*SELECTION, TIME, *VALUES, *SCORES)
-    listed = number_rows(readings, descending(TIME, *VALUES), "list_position", within=SELECTION)
-    return _answer(requests, listed).select(
-        "request_id", "list_position", clock.measurement_hour(), *VALUES, *SCORES
-    )
+    newest_first = Window.partitionBy(*SELECTION).orderBy(*descending(TIME, *VALUES))
+    position = F.row_number().over(newest_first).cast("bigint").alias("list_position")
+    return readings.select(_selection(), position, clock.measurement_hour(), *VALUES, *SCORES)
 
 
-def station_map_points(
-    requests: DataFrame, star: Star, bands: Sequence[scoring.Band] = scoring.BANDS
-) -> DataFrame:
+def map_points(readings: DataFrame, bands: Sequence[scoring.Band] = scoring.BANDS) -> DataFrame:
     """Position, index and colour of each reading of the selected day."""
-    readings = _answer(requests, _selected_readings(requests, star))
-    return readings.select("request_id", clock.measurement_hour(), *_map_point(bands))
+    return readings.select(_selection(), clock.measurement_hour(), *_map_point(bands))
 
 
-def station_pollutant_series(requests: DataFrame, star: Star) -> DataFrame:
+def pollutant_series(readings: DataFrame) -> DataFrame:
     """The selected day in long form, one row per reading and pollutant, labelled for charts."""
     series = shapes.stack(
         {"pollutant": F.lit(p.chart_label), "reading": F.col(p.column)} for p in POLLUTANTS
     )
-    readings = _answer(requests, _selected_readings(requests, star))
-    return readings.select("request_id", clock.measurement_hour(), series)
+    return readings.select(_selection(), clock.measurement_hour(), series)
 
 
 def latest_snapshot(dates: DataFrame) -> DataFrame:
@@ -117,20 +126,8 @@ def _choices_below(locations: DataFrame, parents: list[str], level: str) -> Data
     return number_rows(choices, descending(level), "list_position", within=parents)
 
 
-def _selected_sites(requests: DataFrame, star: Star) -> DataFrame:
-    """Each distinct selection with the key of every location that bears its names."""
-    locations = star.locations.select(*STATION, F.col("location_pk").alias("location_fk"))
-    sites = freeze(requests.select(*SELECTION).distinct().join(locations, list(STATION)))
-    # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
-    return broadcast_if_small(sites).where(F.col(DATE) <= date.max)
-
-
-def _selected_readings(requests: DataFrame, star: Star) -> DataFrame:
-    return _selected_sites(requests, star).join(star.fact, _SITE_DAY)
-
-
-def _answer(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    return requests.select("request_id", *SELECTION).join(answers, SELECTION)
+def _selection() -> Column:
+    return F.struct(*SELECTION).alias("selection")
 
 
 def _map_point(bands: Sequence[scoring.Band]) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock
 from smogmill.operators import star, transform
-from smogmill.operators.joins import join_as_of
+from smogmill.operators.joins import broadcast_if_small, join_as_of
 from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import DATE, LOCATION, SCORES, STATE_CITY, STATION, TIME, VALUES
 
@@ -63,6 +63,19 @@ def dimension_rows(fact_keys: DataFrame, dates: DataFrame, locations: DataFrame)
     )
 
 
+def facts_for_cities(
+    hours: DataFrame, requests: DataFrame, when: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The facts and locations that a rollup needs for the requested cities at some times or dates.
+
+    Locations come from all hours, since a name weighs on its site's readings at any time.
+    """
+    cities = requests.select("city").distinct()
+    locations = star.location_dim(hours).join(cities, "city", "semi")
+    facts = star.aqi_fact(hours).join(broadcast_if_small(when.distinct()), when.columns, "semi")
+    return facts, locations
+
+
 def requested_city_hours(
     requests: DataFrame, city_hours: DataFrame, limit: int = ROWS_PER_CITY_LOOKUP
 ) -> DataFrame:

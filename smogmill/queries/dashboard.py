@@ -1,11 +1,17 @@
 """The dashboard's selectors and panels, answered for all requests at once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.operators import dashboard
 from smogmill.operators.star import Star
+from smogmill.plans import derive, revise
 from smogmill.queries import sql
-from smogmill.sources import inputs
+from smogmill.queries.lookups import REQUESTED_CITY_HOURS_SQL
+from smogmill.serving import Dashboard
+from smogmill.sources import inputs, tables
+from smogmill.sources.warehouse import Warehouse
 
 _SELECTED_READINGS = f"""(
     SELECT request_id, h.idx_record_ts, hour(h.idx_record_ts)::INT AS measurement_hour,
@@ -21,8 +27,12 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return Star.of(inputs.STATION_HOURS.read(spark, data_dir))
 
 
-def _requests_and_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Star]:
-    return inputs.DASHBOARD_REQUESTS.read(spark, data_dir), _star(spark, data_dir)
+def _for_requests(
+    panel: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    requests = inputs.DASHBOARD_REQUESTS.read(spark, data_dir)
+    readings = dashboard.selected_readings(requests, _star(spark, data_dir))
+    return dashboard.answer(requests, panel(readings))
 
 
 def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +80,7 @@ FROM (SELECT DISTINCT idx_record_ts::DATE AS measurement_date FROM station_hours
 
 def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the station's values and index through the chosen day."""
-    return dashboard.station_trend(*_requests_and_star(spark, data_dir))
+    return _for_requests(dashboard.trend, spark, data_dir)
 
 
 STATION_TREND_SQL = f"""
@@ -83,7 +93,7 @@ FROM {_SELECTED_READINGS}"""
 
 def station_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the index of the station's last reading on the chosen day."""
-    return dashboard.station_headline(*_requests_and_star(spark, data_dir))
+    return _for_requests(dashboard.headline, spark, data_dir)
 
 
 STATION_HEADLINE_SQL = f"""
@@ -94,7 +104,7 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY idx_record_ts DESC,
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the table of the chosen day's readings, newest first."""
-    return dashboard.station_history(*_requests_and_star(spark, data_dir))
+    return _for_requests(dashboard.history, spark, data_dir)
 
 
 STATION_HISTORY_SQL = f"""
@@ -108,7 +118,7 @@ FROM {_SELECTED_READINGS}"""
 
 def station_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the coloured points of its station map and hourly index line."""
-    return dashboard.station_map_points(*_requests_and_star(spark, data_dir))
+    return _for_requests(dashboard.map_points, spark, data_dir)
 
 
 STATION_MAP_POINTS_SQL = f"""
@@ -119,7 +129,7 @@ FROM {_SELECTED_READINGS}"""
 
 def station_pollutant_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the seven hourly series of its bar and line charts."""
-    return dashboard.station_pollutant_series(*_requests_and_star(spark, data_dir))
+    return _for_requests(dashboard.pollutant_series, spark, data_dir)
 
 
 POLLUTANT_SERIES_SQL = f"""
@@ -139,3 +149,20 @@ SELECT measurement_time, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon, {sql
        {sql.COLOR} AS color
 FROM {sql.paired("station_hours")}
 WHERE measurement_time = (SELECT max(idx_record_ts) FROM station_hours)"""
+
+
+def serve_dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star and the city hours once, then give every request all its panels from them."""
+    warehouse = Warehouse.temporary(spark)
+    revise.adopt_station_hours(warehouse, inputs.STATION_HOURS.read(spark, data_dir))
+    derive.build(warehouse, through=tables.CITY_HOURS)
+    return Dashboard(warehouse).all_panels(inputs.DASHBOARD_REQUESTS.read(spark, data_dir))
+
+
+ALL_PANELS_SQL = f"""
+SELECT 'headline' AS panel, * FROM ({STATION_HEADLINE_SQL})
+UNION ALL BY NAME SELECT 'station_map' AS panel, * FROM ({STATION_MAP_POINTS_SQL})
+UNION ALL BY NAME SELECT 'history' AS panel, * FROM ({STATION_HISTORY_SQL})
+UNION ALL BY NAME SELECT 'series' AS panel, * FROM ({POLLUTANT_SERIES_SQL})
+UNION ALL BY NAME SELECT 'city_hour' AS panel, * FROM ({REQUESTED_CITY_HOURS_SQL})
+UNION ALL BY NAME SELECT 'national_map' AS panel, * FROM ({LATEST_MAP_SQL})"""

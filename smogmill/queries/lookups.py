@@ -1,10 +1,12 @@
 """Previews, one station's readings, and point lookups."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogmill.operators import lookups, rollups, star
 from smogmill.operators.ordering import ascending, first_rows
 from smogmill.queries import sql
+from smogmill.schema import DATE, TIME
 from smogmill.sources import inputs
 
 # Country, state and name of the station that is shown unless another is asked for.
@@ -102,8 +104,11 @@ JOIN {sql.LOCATIONS} l ON {sql.same(sql.COORDINATES, "found", "l")}"""
 
 def city_hour_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly city rows for each requested city and snapshot."""
-    hourly = rollups.city_hours_of(inputs.STATION_HOURS.read(spark, data_dir))
-    return lookups.requested_city_hours(inputs.DASHBOARD_REQUESTS.read(spark, data_dir), hourly)
+    requests = inputs.DASHBOARD_REQUESTS.read(spark, data_dir)
+    hours = inputs.STATION_HOURS.read(spark, data_dir)
+    times = requests.select(F.col("measurement_time").alias(TIME))
+    hourly = rollups.city_hours(*lookups.facts_for_cities(hours, requests, times))
+    return lookups.requested_city_hours(requests, hourly)
 
 
 REQUESTED_CITY_HOURS_SQL = f"""
@@ -115,8 +120,10 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY h.state, h.country)
 
 def city_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily city row for each requested state, city and date."""
-    daily = rollups.city_days_of(inputs.STATION_HOURS.read(spark, data_dir))
-    return lookups.requested_city_days(inputs.DASHBOARD_REQUESTS.read(spark, data_dir), daily)
+    requests = inputs.DASHBOARD_REQUESTS.read(spark, data_dir)
+    hours = inputs.STATION_HOURS.read(spark, data_dir)
+    needed = lookups.facts_for_cities(hours, requests, requests.select(DATE))
+    return lookups.requested_city_days(requests, rollups.city_days(rollups.city_hour_means(*needed)))
 
 
 REQUESTED_CITY_DAYS_SQL = f"""

@@ -1,22 +1,36 @@
-"""One dashboard request at a time, answered from a stored warehouse.
+"""The dashboard, answered from a stored warehouse alone: one request at a time, or a table of them.
 
-`smogmill.operators.dashboard` answers whole tables of requests. A single request can do better: it
-lists and reads only the partition of its date, and its names become filters in the scans.
+The panels are those of `smogmill.operators.dashboard`. Only the partitions of the selected dates
+are listed and read, and the names of a single request become filters in the scans.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring
-from smogmill.operators import dashboard
+from smogmill.operators import dashboard, lookups
 from smogmill.operators.ordering import ascending, descending
 from smogmill.operators.star import Star
-from smogmill.schema import COORDINATES, DATE, SCORES, STATION, TIME, VALUES
+from smogmill.schema import CITY_COLUMNS, DATE, VALUES
 from smogmill.sources import tables
-from smogmill.sources.warehouse import Dates, Warehouse
+from smogmill.sources.warehouse import Dates, Warehouse, dates_of
+
+# Wide enough for a station's whole values and for a city's means.
+_ANY_VALUE = "decimal(25,6)"
+PANEL_COLUMNS = (
+    {"panel": "string", "request_id": "bigint", "list_position": "bigint"}
+    | {"measurement_time": "timestamp_ntz", "measurement_hour": "int"}
+    | CITY_COLUMNS
+    | {"station": "string", "lat": "double", "lon": "double"}
+    | {"pollutant": "string", "reading": "bigint"}
+    | dict.fromkeys(VALUES, _ANY_VALUE)
+    | {"prominent_pollutant": "string", "aqi": _ANY_VALUE, "color": "string"}
+)
 
 
 @dataclass(frozen=True)
@@ -46,31 +60,36 @@ class Dashboard:
         return days.distinct().sort(descending(DATE))
 
     def trend(self, state: str, city: str, station: str, day: date) -> DataFrame:
-        """A station's readings through a day, with all that its charts, table and map show."""
-        sites = self._rows(tables.LOCATION_DIM, state=state, city=city, station=station)
-        keyed = sites.select(*STATION, F.col("location_pk").alias("location_fk"))
-        readings = self._rows(tables.FACT, [day]).join(keyed, "location_fk")
-        return readings.select(
-            F.col(TIME).alias("measurement_time"),
-            clock.measurement_hour(),
-            *STATION,
-            *COORDINATES,
-            *VALUES,
-            *SCORES,
-            scoring.color(F.col("aqi"), self.bands).alias("color"),
-        ).sort("measurement_time", "aqi")
+        """A station's values, scores and colour through a day."""
+        rows = self._panel(dashboard.trend, state, city, station, day)
+        coloured = rows.withColumn("color", scoring.color(F.col("aqi"), self.bands))
+        return coloured.sort("measurement_time", "aqi")
 
     def headline(self, state: str, city: str, station: str, day: date) -> DataFrame:
-        """The last row of `trend`, if it has any."""
-        readings = self.trend(state, city, station, day)
-        return readings.sort(descending("measurement_time", "aqi")).limit(1)
+        """The time, index and colour of the last row of `trend`, if it has any."""
+        last = self._panel(dashboard.headline, state, city, station, day)
+        return last.withColumn("color", scoring.color(F.col("aqi"), self.bands))
+
+    def history(self, state: str, city: str, station: str, day: date) -> DataFrame:
+        """A station's readings of a day, newest first."""
+        return self._panel(dashboard.history, state, city, station, day).sort("list_position")
+
+    def map_points(self, state: str, city: str, station: str, day: date) -> DataFrame:
+        """The coloured points of a station's map and hourly index line."""
+        points = partial(dashboard.map_points, bands=self.bands)
+        return self._panel(points, state, city, station, day).sort("measurement_hour")
+
+    def pollutant_series(self, state: str, city: str, station: str, day: date) -> DataFrame:
+        """A station's seven hourly series of a day."""
+        series = self._panel(dashboard.pollutant_series, state, city, station, day)
+        return series.sort("pollutant", "measurement_hour")
 
     def city_hour(self, city: str, time: datetime) -> DataFrame:
-        """The hourly rows of all cities of this name at a snapshot time."""
+        """The hourly rows of the first hundred cities of this name at a snapshot time."""
         # As text, because Spark would take a datetime for an instant in the local time zone.
         moment = F.lit(time.isoformat()).cast("timestamp_ntz")
         rows = self._rows(tables.CITY_HOURS, [time.date()], city=city, measurement_time=moment)
-        return rows.sort(ascending("state", "country"))
+        return rows.sort(ascending("state", "country")).limit(lookups.ROWS_PER_CITY_LOOKUP)
 
     def city_day(self, city: str, day: date) -> DataFrame:
         """The daily rows of all cities of this name on a date."""
@@ -83,8 +102,36 @@ class Dashboard:
         facts = self._rows(tables.FACT, [newest] if newest else [])
         return dashboard.latest_map(Star(facts, dates, self._rows(tables.LOCATION_DIM)), self.bands)
 
+    def all_panels(self, requests: DataFrame) -> DataFrame:
+        """Every panel of every request, and the national map once, as rows of `PANEL_COLUMNS`."""
+        facts = self._rows(tables.FACT, dates_of(requests, DATE))
+        star = Star(facts, self._rows(tables.DATE_DIM), self._rows(tables.LOCATION_DIM))
+        readings = dashboard.selected_readings(requests, star)
+        city_hours = self._rows(tables.CITY_HOURS, dates_of(requests, "measurement_time"))
+        panels = {
+            "headline": dashboard.answer(requests, dashboard.headline(readings)),
+            "station_map": dashboard.answer(requests, dashboard.map_points(readings, self.bands)),
+            "history": dashboard.answer(requests, dashboard.history(readings)),
+            "series": dashboard.answer(requests, dashboard.pollutant_series(readings)),
+            "city_hour": lookups.requested_city_hours(requests, city_hours),
+            "national_map": self.latest_map(),
+        }
+        return reduce(DataFrame.union, (_widened(*panel) for panel in panels.items()))
+
+    def _panel(self, panel: Callable, state: str, city: str, station: str, day: date) -> DataFrame:
+        named = self._rows(tables.LOCATION_DIM, state=state, city=city, station=station)
+        readings = self._rows(tables.FACT, [day]).join(dashboard.sites(named), "location_fk")
+        # One station's day goes to one screen, so it is ranked and sorted after a single shuffle.
+        return panel(readings.repartition(1)).drop("selection")
+
     def _rows(self, table: tables.Table, dates: Dates = None, **equal_to: object) -> DataFrame:
         rows = self.warehouse.read(table, dates)
         for name, value in equal_to.items():
             rows = rows.where(F.col(name) == value)
         return rows
+
+
+def _widened(panel: str, rows: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None) for name in PANEL_COLUMNS if name not in rows.columns}
+    filled = rows.withColumns(absent | {"panel": F.lit(panel)})
+    return filled.select(*(F.col(name).cast(sql_type) for name, sql_type in PANEL_COLUMNS.items()))

@@ -6,16 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from smogmill.operators import dashboard, rollups, star
+from smogmill.operators import cleaning, dashboard, rollups, star
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import derive, revise
+from smogmill.quality import feed
 from smogmill.queries import audits, lookups
 from smogmill.schema import VALUES
 from smogmill.serving import Dashboard
-from smogmill.sources import inputs
+from smogmill.sources import inputs, tables
 from smogmill.sources.warehouse import Warehouse
 from tests.builders import Place, hours_frame, station_hour
-from tests.checks import bag, plan_of
+from tests.checks import bag, plan_of, recording_plans
 
 
 @pytest.fixture(autouse=True)
@@ -55,8 +56,23 @@ def test_a_single_request_opens_only_its_date(stored):
 
 def test_a_table_of_requests_prunes_dates_at_run_time(spark, awkward_data, stored):
     requests = inputs.DASHBOARD_REQUESTS.read(spark, awkward_data)
-    points = dashboard.station_map_points(requests, derive.stored_star(stored))
-    assert "dynamicpruning" in plan_of(points)
+    readings = dashboard.selected_readings(requests, derive.stored_star(stored))
+    assert "dynamicpruning" in plan_of(dashboard.answer(requests, dashboard.map_points(readings)))
+
+
+def test_all_panels_open_only_the_requested_dates_and_the_newest(spark, awkward_data, stored):
+    requests = inputs.DASHBOARD_REQUESTS.read(spark, awkward_data)
+    panels = Dashboard(stored).all_panels(requests.where("measurement_date = '2024-03-09'"))
+    days = {name.split("=")[-1][:10] for name in panels.inputFiles() if "aqi_fact" in name}
+    assert days == {"2024-03-09", max(stored.dates(tables.FACT)).isoformat()}
+
+
+@pytest.mark.parametrize("step", [cleaning.current_records, feed.corrections])
+def test_documents_stay_out_of_the_ranking_of_their_files(spark, awkward_data, step):
+    with recording_plans() as plans:
+        plans.append(plan_of(step(inputs.RAW_SNAPSHOTS.read(spark, awkward_data))))
+    assert [("Window" in plan, "json_data" in plan) for plan in plans] == [(1, 0), (0, 1)]
+    assert "BroadcastHashJoin" in plans[-1]
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (10_000, False)])

@@ -87,6 +87,10 @@ def test_the_panels(built):
     trend = tuples(board.trend(*selecting(MILL)), "measurement_hour", "no2_avg", "color")
     assert trend == [(10, 4, "#96CD5D"), (11, 30, "#FFFF00")]
     assert tuples(board.headline(*selecting(MILL)), "aqi") == [(121,)]
+    assert tuples(board.history(*selecting(MILL)), "list_position", "aqi") == [(1, 121), (2, 70)]
+    assert tuples(board.map_points(*selecting(MILL)), "lat", "aqi") == [(28.68, 70), (28.68, 121)]
+    series = board.pollutant_series(*selecting(MILL))
+    assert tuples(series.where("pollutant = 'NO2'"), "reading") == [(4,), (30,)]
     assert tuples(board.city_hour("Alder", at("2024-03-01 10:00")), "aqi") == [(78,)]
     assert tuples(board.city_day("Alder", DAY), "aqi") == [(100,)]
     assert bag(board.latest_map(), "aqi", "color") == {(121, "#FFFF00"): 1, (0, "#00B150"): 1}
@@ -124,7 +128,7 @@ def test_the_export_is_sorted_across_files_and_replaces_nothing(built, tmp_path,
 
 
 def test_a_mistyped_landing_root_empties_nothing(spark, built, tmp_path):
-    with pytest.raises(AnalysisException, match="does not exist"):
+    with pytest.raises(FileNotFoundError, match="does not exist"):
         rebuild.rebuild(spark, str(tmp_path / "nowhere"), built.root)
     assert built.read(tables.RAW).count() == 3
 
