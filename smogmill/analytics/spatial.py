@@ -1,20 +1,17 @@
-"""Neighbours, maps and smog regions. Places meet through grid cells, never all with all."""
+"""Maps and smog regions. Places meet through grid cells, never all with all."""
 
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, geo
 from smogmill.operators import transform
 from smogmill.operators.components import label_components
-from smogmill.operators.ordering import ascending, number_rows
 from smogmill.schema import COORDINATES, DATE
 from smogmill.sources.scratch import freeze
 
-NEIGHBOURS = 3
-
 GRID_POINTS_PER_DEGREE = 10
 GRID_REACH_KM = 25.0
 GRID_MIN_DISTANCE_KM = 1.0
@@ -22,51 +19,12 @@ GRID_MIN_DISTANCE_KM = 1.0
 REGION_CELLS_PER_DEGREE = 2
 REGION_HOT_ABOVE = 150
 
-_NEIGHBOUR = ("neighbour_latitude", "neighbour_longitude")
-_CELL = ("cell_x", "cell_y", "cell_z")
 # A millimetre, added to search bounds so that rounding cannot shut out a point on the boundary.
 _SLACK_KM = 1e-6
 # Wider than the range of a region cell's row or column for any decimal(12,7) coordinate.
 _AXIS = 2**20
 
 
-def nearest_sites(hours: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The exact `k` nearest other sites of each site, however far away.
-
-    Each site first gets a radius that certainly holds `k` others. It then searches the at most
-    eight cubes which that radius touches, in a grid whose cubes are sized to the radius. Sites in
-    dense clusters thus search fine grids and lone sites coarse ones, in a single join.
-    """
-    sites = hours.select(*COORDINATES).where(geo.is_site()).distinct()
-    level = F.ceil(F.log2(F.col("radius") * 2))
-    sites = freeze(_with_search_radius(sites, k).withColumn("level", level))
-    # Cube sizes are powers of two between a millimetre and the globe: fewer than 40.
-    levels = [row.level for row in sites.select("level").distinct().collect()]
-
-    position = dict(zip(_CELL, geo.position_km(*map(F.col, COORDINATES))))
-    side, radius = F.pow(2, "level"), F.col("radius")
-    searches = sites
-    for name, axis in position.items():
-        touched = F.sequence(F.floor((axis - radius) / side), F.floor((axis + radius) / side))
-        searches = searches.withColumn(name, F.explode(touched))
-    residents = (
-        sites.select(*COORDINATES, F.explode(F.lit(levels).cast("array<bigint>")).alias("level"))
-        .withColumns({name: F.floor(axis / side) for name, axis in position.items()})
-        .withColumnsRenamed(dict(zip(COORDINATES, _NEIGHBOUR)))
-    )
-
-    nearest_first = Window.partitionBy(*COORDINATES).orderBy("distance_km", *_NEIGHBOUR)
-    return (
-        searches.join(residents, ["level", *_CELL])
-        .where(F.struct(*COORDINATES) != F.struct(*_NEIGHBOUR))
-        .withColumn("distance_km", _distance_to_neighbour())
-        .where(F.col("distance_km") <= radius)
-        .withColumn("neighbour_rank", F.row_number().over(nearest_first))
-        .where(F.col("neighbour_rank") <= k)
-        .select(*COORDINATES, "neighbour_rank", *_NEIGHBOUR, "distance_km")
-    )
-
-
 def surface_grid(hours: DataFrame, reach_km: float = GRID_REACH_KM) -> DataFrame:
     """A daily index for the points of a 0.1-degree grid, by inverse squared distance to the sites.
 
@@ -141,30 +99,3 @@ def pollution_regions(hours: DataFrame, hot_above: int = REGION_HOT_ABOVE) -> Da
         )
         .drop("component")
     )
-
-
-def _distance_to_neighbour() -> Column:
-    return geo.distance_km(*(F.col(name).cast("double") for name in (*COORDINATES, *_NEIGHBOUR)))
-
-
-def _with_search_radius(sites: DataFrame, k: int) -> DataFrame:
-    """The distance to the k-th nearest of the sites next to each one along a Z-order curve."""
-    on_curve = number_rows(_with_z_order(sites), ascending("z_order"), "position")
-    offsets = [offset for offset in range(-k, k + 1) if offset]
-    beside = F.explode(F.array(*(F.col("position") + offset for offset in offsets)))
-    others = on_curve.withColumnsRenamed(dict(zip(COORDINATES, _NEIGHBOUR)))
-    distances = F.sort_array(F.collect_list(_distance_to_neighbour()))
-    everywhere = F.lit(math.pi * geo.EARTH_RADIUS_KM)
-    return (
-        on_curve.select(*COORDINATES, beside.alias("position"))
-        .join(others, "position")
-        .groupBy(*COORDINATES)
-        .agg((F.coalesce(F.get(distances, k - 1), everywhere) + _SLACK_KM).alias("radius"))
-    )
-
-
-def _with_z_order(sites: DataFrame) -> DataFrame:
-    """Interleave the coordinates' bits, so that sites close in order are close on the map."""
-    # Reading binary digits as base-4 digits moves bit i to bit 2i.
-    north, east = (F.conv(F.bin(steps), 4, 10) for steps in geo.steps_from_south_west())
-    return sites.withColumn("z_order", north.cast("bigint") * 2 + east.cast("bigint"))

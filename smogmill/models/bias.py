@@ -5,60 +5,53 @@ squares, so a station is not blamed for the clean or dirty hours that it missed.
 levels leaves a linear system in the effects, which conjugate gradients solve from the table of
 stations and snapshots alone, without ever pairing stations.
 
-The residuals of a linked set of stations sum to zero. Rounding in large snapshots breaks that, and
-no step could remove the remainder, so it is subtracted as it arises.
-
-Cities are independent. One of a checked size is solved within a task; larger ones are solved by the
-same iteration written as joins and aggregations across the cluster.
+Each set of linked stations is a system of its own with its own step sizes, and leaves the iteration
+when it is solved. All sets step together in the same joins and aggregations, whatever their size.
 """
 
 import logging
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smogmill.functions import keys
-from smogmill.operators.components import label_components, lowest_connected
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.components import label_components
+from smogmill.operators.joins import join_null_safe, join_skewed
 from smogmill.operators.ordering import ascending, number_rows
-from smogmill.schema import STATE_CITY, STATION, STATION_COLUMNS, ddl
-from smogmill.sources.scratch import as_table, freeze
+from smogmill.schema import STATE_CITY, STATION
+from smogmill.sources.scratch import Workspace, as_table
 
 log = logging.getLogger(__name__)
 
-# The most station snapshots of one city that a single task may hold.
-CELLS_PER_TASK = 500_000
-# The fit is done when no station's mean residual exceeds this.
-TOLERANCE = 1e-12
+# A set is solved when the mean residuals of its stations differ by no more than this.
+TOLERANCE = 1e-11
+# A snapshot's level is joined back to its stations in parts of about this many.
+CELLS_PER_PART = 10_000
 
-_RESULT = STATION_COLUMNS | {"n_rows": "bigint", "n_linked": "bigint", "bias_factor": "double"}
-_SNAPSHOT = ("city_id", "snapshot")
+_SNAPSHOT = ["city_id", "snapshot"]
+_STATION_STATE = ["node", "component", "n_rows", "effect", "residual", "direction", "response"]
 
 
 class ConvergenceError(ArithmeticError):
     """The fit did not reach its tolerance."""
 
 
-def bias_factors(hours: DataFrame, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+def bias_factors(hours: DataFrame) -> DataFrame:
     """Each station's factor, and the number of stations it is linked with by shared snapshots.
 
     Only linked stations can be compared, so the factors of each linked set multiply to 1.
     """
-    cells = freeze(
-        hours.where(F.col("pm25_avg") > 0)
-        .groupBy(*STATION, keys.date_key().alias("snapshot"))
-        .agg(F.count("*").alias("weight"), F.avg(F.log("pm25_avg")).alias("value"))
-    )
-    sizes = cells.groupBy(*STATE_CITY).count()
-    large = freeze(sizes.where(F.col("count") > cells_per_task).select(*STATE_CITY))
-
-    small_cities = join_null_safe(cells, large, STATE_CITY, "anti").groupBy(*STATE_CITY)
-    factors = small_cities.applyInPandas(_fit_in_task, ddl(_RESULT))
-    if large.isEmpty():
-        return factors
-    return factors.unionByName(_fit_on_cluster(join_null_safe(cells, large, STATE_CITY, "semi")))
+    with Workspace(hours.sparkSession) as work:
+        stations, cells = _stations_and_cells(work, hours.where(F.col("pm25_avg") > 0))
+        links = cells.select(F.col("node").alias("a"), F.col("first_node").alias("b"))
+        members = label_components(stations.select("node", "n_rows"), links)
+        fitted = _solve_effects(work, cells, members).join(stations.drop("n_rows"), "node")
+        linked_sets = fitted.groupBy("component").agg(
+            F.count("*").alias("n_linked"), F.avg("effect").alias("centre")
+        )
+        factor = F.exp(F.col("effect") - F.col("centre")).alias("bias_factor")
+        centred = fitted.join(linked_sets, "component")
+        return as_table(centred.select(*STATION, "n_rows", "n_linked", factor))
 
 
 def _step_limit(n_stations: int) -> int:
@@ -66,94 +59,83 @@ def _step_limit(n_stations: int) -> int:
     return 10 * n_stations + 100
 
 
-def _fit_in_task(cells: pd.DataFrame) -> pd.DataFrame:
-    station, _ = pd.factorize(cells["station"], use_na_sentinel=False)
-    snapshot, _ = pd.factorize(cells["snapshot"])
-    weight = cells["weight"].to_numpy(float)
-    n_rows, snapshot_weight = np.bincount(station, weight), np.bincount(snapshot, weight)
-    first_in_snapshot = station[np.unique(snapshot, return_index=True)[1]]
-    linked_set = lowest_connected(len(n_rows), station, first_in_snapshot[snapshot])
-
-    def set_total(per_station: np.ndarray) -> np.ndarray:
-        return np.bincount(linked_set, per_station)[linked_set]
-
-    def excess(values: np.ndarray) -> np.ndarray:
-        levels = np.bincount(snapshot, weight * values) / snapshot_weight
-        above = np.bincount(station, weight * (values - levels[snapshot]))
-        return above - n_rows * set_total(above) / set_total(n_rows)
-
-    effect = np.zeros(len(n_rows))
-    residual = excess(cells["value"].to_numpy())
-    direction = residual / n_rows
-    for _ in range(_step_limit(len(n_rows))):
-        if np.abs(residual / n_rows).max() <= TOLERANCE:
-            break
-        energy = residual @ (residual / n_rows)
-        response = excess(direction[station])
-        stride = energy / (direction @ response)
-        effect, residual = effect + stride * direction, residual - stride * response
-        direction = residual / n_rows + residual @ (residual / n_rows) / energy * direction
-    else:
-        raise ConvergenceError(f"no fit for the stations of {cells['city'].iloc[0]!r}")
-
-    n_linked = np.bincount(linked_set)[linked_set]
-    factor = np.exp(effect - set_total(effect) / n_linked)
-    names = cells.iloc[np.unique(station, return_index=True)[1]][list(STATION)]
-    return names.assign(n_rows=n_rows.astype(int), n_linked=n_linked, bias_factor=factor)
-
-
-def _fit_on_cluster(cells: DataFrame) -> DataFrame:
-    counts = cells.groupBy(*STATION).agg(F.sum("weight").alias("n_rows"))
+def _stations_and_cells(work: Workspace, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stations numbered as `node`, and one cell per station and snapshot."""
+    counts = readings.groupBy(*STATION).agg(F.count("*").alias("n_rows"))
     stations = number_rows(counts, ascending(*STATION), "node")
     city_ids = stations.groupBy(*STATE_CITY).agg(F.min("node").alias("city_id"))
-    numbered = join_null_safe(cells, join_null_safe(stations, city_ids, STATE_CITY), STATION)
-    cells = as_table(numbered.select("node", *_SNAPSHOT, "weight", "value"))
-
-    first_in_snapshot = cells.groupBy(*_SNAPSHOT).agg(F.min("node").alias("b"))
-    links = join_null_safe(cells, first_in_snapshot, _SNAPSHOT).withColumnRenamed("node", "a")
-    members = as_table(label_components(stations.select("node", "n_rows"), links))
-    fitted = _solve_effects(cells, members).join(stations.drop("n_rows"), "node")
-    linked_sets = fitted.groupBy("component").agg(
-        F.count("*").alias("n_linked"), F.avg("effect").alias("centre")
+    means = readings.groupBy(*STATION, keys.date_key().alias("snapshot")).agg(
+        F.count("*").alias("weight"), F.avg(F.log("pm25_avg")).alias("value")
+    )
+    numbered = join_null_safe(means, join_null_safe(stations, city_ids, STATE_CITY), STATION)
+    cells = work.table(numbered.select("node", *_SNAPSHOT, "weight", "value"))
+    snapshots = cells.groupBy(*_SNAPSHOT).agg(
+        F.min("node").alias("first_node"), F.ceil(F.count("*") / CELLS_PER_PART).alias("n_parts")
     )
-    factor = F.exp(F.col("effect") - F.col("centre"))
-    centred = join_null_safe(fitted, linked_sets, ["component"]).withColumn("bias_factor", factor)
-    return centred.select(*_RESULT)
+    part = F.pmod(F.xxhash64("node"), F.col("n_parts"))
+    return stations, work.table(join_skewed(cells, snapshots, _SNAPSHOT).withColumn("part", part))
 
 
-def _with_excess(stations: DataFrame, cells: DataFrame, value: str, name: str) -> DataFrame:
-    """Add how far each station's values lie above the means of their snapshots, in sum."""
+def _excess(cells: DataFrame, value: Column) -> DataFrame:
+    """How far each station's values lie above the means of their snapshots, in sum."""
     weight = F.col("weight")
-    level = (F.sum(weight * F.col(value)) / F.sum(weight)).alias("level")
-    with_levels = join_null_safe(cells, cells.groupBy(*_SNAPSHOT).agg(level), _SNAPSHOT)
-    above = F.sum(weight * (F.col(value) - F.col("level"))).alias(name)
-    stations = as_table(stations.join(with_levels.groupBy("node").agg(above), "node"))
-
-    drifts = stations.groupBy("component").agg((F.sum(name) / F.sum("n_rows")).alias("drift"))
-    balanced = F.col(name) - F.col("n_rows") * F.col("drift")
-    with_drift = join_null_safe(stations, drifts, ["component"])
-    return as_table(with_drift.withColumn(name, balanced).drop("drift"))
-
-
-def _solve_effects(cells: DataFrame, stations: DataFrame) -> DataFrame:
-    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    scaled = residual / F.col("n_rows")
-    at_rest = stations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    state = _with_excess(at_rest, cells, "value", "residual")
-    last_energy = 1.0
-    for step in range(_step_limit(stations.count())):
-        energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(scaled))).first()
-        log.info("step %d: largest mean residual %.1e", step, worst)
-        if worst <= TOLERANCE:
-            return state
-        state = state.withColumn("direction", scaled + energy / last_energy * direction)
-        moved = cells.join(state.select("node", "direction"), "node")
-        state = _with_excess(state, moved, "direction", "response")
-        stride = energy / state.agg(F.sum(direction * response)).first()[0]
-        state = (
-            state.withColumn("effect", F.col("effect") + stride * direction)
-            .withColumn("residual", residual - stride * response)
-            .drop("response")
-        )
-        last_energy = energy
-    raise ConvergenceError("no fit for the stations of the largest cities")
+    levels = (
+        cells.groupBy(*_SNAPSHOT, "n_parts")
+        .agg((F.sum(weight * value) / F.sum(weight)).alias("level"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    above = F.sum(weight * (value - F.col("level"))).alias("excess")
+    return cells.join(levels, [*_SNAPSHOT, "part"]).groupBy("node").agg(above)
+
+
+def _solve_effects(work: Workspace, cells: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each step stores one row per station in place of the step before."""
+    at_rest = dict.fromkeys(("effect", "direction", "response"), F.lit(0.0))
+    unknown = dict.fromkeys(("energy", "stride"), F.lit(None).cast("double"))
+    first = stations.join(_excess(cells, F.col("value")).toDF("node", "residual"), "node")
+    state = stored = work.table(first.withColumns(at_rest | unknown | {"is_open": F.lit(True)}))
+    for step in range(_step_limit(state.count())):
+        scaled = (F.col("residual") / F.col("n_rows")).alias("scaled")
+        moved = cells.join(state.where("is_open").select("node", scaled), "node")
+        progress = Observation()
+        measured = state.join(_excess(moved, F.col("scaled")), "node", "left")
+        previous = stored
+        stored = work.table(measured.observe(progress, F.count_if("is_open").alias("n_open")))
+        work.drop(previous)
+        log.info("step %d: %d stations unsolved", step, progress.get["n_open"])
+        if not progress.get["n_open"]:
+            return stored.select("node", "component", "n_rows", "effect")
+        state = _advance(stored)
+    raise ConvergenceError("no fit for the largest sets of linked stations")
+
+
+def _advance(state: DataFrame) -> DataFrame:
+    """One step in the form that needs a single aggregation (Chronopoulos and Gear, 1989).
+
+    The residuals of a set sum to zero. Rounding in large snapshots breaks that, and no step could
+    remove the remainder, so this drift is subtracted as it arises.
+    """
+    residual, n_rows, excess = F.col("residual"), F.col("n_rows"), F.col("excess")
+    scaled, drift = residual / n_rows, F.sum(residual) / F.sum(n_rows)
+    energy = F.sum(residual * scaled) - drift * F.sum(residual)
+    turn = F.try_divide(energy, F.first("energy"))
+    carried_over = F.zeroifnull(turn * F.try_divide(energy, F.first("stride")))
+    curvature = F.sum(excess * scaled) - carried_over
+    goes_on = F.bool_and("is_open") & (F.max(scaled) - F.min(scaled) > TOLERANCE)
+    sets = state.groupBy("component").agg(
+        goes_on.alias("is_open"),
+        drift.alias("drift"),
+        energy.alias("energy"),
+        F.zeroifnull(F.when(goes_on, turn)).alias("turn"),
+        F.zeroifnull(F.when(goes_on, F.try_divide(energy, curvature))).alias("stride"),
+    )
+    turn, stride = F.col("turn"), F.col("stride")
+    return (
+        state.drop("is_open", "energy", "stride")
+        .join(sets, "component")
+        .withColumn("direction", scaled + turn * F.col("direction"))
+        .withColumn("response", F.zeroifnull(excess) + turn * F.col("response"))
+        .withColumn("effect", F.col("effect") + stride * F.col("direction"))
+        .withColumn("residual", residual - n_rows * F.col("drift") - stride * F.col("response"))
+        .select(*_STATION_STATE, "is_open", "energy", "stride")
+    )

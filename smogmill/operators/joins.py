@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from smogmill.sources.scratch import freeze
 
+HOT_KEYS = 1000
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure one side of a join, and mark it for broadcast if it is within the session's limit.
@@ -37,6 +39,19 @@ def join_null_safe(
     return joined.drop(*other.values())
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a table of one row per key, however unevenly the rows share the keys.
+
+    The `HOT_KEYS` most frequent keys are joined by broadcast, so none of those that are shuffled
+    has more than a thousandth of the rows. Adaptive execution goes by compressed bytes instead, and
+    overlooks hot keys of narrow rows. The rows are read three times, so they should be stored.
+    """
+    keys = list(keys)
+    hottest = rows.groupBy(keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = F.broadcast(freeze(lookup.join(F.broadcast(hottest), keys, "semi")))
+    return rows.join(hot, keys).unionByName(rows.join(hot, keys, "anti").join(lookup, keys))
+
+
 def join_as_of(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_time: str, event_time: str
 ) -> DataFrame:

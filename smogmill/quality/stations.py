@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring, shapes
 from smogmill.operators import quantiles
-from smogmill.operators.joins import broadcast_if_small, join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe, join_skewed
 from smogmill.operators.ordering import ascending, number_rows, with_successor
 from smogmill.schema import (
     COORDINATES,
@@ -95,12 +95,13 @@ def zero_fill_bias(hours: DataFrame) -> DataFrame:
 
 
 def hourly_peaks(hours: DataFrame) -> DataFrame:
-    """The largest of each value per station and clock hour.
+    """Per station and clock hour, each value's largest, and its least but for 0 as `<value>_low`.
 
     However many rows a station has, this leaves 8,760 a year, so it can be windowed by station.
     """
     by_hour = hours.groupBy(*STATION, clock.hour_number())
-    return by_hour.agg(*(F.max(name).alias(name) for name in VALUES))
+    lows = (F.min(F.nullif(F.col(name), F.lit(0))).alias(f"{name}_low") for name in VALUES)
+    return by_hour.agg(*(F.max(name).alias(name) for name in VALUES), *lows)
 
 
 def runs_of_equal_values(peaks: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
@@ -149,9 +150,9 @@ def outages(hours: DataFrame, min_missed: int = OUTAGE_SNAPSHOTS) -> DataFrame:
     never paired with all snapshots.
     """
     snapshots = number_rows(hours.select(TIME).distinct(), ascending(TIME), "number")
-    present = hours.select(*STATION, TIME).join(broadcast_if_small(snapshots), TIME)
+    present = join_skewed(hours.select(*STATION, TIME), snapshots, [TIME])
     newest = snapshots.agg(F.max("number")).scalar()
-    gaps = (
+    gaps = freeze(
         with_successor(present, STATION, "number", _SNAPSHOTS_PER_TASK)
         .select(
             *STATION,
@@ -162,11 +163,10 @@ def outages(hours: DataFrame, min_missed: int = OUTAGE_SNAPSHOTS) -> DataFrame:
         .withColumn("n_missed", F.col("last") - F.col("first") + 1)
         .where(F.col("n_missed") >= min_missed)
     )
-    return (
-        gaps.join(snapshots.toDF("outage_start", "first"), "first")
-        .join(snapshots.toDF("outage_end", "last"), "last")
-        .select(*STATION, "outage_start", "outage_end", "n_missed", "is_ongoing")
-    )
+    # Stations often vanish together, and all ongoing outages end at the same snapshot.
+    started = freeze(join_skewed(gaps, snapshots.toDF("outage_start", "first"), ["first"]))
+    ended = join_skewed(started, snapshots.toDF("outage_end", "last"), ["last"])
+    return ended.select(*STATION, "outage_start", "outage_end", "n_missed", "is_ongoing")
 
 
 def city_outliers(

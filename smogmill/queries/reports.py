@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogmill.analytics import cities, sketches, spatial, stations
+from smogmill.analytics import cities, nearest, sketches, spatial, stations
 from smogmill.operators import rollups
 from smogmill.queries import sql
 from smogmill.sources import inputs
@@ -197,7 +197,7 @@ WINDOW whole AS (PARTITION BY identity_id)"""
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's three nearest other sites, as fallbacks when it is silent."""
-    return spatial.nearest_sites(inputs.STATION_HOURS.read(spark, data_dir))
+    return nearest.nearest_sites(inputs.STATION_HOURS.read(spark, data_dir))
 
 
 NEAREST_SITES_SQL = f"""

@@ -7,11 +7,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from smogmill.analytics import cities, sketches, spatial, stations
+from smogmill.analytics import cities, nearest, sketches, stations
 from smogmill.operators import lookups, rollups
 from smogmill.queries import reports
-from smogmill.schema import TIME, VALUES
+from smogmill.schema import COORDINATES, TIME, VALUES
 from smogmill.sources import inputs
+from smogmill.sources.scratch import Workspace
 from tests.builders import (
     AIRPORT,
     MILL,
@@ -45,11 +46,22 @@ def test_nearest_sites_in_clusters_at_the_pole_and_over_the_date_line(spark, tmp
     assert_matches(found, run_sql(reports.NEAREST_SITES_SQL, tmp_path))
 
 
+def test_lone_sites_meet_only_the_edge_of_a_cluster_and_a_pole_is_not_paired(spark):
+    dice = random.Random(7)
+    cluster = [site(28 + dice.random() / 10, 77 + dice.random() / 10) for _ in range(5000)]
+    places = [*cluster, *(site(-90, n / 10) for n in range(2000)), site(25, 70), site(31, 85)]
+    sites = hours_frame(spark, [station_hour(NOON, place) for place in places]).select(*COORDINATES)
+    with Workspace(spark) as work:
+        partners = bag(nearest.candidate_pairs(work, sites, 3), *COORDINATES)
+    assert len(partners) == len(places)
+    assert 3 <= min(partners.values()) and max(partners.values()) < 500
+
+
 def test_fewer_sites_than_neighbours(spark):
     antipodes = [station_hour(NOON, site(10, 20)), station_hour(NOON, site(-10, -160))]
-    found = tuples(spatial.nearest_sites(hours_frame(spark, antipodes)), "distance_km")
+    found = tuples(nearest.nearest_sites(hours_frame(spark, antipodes)), "distance_km")
     assert found == [(pytest.approx(math.pi * 6371),)] * 2
-    assert spatial.nearest_sites(hours_frame(spark, antipodes[:1])).isEmpty()
+    assert nearest.nearest_sites(hours_frame(spark, antipodes[:1])).isEmpty()
 
 
 def test_rolling_means_reach_back_over_the_ends_of_fortnights(spark, tmp_path):
