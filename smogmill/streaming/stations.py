@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smogmill.functions import clock, scoring
 from smogmill.operators import episodes, transform
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.schema import STATION, TIME
 from smogmill.sources import tables
 from smogmill.sources.scratch import freeze
-from smogmill.sources.warehouse import Warehouse, dates_of
+from smogmill.sources.warehouse import Dates, Warehouse, dates_of
 from smogmill.streaming import runner
 
 
@@ -64,8 +64,8 @@ def keep_episodes(
 ) -> StreamingQuery:
     """Keep the table of episodes in the red bands, open ones included.
 
-    Each batch replays the dates from its earliest reading on, starting from where the episodes
-    stood the day before. Its cost depends on how late the batch is, not on how long history is.
+    Each batch replays its own stations from its earliest date on, starting from where their
+    episodes stood the day before, and rewrites only the dates on which something has changed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,16 +74,40 @@ def keep_episodes(
         if earliest is None:
             return
         warehouse.append(tables.RED_READINGS, red, batch_id)
+        warehouse.recover(tables.EPISODE_PROGRESS, tables.EPISODES)
 
+        theirs = _StationEpisodes(warehouse, red)
         eve = {earliest - timedelta(days=1)}
         replayed = {day for day in warehouse.dates(tables.RED_READINGS) if day >= earliest}
         progress = episodes.daily_progress(
-            warehouse.read(tables.RED_READINGS, replayed),
-            carried=warehouse.read(tables.EPISODE_PROGRESS, eve),
+            theirs.read(tables.RED_READINGS, replayed),
+            carried=theirs.read(tables.EPISODE_PROGRESS, eve),
         ).where(clock.measurement_date("episode_end") >= earliest)
-        warehouse.replace(tables.EPISODE_PROGRESS, progress, replayed)
+        theirs.restate(tables.EPISODE_PROGRESS, progress, replayed)
 
-        ended = episodes.final_states(warehouse.read(tables.EPISODE_PROGRESS, eve | replayed))
-        warehouse.replace(tables.EPISODES, ended, eve | replayed)
+        ended = episodes.final_states(theirs.read(tables.EPISODE_PROGRESS, eve | replayed))
+        theirs.restate(tables.EPISODES, ended, eve | replayed)
 
     return runner.start("episodes", hours, warehouse, write_batch, interval)
+
+
+class _StationEpisodes:
+    """The part of the episode tables that belongs to the stations of one batch."""
+
+    def __init__(self, warehouse: Warehouse, batch: DataFrame):
+        self._warehouse = warehouse
+        self._stations = broadcast_if_small(freeze(batch.select(*STATION).distinct()))
+
+    def read(self, table: tables.Table, dates: Dates) -> DataFrame:
+        return join_null_safe(self._warehouse.read(table, dates), self._stations, STATION, "semi")
+
+    def restate(self, table: tables.Table, rows: DataFrame, dates: Dates) -> None:
+        new, old = freeze(rows.select(*table.columns)), self.read(table, dates)
+        on_one_side = new.union(old).groupBy(*table.columns).count().where("count = 1")
+        if changed := dates_of(on_one_side, "episode_end"):
+            new = new.where(clock.measurement_date("episode_end").isin(*changed))
+
+            def swap(stored: DataFrame) -> DataFrame:
+                return join_null_safe(stored, self._stations, STATION, "anti").union(new)
+
+            self._warehouse.update(table, swap, changed)

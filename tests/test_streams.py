@@ -94,6 +94,19 @@ def test_a_late_reading_joins_two_episodes_across_midnight(warehouse, tmp_path):
     assert stored_files(warehouse, tables.EPISODES, "2024-02-20") == old
 
 
+def test_an_isolated_late_reading_leaves_later_episodes_untouched(warehouse, tmp_path):
+    def later_files():
+        stored = tables.EPISODES, tables.EPISODE_PROGRESS
+        return [stored_files(warehouse, table, "2024-03-03") for table in stored]
+
+    feed = Feed(warehouse, tmp_path, stations.keep_episodes)
+    feed.deliver([station_hour("2024-03-01", AIRPORT, 201), station_hour("2024-03-03", MILL, 202)])
+    before = later_files()
+    feed.deliver([station_hour("2024-03-01", MILL, 203)])
+    assert sorted(tuples(warehouse.read(tables.EPISODES), "peak_aqi")) == [(201,), (202,), (203,)]
+    assert later_files() == before
+
+
 def test_a_late_name_changes_city_hours_that_are_already_written(warehouse, tmp_path):
     feed = Feed(warehouse, tmp_path, cities.keep_city_hours)
     feed.deliver([station_hour("2024-03-01", MILL, 30), station_hour("2024-03-01", AIRPORT, 90)])
@@ -129,12 +142,17 @@ def test_files_are_ingested_once_however_old_they_are(spark, warehouse, landing_
     with stopping_after(tables.RAW):
         start().awaitTermination()
 
+    def wait_for_a_whole_batch() -> None:
+        awaited = len(running.recentProgress) + 2
+        while len(running.recentProgress) < awaited:
+            assert not running.awaitTermination(0.1)
+
     running = start("1 second")
     try:
-        running.processAllAvailable()
-        put_file(landing_root, "b/.upload", body, "2023-01-01")
-        (landing_root / "b/.upload").rename(landing_root / "b/ancient.json")
-        running.processAllAvailable()
+        wait_for_a_whole_batch()
+        put_file(landing_root.parent, "b/ancient.json", body, "2023-01-01")
+        (landing_root.parent / "b").rename(landing_root / "b")
+        wait_for_a_whole_batch()
     finally:
         running.stop()
 
