@@ -29,12 +29,19 @@ Features = Mapping[str, Column]
 class Backtest:
     """A model's predictions, and its error beside that of a naive baseline on the same rows."""
 
+    model: str
     predictions: DataFrame
     metric: str
     n_tested: int
     error: float | None
     baseline_error: float | None
 
+    def __str__(self) -> str:
+        if not self.n_tested:
+            return f"{self.model}: no rows to test on"
+        errors = f"{self.error:.4g} against {self.baseline_error:.4g} for the baseline"
+        return f"{self.model}: {self.metric} {errors}, on {self.n_tested} test rows"
+
 
 def first_test_date(hours: DataFrame) -> date:
     """The first of the latest fifth, rounded up, of the table's dates."""
@@ -66,12 +73,11 @@ def fit_logistic(training: DataFrame, features: Features, label: Column) -> Colu
 def evaluate(
     model: str, predictions: DataFrame, metric: str, loss: Column, baseline_loss: Column
 ) -> Backtest:
-    """Freeze predictions and log their mean loss over the rows that have a baseline loss."""
+    """Freeze predictions and take their mean loss over the rows that have a baseline loss."""
     predictions = freeze(predictions)
     tested = predictions.where(baseline_loss.isNotNull())
     n_tested, error, baseline = tested.agg(F.count("*"), F.avg(loss), F.avg(baseline_loss)).first()
-    log.info("%s: %s %s, baseline %s, on %d test rows", model, metric, error, baseline, n_tested)
-    return Backtest(predictions, metric, n_tested, error, baseline)
+    return Backtest(model, predictions, metric, n_tested, error, baseline)
 
 
 def evaluate_index_forecast(model: str, predictions: DataFrame) -> Backtest:

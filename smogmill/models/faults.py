@@ -28,7 +28,7 @@ _MEAN_ABSOLUTE_TO_SIGMA = math.sqrt(math.pi / 2)
 
 
 def detect_faults(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per sensor and clock hour that looks faulty.
+    """The highest and the lowest reading of each sensor and clock hour, where they look faulty.
 
     `fault` is 'negative', 'stuck' (part of a long run of one value), 'spike' or 'drop'. For the
     last two, `expected` is the value that history and neighbours suggest, and `score` the departure
@@ -81,8 +81,8 @@ def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
         return F.greatest(sigma, F.lit(LEAST_SCATTER))
 
     sensors = shapes.stack(
-        {"pollutant": F.lit(p.label), "reading": F.col(p.column)}
-        | {part: F.col(f"{p.column}_{part}") for part in ("own", "shared", "scatter")}
+        {"pollutant": F.lit(p.label), "peak": F.col(p.column)}
+        | {part: F.col(f"{p.column}_{part}") for part in ("low", "own", "shared", "scatter")}
         for p in POLLUTANTS
     )
     own, unexplained = F.col("own"), F.col("own") - F.col("shared")
@@ -90,6 +90,8 @@ def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
     return (
         rows.withColumns({f"{value}_scatter": scatter(value) for value in VALUES})
         .select(*STATION, "hour_number", sensors)
+        .withColumn("reading", F.explode(F.array_distinct(F.array("peak", "low"))))
+        .withColumn("own", own + F.log("reading") - F.log("peak"))
         .select(
             *_SENSOR_HOUR,
             "reading",

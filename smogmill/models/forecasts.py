@@ -19,6 +19,8 @@ from smogmill.sources.scratch import freeze
 
 # The hours in which what yesterday says about today fades to 1/e.
 FADING_HOURS = 8
+# A station that has been silent for this long gets no warning.
+ACTIVE_DAYS = 7
 
 
 def station_index(hours: DataFrame) -> Backtest:
@@ -107,15 +109,19 @@ def bad_air_day(hours: DataFrame, bad_above: int = scoring.RED_ABOVE) -> Backtes
 def bad_air_tomorrow(hours: DataFrame, bad_above: int = scoring.RED_ABOVE) -> DataFrame:
     """The model of `bad_air_day`, fitted on all dates and applied to the day after the last one.
 
-    It covers the stations that had an index on the last date.
+    It covers the stations with an index in the last `ACTIVE_DAYS` dates. The last date may have
+    only just begun, so each station's outlook is taken from the last day on which it reported.
     """
     days = freeze(_station_days(hours))
-    today = days.agg(F.max(DATE)).first()[0] or date.today()
-    tomorrow = today + timedelta(days=1)
-    coming = days.where(F.col(DATE) == today).select(*STATION, F.lit(tomorrow).alias(DATE))
+    tomorrow = (days.agg(F.max(DATE)).first()[0] or date.today()) + timedelta(days=1)
+    coming = (
+        days.where(F.col(DATE) >= tomorrow - timedelta(days=ACTIVE_DAYS))
+        .groupBy(*STATION)
+        .agg(F.date_add(F.max(DATE), 1).alias(DATE))
+    )
     extended = days.unionByName(coming, allowMissingColumns=True)
     rows = _with_probability(extended, tomorrow, bad_above)
-    return rows.where(F.col(DATE) == tomorrow).drop("is_bad")
+    return rows.where(F.isnull("is_bad")).withColumn(DATE, F.lit(tomorrow)).drop("is_bad")
 
 
 def _station_days(hours: DataFrame) -> DataFrame:

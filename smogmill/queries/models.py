@@ -1,24 +1,33 @@
-"""Learned estimates. The back-tested ones log their error on the test dates."""
+"""Learned estimates. The back-tested ones print their error on the test dates."""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.models import bias, faults, forecasts, imputation, profiles
+from smogmill.models.backtest import Backtest
 from smogmill.sources import inputs
 
 
+def _reported(backtest: Backtest) -> DataFrame:
+    """The error is part of the result, so it is shown whatever the log level."""
+    print(backtest, file=sys.stderr)
+    return backtest.predictions
+
+
 def forecast_station_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly index forecast a day ahead, beside what happened."""
-    return forecasts.station_index(inputs.STATION_HOURS.read(spark, data_dir)).predictions
+    return _reported(forecasts.station_index(inputs.STATION_HOURS.read(spark, data_dir)))
 
 
 def forecast_city_day_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily index forecast a day ahead, beside what happened."""
-    return forecasts.city_index(inputs.STATION_HOURS.read(spark, data_dir)).predictions
+    return _reported(forecasts.city_index(inputs.STATION_HOURS.read(spark, data_dir)))
 
 
 def predict_bad_air_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's probability of reaching the red bands, given the days before."""
-    return forecasts.bad_air_day(inputs.STATION_HOURS.read(spark, data_dir)).predictions
+    return _reported(forecasts.bad_air_day(inputs.STATION_HOURS.read(spark, data_dir)))
 
 
 def warn_bad_air_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +37,7 @@ def warn_bad_air_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_missing_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing fine-particle values, and for held-out ones that show their error."""
-    return imputation.estimate_pm25(inputs.STATION_HOURS.read(spark, data_dir)).predictions
+    return _reported(imputation.estimate_pm25(inputs.STATION_HOURS.read(spark, data_dir)))
 
 
 def station_bias_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smogmill.functions import scoring
+from smogmill.functions import clock, scoring
 from smogmill.models import backtest, bias, faults, forecasts, imputation, profiles
-from smogmill.queries import sql
+from smogmill.queries import models, sql
 from smogmill.schema import STATION, TIME, VALUES
-from smogmill.sources import inputs
+from smogmill.sources import inputs, scratch
 from smogmill.sources.warehouse import dates_of
 from tests.builders import Place, at, hours_frame, station_hour
 from tests.checks import assert_matches, bag, run_sql, tuples
@@ -62,7 +63,6 @@ MODELS = {
     ),
 }
 each_model = pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
-each_solver = pytest.mark.parametrize("cells_per_task", [10**6, 15], ids=["in task", "on cluster"])
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +139,28 @@ def test_warnings_for_tomorrow_beat_the_base_rate(spark, sample_data):
     assert np.mean((probability - is_bad) ** 2) < 0.7 * is_bad.var()
 
 
+def test_one_early_row_does_not_shrink_the_list_of_warnings(spark):
+    rows = [station_hour(f"2024-03-{d}", Place(station=name)) for d in (18, 19) for name in "ABC"]
+    rows += [station_hour("2024-03-20", Place(station="A")), station_hour("2024-03-13")]
+    warnings = forecasts.bad_air_tomorrow(hours_frame(spark, rows))
+    warned = bag(warnings, "station", "measurement_date")
+    assert warned == {(name, date(2024, 3, 21)): 1 for name in "ABC"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.forecast_station_aqi,
+        models.forecast_city_day_aqi,
+        models.predict_bad_air_day,
+        models.estimate_missing_pm25,
+    ],
+)
+def test_a_backtested_query_reports_its_error(spark, sample_data, capsys, query):
+    query(spark, str(sample_data / "sf0.001"))
+    assert "for the baseline, on" in capsys.readouterr().err
+
+
 def test_the_latest_fifth_of_the_dates_is_held_out(spark):
     rows = [station_hour(f"2024-03-{day:02}") for day in (1, 2, 3, 4, 10, 20)]
     assert backtest.first_test_date(hours_frame(spark, rows[1:])) == date(2024, 3, 20)
@@ -163,8 +185,8 @@ def least_squares_factors(readings: list[tuple]) -> dict[tuple, tuple]:
     }
 
 
-@each_solver
-def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, cells_per_task):
+def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, monkeypatch):
+    monkeypatch.setattr(bias, "CELLS_PER_PART", 2)
     dice = random.Random(8)
     two_chains = [
         station_hour(START + timedelta(days=day), Place(city="Chain", station=str(n)), value)
@@ -174,14 +196,16 @@ def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, cells_per_
     hours = awkward_hours.union(hours_frame(spark, two_chains))
     reported = tuples(hours.where("pm25_avg > 0"), *STATION, TIME, "pm25_avg")
     expected = least_squares_factors(reported)
-    found = tuples(bias.bias_factors(hours, cells_per_task))
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    workspaces = set(shared.glob("workspace-*"))
+    found = tuples(bias.bias_factors(hours))
+    assert set(shared.glob("workspace-*")) <= workspaces
     assert len(found) == len(expected)
     for row in found:
         assert row[3:] == pytest.approx(expected[row[:3]], rel=1e-9)
 
 
-@each_solver
-def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch, cells_per_task):
+def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch):
     monkeypatch.setattr(bias, "_step_limit", lambda n_stations: 5)
     hours = spark.range(300_000, numPartitions=1).select(
         F.lit("2024-03-01").cast("timestamp_ntz").alias(TIME),
@@ -190,7 +214,7 @@ def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch,
         F.col("id").cast("string").alias("station"),
         (100 + F.col("id") % 2 * 300).alias("pm25_avg"),
     )
-    factors = bag(bias.bias_factors(hours, cells_per_task), F.round("bias_factor", 9))
+    factors = bag(bias.bias_factors(hours), F.round("bias_factor", 9))
     assert factors == {(0.5,): 150_000, (2.0,): 150_000}
 
 
@@ -272,3 +296,23 @@ def test_faults_are_flagged_and_a_shared_smog_peak_is_not(spark):
         *(("D", "O3", hour, "stuck") for hour in range(150, 162)),
     ]
     assert all(600 < row[4] < 1400 for row in flagged if row[3] in ("spike", "drop"))
+
+
+def test_faults_planted_in_sample_data_are_found_with_few_false_alarms(spark, sample_data):
+    hours = inputs.STATION_HOURS.read(spark, str(sample_data / "sf0.01"))
+    # These faults are made up for the test. Each shares its hour with the true reading.
+    lot, value = F.pmod(F.xxhash64(*STATION, TIME), F.lit(400)), F.col("pm25_avg")
+    planted = hours.where((lot < 3) & (value >= 20)).withColumns(
+        {
+            "fault": F.get(F.lit(["spike", "drop", "negative"]), lot),
+            "pm25_avg": F.get(F.array(value * 8, F.floor(value / 8), -value), lot),
+        }
+    )
+    found = faults.detect_faults(hours.union(planted.drop("fault"))).where("pollutant = 'PM25'")
+    departures = found.where("fault != 'stuck'")
+    flagged = bag(departures, *STATION, clock.hour_number("hour_start"), "fault")
+    wanted = bag(planted, *STATION, clock.hour_number(), "fault")
+    assert len(wanted) > 100
+    assert len(wanted.keys() & flagged.keys()) > 0.9 * len(wanted)
+    # The sample has faults of its own, so this overstates the false alarms.
+    assert len(flagged.keys() - wanted.keys()) < 0.01 * hours.count()
