@@ -54,7 +54,8 @@ def contents(document: Column, fields: Sequence[str], record_fields: Sequence[st
     """A struct of the document's given top-level fields as text, and of its `records`."""
     texts, record = dict.fromkeys(fields, "string"), ddl(dict.fromkeys(record_fields, "string"))
     text = keep_number_text(document)
-    in_one_pass = _parse(text, ddl(texts | {"records": f"array<struct<{record}>>", _MISFIT: "string"}))
+    schema = texts | {"records": f"array<struct<{record}>>", _MISFIT: "string"}
+    in_one_pass = _parse(text, ddl(schema))
 
     # A document that does not fit that schema is taken apart one element at a time.
     one_by_one = F.zip_with(
@@ -64,10 +65,11 @@ def contents(document: Column, fields: Sequence[str], record_fields: Sequence[st
     )
     own_fields = (_parse(text, ddl(texts))[name].alias(name) for name in fields)
     in_steps = F.struct(*own_fields, one_by_one.alias("records"))
-    return _once(
-        in_one_pass,
-        lambda parsed: F.when(parsed[_MISFIT].isNull(), parsed.dropFields(_MISFIT)).otherwise(in_steps),
-    )
+
+    def unless_misfit(parsed: Column) -> Column:
+        return F.when(parsed[_MISFIT].isNull(), parsed.dropFields(_MISFIT)).otherwise(in_steps)
+
+    return _once(in_one_pass, unless_misfit)
 
 
 def records(document: Column, fields: Sequence[str]) -> Column:

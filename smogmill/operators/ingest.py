@@ -69,13 +69,9 @@ def with_headers(files: DataFrame) -> DataFrame:
     The snapshot time is that of the first record. `total` is not compared with the records.
     """
     body, header = F.col("body"), F.col("_header")
-    parsed = files.select(
-        *lineage(),
-        body.alias("json_data"),
-        F.when(
-            documents.is_object(body), documents.contents(body, ["total", "version"], ["last_update"])
-        ).alias("_header"),
-    )
+    fields = documents.contents(body, ["total", "version"], ["last_update"])
+    of_object = F.when(documents.is_object(body), fields).alias("_header")
+    parsed = files.select(*lineage(), body.alias("json_data"), of_object)
     headers = parsed.withColumns(
         {
             TIME: clock.parse_feed_time(F.get(header["records"], 0)["last_update"]),

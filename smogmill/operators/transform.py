@@ -16,7 +16,8 @@ def pivot(readings: DataFrame) -> DataFrame:
     Of repeated readings the greatest *text* is kept, so '9' beats '100' and 'NA' beats any number.
     Readings of unknown pollutants add no value, but do create their row.
     """
-    return readings.groupBy(TIME, *LOCATION).agg(*pollutant_texts(), F.count("*").alias("n_records"))
+    n_records = F.count("*").alias("n_records")
+    return readings.groupBy(TIME, *LOCATION).agg(*pollutant_texts(), n_records)
 
 
 def pollutant_texts() -> list[Column]:

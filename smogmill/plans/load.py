@@ -73,7 +73,7 @@ def load_files(
 
         def name_invalid() -> None:
             if n_invalid:
-                log.warning("%d invalid files are named in %s", n_invalid, tables.INVALID_FILES.path)
+                log.warning("%d files are invalid; see %s", n_invalid, tables.INVALID_FILES.path)
                 _quarantine(warehouse, ingest.invalid_files(headers))
 
         run_together(warehouse.spark, append_accepted, name_invalid)

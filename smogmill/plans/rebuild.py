@@ -32,7 +32,9 @@ def catch_up(warehouse: Warehouse, landing_root: str, *, verify: bool = False) -
 
     With `verify`, old files are opened too, to find those rewritten with the same size and time.
     """
-    report = load.load_landing(warehouse, landing_root, abort_folder=False, trust_listing=not verify)
+    report = load.load_landing(
+        warehouse, landing_root, abort_folder=False, trust_listing=not verify
+    )
     derive.refresh(warehouse)
     return report
 

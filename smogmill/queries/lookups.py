@@ -123,7 +123,8 @@ def city_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = inputs.DASHBOARD_REQUESTS.read(spark, data_dir)
     hours = inputs.STATION_HOURS.read(spark, data_dir)
     needed = lookups.facts_for_cities(hours, requests, requests.select(DATE))
-    return lookups.requested_city_days(requests, rollups.city_days(rollups.city_hour_means(*needed)))
+    daily = rollups.city_days(rollups.city_hour_means(*needed))
+    return lookups.requested_city_days(requests, daily)
 
 
 REQUESTED_CITY_DAYS_SQL = f"""

@@ -192,7 +192,8 @@ def _list_batches(
                 child = name, is_folder, (info.mtime_ns or 0) // 1000, info.size
                 yield from expand(dict(zip(_ENTRY_SCHEMA.names, child)), level + 1)
 
-    found = (child for batch in batches for entry in batch.to_pylist() for child in expand(entry, 0))
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = (child for entry in given for child in expand(entry, 0))
     while entries := list(islice(found, _ENTRIES_IN_MEMORY)):
         yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
 

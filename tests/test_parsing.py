@@ -114,7 +114,7 @@ def test_fields_have_the_type_of_their_last_value(spark):
     record = r'{"a": 1, "a": "1", "b\"": -1.5, "c": "true", "d": false, "": null, "f": [], "g": {}}'
     text = rf'{{"records": [{record}, "{{\"h\": 1}}"]}}'
     found = applied(
-        spark, lambda text: F.transform(documents.tagged_records(text), documents.field_types), [text]
+        spark, lambda doc: F.transform(documents.tagged_records(doc), documents.field_types), [text]
     )
     fields, of_string = found[text]
     assert of_string is None

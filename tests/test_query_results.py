@@ -3,18 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from smogmill.queries import catalog, lookups
 from smogmill.sources import inputs
 from tests.builders import write_input
 from tests.checks import assert_matches, bag, plan_of, recording_plans, run_sql
+from tests.statements import STATEMENTS
 
 QUERIES = catalog.all_queries()
 
-# Surrogate keys, load ids, load times and compressed sizes have tests of their own.
+# Surrogate keys, load ids, load times, compressed sizes and data files have tests of their own.
 OPEN_COLUMNS = {
     *("date_pk", "date_fk", "location_pk", "location_fk", "aqi_pk"),
-    *("id", "_copy_data_ts", "stored_bytes"),
+    *("id", "_copy_data_ts", "stored_bytes", "stored_file"),
 }
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -22,20 +24,6 @@ UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
 
 
-def _statements() -> dict[str, str]:
-    """Each query's SQL, which is the constant that follows it in its module."""
-    statements = {}
-    for module in catalog.MODULES:
-        names = list(vars(module))
-        for query, constant in zip(names, names[1:]):
-            if constant.endswith("_SQL"):
-                statements[query] = getattr(module, constant)
-    return statements
-
-
-STATEMENTS = _statements()
-
-
 @pytest.fixture(scope="module")
 def no_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -44,8 +32,18 @@ def no_data(tmp_path_factory) -> str:
     return str(folder)
 
 
-def check_against_sql(spark, name: str, data_dir: str) -> None:
-    rows, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+def run_scalably(spark, name: str, data_dir: str) -> DataFrame:
+    """Run a query, and fail if any of its steps has a plan that would not hold at scale."""
+    with recording_plans() as plans:
+        rows = QUERIES[name](spark, data_dir)
+    for plan in (*plans, plan_of(rows)):
+        assert not re.search(UNSCALABLE, plan)
+        assert name.startswith("first_") or not re.search(UNPARTITIONED_WINDOW, plan)
+    return rows
+
+
+def check_against_sql(rows: DataFrame, name: str, data_dir: str) -> None:
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
     assert set(rows.columns) - set(expected.column_names) <= OPEN_COLUMNS
     assert_matches(rows, expected)
@@ -53,21 +51,20 @@ def check_against_sql(spark, name: str, data_dir: str) -> None:
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_data(spark, sample_data, name):
-    check_against_sql(spark, name, str(sample_data / "sf0.001"))
+    data_dir = str(sample_data / "sf0.001")
+    check_against_sql(QUERIES[name](spark, data_dir), name, data_dir)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_edge_cases(spark, awkward_data, as_on_a_cluster, name):
-    check_against_sql(spark, name, awkward_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_edge_cases_and_for_unscalable_steps(spark, awkward_data, as_on_a_cluster, name):
+    rows = run_scalably(spark, name, awkward_data)
+    if name in STATEMENTS:
+        check_against_sql(rows, name, awkward_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables_and_for_unscalable_steps(spark, no_data, name):
-    with recording_plans() as plans:
-        rows = QUERIES[name](spark, no_data)
-    for plan in (*plans, plan_of(rows)):
-        assert not re.search(UNSCALABLE, plan)
-        assert name.startswith("first_") or not re.search(UNPARTITIONED_WINDOW, plan)
+def test_on_empty_tables(spark, no_data, name):
+    rows = QUERIES[name](spark, no_data)
     if name in STATEMENTS:
         assert_matches(rows, run_sql(STATEMENTS[name], no_data))
     else:
