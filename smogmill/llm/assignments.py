@@ -21,7 +21,10 @@ _TOKEN = re.compile(
     | <(?P<tag>[\w.-]++)>(?P<element>[^<]*+)</(?P=tag)>
     | (?P<comparison>[=!<>]==?|::)
     | (?P<operator>:=|=>|=|:(?!//))
-    | (?P<word>(?:\$\{\w++\}|[\w$@\#%^&*/.~?-]|!(?!=)|(?<=\w)\+(?=\w))++(?:==(?!\S)(?!\s+["'])|=(?=\s*$))?)
+    | (?P<word>
+        (?:\$\{\w++\}|[\w$@\#%^&*/.~?-]|!(?!=)|(?<=\w)\+(?=\w))++
+        (?:==(?!\S)(?!\s+["'])|=(?=\s*$))?  # the padding of Base64
+      )
     | (?P<other>\S)
     """,
     re.VERBOSE,

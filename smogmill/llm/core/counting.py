@@ -50,6 +50,7 @@ def count_cells(
 
     partial = rows.mapInArrow(count_in_task, _BLOCK_SCHEMA)
     table = np.zeros(n_cells, np.int64)
-    for batch in partial.groupBy("block").applyInArrow(add_up, _BLOCK_SCHEMA).toArrow().to_batches():
+    blocks = partial.groupBy("block").applyInArrow(add_up, _BLOCK_SCHEMA).toArrow()
+    for batch in blocks.to_batches():
         table[from_lists(batch["cells"])[0]] = from_lists(batch["counts"])[0]
     return table

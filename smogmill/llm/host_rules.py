@@ -161,7 +161,8 @@ def _within_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def _duplicate_lines(lines: Spans, words: Spans) -> np.ndarray:
     order, opens = _within_text(lines.hashes, lines.offsets)
-    is_repeat = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    first_word, past_last_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    is_repeat = past_last_word > first_word
     is_repeat[order[opens]] = False
     return row_sums(is_repeat, lines.offsets)
 

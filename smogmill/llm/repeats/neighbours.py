@@ -3,7 +3,7 @@
 A suffix that starts between anchors is a head of a few bytes followed by an anchor's suffix. Sorted
 by head and then by that anchor's rank, the suffixes that begin with the same window are neighbours.
 
-A window whose equals may lie out of sight, in another stretch, is passed on with its SHA-256 digest.
+A window whose equals may lie out of sight, in another stretch, is passed on with its SHA-256.
 """
 
 from hashlib import sha256
@@ -57,8 +57,8 @@ def compare_neighbours(suffixes: pa.RecordBatch, window: int) -> Arrays:
 
     edge_rows, edge_sizes, edge_repeats = map(np.concatenate, zip(*at_edges))
     digests = [
-        sha256(heads[end - size : end].tobytes() + tails[start:][: window - size].tobytes()).digest()
-        for end, start, size in zip(head_offsets[1:][edge_rows], tail_offsets[edge_rows], edge_sizes)
+        sha256(heads[end - n : end].tobytes() + tails[start:][: window - n].tobytes()).digest()
+        for end, start, n in zip(head_offsets[1:][edge_rows], tail_offsets[edge_rows], edge_sizes)
     ]
     # All windows of one anchor overlap in its lookahead, so its repeated ones form one span.
     rows, anchors = np.flatnonzero(longest >= 0), suffixes["anchor"].to_numpy()

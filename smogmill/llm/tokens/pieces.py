@@ -55,7 +55,11 @@ def decode_pieces(rows: DataFrame, model_file: str | Path, into: str = "text") -
     """
     vocabulary = Shared(rows.sparkSession, Vocabulary(read_tokenizer_file(model_file)))
     ids = F.col("token_ids").cast("array<int>")
-    decoded = annotate(rows, lambda ids: {into: vocabulary.value.decode(ids)}, f"`{into}` binary", ids)
+
+    def decode(lists: pa.Array) -> Arrays:
+        return {into: vocabulary.value.decode(lists)}
+
+    decoded = annotate(rows, decode, f"`{into}` binary", ids)
     return decoded.withColumn(into, F.make_valid_utf8(F.col(into).cast("string")))
 
 
@@ -114,7 +118,8 @@ class Vocabulary:
         flat = np.where((flat >= 0) & (flat < len(self._spellings)), flat, self._unknown_id)
         data, offsets = utf8_bytes(self._spellings.take(flat))
         texts = as_binary(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        without_first_byte = pc.binary_replace_slice(texts, 0, 1, b"")
+        return pc.if_else(pc.starts_with(texts, " "), without_first_byte, texts)
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
         data, offsets = utf8_bytes(words)

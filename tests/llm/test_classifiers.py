@@ -30,7 +30,8 @@ def held_out(report, data_dir: str, label: str) -> tuple[np.ndarray, np.ndarray]
     truth = {row["doc_id"]: row[label] for row in read_rows(data_dir, "labels")}
     rows = by_id(report, "doc_id", "held_out", "score", "predicted")
     assert all(is_held == in_fold(doc, 0, 5) and 0 <= score <= 1 for doc, is_held, score, _ in rows)
-    return np.array([(truth[doc], guess) for doc, is_held, _, guess in rows if is_held and doc in truth]).T
+    tested = [(truth[doc], guess) for doc, is_held, _, guess in rows if is_held and doc in truth]
+    return np.array(tested).T
 
 
 def three_languages(spark):
@@ -39,10 +40,15 @@ def three_languages(spark):
 
 
 def test_languages_of_held_out_sample_documents(spark, small_corpus):
-    report = by_id(queries.document_languages(spark, small_corpus), "held_out", "lang_pred", "score")
+    predictions = queries.document_languages(spark, small_corpus)
+    report = by_id(predictions, "held_out", "lang_pred", "score")
     docs = read_rows(small_corpus, "documents")
     assert [is_held for is_held, _, _ in report] == [in_fold(doc["doc_id"], 1, 3) for doc in docs]
-    outcomes = [(guess == doc["lang"], score) for doc, (is_held, guess, score) in zip(docs, report) if is_held]
+    outcomes = [
+        (guess == doc["lang"], score)
+        for doc, (is_held, guess, score) in zip(docs, report)
+        if is_held
+    ]
     accuracy, confidence = np.mean(outcomes, axis=0)
     assert accuracy > 0.98
     assert confidence == pytest.approx(accuracy, abs=0.03)
@@ -78,13 +84,16 @@ def test_the_temperature_undoes_overconfidence():
 def test_any_number_of_shards_finds_the_widest_margin(spark, shard_bytes):
     def coordinates(texts) -> Features:
         points = np.array([text.split() for text in texts.to_pylist()], np.float32)
-        return Features(np.tile([0, 1], len(points)), points.ravel(), 2 * np.arange(len(points) + 1))
+        offsets = 2 * np.arange(len(points) + 1)
+        return Features(np.tile([0, 1], len(points)), points.ravel(), offsets)
 
     # The classes lie at x >= 2 and x <= -2, so the weights of the widest margin are 0.5 and 0.
     points = [(x, y) for x in (-4, -3, -2, 2, 3, 4) for y in np.arange(-1, 1.25, 0.25)]
-    examples = documents(spark, [f"{x} {y}" for x, y in points], label=[int(x > 0) for x, _ in points])
+    labels = [int(x > 0) for x, _ in points]
+    examples = documents(spark, [f"{x} {y}" for x, y in points], label=labels)
     shards = Shards(examples, coordinates, SampleLimit(shard_bytes))
-    weights = DualCoordinateDescent(tolerance=0.01, max_exchanges=25, local_passes=20).fit(shards, 2)
+    optimizer = DualCoordinateDescent(tolerance=0.01, max_exchanges=25, local_passes=20)
+    weights = optimizer.fit(shards, 2)
     assert weights == pytest.approx([0.5, 0], abs=0.02)
 
 
@@ -93,7 +102,8 @@ def test_the_sample_is_bounded(spark):
         return Features(np.zeros(0, int), np.zeros(0, np.float32), np.zeros(len(texts) + 1, int))
 
     examples = documents(spark, [f"{n:09}" for n in range(20_000)], label=[1] * 20_000)
-    sizes = Shards(examples, nothing, SampleLimit(5000, 4)).train(lambda _, shard: len(shard.labels), None)
+    shards = Shards(examples, nothing, SampleLimit(5000, 4))
+    sizes = shards.train(lambda _, shard: len(shard.labels), None)
     assert sizes == pytest.approx([500] * 4, rel=0.2)
 
 
@@ -112,7 +122,8 @@ def test_pairs_of_terms_are_learned_where_single_terms_say_nothing(spark):
     filler = prose(rng, 200).split()
     for _ in range(2000):
         word, subject = rng.randrange(2), rng.randrange(2)
-        tokens = [["vermin", "edible"][word], *rng.sample(filler, 12), ["neighbours", "rats"][subject]]
+        first, last = ["vermin", "edible"][word], ["neighbours", "rats"][subject]
+        tokens = [first, *rng.sample(filler, 12), last]
         texts.append(" ".join(tokens))
         labels.append(int(word == subject))
     docs = documents(spark, texts, toxic=labels)
@@ -141,11 +152,15 @@ def test_quality_of_held_out_sample_documents(spark, sample_data):
     assert guess[truth == 0].mean() < 0.05
 
 
-@pytest.mark.parametrize("query", [queries.document_languages, queries.toxicity_scores, queries.quality_scores])
+@pytest.mark.parametrize(
+    "query", [queries.document_languages, queries.toxicity_scores, queries.quality_scores]
+)
 def test_held_out_labels_change_no_score(spark, sample_data, tmp_path, query):
     folder, checksum = str(sample_data / "sf0.001"), F.crc32(F.col("doc_id").cast("string"))
-    flipped = {name: F.abs(F.col(name) - (checksum % 5 == 0).cast("int")) for name in ("quality", "toxic")}
+    is_held = (checksum % 5 == 0).cast("int")
+    flipped = {name: F.abs(F.col(name) - is_held) for name in ("quality", "toxic")}
     renamed = F.when(checksum % 3 == 1, "xx").otherwise(F.col("lang"))
     LABELS.read(spark, folder).withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    DOCUMENTS.read(spark, folder).withColumn("lang", renamed).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = DOCUMENTS.read(spark, folder).withColumn("lang", renamed)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(query(spark, str(tmp_path)), "score") == by_id(query(spark, folder), "score")

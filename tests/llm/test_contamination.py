@@ -59,7 +59,9 @@ def test_reordered_and_partial_copies(spark):
         *ODD_TEXTS,
     ]
     items = benchmark(
-        spark, [item, item, "Is it a short item?", "a short", "", None], doc_id=[5, 5, None, 6, 7, 8]
+        spark,
+        [item, item, "Is it a short item?", "a short", "", None],
+        doc_id=[5, 5, None, 6, 7, 8],
     )
     found = by_id(leaks.find_leaks(documents(spark, texts), items), "doc_id", "item_id", "coverage")
     assert found == [(0, 5, 1.0), (1, 5, 1.0), (2, 5, 0.5), (6, None, 1.0)]

@@ -51,7 +51,8 @@ def test_chunks_end_after_the_row_that_reaches_the_limit():
 
 
 def test_cells_are_counted_across_tasks(spark):
-    counts = count_cells(spark.range(5000, numPartitions=3), lambda rows: rows["id"].to_numpy() ** 2 % 1001, 1001)
+    numbers = spark.range(5000, numPartitions=3)
+    counts = count_cells(numbers, lambda rows: rows["id"].to_numpy() ** 2 % 1001, 1001)
     assert counts.tolist() == np.bincount(np.arange(5000) ** 2 % 1001, minlength=1001).tolist()
 
 

@@ -28,7 +28,8 @@ def test_the_edges_of_the_base_rules(spark):
         return " ".join(map(str, range(10, 10 + n)))
 
     twice = "a b c d #\na b c d #\n"
-    docs = documents(spark, [numbers(9), numbers(10), twice + numbers(39), twice + numbers(40)], source=["h"] * 4)
+    texts = [numbers(9), numbers(10), twice + numbers(39), twice + numbers(40)]
+    docs = documents(spark, texts, source=["h"] * 4)
     assert by_id(judge_documents(docs), *MEASURES, "base_failed") == [
         (9, 18, 0, 0, 0, True),
         (10, 20, 0, 0, 0, False),
@@ -45,7 +46,11 @@ def test_a_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark, in_several_
     texts, sources = zip(*rows)
     verdicts = judge_documents(documents(spark, texts, source=sources), rows_per_salt=16)
     found = by_id(verdicts, "host", "host_blocked", "kept")
-    assert found[:3] == [("spam.example", True, False), ("unlucky.example", False, True), (None, False, True)]
+    assert found[:3] == [
+        ("spam.example", True, False),
+        ("unlucky.example", False, True),
+        (None, False, True),
+    ]
     assert [kept for _, _, kept in found[1:]] == [text == good for text in texts[1:]]
     assert all(blocked == (host == "spam.example") for host, blocked, _ in found)
 
@@ -53,6 +58,7 @@ def test_a_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark, in_several_
 def test_shrunk_rates_are_those_of_the_prior_that_made_the_hosts(spark):
     rng, n_docs = np.random.default_rng(0), 20
     failed = rng.random((2000, n_docs)) < rng.beta(2, 8, (2000, 1))
-    checked = documents(spark, [""] * failed.size, host=np.arange(failed.size) // n_docs, any_failed=failed.ravel())
+    hosts = np.arange(failed.size) // n_docs
+    checked = documents(spark, [""] * failed.size, host=hosts, any_failed=failed.ravel())
     for n_failed, rate in tuples(host_failure_rates(checked), "n_failed", "host_rate"):
         assert rate == pytest.approx((n_failed + 2) / (n_docs + 10), abs=0.02)

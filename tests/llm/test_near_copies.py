@@ -99,4 +99,5 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_report_on_sample_data(spark, small_corpus):
     texts = [row["text"] for row in read_rows(small_corpus, "documents")]
-    assert by_id(queries.near_duplicates(spark, small_corpus), *GROUP_COLUMNS) == brute_force(texts, 4)
+    report = queries.near_duplicates(spark, small_corpus)
+    assert by_id(report, *GROUP_COLUMNS) == brute_force(texts, 4)

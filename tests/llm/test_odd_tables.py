@@ -19,7 +19,8 @@ from tests.llm.corpora import ITEM, by_id, odd_documents
 
 
 def leaks(docs):
-    return find_leaks(docs, docs.sparkSession.createDataFrame([(1, ITEM)], "item_id long, text string"))
+    items = docs.sparkSession.createDataFrame([(1, ITEM)], "item_id long, text string")
+    return find_leaks(docs, items)
 
 
 # Each operator, a column of its result, and that column's value for a null and an empty text.
@@ -31,7 +32,11 @@ OPERATORS = {
     "pieces": (lambda docs: encode_pieces(docs, PIECE_MODEL), "token_ids", []),
     "rules": (judge_documents, "kept", False),
     "counts": (lambda docs: count_tokens(docs, BYTE_TOKENIZER), "n_tokens", 0),
-    "toxicity": (lambda docs: fit_toxicity_classifier(docs).score(docs), "score", pytest.approx(0.5, abs=0.5)),
+    "toxicity": (
+        lambda docs: fit_toxicity_classifier(docs).score(docs),
+        "score",
+        pytest.approx(0.5, abs=0.5),
+    ),
     "quality": (lambda docs: fit_quality_classifier(docs).score(docs), "score", 0.5),
 }
 

@@ -34,7 +34,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_d
     planted = ["123 456", None, clean[0], f"{clean[1]} αβ", f"{prose(rng, 50)} {ITEM}"]
     texts = [*clean, with_secret.format("hunter2!"), *planted]
     docs = documents(spark, texts, lang=["aa", "bb"] * 15 + [None] * 6, source=["h"] * 36)
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{data_dir}/documents.parquet")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{data_dir}/documents.parquet")
 
     result = decode_pieces(corpus_pipeline.run(spark, data_dir), PIECE_MODEL)
     expected = [*clean, with_secret.format("[REDACTED]")]

@@ -56,7 +56,8 @@ def test_exactly_the_repeated_windows_go(spark, in_several_tasks, monkeypatch, w
     source, shared = prose(rng, window)[: 6 * window], prose(rng, window // 4)
     # Excerpts that overlap each other by about a window, so that near misses abound.
     starts = rng.choices(range(5 * window), k=60)
-    texts = [filler() + source[at:][: window + rng.randint(-2, window // 8)] + filler() for at in starts]
+    excerpts = [source[at:][: window + rng.randint(-2, window // 8)] for at in starts]
+    texts = [filler() + excerpt + filler() for excerpt in excerpts]
     texts += [filler() + shared + filler() for _ in range(60)]
     for size in (window - 1, window, window + 1):
         passage, copied = prose(rng, window)[:size], prose(rng, window)[:size]
@@ -64,10 +65,11 @@ def test_exactly_the_repeated_windows_go(spark, in_several_tasks, monkeypatch, w
     for period in ("x", "\x00", "é ", "seven7 ", prose(rng, 9), prose(rng, 25)):
         for size in (window, window + 3, 2 * window):
             texts.append(filler() + (period * 2 * window)[:size] + filler())
-    texts += ["y" * window, "z" * (window + 1), f"1{'w' * window}2", f"3{'w' * window}4", *ODD_TEXTS]
+    texts += ["y" * window, "z" * (window + 1), f"1{'w' * window}2", f"3{'w' * window}4"]
     # Two halves of a passage in neighbouring documents are no repeat of it.
     whole = prose(rng, window)[:window]
-    texts += [whole, prose(rng, window) + whole[: window // 2], whole[window // 2 :] + prose(rng, window)]
+    front, back = whole[: window // 2], whole[window // 2 :]
+    texts += [whole, prose(rng, window) + front, back + prose(rng, window), *ODD_TEXTS]
 
     cut = passages.remove_repeats(documents(spark, texts), window)
     assert by_id(cut, "removed_spans", "kept_bytes") == brute_force(texts, window)
@@ -76,9 +78,10 @@ def test_exactly_the_repeated_windows_go(spark, in_several_tasks, monkeypatch, w
 def test_the_report_on_sample_data(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     texts = [row["text"] for row in read_rows(folder, "documents")]
+    sizes = [len(text.encode()) for text in texts]
     expected = [
         (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for size, (spans, kept) in zip((len(text.encode()) for text in texts), brute_force(texts, 400))
+        for size, (spans, kept) in zip(sizes, brute_force(texts, 400))
     ]
     report = queries.repeated_passages(spark, folder)
     assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

@@ -42,7 +42,8 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 def library_counts(texts: list[str | None]) -> list[tuple[int, int]]:
     library = Tokenizer.from_buffer(read_tokenizer_file(BYTE_TOKENIZER))
     filled = [text or "" for text in texts]
-    return [(len(text.encode()), len(library.encode(text, add_special_tokens=False))) for text in filled]
+    encoded = library.encode_batch(filled, add_special_tokens=False)
+    return [(len(text.encode()), len(tokens)) for text, tokens in zip(filled, encoded)]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"table_size": 5, "cache_size": 50}], ids=["roomy", "tight"])
@@ -70,7 +71,10 @@ def test_the_trie_finds_every_occurrence_of_every_key():
     text = bytes(rng.choices(alphabet, k=500))
     found = DoubleArrayTrie(keys).matches(np.array([*text, STOP]))
     assert set(zip(*found)) == {
-        (at, at + len(key), value) for key, value in keys.items() for at in range(500) if text.startswith(key, at)
+        (at, at + len(key), value)
+        for key, value in keys.items()
+        for at in range(500)
+        if text.startswith(key, at)
     }
 
 
@@ -82,7 +86,8 @@ def test_a_unigram_model_encodes_as_in_the_library(spark, tmp_path, inner):
     (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     texts = jumbles("aabbé  中", 3000, 25)
     encoded = encode_pieces(documents(spark, texts), tmp_path / "unigram.model")
-    assert by_id(encoded, "token_ids") == SentencePieceProcessor(model_proto=unigram_model(scores)).encode(texts)
+    library = SentencePieceProcessor(model_proto=unigram_model(scores))
+    assert by_id(encoded, "token_ids") == library.encode(texts)
 
 
 def test_any_text_survives_a_round_trip_here_and_through_the_library(spark):
@@ -102,6 +107,7 @@ def test_odd_ids_decode_to_something_defined(spark):
 def test_sample_texts_round_trip_in_about_as_few_tokens_as_by_merging(spark, small_corpus):
     library = SentencePieceProcessor(model_proto=read_tokenizer_file(PIECE_MODEL))
     by_merging = library.encode([row["text"] for row in read_rows(small_corpus, "documents")])
-    counts, round_trips = zip(*by_id(queries.piece_encodings(spark, small_corpus), "n_tokens", "round_trip"))
+    report = queries.piece_encodings(spark, small_corpus)
+    counts, round_trips = zip(*by_id(report, "n_tokens", "round_trip"))
     assert all(round_trips)
     assert sum(counts) == pytest.approx(sum(map(len, by_merging)), rel=0.03)
