@@ -32,10 +32,13 @@ def label_components(
     with Workspace(edges.sparkSession) as work:
         edges = work.table(_without_repeats(edges))
         passes = []
-        while not edges.isEmpty():
-            leaders = work.table(_choose_leaders(edges, len(passes), edges_in_memory))
+        while n_edges := edges.count():
+            # The graph shrinks, and so must the number of tasks, or each would see next to nothing.
+            n_tasks = -(-n_edges // edges_in_memory)
+            chosen = _choose_leaders(edges.coalesce(n_tasks), len(passes), edges_in_memory)
+            leaders = work.table(chosen.coalesce(n_tasks))
             between_leaders = _follow(_follow(edges, "a", leaders), "b", leaders)
-            edges = work.table(_without_repeats(between_leaders))
+            edges = work.table(_without_repeats(between_leaders).coalesce(n_tasks))
             passes.append(leaders)
 
         # Later passes have fewer nodes, so their choices are folded in from the end.
