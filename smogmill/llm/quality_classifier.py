@@ -25,6 +25,8 @@ from smogmill.llm.learning.svm import DualCoordinateDescent
 
 TOKEN_NGRAM_SIZES = (1, 2)
 SHAPE_NGRAM_SIZES = (2, 4, 8)
+# With too few examples to calibrate on, a text on the margin gets a probability of 98 percent.
+_DEFAULT_TEMPERATURE = 0.25
 
 _BLANK, _SYMBOL, _DIGIT, _LETTER, _CAPITAL = range(5)
 
@@ -77,7 +79,8 @@ def fit_quality_classifier(
         log_ratios = np.log(good / bad).astype(np.float32)
         shards = Shards(examples, partial(_scaled, log_ratios), limit, calibrate=True)
     weights = optimizer.fit(shards, 2**bits + 1)
-    return QualityClassifier(log_ratios, weights, shards.calibrate(_temperature, weights) or 0.25)
+    temperature = shards.calibrate(_temperature, weights) or _DEFAULT_TEMPERATURE
+    return QualityClassifier(log_ratios, weights, temperature)
 
 
 def _ngrams(texts: pa.Array, bits: int) -> Features:

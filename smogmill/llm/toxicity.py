@@ -23,7 +23,7 @@ from smogmill.llm.learning.shards import SampleLimit, Shards
 
 HASH_BITS = 22
 # A word also counts by its beginnings, so that what is learned of it holds for its inflections.
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 8)
 _LEAST_RELEVANCE = 0.01
 
 
@@ -86,7 +86,7 @@ def _known_terms(vocabulary: HashTable, texts: pa.Array) -> Features:
 
 
 def _relevance(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """How much each term says about the label, beyond what chance gives one of so many terms.
+    """How much each term says about the label, less an allowance for chance among so many.
 
     This is the log-likelihood ratio of its counts (Dunning, 1993) per occurrence, at most 1.
     """
@@ -94,5 +94,5 @@ def _relevance(counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     totals = counts.sum(axis=1, keepdims=True) + 1
     expected = observed.sum(axis=0) * totals / totals.sum()
     evidence = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    by_chance = np.log1p(len(chosen))
+    by_chance = np.log1p(len(chosen)) / 2
     return np.clip((evidence - by_chance) / observed.sum(axis=0), _LEAST_RELEVANCE, 1)
