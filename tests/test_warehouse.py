@@ -78,7 +78,7 @@ def test_an_update_that_dies_while_swapping_loses_nothing(spark, warehouse):
 
 def test_documents_are_stored_in_row_groups_that_fit_in_memory(spark, warehouse):
     rows = [{"id": n, "idx_record_ts": at("2024-03-01"), "json_data": "{}"} for n in range(200)]
-    warehouse.append(RAW, frame(spark, RAW.columns, rows))
+    warehouse.append(RAW, frame(spark, RAW.columns, rows).coalesce(1))
     (path,) = stored_files(warehouse, RAW, "2024-03-01")
     assert pq.read_metadata(path).row_group(0).num_rows <= 32
 

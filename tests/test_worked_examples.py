@@ -79,7 +79,6 @@ RAW_FILES = [
         (audits.missing_snapshot_hours, "gap_start n_hours", [(at("2024-03-01 02:00"), 2)]),
         (audits.load_latency, "n_files n_late p50_seconds p95_seconds", [(4, 1, 10, 1801)]),
         (audits.unreadable_records, "id latitude", [(4, "NA")]),
-        (audits.unreadable_station_hours, "pm25_avg pm10_avg", [("junk", "5")]),
         (
             audits.reconcile_layers,
             "n_records n_superseded n_bad_coordinates n_unknown_pollutant n_in_unreadable_row"
@@ -97,13 +96,14 @@ def test_audits_of_four_raw_files(result, query, columns, expected):
     ("query", "columns", "expected"),
     [
         (audits.duplicate_reading_conflicts, "n_rows kept_text loses_peak", [(3, "9", True)]),
+        (audits.unreadable_station_hours, "pm25_avg", [("na",)]),
         (
             audits.sensor_quality_profile,
             "n_numeric n_na n_null n_junk n_out_of_range n_hours",
             [(2, 1, 1, 1, 1, 1)],
         ),
     ],
-    ids=["conflicts", "profile"],
+    ids=["conflicts", "unreadable", "profile"],
 )
 def test_audits_of_five_readings(result, query, columns, expected):
     rows = [reading("9", "9.01", "20"), reading("100", "100", "100"), reading(None)]
