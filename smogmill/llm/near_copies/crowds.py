@@ -1,4 +1,4 @@
-"""The exact way through crowded buckets, whose members are not all linked to one of them.
+"""The exact way through crowded buckets, whose members need not all be linked to the first.
 
 Texts that share boilerplate crowd the same buckets without being similar. Instead of comparing them
 all with all, they are regrouped by their rarest shingles: under any common order of shingles, two

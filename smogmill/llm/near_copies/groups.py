@@ -3,7 +3,7 @@
 1. Every text is sketched, and exact copies are reduced to one original.
 2. Originals that agree in a band of their sketches share a bucket. Each is checked against the
    bucket's first member, on the full shingle sets.
-3. Buckets that this does not settle go through an exact filter; see `crowds`.
+3. The other pairs in buckets of three or more go through an exact filter; see `crowds`.
 4. The confirmed links are closed into connected components.
 
 No link is false. A true one is missed only if the two sketches agree in no band: with the default
@@ -53,8 +53,9 @@ def near_duplicate_groups(
         members = work.table(_shared_buckets(originals))
         candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         links = Links(work, work.table(candidates.dropDuplicates(["doc_id"])), similarity)
-        links.verify(members.where("doc_id != pivot"))
-        settle_crowds(links, _in_divided_buckets(members, links.components))
+        followers = members.where("doc_id != pivot")
+        links.verify(followers)
+        settle_crowds(links, followers.where("n_members > 2").select("doc_id"))
         return as_table(_verdicts(sketched, originals, links.components))
 
 
@@ -73,18 +74,6 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return members.join(buckets.where("n_members > 1"), "bucket")
 
 
-def _in_divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents that share a bucket with one of another component, and were not compared."""
-    others = members.where("n_members > 2 AND doc_id != pivot")
-    divided = (
-        others.join(components, "doc_id")
-        .groupBy("bucket")
-        .agg((F.min("component") != F.max("component")).alias("is_divided"))
-        .where("is_divided")
-    )
-    return others.join(divided, "bucket", "left_semi").select("doc_id").distinct()
-
-
 def _verdicts(sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
     least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
     of_texts = originals.join(components.join(least, "component"), "doc_id", "left").select(
