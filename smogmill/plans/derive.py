@@ -21,11 +21,11 @@ from smogmill.operators import cleaning, revisions, rollups, star, transform
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import backlog
 from smogmill.schema import CITY, DATE
-from smogmill.session import run_together
+from smogmill.session import run_together, temporary_settings
 from smogmill.sources import tables
 from smogmill.sources.scratch import cached, freeze
 from smogmill.sources.tables import Table
-from smogmill.sources.warehouse import Dates, Warehouse, dates_of
+from smogmill.sources.warehouse import DATES_SIDE_BY_SIDE, Dates, Warehouse, dates_of
 
 log = logging.getLogger(__name__)
 
@@ -166,7 +166,8 @@ def _sort_out_pivoted(pivoted: DataFrame) -> dict[Table, DataFrame]:
 
 def _store_all(warehouse: Warehouse, outputs: dict[Table, DataFrame], dates: Dates) -> None:
     writes = (partial(_store, warehouse, table, rows, dates) for table, rows in outputs.items())
-    run_together(warehouse.spark, *writes)
+    with temporary_settings(warehouse.spark, DATES_SIDE_BY_SIDE):
+        run_together(warehouse.spark, *writes)
 
 
 def _store(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) -> None:

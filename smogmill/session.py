@@ -38,7 +38,10 @@ def get_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the jobs of one block."""
+    """Change settings of the session for the jobs of one block.
+
+    Other threads see the change too, so this is for settings that do not affect results.
+    """
     previous = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
@@ -46,7 +49,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value != settings[name]:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock
 from smogmill.schema import DATE, TIME, ddl
+from smogmill.session import temporary_settings
 from smogmill.sources import scratch
 from smogmill.sources.folders import Folder
 from smogmill.sources.tables import PUBLISHED, Table
@@ -26,6 +27,8 @@ _BATCH = "batch"
 _BATCH_FOLDER = re.compile(f"{_BATCH}=")
 _DATE_FOLDER = re.compile(rf"{DATE}=(\d{{4}}-\d\d-\d\d)")
 
+# A write pays by the file. Merged into one task, a hundred small dates would wait for each other.
+DATES_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 # Spark decodes up to 4,096 rows of a row group at once, which for documents is gigabytes.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32"}
 # A rewritten date of documents gets one file, and one more for each time that it has this many.
@@ -110,8 +113,7 @@ class Warehouse:
         """
         self._apply_staged(table)
         batch = F.lit(uuid.uuid4().hex if batch_id is None else batch_id)
-        writer = _writer(table, rows, batch).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.root}/{table.path}")
+        self._write(_writer(table, rows, batch), table, "dynamic")
 
     def update(
         self, table: Table, change: Callable[[DataFrame], DataFrame], dates: Dates = None
@@ -145,12 +147,15 @@ class Warehouse:
         """Where a stream keeps its offsets: with its tables, so that the two stay in step."""
         return f"{self.root}/state/streams/{job}"
 
+    def _write(self, writer: DataFrameWriter, table: Table, mode: str) -> None:
+        with temporary_settings(self.spark, DATES_SIDE_BY_SIDE):
+            writer.option("partitionOverwriteMode", mode).parquet(f"{self.root}/{table.path}")
+
     def _overwrite(self, table: Table, rows: DataFrame, dates: Dates) -> None:
         mode = "static" if dates is None else "dynamic"
         folders = [_partition(table, day) for day in dates or ()]
         old_files = {folder: self._folder.children(folder) for folder in folders}
-        writer = _writer(table, rows).option("partitionOverwriteMode", mode)
-        writer.parquet(f"{self.root}/{table.path}")
+        self._write(_writer(table, rows), table, mode)
         # A dynamic overwrite skips the dates that get no rows; their old files are still there.
         for folder, files in old_files.items():
             if files and self._folder.has(f"{folder}/{files[0]}"):
