@@ -13,6 +13,18 @@ from smogmill.llm.core.tasks import whole_text
 from smogmill.llm.learning.features import Features
 from smogmill.sources.scratch import Workspace
 
+MAX_LABELS = 200_000
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The documents to learn from, with the columns of their row in `labels`.
+
+    Of more than `max_labels` rows that many are drawn uniformly, by a hash of `doc_id`. So they can
+    be broadcast, and no text is shuffled to meet its label.
+    """
+    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    return docs.drop(*labels.drop("doc_id").columns).join(F.broadcast(drawn), "doc_id")
+
 
 @contextmanager
 def binary_examples(docs: DataFrame, label: str) -> Iterator[DataFrame]:

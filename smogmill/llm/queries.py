@@ -12,6 +12,7 @@ from smogmill.llm.contamination.leaks import find_leaks
 from smogmill.llm.core.tasks import whole_text
 from smogmill.llm.host_rules import MEASURES, judge_documents
 from smogmill.llm.language import fit_language_identifier
+from smogmill.llm.learning.labels import with_labels
 from smogmill.llm.near_copies.groups import near_duplicate_groups
 from smogmill.llm.near_copies.sketches import Similarity
 from smogmill.llm.quality_classifier import fit_quality_classifier
@@ -120,13 +121,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a text is toxic, learned from four fifths of the labels."""
-    docs, examples = _documents_and_examples(spark, data_dir)
+    docs, examples = _documents_and_examples(spark, data_dir, "toxic")
     return _predictions(fit_toxicity_classifier(examples).score(docs), threshold=0.5)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a text is good, learned likewise. In doubt, it is predicted to be."""
-    docs, examples = _documents_and_examples(spark, data_dir)
+    docs, examples = _documents_and_examples(spark, data_dir, "quality")
     return _predictions(fit_quality_classifier(examples).score(docs), threshold=0.3)
 
 
@@ -150,9 +151,12 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
 
-def _documents_and_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _documents_and_examples(
+    spark: SparkSession, data_dir: str, label: str
+) -> tuple[DataFrame, DataFrame]:
     docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
-    return docs, docs.where("NOT held_out").join(LABELS.read(spark, data_dir), "doc_id")
+    labels = LABELS.read(spark, data_dir).where(~_in_fold(0, of=5)).select("doc_id", label)
+    return docs, with_labels(docs, labels.dropna())
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:

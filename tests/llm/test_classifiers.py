@@ -13,10 +13,12 @@ from smogmill.llm.learning.calibration import fit_temperature, log_softmax
 from smogmill.llm.learning.factorization import FactorizationMachine, FactorizationTrainer
 from smogmill.llm.learning.features import Features
 from smogmill.llm.learning.ftrl import Ftrl
+from smogmill.llm.learning.labels import with_labels
 from smogmill.llm.learning.shards import SampleLimit, Shards
 from smogmill.llm.learning.svm import DualCoordinateDescent
 from smogmill.llm.tables import DOCUMENTS, LABELS
 from smogmill.llm.toxicity import fit_toxicity_classifier
+from tests.checks import plan_of
 from tests.llm.corpora import by_id, documents, prose, read_rows
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "defghijk", "cc": "αβγδεζ"}
@@ -107,6 +109,13 @@ def test_the_sample_is_bounded(spark):
     assert sizes == pytest.approx([500] * 4, rel=0.2)
 
 
+def test_a_bounded_number_of_labels_is_attached_without_a_shuffle(spark, as_on_a_cluster):
+    docs = documents(spark, ["a"] * 100, toxic=["stale"] * 100)
+    labelled = with_labels(docs, docs.select("doc_id", F.lit(1).alias("toxic")), max_labels=30)
+    assert by_id(labelled, "toxic") == [1] * 30
+    assert "hashpartitioning" not in plan_of(labelled)
+
+
 def test_the_machine_sums_over_all_pairs():
     rng = np.random.default_rng(0)
     weights, factors = rng.normal(size=5), rng.normal(size=(5, 3))
