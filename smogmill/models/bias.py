@@ -50,7 +50,7 @@ def bias_factors(hours: DataFrame) -> DataFrame:
             F.count("*").alias("n_linked"), F.avg("effect").alias("centre")
         )
         factor = F.exp(F.col("effect") - F.col("centre")).alias("bias_factor")
-        centred = fitted.join(linked_sets, "component")
+        centred = join_null_safe(fitted, linked_sets, ["component"])
         return as_table(centred.select(*STATION, "n_rows", "n_linked", factor))
 
 
@@ -131,8 +131,7 @@ def _advance(state: DataFrame) -> DataFrame:
     )
     turn, stride = F.col("turn"), F.col("stride")
     return (
-        state.drop("is_open", "energy", "stride")
-        .join(sets, "component")
+        join_null_safe(state.drop("is_open", "energy", "stride"), sets, ["component"])
         .withColumn("direction", scaled + turn * F.col("direction"))
         .withColumn("response", F.zeroifnull(excess) + turn * F.col("response"))
         .withColumn("effect", F.col("effect") + stride * F.col("direction"))

@@ -29,7 +29,8 @@ def join_null_safe(
     """Like `left.join(right, keys, how)`, except that null keys match each other.
 
     It remains an equi-join, so adaptive execution can broadcast a side that turns out small, or
-    split a hot key.
+    split a hot key. That holds even if one side is an aggregate by the same keys, where a plain
+    join would stay tied to the aggregate's partitions.
     """
     other = {key: f"_other_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other[key])) for key in keys]
