@@ -26,7 +26,7 @@ class Geometry:
     @property
     def spacing(self) -> int:
         """About two positions in this many are anchors."""
-        return self.window // 4
+        return self.window // 3
 
     @property
     def gram(self) -> int:

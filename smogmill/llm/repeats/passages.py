@@ -32,14 +32,14 @@ from smogmill.llm.core.sorting import name_in_order
 from smogmill.llm.core.tasks import Arrays, annotate, map_chunks, unused_name
 from smogmill.llm.core.texts import as_binary, cut_spans, utf8_bytes
 from smogmill.llm.repeats.anchors import Anchors, Geometry
-from smogmill.llm.repeats.difference_cover import PLACE, suffix_ranks
+from smogmill.llm.repeats.difference_cover import suffix_ranks
 from smogmill.llm.repeats.neighbours import SIGHTING, bare_sightings, compare_neighbours
+from smogmill.operators.joins import join_null_safe
 from smogmill.sources.scratch import Workspace, as_table
 
 _OUTLINE = f"anchors array<int>, lookaheads array<bigint>, bare array<struct<{SIGHTING}>>"
-_SUFFIX = (
-    "doc_id bigint, position int, anchor int, head binary, tail binary, phrase_size int, depth int"
-)
+_PHRASE = "doc_id bigint, position int, phrase binary, depth int"
+_SUFFIX = "rank bigint, doc_id bigint, anchor int, head binary, tail binary"
 _STRETCH_BYTES = 2**23
 
 
@@ -80,9 +80,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         work.drop(outlined)
 
         chosen = texts.join(work.table(_recurring_anchors(originals)), "doc_id")
-        chosen = chosen.dropDuplicates(["doc_id"])
-        suffixes = work.table(map_chunks(chosen, partial(_suffixes, shape), _SUFFIX))
-        sightings = work.table(_walk_suffix_array(work, suffixes, shape))
+        chosen = work.table(chosen.dropDuplicates(["doc_id"]))
+        ranks = _rank_anchors(work, chosen, shape)
+        sightings = work.table(_walk_suffix_array(chosen, ranks, shape))
         spans = _repeated(sightings.union(originals.select("doc_id", F.inline("bare"))))
         by_start = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         return as_table(spans.union(whole_texts).groupBy("doc_id").agg(by_start))
@@ -124,39 +124,67 @@ def _recurring_anchors(originals: DataFrame) -> DataFrame:
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("anchors")).alias("anchors"))
 
 
-def _suffixes(shape: Geometry, rows: pa.RecordBatch) -> Arrays:
-    """The chosen anchors of each text as a string, with the bytes around each.
+class _Chosen:
+    """The chosen anchors of a batch of texts, as a selection from all their anchors."""
+
+    def __init__(self, shape: Geometry, rows: pa.RecordBatch):
+        self.data, text_offsets = utf8_bytes(rows["text"])
+        self.in_text, self.offsets = from_lists(rows["anchors"])
+        self.owners = rows_of(self.offsets)
+        self.starts = self.in_text + text_offsets[self.owners]
+        anchors = Anchors(self.data, text_offsets, shape)
+        selection = np.searchsorted(anchors.starts, self.starts)
+        self.head_starts = anchors.head_starts()[selection]
+        self.phrase_ends = anchors.phrase_ends()[selection]
+        self.tail_ends = anchors.tail_ends()[selection]
 
-    Leaving anchors out of the string is safe: the phrase before one holds its lookahead, is thus
-    unique, and decides every comparison that gets there.
-    """
-    data, offsets = utf8_bytes(rows["text"])
-    anchors = Anchors(data, offsets, shape)
-    in_text, chosen_offsets = from_lists(rows["anchors"])
-    owners, numbers = rows_of(chosen_offsets), np.arange(len(in_text))
-    starts = in_text + offsets[owners]
-    chosen = np.searchsorted(anchors.starts, starts)
-    tail_ends = anchors.tail_ends()[chosen]
-    return {
-        "doc_id": rows["doc_id"].take(owners),
-        "position": numbers - chosen_offsets[owners],
-        "anchor": in_text,
-        "head": cut_spans(data, anchors.head_starts()[chosen], starts),
-        "tail": cut_spans(data, starts, tail_ends),
-        "phrase_size": anchors.phrase_ends()[chosen] - starts,
-        "depth": np.searchsorted(starts, tail_ends - shape.lookahead, "right") - numbers,
-    }
 
+def _rank_anchors(outer: Workspace, chosen: DataFrame, shape: Geometry) -> DataFrame:
+    """Per document, the `ranks` of the suffixes at its chosen anchors.
+
+    Leaving the other anchors out of its string is safe: the phrase before one holds its lookahead,
+    is thus unique, and decides every comparison that gets there.
+    """
 
-def _walk_suffix_array(work: Workspace, suffixes: DataFrame, shape: Geometry) -> DataFrame:
-    phrase = F.substring("tail", F.lit(1), "phrase_size").alias("phrase")
-    symbols = name_in_order(work, suffixes.select(*PLACE, phrase), ["phrase"], "symbol")
-    phrases_in_a_window = suffixes.agg(F.max("depth")).first()[0] or 1
+    def as_phrases(rows: pa.RecordBatch) -> Arrays:
+        anchors = _Chosen(shape, rows)
+        numbers = np.arange(len(anchors.starts))
+        last_in_window = anchors.tail_ends - shape.lookahead
+        return {
+            "doc_id": rows["doc_id"].take(anchors.owners),
+            "position": numbers - anchors.offsets[anchors.owners],
+            "phrase": cut_spans(anchors.data, anchors.starts, anchors.phrase_ends),
+            "depth": np.searchsorted(anchors.starts, last_in_window, "right") - numbers,
+        }
+
+    with Workspace(chosen.sparkSession) as work:
+        phrases = work.table(map_chunks(chosen, as_phrases, _PHRASE))
+        phrases_in_a_window = phrases.agg(F.max("depth")).first()[0] or 1
+        symbols = name_in_order(work, phrases.drop("depth"), ["phrase"], "symbol")
+        ranks = suffix_ranks(work, symbols, phrases_in_a_window)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))["rank"]
+        return outer.table(ranks.groupBy("doc_id").agg(in_order.alias("ranks")))
+
+
+def _walk_suffix_array(chosen: DataFrame, ranks: DataFrame, shape: Geometry) -> DataFrame:
+    """Only now do suffixes get their bytes. Ranks count them, so they split into equal ranges."""
+
+    def with_bytes(rows: pa.RecordBatch) -> Arrays:
+        anchors = _Chosen(shape, rows)
+        return {
+            "rank": rows["ranks"].flatten(),
+            "doc_id": rows["doc_id"].take(anchors.owners),
+            "anchor": anchors.in_text,
+            "head": cut_spans(anchors.data, anchors.head_starts, anchors.starts),
+            "tail": cut_spans(anchors.data, anchors.starts, anchors.tail_ends),
+        }
+
+    n_suffixes = ranks.agg(F.sum(F.size("ranks"))).first()[0] or 0
+    n_ranges = int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     suffix_array = (
-        suffixes.join(suffix_ranks(work, symbols, phrases_in_a_window), PLACE)
-        .repartitionByRange("rank", "doc_id")
+        map_chunks(chosen.join(ranks, "doc_id"), with_bytes, _SUFFIX)
+        .repartitionById(n_ranges, (F.col("rank") / (n_suffixes + 1) * n_ranges).cast("int"))
         .sortWithinPartitions("rank")
-        .select("doc_id", "anchor", "head", "tail")
     )
     compare = partial(compare_neighbours, window=shape.window)
     return map_chunks(suffix_array, compare, f"doc_id: bigint, {SIGHTING}", _STRETCH_BYTES)
@@ -165,7 +193,7 @@ def _walk_suffix_array(work: Workspace, suffixes: DataFrame, shape: Geometry) ->
 def _repeated(sightings: DataFrame) -> DataFrame:
     """The sightings that had an equal beside them, or have the same digest as another."""
     twice = sightings.where(F.isnotnull("digest")).groupBy("digest").count().where("count > 1")
-    matched = sightings.where("NOT is_repeated").join(twice, "digest", "left_semi")
+    matched = join_null_safe(sightings.where("NOT is_repeated"), twice, ["digest"], "semi")
     return sightings.where("is_repeated").unionByName(matched).select("doc_id", "start", "end")
 
 
