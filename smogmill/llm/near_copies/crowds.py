@@ -24,6 +24,7 @@ from smogmill.llm.core.hashing import top_bits
 from smogmill.llm.core.tasks import Arrays, Shared, map_chunks
 from smogmill.llm.near_copies.links import Links
 from smogmill.llm.near_copies.sketches import Similarity
+from smogmill.operators.joins import join_null_safe
 
 # Shingles are ordered by hashed counts. A collision makes the order less apt, but never wrong.
 _COUNT_BITS = 22
@@ -94,7 +95,7 @@ def _open_groups(members: DataFrame, components: DataFrame, n_pivots: int) -> Da
         .where("is_divided AND n_leaders > 0")
     )
     return (
-        labelled.join(groups, "shingle")
+        join_null_safe(labelled, groups, ["shingle"])
         .where("reach >= least_size")
         .select(
             *labelled.columns,

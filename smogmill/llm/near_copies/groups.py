@@ -20,6 +20,7 @@ from smogmill.llm.core.tasks import Arrays, annotate, whole_text
 from smogmill.llm.near_copies.crowds import settle_crowds
 from smogmill.llm.near_copies.links import Links
 from smogmill.llm.near_copies.sketches import Similarity, band_keys, sketch
+from smogmill.operators.joins import join_null_safe
 from smogmill.sources.scratch import Workspace, as_table
 
 
@@ -71,12 +72,13 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("pivot"), F.count("*").alias("n_members")
     )
-    return members.join(buckets.where("n_members > 1"), "bucket")
+    return join_null_safe(members, buckets.where("n_members > 1"), ["bucket"])
 
 
 def _verdicts(sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
     least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
-    of_texts = originals.join(components.join(least, "component"), "doc_id", "left").select(
+    grouped = join_null_safe(components, least, ["component"])
+    of_texts = originals.join(grouped, "doc_id", "left").select(
         "digest", F.coalesce("least", "doc_id").alias("least")
     )
     component_id = F.coalesce("least", "doc_id")

@@ -39,7 +39,7 @@ class Links:
         )
         new = self.work.table(map_chunks(with_texts, confirm, "a bigint, b bigint"))
         if not new.isEmpty():
-            self._confirmed = self._confirmed.union(new) if self._confirmed else new
+            self._confirmed = new if self._confirmed is None else self._confirmed.union(new)
             nodes = self.texts.select(F.col("doc_id").alias("node"))
             labelled = label_components(nodes, self._confirmed)
             self.components = self.work.table(labelled.toDF("doc_id", "component"))
