@@ -8,8 +8,9 @@ documents to each other also need a bigint `doc_id`. They agree on the odd cases
 - An empty table gives an empty result with the usual columns.
 - Operators that annotate documents keep every row, repeats included, and every other column. A
   column named like one of their results is replaced by it.
-- Operators that compare documents know them by `doc_id`. Rows that agree in id and text are one
-  document; different texts must not share an id. A row without an id is compared with no other.
+- Operators that compare documents know them by `doc_id` and text. Rows that agree in both are one
+  document, and different texts under one id are judged each on its own. A row without an id is
+  compared with no other document, but it is checked against benchmarks.
 
 Intermediate tables go to the shared folder named by `spark.checkpoint.dir`, so that a job survives
 the loss of any executor.

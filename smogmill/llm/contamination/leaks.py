@@ -3,7 +3,8 @@
 Tokens are runs of letters and digits in lower case, and a seed is as many consecutive tokens as the
 shortest tile has. Documents meet items in a join on seeds. A pair whose shared seeds could cover
 enough of the item is then tiled, and the tiles decide. Neither side has to fit into memory: only a
-bitmap of fixed size is broadcast, to keep the seeds that no item has out of the shuffle.
+bitmap of fixed size is broadcast, to keep the seeds that no item has out of the shuffle. Texts are
+fetched only for the pairs that get tiled, and once for all their copies.
 """
 
 from dataclasses import dataclass
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from smogmill.llm.contamination.tiling import greedy_tiles
 from smogmill.llm.core.arrays import as_lists, offsets_of, row_sums
 from smogmill.llm.core.hashing import hash_ngrams, top_bits
+from smogmill.llm.core.identity import IDENTITY, identified, join_findings, one_row_per_text
 from smogmill.llm.core.tasks import Arrays, Shared, annotate, map_chunks, whole_text
 from smogmill.llm.core.texts import terms
+from smogmill.operators.joins import join_null_safe
 from smogmill.sources.scratch import Workspace, as_table
 
 # The bitmap has 2 ** 21 words of 64 bits, in which a seed sets two: 16 MiB for any benchmark.
@@ -44,17 +47,23 @@ class Overlap:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per `doc_id` and `item_id` that it contains, with the `coverage` and the `tiles`.
+    """One row per document (`doc_id`, `digest`) and `item_id` in it, with `coverage` and `tiles`.
 
-    `benchmark` has an `item_id` and a `text`; its repeated rows count once. Null and empty texts on
-    either side match nothing, nor do documents without an id.
+    `benchmark` has an `item_id` and a `text`. On either side, repeated rows count once, null and
+    empty texts match nothing, and a row is checked even if its id is null or also another's.
     """
+    texts = identified(docs, whole_text())
     with Workspace(docs.sparkSession) as work:
         items = work.table(_seeded_items(benchmark, overlap))
-        suspects = work.table(_documents_with_seeds(docs, items, overlap))
+        seeded = work.table(_documents_with_seeds(texts, items, overlap))
+        originals = work.table(one_row_per_text(seeded, F.first("seeds").alias("seeds")))
+        promising = _promising_pairs(work, items, originals, overlap)
+        promising = work.table(promising.join(originals, "text_id").select(*IDENTITY, "item"))
+        suspects = join_null_safe(texts, promising, IDENTITY, "left_semi")
         pairs = (
-            _promising_pairs(work, items, suspects, overlap)
-            .join(suspects.select("doc_id", "text"), "doc_id")
+            suspects.select("digest", "text")
+            .dropDuplicates(["digest"])
+            .join(promising, "digest")
             .join(items.drop("seeds"), "item")
         )
 
@@ -65,16 +74,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
         tiled = annotate(pairs, tile, _TILES, F.col("item_text"), F.col("text"))
         n_covered = F.aggregate("tiles", F.lit(0), lambda total, each: total + each["length"])
         coverage = (n_covered / F.col("n_tokens")).alias("coverage")
-        leaks = tiled.where(n_covered >= F.col("needed"))
-        return as_table(leaks.select("doc_id", "item_id", coverage, "tiles"))
+        enough = tiled.where(n_covered >= F.col("needed"))
+        leaks = work.table(enough.select("item_id", coverage, "tiles", "digest"))
+        copies = seeded.select(IDENTITY).distinct()
+        return as_table(copies.join(leaks, "digest").select("doc_id", *leaks.columns))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows, unchanged, that contain no item of the benchmark."""
-    leaked = find_leaks(docs, benchmark, overlap).select("doc_id")
-    return docs.join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")
+    return join_findings(docs, find_leaks(docs, benchmark, overlap).select(IDENTITY), "left_anti")
 
 
 def _token_sequences(texts: pa.Array) -> list[np.ndarray]:
@@ -104,7 +114,7 @@ def _seeded_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _documents_with_seeds(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+def _documents_with_seeds(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """The documents that may share a seed with an item, with those distinct `seeds`."""
     bits = "bit_or(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63)))"
     filled = (
@@ -115,7 +125,7 @@ def _documents_with_seeds(docs: DataFrame, items: DataFrame, overlap: Overlap) -
     )
     words = np.zeros(2**_WORD_BITS, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = Shared(docs.sparkSession, words)
+    bitmap = Shared(texts.sparkSession, words)
 
     def sift(rows: pa.RecordBatch) -> Arrays:
         seeds, offsets = _seeds(rows["text"], overlap)
@@ -125,20 +135,19 @@ def _documents_with_seeds(docs: DataFrame, items: DataFrame, overlap: Overlap) -
         seeded = rows.append_column("seeds", as_lists(seeds[is_known], offsets_of(n_known)))
         return seeded.filter(n_known > 0)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna()
-    sifted = map_chunks(texts, sift, "doc_id bigint, text string, seeds array<bigint>")
-    return sifted.withColumn("seeds", F.array_distinct("seeds")).dropDuplicates(["doc_id"])
+    sifted = map_chunks(texts, sift, "doc_id bigint, digest binary, seeds array<bigint>")
+    return sifted.withColumn("seeds", F.array_distinct("seeds"))
 
 
 def _promising_pairs(
-    work: Workspace, items: DataFrame, suspects: DataFrame, overlap: Overlap
+    work: Workspace, items: DataFrame, originals: DataFrame, overlap: Overlap
 ) -> DataFrame:
     """Every pair whose tiles could cover enough, and few others.
 
     A stock phrase in many items and many documents would pair them all. So each item concedes its
     commonest tokens, less than half of what is needed, and joins only on the seeds of the rest.
     """
-    doc_seeds = suspects.select("doc_id", F.explode("seeds").alias("seed"))
+    doc_seeds = originals.select("text_id", F.explode("seeds").alias("seed"))
     item_seeds = work.table(
         items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
         .join(doc_seeds.groupBy("seed").agg(F.count("*").alias("n_docs")), "seed")
@@ -159,8 +168,8 @@ def _promising_pairs(
     telling = item_seeds.join(limits, "item").where("n_docs <= limit")
     return (
         doc_seeds.join(telling, "seed")
-        .groupBy("doc_id", "item", "still_needed")
+        .groupBy("text_id", "item", "still_needed")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("n_seeded"))
         .where("n_seeded >= still_needed")
-        .select("doc_id", "item")
+        .select("text_id", "item")
     )

@@ -32,9 +32,9 @@ _PIVOT_GROWTH = 8
 
 
 def settle_crowds(links: Links, crowded: DataFrame) -> None:
-    """Find every link between the `doc_id`s in `crowded` that would merge two components."""
+    """Find every link between the `text_id`s in `crowded` that would merge two components."""
     work = links.work
-    texts = work.table(links.texts.join(crowded, "doc_id", "left_semi"))
+    texts = work.table(links.texts.join(crowded, "text_id", "left_semi"))
     if texts.isEmpty():
         return
     members = work.table(_rarest_shingles(texts, links.similarity))
@@ -43,7 +43,7 @@ def settle_crowds(links: Links, crowded: DataFrame) -> None:
         if members.isEmpty():
             return
         links.verify(_pairs_with_pivots(members))
-        members = members.where("NOT is_pivot").select("shingle", "doc_id", "size", "reach")
+        members = members.where("NOT is_pivot").select("shingle", "text_id", "size", "reach")
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,12 +68,12 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         keep = (100 * remaining >= percent * size) & (frequency[order] > 1)
         return {
             "shingle": shingles[order][keep].view(np.int64),
-            "doc_id": rows["doc_id"].take(owners[keep]),
+            "text_id": rows["text_id"].take(owners[keep]),
             "size": size[keep],
             "reach": ((100 + percent) * remaining // percent - size)[keep],
         }
 
-    return map_chunks(texts, prefixes, "shingle bigint, doc_id bigint, size int, reach int")
+    return map_chunks(texts, prefixes, "shingle bigint, text_id bigint, size int, reach int")
 
 
 def _open_groups(members: DataFrame, components: DataFrame, n_pivots: int) -> DataFrame:
@@ -81,9 +81,9 @@ def _open_groups(members: DataFrame, components: DataFrame, n_pivots: int) -> Da
 
     The smaller of two linked texts reaches its own size, so only such members need to be pivots.
     """
-    labelled = members.join(components, "doc_id")
+    labelled = members.join(components, "text_id")
     can_lead = F.col("reach") >= F.col("size")
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(n_pivots)), F.lit(2**40)) / 2**40
+    lot = F.pmod(F.xxhash64("text_id", F.lit(n_pivots)), F.lit(2**40)) / 2**40
     groups = (
         labelled.groupBy("shingle")
         .agg(
@@ -108,11 +108,11 @@ def _open_groups(members: DataFrame, components: DataFrame, n_pivots: int) -> Da
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
     """Two joins, so that those of a group's usual component never even meet each other."""
     pivots = members.where("is_pivot").select(
-        "shingle", F.struct("doc_id", "size", "reach", "component", "is_usual").alias("leader")
+        "shingle", F.struct("text_id", "size", "reach", "component", "is_usual").alias("leader")
     )
     meetings = members.join(pivots.where("NOT leader.is_usual"), "shingle").union(
         members.where("NOT is_usual").join(pivots.where("leader.is_usual"), "shingle")
     )
     return meetings.where(
         "component != leader.component AND size <= leader.reach AND leader.size <= reach"
-    ).select("doc_id", F.col("leader.doc_id").alias("pivot"))
+    ).select("text_id", F.col("leader.text_id").alias("pivot"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.llm.core.arrays import as_lists
-from smogmill.llm.core.tasks import Arrays, annotate, whole_text
+from smogmill.llm.core.identity import IDENTITY, identified, one_row_per_text, text_digest
+from smogmill.llm.core.tasks import Arrays, annotate, unused_name, whole_text
 from smogmill.llm.near_copies.crowds import settle_crowds
 from smogmill.llm.near_copies.links import Links
 from smogmill.llm.near_copies.sketches import Similarity, band_keys, sketch
@@ -27,11 +28,12 @@ from smogmill.sources.scratch import Workspace, as_table
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), n_bands: int = 40, band_size: int = 5
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `kept` and `digest`.
 
-    `component_id` is the least id that any chain of links reaches, and that document is `kept`. A
-    text without words, or a row without an id, is linked with nothing and kept. Thresholds well
-    below 80 percent need more or shorter bands.
+    `component_id` is the least id that any chain of links reaches, and that document is `kept`; if
+    linked texts share that id, it is the one with the least `digest`. A text without words, or a
+    row without an id, is linked with nothing and kept. Thresholds well below 80 percent need more
+    or shorter bands.
     """
 
     def describe(texts: pa.Array) -> Arrays:
@@ -40,51 +42,54 @@ def near_duplicate_groups(
         buckets = as_lists(keys.ravel(), np.arange(len(offsets)) * n_bands)
         return {"n_shingles": np.diff(offsets), "buckets": buckets}
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    is_comparable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+    texts = identified(docs, whole_text())
     with Workspace(docs.sparkSession) as work:
         described = annotate(texts, describe, "n_shingles bigint, buckets array<bigint>")
-        digest = F.when(is_comparable, F.unhex(F.sha2("text", 256)))
-        sketched = work.table(described.withColumn("digest", digest).drop("text"))
-        originals = work.table(
-            sketched.where(is_comparable)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-        )
+        sketched = work.table(described.drop("text"))
+        comparable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
+        originals = work.table(one_row_per_text(comparable, F.first("buckets").alias("buckets")))
         members = work.table(_shared_buckets(originals))
-        candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        links = Links(work, work.table(candidates.dropDuplicates(["doc_id"])), similarity)
-        followers = members.where("doc_id != pivot")
+        owners = originals.drop("buckets")
+        wanted = work.table(owners.join(members.select("text_id").distinct(), "text_id"))
+        candidates = texts.join(wanted, IDENTITY).dropDuplicates(IDENTITY)
+        links = Links(work, work.table(candidates.select("text_id", "text")), similarity)
+        followers = members.where("text_id != pivot")
         links.verify(followers)
-        settle_crowds(links, followers.where("n_members > 2").select("doc_id"))
-        return as_table(_verdicts(sketched, originals, links.components))
+        settle_crowds(links, followers.where("n_members > 2").select("text_id"))
+        return as_table(_verdicts(sketched, owners, links.components))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each group of near duplicates: that with the least `doc_id`."""
-    surplus = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
-    kept = docs.where(F.isnotnull("doc_id")).join(surplus, "doc_id", "left_anti")
-    return docs.where(F.isnull("doc_id")).unionByName(kept.dropDuplicates(["doc_id"]))
+    digest = unused_name(docs, "digest")
+    keys = ["doc_id", digest]
+    surplus = near_duplicate_groups(docs, similarity).where("NOT kept").select(IDENTITY)
+    named = docs.where(F.isnotnull("doc_id")).withColumn(digest, text_digest())
+    kept = named.join(surplus.toDF(*keys), keys, "left_anti").dropDuplicates(keys)
+    return docs.where(F.isnull("doc_id")).unionByName(kept.drop(digest))
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = originals.select("text_id", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"), F.count("*").alias("n_members")
+        F.min("text_id").alias("pivot"), F.count("*").alias("n_members")
     )
     return join_null_safe(members, buckets.where("n_members > 1"), ["bucket"])
 
 
-def _verdicts(sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
-    least = components.groupBy("component").agg(F.min("doc_id").alias("least"))
+def _verdicts(sketched: DataFrame, owners: DataFrame, components: DataFrame) -> DataFrame:
+    identity = F.struct(*IDENTITY)
+    linked = components.join(owners, "text_id")
+    least = linked.groupBy("component").agg(F.min(identity).alias("least"))
     grouped = join_null_safe(components, least, ["component"])
-    of_texts = originals.join(grouped, "doc_id", "left").select(
-        "digest", F.coalesce("least", "doc_id").alias("least")
+    of_texts = owners.join(grouped, "text_id", "left").select(
+        "digest", F.coalesce("least", identity).alias("least")
     )
-    component_id = F.coalesce("least", "doc_id")
+    first = F.coalesce(F.when(F.isnotnull("doc_id"), F.col("least")), identity)
     return sketched.join(of_texts, "digest", "left").select(
         "doc_id",
         "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        first["doc_id"].alias("component_id"),
+        first.eqNullSafe(identity).alias("kept"),
+        "digest",
     )

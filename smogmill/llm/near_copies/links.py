@@ -11,35 +11,35 @@ from smogmill.sources.scratch import Workspace
 
 
 class Links:
-    """The links confirmed so far between `texts`, which has one `text` for each `doc_id`."""
+    """The links confirmed so far between `texts`, which has one `text` for each `text_id`."""
 
     def __init__(self, work: Workspace, texts: DataFrame, similarity: Similarity):
         self.work = work
         self.texts = texts
         self.similarity = similarity
         self._confirmed: DataFrame | None = None
-        self.components = texts.select("doc_id", F.col("doc_id").alias("component"))
+        self.components = texts.select("text_id", F.col("text_id").alias("component"))
 
     def verify(self, pairs: DataFrame) -> None:
-        """Test pairs of a `doc_id` and a `pivot`, and merge the `components` that they link."""
+        """Test pairs of a `text_id` and a `pivot`, and merge the `components` that they link."""
         links = self.similarity.links
 
         def confirm(rows: pa.RecordBatch) -> Arrays:
             texts = rows["text"].to_pylist(), rows["pivot_text"].to_pylist()
-            linked = rows.select(["doc_id", "pivot"]).filter(list(map(links, *texts)))
-            return {"a": linked["doc_id"], "b": linked["pivot"]}
+            linked = rows.select(["text_id", "pivot"]).filter(list(map(links, *texts)))
+            return {"a": linked["text_id"], "b": linked["pivot"]}
 
-        texts = self.texts.select("doc_id", F.col("text").cast("binary"))
+        texts = self.texts.select("text_id", F.col("text").cast("binary"))
         # The pivot's text comes last. Its rows are wide by then, so a hot pivot is seen and split.
         with_texts = (
-            pairs.select("doc_id", "pivot")
+            pairs.select("text_id", "pivot")
             .distinct()
-            .join(texts, "doc_id")
+            .join(texts, "text_id")
             .join(texts.toDF("pivot", "pivot_text"), "pivot")
         )
         new = self.work.table(map_chunks(with_texts, confirm, "a bigint, b bigint"))
         if not new.isEmpty():
             self._confirmed = new if self._confirmed is None else self._confirmed.union(new)
-            nodes = self.texts.select(F.col("doc_id").alias("node"))
+            nodes = self.texts.select(F.col("text_id").alias("node"))
             labelled = label_components(nodes, self._confirmed)
-            self.components = self.work.table(labelled.toDF("doc_id", "component"))
+            self.components = self.work.table(labelled.toDF("text_id", "component"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogmill.llm.contamination.leaks import find_leaks
+from smogmill.llm.core.identity import IDENTITY, join_findings
 from smogmill.llm.core.tasks import whole_text
 from smogmill.llm.host_rules import MEASURES, judge_documents
 from smogmill.llm.language import fit_language_identifier
@@ -69,7 +70,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by links that share 80 percent of their four-word shingles."""
-    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir), Similarity(shingle_words=4))
+    docs = DOCUMENTS.read(spark, data_dir)
+    return near_duplicate_groups(docs, Similarity(shingle_words=4)).drop("digest")
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +138,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = DOCUMENTS.read(spark, data_dir)
     leaks = (
         find_leaks(docs, BENCHMARK.read(spark, data_dir))
-        .groupBy("doc_id")
+        .groupBy(IDENTITY)
         .agg(F.max("coverage").alias("most"), F.sort_array(F.collect_set("item_id")).alias("items"))
     )
-    return docs.join(leaks, "doc_id", "left").select(
+    return join_findings(docs, leaks, "left").select(
         "doc_id",
         F.isnotnull("most").alias("contaminated"),
         F.coalesce("most", F.lit(0.0)).alias("coverage"),

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from smogmill.llm.core.sorting import count_before, name_in_order
 from smogmill.sources.scratch import Workspace
 
-PLACE = ["doc_id", "position"]
+PLACE = ["text_id", "position"]
 _TRIPLE = ["first", "second", "third"]
 _PAST_THE_END = -1
 
 
 def suffix_ranks(work: Workspace, symbols: DataFrame, depth: int, stride: int = 1) -> DataFrame:
-    """The `rank` of the suffix at each `doc_id` and `position`, among those of all documents.
+    """The `rank` of the suffix at each `text_id` and `position`, among those of all documents.
 
     A document's positions count from 0 without gaps, and each has a `symbol` from 0 up. The
     recursion stops when names stand for `depth` symbols: suffixes that differ within that many have
@@ -46,7 +46,7 @@ def _residue(stride: int) -> Column:
 
 
 def _ahead(column: str, steps: int, stride: int) -> Column:
-    string = Window.partitionBy("doc_id", F.col("position") % stride).orderBy("position")
+    string = Window.partitionBy("text_id", F.col("position") % stride).orderBy("position")
     return F.lead(column, steps, _PAST_THE_END).over(string) if steps else F.col(column)
 
 

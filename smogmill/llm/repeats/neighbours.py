@@ -64,7 +64,7 @@ def compare_neighbours(suffixes: pa.RecordBatch, window: int) -> Arrays:
     rows, anchors = np.flatnonzero(longest >= 0), suffixes["anchor"].to_numpy()
     edge_starts = anchors[edge_rows] - edge_sizes
     return {
-        "doc_id": suffixes["doc_id"].take(np.append(rows, edge_rows)),
+        "text_id": suffixes["text_id"].take(np.append(rows, edge_rows)),
         "start": np.append((anchors - longest)[rows], edge_starts),
         "end": np.append((anchors - shortest)[rows], edge_starts) + window,
         "is_repeated": np.append(np.ones(len(rows), bool), edge_repeats),

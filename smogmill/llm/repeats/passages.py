@@ -28,6 +28,7 @@ from smogmill.llm.core.arrays import (
     rows_of,
 )
 from smogmill.llm.core.hashing import hash_spans
+from smogmill.llm.core.identity import IDENTITY, identified, join_findings, one_row_per_text
 from smogmill.llm.core.sorting import name_in_order
 from smogmill.llm.core.tasks import Arrays, annotate, map_chunks, unused_name
 from smogmill.llm.core.texts import as_binary, cut_spans, utf8_bytes
@@ -38,8 +39,8 @@ from smogmill.operators.joins import join_null_safe
 from smogmill.sources.scratch import Workspace, as_table
 
 _OUTLINE = f"anchors array<int>, lookaheads array<bigint>, bare array<struct<{SIGHTING}>>"
-_PHRASE = "doc_id bigint, position int, phrase binary, depth int"
-_SUFFIX = "rank bigint, doc_id bigint, anchor int, head binary, tail binary"
+_PHRASE = "text_id bigint, position int, phrase binary, depth int"
+_SUFFIX = "rank bigint, text_id bigint, anchor int, head binary, tail binary"
 _STRETCH_BYTES = 2**23
 
 
@@ -51,41 +52,40 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     bytes they are, so a cut may fall inside a character. A null text is empty, and a row without
     an id loses nothing.
     """
-    owner, spans = unused_name(docs, "owner"), unused_name(docs, "spans")
-    found = repeated_spans(docs, min_bytes).toDF(owner, spans)
-    joined = docs.join(found, F.col("doc_id") == F.col(owner), "left")
+    spans = unused_name(docs, "spans")
+    found = repeated_spans(docs, min_bytes).withColumnRenamed("spans", spans)
+    joined = join_findings(docs, found, "left")
     schema = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
     cut = annotate(joined, _cut, schema, _bytes(), F.col(spans)["start"], F.col(spans)["end"])
-    return cut.drop(*found.columns)
+    return cut.drop(spans)
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """Each `doc_id` with repeated bytes, and half-open `spans` by start whose union they are."""
+    """Each `doc_id` and `digest` with repeated bytes, and half-open `spans` over them, by start."""
     shape = Geometry(min_bytes)
-    texts = docs.select(F.col("doc_id").cast("bigint"), _bytes().alias("text"))
+    texts = identified(docs, _bytes())
     texts = texts.where(F.isnotnull("doc_id") & (F.length("text") >= min_bytes))
     with Workspace(docs.sparkSession) as work:
-        identified = texts.withColumns({"content": F.sha2("text", 256), "end": F.length("text")})
-        outlined = annotate(identified, partial(_outline, shape), _OUTLINE, F.col("text"))
-        outlined = work.table(outlined.drop("text"))
-        originals = work.table(
-            outlined.groupBy("content").agg(
-                F.min("doc_id").alias("doc_id"),
-                (F.min("doc_id") != F.max("doc_id")).alias("has_copies"),
-                *(F.first(name).alias(name) for name in ("anchors", "lookaheads", "bare")),
-            )
-        )
-        copies = outlined.join(originals.where("has_copies"), "content", "left_semi")
-        whole_texts = work.table(copies.select("doc_id", F.lit(0).alias("start"), "end"))
+        outlined = annotate(texts, partial(_outline, shape), _OUTLINE, F.col("text"))
+        outlined = work.table(outlined.withColumn("end", F.length("text")).drop("text"))
+        has_copies = (F.min("doc_id") != F.max("doc_id")).alias("has_copies")
+        outline = (F.first(name).alias(name) for name in ("anchors", "lookaheads", "bare"))
+        originals = work.table(one_row_per_text(outlined, has_copies, *outline))
+        copies = outlined.join(originals.where("has_copies"), "digest", "left_semi")
+        whole = F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")
+        whole_texts = work.table(copies.select(*IDENTITY, whole).distinct())
         work.drop(outlined)
 
-        chosen = texts.join(work.table(_recurring_anchors(originals)), "doc_id")
-        chosen = work.table(chosen.dropDuplicates(["doc_id"]))
+        owners = originals.select("text_id", *IDENTITY, "has_copies")
+        recurring = work.table(_recurring_anchors(originals).join(owners, "text_id"))
+        chosen = texts.join(recurring, IDENTITY).dropDuplicates(IDENTITY)
+        chosen = work.table(chosen.select("text_id", "text", "anchors"))
         ranks = _rank_anchors(work, chosen, shape)
         sightings = work.table(_walk_suffix_array(chosen, ranks, shape))
-        spans = _repeated(sightings.union(originals.select("doc_id", F.inline("bare"))))
+        spans = _repeated(sightings.union(originals.select("text_id", F.inline("bare"))))
         by_start = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        return as_table(spans.union(whole_texts).groupBy("doc_id").agg(by_start))
+        parts = spans.groupBy("text_id").agg(by_start).join(owners, "text_id")
+        return as_table(whole_texts.union(parts.where("NOT has_copies").select(*IDENTITY, "spans")))
 
 
 def _bytes() -> Column:
@@ -116,12 +116,12 @@ def _recurring_anchors(originals: DataFrame) -> DataFrame:
         return rows.filter(keep)
 
     in_order = (
-        originals.select("doc_id", F.inline(F.arrays_zip("anchors", "lookaheads")))
-        .repartitionByRange("lookaheads", "doc_id")
+        originals.select("text_id", F.inline(F.arrays_zip("anchors", "lookaheads")))
+        .repartitionByRange("lookaheads", "text_id")
         .sortWithinPartitions("lookaheads")
     )
-    kept = map_chunks(in_order, with_equals, "doc_id bigint, anchors int", _STRETCH_BYTES)
-    return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("anchors")).alias("anchors"))
+    kept = map_chunks(in_order, with_equals, "text_id bigint, anchors int", _STRETCH_BYTES)
+    return kept.groupBy("text_id").agg(F.sort_array(F.collect_list("anchors")).alias("anchors"))
 
 
 class _Chosen:
@@ -151,7 +151,7 @@ def _rank_anchors(outer: Workspace, chosen: DataFrame, shape: Geometry) -> DataF
         numbers = np.arange(len(anchors.starts))
         last_in_window = anchors.tail_ends - shape.lookahead
         return {
-            "doc_id": rows["doc_id"].take(anchors.owners),
+            "text_id": rows["text_id"].take(anchors.owners),
             "position": numbers - anchors.offsets[anchors.owners],
             "phrase": cut_spans(anchors.data, anchors.starts, anchors.phrase_ends),
             "depth": np.searchsorted(anchors.starts, last_in_window, "right") - numbers,
@@ -163,7 +163,7 @@ def _rank_anchors(outer: Workspace, chosen: DataFrame, shape: Geometry) -> DataF
         symbols = name_in_order(work, phrases.drop("depth"), ["phrase"], "symbol")
         ranks = suffix_ranks(work, symbols, phrases_in_a_window)
         in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))["rank"]
-        return outer.table(ranks.groupBy("doc_id").agg(in_order.alias("ranks")))
+        return outer.table(ranks.groupBy("text_id").agg(in_order.alias("ranks")))
 
 
 def _walk_suffix_array(chosen: DataFrame, ranks: DataFrame, shape: Geometry) -> DataFrame:
@@ -173,7 +173,7 @@ def _walk_suffix_array(chosen: DataFrame, ranks: DataFrame, shape: Geometry) ->
         anchors = _Chosen(shape, rows)
         return {
             "rank": rows["ranks"].flatten(),
-            "doc_id": rows["doc_id"].take(anchors.owners),
+            "text_id": rows["text_id"].take(anchors.owners),
             "anchor": anchors.in_text,
             "head": cut_spans(anchors.data, anchors.head_starts, anchors.starts),
             "tail": cut_spans(anchors.data, anchors.starts, anchors.tail_ends),
@@ -182,19 +182,19 @@ def _walk_suffix_array(chosen: DataFrame, ranks: DataFrame, shape: Geometry) ->
     n_suffixes = ranks.agg(F.sum(F.size("ranks"))).first()[0] or 0
     n_ranges = int(chosen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     suffix_array = (
-        map_chunks(chosen.join(ranks, "doc_id"), with_bytes, _SUFFIX)
+        map_chunks(chosen.join(ranks, "text_id"), with_bytes, _SUFFIX)
         .repartitionById(n_ranges, (F.col("rank") / (n_suffixes + 1) * n_ranges).cast("int"))
         .sortWithinPartitions("rank")
     )
     compare = partial(compare_neighbours, window=shape.window)
-    return map_chunks(suffix_array, compare, f"doc_id: bigint, {SIGHTING}", _STRETCH_BYTES)
+    return map_chunks(suffix_array, compare, f"text_id: bigint, {SIGHTING}", _STRETCH_BYTES)
 
 
 def _repeated(sightings: DataFrame) -> DataFrame:
     """The sightings that had an equal beside them, or have the same digest as another."""
     twice = sightings.where(F.isnotnull("digest")).groupBy("digest").count().where("count > 1")
     matched = join_null_safe(sightings.where("NOT is_repeated"), twice, ["digest"], "semi")
-    return sightings.where("is_repeated").unionByName(matched).select("doc_id", "start", "end")
+    return sightings.where("is_repeated").unionByName(matched).select("text_id", "start", "end")
 
 
 def _cut(texts: pa.Array, span_starts: pa.ListArray, span_ends: pa.ListArray) -> Arrays:

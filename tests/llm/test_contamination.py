@@ -67,6 +67,18 @@ def test_reordered_and_partial_copies(spark):
     assert found == [(0, 5, 1.0), (1, 5, 1.0), (2, 5, 0.5), (6, None, 1.0)]
 
 
+def test_a_row_goes_for_its_own_text_whatever_its_id(spark, in_several_tasks):
+    rng = random.Random(1)
+    item = prose(rng, 40)
+    clean, leaky = f"{item[:50]} {prose(rng, 30)}", f"{prose(rng, 30)} {item}"
+    ids = [1, 1, None, None, 2, 2, 3]
+    docs = documents(spark, [clean, leaky, clean, leaky, leaky, leaky, item], doc_id=ids)
+    items = benchmark(spark, [item])
+    assert by_id(leaks.find_leaks(docs, items), "doc_id") == [1, 2, 3, None]
+    kept = leaks.drop_contaminated(docs, items)
+    assert by_id(kept, "doc_id", "text") == [(1, clean), (None, clean)]
+
+
 def test_the_seed_join_loses_no_pair(spark, in_several_tasks):
     parts = ["a ", "a ", "a ", "b ", "c ", "d "]
     items, texts = jumbles(parts, 25, 24, seed=3), jumbles(parts, 60, 50, seed=4)

@@ -1,5 +1,6 @@
 """Near-duplicate groups, against comparing all pairs."""
 
+import hashlib
 import random
 import re
 from itertools import combinations
@@ -82,7 +83,7 @@ def test_crowds_cost_few_comparisons_and_lose_no_link(spark, monkeypatch):
     compared, verify = [], Links.verify
 
     def counting(links, pairs):
-        compared.append(pairs.select("doc_id", "pivot").distinct().count())
+        compared.append(pairs.select("text_id", "pivot").distinct().count())
         verify(links, pairs)
 
     monkeypatch.setattr(Links, "verify", counting)
@@ -97,6 +98,16 @@ def test_one_row_of_each_group_stays(spark):
     assert by_id(drop_near_duplicates(docs), "doc_id") == [1, 2, 7, None]
 
 
+def test_texts_that_share_an_id_stay_or_go_each_on_its_own(spark):
+    rng = random.Random(4)
+    copied, single, twin = (prose(rng, 60) for _ in range(3))
+    twins = [twin, f"{twin} x"]
+    docs = documents(spark, [copied, copied, single, "", *twins], doc_id=[1, 2, 2, 2, 3, 3])
+    first_twin = min(twins, key=lambda text: hashlib.sha256(text.encode()).digest())
+    kept = sorted(by_id(drop_near_duplicates(docs), "doc_id", "text"))
+    assert kept == [(1, copied), (2, ""), (2, single), (3, first_twin)]
+
+
 def test_the_report_on_sample_data(spark, small_corpus):
     texts = [row["text"] for row in read_rows(small_corpus, "documents")]
     report = queries.near_duplicates(spark, small_corpus)

@@ -60,8 +60,8 @@ def test_odd_rows_all_get_a_result(spark, name):
     assert nothing.collect() == []
 
 
-def test_a_leak_at_the_end_of_a_long_text_is_the_only_one(spark):
+def test_leaks_are_found_at_the_end_of_a_long_text_and_in_a_row_without_an_id(spark):
     docs = odd_documents(spark)
-    assert by_id(leaks(docs), "doc_id", "coverage") == [(3, 1.0)]
+    assert by_id(leaks(docs), "doc_id", "coverage") == [(3, 1.0), (None, 1.0)]
     assert leaks(docs.limit(0)).collect() == []
     assert find_leaks(docs, docs.limit(0).withColumn("item_id", F.lit(1))).collect() == []

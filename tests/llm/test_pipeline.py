@@ -14,7 +14,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 KEPT_OF_ODD_ROWS = {
     "language_id": [2, 2, 3, 4, None],
     "near_dedup": [0, 1, 2, 3, 4, None],
-    "decontamination": [0, 1, 2, 2, 4, None],
+    "decontamination": [0, 1, 2, 2, 4],
     "secret_scan": [0, 1, 2, 2, 3, 4, None],
     "sentencepiece": [0, 1, 2, 2, 3, 4, None],
 }

@@ -36,8 +36,8 @@ def test_suffixes_are_ranked_in_order_to_the_given_depth(spark, in_several_tasks
     texts = [*jumbles("aab", 40, 40), "a" * 50, "ab" * 20, "mississippi", "mississippi"]
     rows = [(doc, at, ord(one)) for doc, text in enumerate(texts) for at, one in enumerate(text)]
     with Workspace(spark) as work:
-        symbols = spark.createDataFrame(rows, "doc_id long, position int, symbol long")
-        ranked = sorted(tuples(suffix_ranks(work, symbols, depth), "rank", "doc_id", "position"))
+        symbols = spark.createDataFrame(rows, "text_id long, position int, symbol long")
+        ranked = sorted(tuples(suffix_ranks(work, symbols, depth), "rank", "text_id", "position"))
     assert len(ranked) == len(rows)
     prefixes = [(rank, texts[doc][at : at + depth]) for rank, doc, at in ranked]
     for (rank, prefix), (next_rank, next_prefix) in pairwise(prefixes):
@@ -75,6 +75,16 @@ def test_exactly_the_repeated_windows_go(spark, in_several_tasks, monkeypatch, w
     assert by_id(cut, "removed_spans", "kept_bytes") == brute_force(texts, window)
 
 
+def test_texts_that_share_an_id_are_cut_each_on_its_own(spark):
+    rng = random.Random(0)
+    copied, passage = prose(rng, 300), prose(rng, 70)
+    quoting = [f"{prose(rng, n_words)} {passage} {prose(rng, 5)}" for n_words in (5, 90)]
+    texts = [copied, copied, *quoting, prose(rng, 70), "short"]
+    docs = documents(spark, texts, doc_id=[1, 2, 2, 2, 2, 2], row=list(range(6)))
+    cut = passages.remove_repeats(docs).drop("doc_id").withColumnRenamed("row", "doc_id")
+    assert by_id(cut, "removed_spans", "kept_bytes") == brute_force(texts, 400)
+
+
 def test_the_report_on_sample_data(spark, sample_data):
     folder = str(sample_data / "sf0.001")
     texts = [row["text"] for row in read_rows(folder, "documents")]
