@@ -14,7 +14,7 @@ from smogmill.llm.near_copies.groups import drop_near_duplicates
 from smogmill.llm.queries import PIECE_MODEL
 from smogmill.llm.secret_scan import redact_secrets
 from smogmill.llm.tables import BENCHMARK, DOCUMENTS
-from smogmill.llm.tokens.pieces import encode_pieces
+from smogmill.llm.tokens.pieces import encode_and_verify
 from smogmill.sources.scratch import Workspace, as_table
 
 
@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, from which it can be decoded exactly."""
-    return encode_pieces(docs, PIECE_MODEL).drop("text")
+    """Replace each text by its SentencePiece ids, and say whether they decode back to it."""
+    return encode_and_verify(docs, PIECE_MODEL).drop("text")
 
 
 STAGES = [

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from smogmill.llm.contamination.leaks import find_leaks
 from smogmill.llm.core.identity import IDENTITY, join_findings
-from smogmill.llm.core.tasks import whole_text
 from smogmill.llm.host_rules import MEASURES, judge_documents
 from smogmill.llm.language import fit_language_identifier
 from smogmill.llm.learning.labels import with_labels
@@ -21,7 +20,7 @@ from smogmill.llm.repeats.passages import remove_repeats
 from smogmill.llm.secret_scan import LITERAL, PATTERNS, find_secrets
 from smogmill.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from smogmill.llm.tokens.counts import count_tokens
-from smogmill.llm.tokens.pieces import decode_pieces, encode_pieces
+from smogmill.llm.tokens.pieces import encode_and_verify
 from smogmill.llm.toxicity import fit_toxicity_classifier
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -76,10 +75,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's SentencePiece ids, and whether decoding them gives the text back."""
-    encoded = encode_pieces(DOCUMENTS.read(spark, data_dir), PIECE_MODEL)
-    return decode_pieces(encoded, PIECE_MODEL, into="decoded").select(
-        "doc_id", "n_tokens", "token_ids", (F.col("decoded") == whole_text()).alias("round_trip")
-    )
+    encoded = encode_and_verify(DOCUMENTS.read(spark, data_dir), PIECE_MODEL)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

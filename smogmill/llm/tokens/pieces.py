@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from smogmill.llm.core.arrays import as_lists, covered, offsets_of, ranges, row_sums
-from smogmill.llm.core.tasks import Arrays, Shared, annotate
+from smogmill.llm.core.tasks import Arrays, Shared, annotate, unused_name, whole_text
 from smogmill.llm.core.texts import as_binary, utf8_bytes
 from smogmill.llm.tokens.files import read_tokenizer_file
 from smogmill.llm.tokens.trie import STOP, DoubleArrayTrie
@@ -63,6 +63,14 @@ def decode_pieces(rows: DataFrame, model_file: str | Path, into: str = "text") -
     return decoded.withColumn(into, F.make_valid_utf8(F.col(into).cast("string")))
 
 
+def encode_and_verify(docs: DataFrame, model_file: str | Path) -> DataFrame:
+    """`encode_pieces`, and `round_trip`: whether decoding the ids gives the text back."""
+    encoded = encode_pieces(docs, model_file)
+    decoded = unused_name(encoded, "decoded")
+    both = decode_pieces(encoded, model_file, into=decoded)
+    return both.withColumn("round_trip", F.col(decoded) == whole_text()).drop(decoded)
+
+
 class Vocabulary:
     """The pieces of a `.model` file: a trie and log scores to encode, spellings to decode."""
 

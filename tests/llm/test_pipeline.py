@@ -39,8 +39,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_d
 
     result = decode_pieces(corpus_pipeline.run(spark, data_dir), PIECE_MODEL)
     expected = [*clean, with_secret.format("[REDACTED]")]
-    assert by_id(result, "doc_id", "text", "n_chars") == [
-        (doc_id, text, len(text)) for doc_id, text in enumerate(expected)
+    assert by_id(result, "doc_id", "text", "n_chars", "round_trip") == [
+        (doc_id, text, len(text), True) for doc_id, text in enumerate(expected)
     ]
 
 
