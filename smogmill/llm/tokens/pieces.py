@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from smogmill.llm.core.arrays import as_lists, covered, offsets_of, ranges, row_sums
-from smogmill.llm.core.tasks import Arrays, Shared, annotate, unused_name, whole_text
+from smogmill.llm.core.tasks import Arrays, Shared, annotate
 from smogmill.llm.core.texts import as_binary, utf8_bytes
 from smogmill.llm.tokens.files import read_tokenizer_file
 from smogmill.llm.tokens.trie import STOP, DoubleArrayTrie
@@ -29,6 +29,8 @@ _SPACE = ord(" ")
 # As in the SentencePiece library, a character without a piece scores this far below any piece.
 _FALLBACK_PENALTY = 10
 _FALLBACK = -1
+_ENCODING = "token_ids array<int>, n_tokens bigint"
+_CHUNK_BYTES = 2**20
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
@@ -44,7 +46,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
         ids = vocabulary.value.encode(texts)
         return {"token_ids": ids, "n_tokens": ids.value_lengths()}
 
-    return annotate(docs, encode, "token_ids array<int>, n_tokens bigint", chunk_bytes=2**20)
+    return annotate(docs, encode, _ENCODING, chunk_bytes=_CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path, into: str = "text") -> DataFrame:
@@ -64,11 +66,19 @@ def decode_pieces(rows: DataFrame, model_file: str | Path, into: str = "text") -
 
 
 def encode_and_verify(docs: DataFrame, model_file: str | Path) -> DataFrame:
-    """`encode_pieces`, and `round_trip`: whether decoding the ids gives the text back."""
-    encoded = encode_pieces(docs, model_file)
-    decoded = unused_name(encoded, "decoded")
-    both = decode_pieces(encoded, model_file, into=decoded)
-    return both.withColumn("round_trip", F.col(decoded) == whole_text()).drop(decoded)
+    """`encode_pieces`, and `round_trip`: whether decoding the ids gives the text back.
+
+    Both directions share one pass. Chaining them would take two Python workers for each task.
+    """
+    vocabulary = Shared(docs.sparkSession, Vocabulary(read_tokenizer_file(model_file)))
+
+    def there_and_back(texts: pa.Array) -> Arrays:
+        ids = vocabulary.value.encode(texts)
+        is_same = pc.equal(vocabulary.value.decode(ids), texts.cast(pa.binary()))
+        return {"token_ids": ids, "n_tokens": ids.value_lengths(), "round_trip": is_same}
+
+    schema = f"{_ENCODING}, round_trip boolean"
+    return annotate(docs, there_and_back, schema, chunk_bytes=_CHUNK_BYTES)
 
 
 class Vocabulary:
