@@ -17,7 +17,7 @@ from smogmill.schema import STATION, TIME, VALUES
 from smogmill.sources import inputs, scratch
 from smogmill.sources.warehouse import dates_of
 from tests.builders import Place, at, hours_frame, station_hour
-from tests.checks import assert_matches, bag, run_sql, tuples
+from tests.checks import assert_matches, bag, recording_plans, run_sql, tuples
 
 START = at("2024-03-01")
 
@@ -205,6 +205,40 @@ def test_bias_factors_are_the_least_squares_fit(spark, awkward_hours, monkeypatc
         assert row[3:] == pytest.approx(expected[row[:3]], rel=1e-9)
 
 
+def test_steps_of_the_bias_fit_neither_broadcast_nor_reread_the_snapshots(spark):
+    rows = [
+        station_hour(START + timedelta(hours=hour), Place(station=name), scale * (10 + hour))
+        for name, scale in (("Low", 1), ("High", 4))
+        for hour in range(600)
+    ]
+    with recording_plans() as plans:
+        factors = bias.bias_factors(hours_frame(spark, rows))
+    assert dict(tuples(factors, "station", "bias_factor")) == pytest.approx({"Low": 0.5, "High": 2})
+    steps = [plan for plan in plans if "n_open" in plan]
+    assert steps
+    assert not any("Broadcast" in plan or "snapshot#" in plan for plan in steps)
+
+
+def test_paired_and_crowded_cities_are_fitted_together(spark, monkeypatch):
+    monkeypatch.setattr(bias, "PAIRED_STATIONS", 3)
+    monkeypatch.setattr(bias, "READINGS_PER_BLOCK", 7)
+    monkeypatch.setattr(bias, "CELLS_PER_PART", 2)
+    dice = random.Random(3)
+    rows = [
+        station_hour(START + timedelta(hours=hour), Place(city=city, station=str(n)), value)
+        for city, n_stations in ((None, 3), ("Crowded", 5))
+        for n in range(n_stations)
+        for hour in range(12)
+        for value in dice.sample(range(5, 500), dice.randrange(3))
+    ]
+    hours = hours_frame(spark, rows)
+    expected = least_squares_factors(tuples(hours, *STATION, TIME, "pm25_avg"))
+    found = tuples(bias.bias_factors(hours))
+    assert len(found) == len(expected) == 8
+    for row in found:
+        assert row[3:] == pytest.approx(expected[row[:3]], rel=1e-9)
+
+
 def test_rounding_in_a_huge_snapshot_does_not_stall_the_fit(spark, monkeypatch):
     monkeypatch.setattr(bias, "_step_limit", lambda n_stations: 5)
     hours = spark.range(300_000, numPartitions=1).select(
