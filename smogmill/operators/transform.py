@@ -7,8 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, numbers, scoring
+from smogmill.operators.partitions import spread
 from smogmill.schema import LOCATION, POLLUTANTS, TIME, VALUES
 
+# The hash comes first, so that sorting by these columns seldom has to compare names.
+STATION_SNAPSHOT = ("_hash", TIME, *LOCATION)
+
+
+def by_station_snapshot(readings: DataFrame) -> DataFrame:
+    """Deal readings out to tasks of bounded size, ready to be grouped by `STATION_SNAPSHOT`.
+
+    A location's day stays together, so its names compress in this shuffle and in later ones.
+    """
+    location_day = F.xxhash64(clock.measurement_date(), *LOCATION)
+    return spread(readings.withColumn("_hash", location_day), "_hash")
+
 
 def pivot(readings: DataFrame) -> DataFrame:
     """One row per snapshot and location, with the text of each pollutant and `n_records`.

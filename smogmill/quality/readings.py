@@ -1,28 +1,27 @@
 """Audits of single pollutant readings, before they are pivoted and cleaned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smogmill.functions import clock, keys, numbers
+from smogmill.functions import clock, numbers
 from smogmill.operators import transform
-from smogmill.operators.joins import broadcast_if_small, join_null_safe
-from smogmill.schema import LOCATION, TIME
-from smogmill.sources.scratch import freeze
+from smogmill.schema import TIME
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
     """Repeated readings that disagree, and whether keeping the greatest text loses the peak.
 
-    Most readings come once. A first pass over mere hashes finds the others, and only those are
-    grouped with all their names and texts.
+    A station's readings of a snapshot are shuffled once and together, so their names compress. Most
+    come only once; a count by hash finds the others, and only they are grouped by names and texts.
     """
-    reading = (TIME, *LOCATION, "pollutant_id")
+    reading = (*transform.STATION_SNAPSHOT, "pollutant_id")
     text = F.col("pollutant_avg")
     kept_value = numbers.nearest_integer(F.col("kept_text"))
-    hashed = readings.withColumn("_hash", keys.row_hash(reading))
-    repeated = freeze(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    n_alike = F.count("*").over(Window.partitionBy("_hash", TIME, "pollutant_id"))
     return (
-        join_null_safe(hashed, broadcast_if_small(repeated), ["_hash"], "semi")
+        transform.by_station_snapshot(readings)
+        .withColumn("_n_alike", n_alike)
+        .where(F.col("_n_alike") > 1)
         .groupBy(*reading, text)
         .agg(F.count("*").alias("n_rows"))
         .groupBy(*reading)
@@ -34,6 +33,7 @@ def conflicts(readings: DataFrame) -> DataFrame:
         )
         .where(F.col("n_texts") > 1)
         .withColumn("loses_peak", ~kept_value.eqNullSafe(F.col("highest_value")))
+        .drop("_hash")
     )
 
 
