@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, shapes
-from smogmill.operators.joins import join_null_safe
+from smogmill.operators.joins import broadcast_if_small, join_null_safe
+from smogmill.operators.partitions import spread
 from smogmill.quality.stations import hourly_peaks, runs_of_equal_values
-from smogmill.schema import POLLUTANTS, STATE_CITY, STATION, VALUES
-from smogmill.sources.scratch import freeze
+from smogmill.schema import POLLUTANTS, STATION, VALUES
+from smogmill.session import small_tasks
+from smogmill.sources.scratch import WITH_DICTIONARIES, Workspace, as_table
 
 # A reading is flagged beyond this many standard deviations.
 THRESHOLD = 4.0
@@ -23,6 +25,8 @@ LEAST_SCATTER = 0.1
 # With fewer days, it cannot be told which of them is the odd one.
 LEAST_HISTORY_DAYS = 3
 
+# The same hour of so many days goes to one task, so that names and normals repeat in the shuffle.
+_DAYS_TOGETHER = 32
 _SENSOR_HOUR = (*STATION, "pollutant", "hour_number")
 _MEAN_ABSOLUTE_TO_SIGMA = math.sqrt(math.pi / 2)
 
@@ -34,10 +38,19 @@ def detect_faults(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     last two, `expected` is the value that history and neighbours suggest, and `score` the departure
     in standard deviations.
     """
-    peaks = freeze(hourly_peaks(hours))
+    spark = hours.sparkSession
+    with Workspace(spark) as work, small_tasks(spark):
+        peaks = work.table(_with_normals(hourly_peaks(hours)), WITH_DICTIONARIES)
+        departures = _with_departures(peaks)
+        scatters = broadcast_if_small(work.table(_scatters(departures)))
+        scored = _scored_sensor_hours(join_null_safe(departures, scatters, STATION))
+        odd = scored.where((F.abs("score") > threshold) | (F.col("reading") < 0))
+        return as_table(_named_faults(odd, runs_of_equal_values(spread(peaks, *STATION))))
+
+
+def _named_faults(odd: DataFrame, stuck_runs: DataFrame) -> DataFrame:
     score, reading = F.col("score"), F.col("reading")
-    odd = _scored_sensor_hours(peaks).where((F.abs(score) > threshold) | (reading < 0))
-    stuck = runs_of_equal_values(peaks).select(
+    stuck = stuck_runs.select(
         *STATION,
         "pollutant",
         F.explode(F.sequence("start", "end")).alias("hour_number"),
@@ -62,24 +75,66 @@ def detect_faults(hours: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
 
 
-def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
-    """Each sensor hour's expected value and score. Rows stay wide until all shuffles are done."""
-    same_hour_of_day = Window.partitionBy(*STATION, F.pmod("hour_number", F.lit(24)))
+def _with_normals(peaks: DataFrame) -> DataFrame:
+    """Add `<value>_normal`, the sensor's usual logarithm at that hour of the day."""
+    same_hour_of_day = Window.partitionBy(F.pmod("hour_number", F.lit(24)), *STATION)
 
-    def own_departure(value: str) -> Column:
+    def normal(value: str) -> Column:
         # A median, so that a fault does not make the same hour of other days look wrong.
-        normal = F.percentile(F.log(value), 0.5).over(same_hour_of_day)
-        is_known = F.count(F.log(value)).over(same_hour_of_day) >= LEAST_HISTORY_DAYS
-        return F.when(is_known, F.log(value) - normal)
+        median = F.percentile(F.log(value), 0.5).over(same_hour_of_day)
+        return F.when(F.count(F.log(value)).over(same_hour_of_day) >= LEAST_HISTORY_DAYS, median)
+
+    return peaks.withColumns({f"{value}_normal": normal(value) for value in VALUES})
+
+
+def _with_departures(peaks: DataFrame) -> DataFrame:
+    """Add `<value>_own`, the departure from normal, and `<value>_shared`, that of the neighbours.
+
+    These are the city's other stations in the same hour. The rest of the state counts as one more,
+    so a city's only station has one too. The sums are taken per region and the station's own part
+    is subtracted, so no stations are paired, and a window has one row per station of a state.
+
+    Departures do not compress, unlike the whole values and repeated normals that they come from.
+    So they are made only after the last shuffle, and are never stored.
+    """
+    hour = F.col("hour_number")
+    slot = F.floor(hour / (24 * _DAYS_TOGETHER)) * 24 + F.pmod(hour, F.lit(24))
+    rows = spread(peaks.withColumn("_slot", slot), "_slot", "state").withColumns(
+        {f"{value}_own": F.log(value) - F.col(f"{value}_normal") for value in VALUES}
+    )
+    totals = {f"{value}_sum": F.sum(f"{value}_own") for value in VALUES}
+    totals |= {f"{value}_count": F.count(f"{value}_own") for value in VALUES}
+
+    def totals_of(*region: str) -> dict[str, Column]:
+        same_hour = Window.partitionBy(hour, "_slot", *region)
+        return {f"{region[-1]}_{name}": total.over(same_hour) for name, total in totals.items()}
+
+    def shared(value: str) -> Column:
+        city_sum, city_count = F.col(f"city_{value}_sum"), F.col(f"city_{value}_count")
+        beyond = F.try_divide(
+            F.col(f"state_{value}_sum") - city_sum, F.col(f"state_{value}_count") - city_count
+        )
+        total = city_sum - F.col(f"{value}_own") + F.coalesce(beyond, F.lit(0))
+        count = city_count - 1 + beyond.isNotNull().cast("int")
+        return F.coalesce(F.try_divide(total, count), F.lit(0)).alias(f"{value}_shared")
+
+    with_totals = rows.withColumns(totals_of("state", "city")).withColumns(totals_of("state"))
+    return with_totals.select(*rows.columns, *map(shared, VALUES))
 
-    departures = peaks.withColumns({f"{value}_own": own_departure(value) for value in VALUES})
-    rows = _with_neighbours(freeze(departures))
+
+def _scatters(departures: DataFrame) -> DataFrame:
+    """Per station, `<value>_scatter`: how far it usually strays from what its neighbours show."""
 
     def scatter(value: str) -> Column:
         unexplained = F.abs(F.col(f"{value}_own") - F.col(f"{value}_shared"))
-        sigma = F.avg(unexplained).over(Window.partitionBy(*STATION)) * _MEAN_ABSOLUTE_TO_SIGMA
-        return F.greatest(sigma, F.lit(LEAST_SCATTER))
+        sigma = F.avg(unexplained) * _MEAN_ABSOLUTE_TO_SIGMA
+        return F.greatest(sigma, F.lit(LEAST_SCATTER)).alias(f"{value}_scatter")
+
+    return departures.groupBy(*STATION).agg(*map(scatter, VALUES))
+
 
+def _scored_sensor_hours(rows: DataFrame) -> DataFrame:
+    """Each sensor hour's expected value and score, from its departures and scatter."""
     sensors = shapes.stack(
         {"pollutant": F.lit(p.label), "peak": F.col(p.column)}
         | {part: F.col(f"{p.column}_{part}") for part in ("low", "own", "shared", "scatter")}
@@ -88,8 +143,7 @@ def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
     own, unexplained = F.col("own"), F.col("own") - F.col("shared")
     agreed = F.signum(own) * F.least(F.abs(own), F.abs(unexplained))
     return (
-        rows.withColumns({f"{value}_scatter": scatter(value) for value in VALUES})
-        .select(*STATION, "hour_number", sensors)
+        rows.select(*STATION, "hour_number", sensors)
         .withColumn("reading", F.explode(F.array_distinct(F.array("peak", "low"))))
         .withColumn("own", own + F.log("reading") - F.log("peak"))
         .select(
@@ -99,33 +153,3 @@ def _scored_sensor_hours(peaks: DataFrame) -> DataFrame:
             F.when(own * unexplained > 0, agreed / F.col("scatter")).otherwise(0).alias("score"),
         )
     )
-
-
-def _with_neighbours(departures: DataFrame) -> DataFrame:
-    """Add `<value>_shared`, the mean departure of the city's other stations in the same hour.
-
-    The rest of the state counts as one more neighbour, so a city's only station has one too. The
-    sums are taken per region and the station's own part is subtracted, so no stations are paired.
-    """
-    totals = {f"{value}_sum": F.sum(f"{value}_own") for value in VALUES}
-    totals |= {f"{value}_count": F.count(f"{value}_own") for value in VALUES}
-    city_hour, state_hour = [*STATE_CITY, "hour_number"], ["state", "hour_number"]
-    cities = departures.groupBy(*city_hour).agg(
-        *(F.coalesce(total, F.lit(0)).alias(f"city_{name}") for name, total in totals.items())
-    )
-    states = cities.groupBy(*state_hour).agg(
-        *(F.sum(f"city_{name}").alias(f"state_{name}") for name in totals)
-    )
-
-    def shared(value: str) -> Column:
-        city_sum, city_count = F.col(f"city_{value}_sum"), F.col(f"city_{value}_count")
-        beyond = F.try_divide(
-            F.col(f"state_{value}_sum") - city_sum, F.col(f"state_{value}_count") - city_count
-        )
-        total = city_sum - F.col(f"{value}_own") + F.coalesce(beyond, F.lit(0))
-        count = city_count - 1 + beyond.isNotNull().cast("int")
-        return F.coalesce(F.try_divide(total, count), F.lit(0)).alias(f"{value}_shared")
-
-    regions = join_null_safe(cities, states, state_hour)
-    joined = join_null_safe(departures, regions, city_hour)
-    return joined.select(*departures.columns, *map(shared, VALUES))

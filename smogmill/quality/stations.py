@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring, shapes
-from smogmill.operators import quantiles
+from smogmill.operators import partitions, quantiles
 from smogmill.operators.joins import broadcast_if_small, join_null_safe, join_skewed
 from smogmill.operators.ordering import ascending, number_rows, with_successor
 from smogmill.schema import (
@@ -98,10 +98,19 @@ def hourly_peaks(hours: DataFrame) -> DataFrame:
     """Per station and clock hour, each value's largest, and its least but for 0 as `<value>_low`.
 
     However many rows a station has, this leaves 8,760 a year, so it can be windowed by station.
+    The result is already spread over tasks for that. It takes a second shuffle only if a station
+    has too many rows for one task, and has to be reduced day by day first.
     """
-    by_hour = hours.groupBy(*STATION, clock.hour_number())
+    sizes = hours.groupBy(*STATION).count().agg(F.sum("count"), F.max("count")).first()
+    n_rows, n_of_largest = (size or 0 for size in sizes)
+    fits = n_of_largest <= partitions.ROWS_PER_TASK
+    together = STATION if fits else (*STATION, DATE)
+    dated = hours.withColumn(DATE, clock.measurement_date())
+    dealt = partitions.spread(dated, *together, n_rows=n_rows)
+    by_hour = dealt.groupBy(*together, clock.hour_number())
     lows = (F.min(F.nullif(F.col(name), F.lit(0))).alias(f"{name}_low") for name in VALUES)
-    return by_hour.agg(*(F.max(name).alias(name) for name in VALUES), *lows)
+    peaks = by_hour.agg(*(F.max(name).alias(name) for name in VALUES), *lows).drop(DATE)
+    return peaks if fits else partitions.spread(peaks, *STATION, n_rows=n_rows)
 
 
 def runs_of_equal_values(peaks: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:

@@ -55,3 +55,11 @@ def test_conflicts_are_found_in_one_shuffle(plans_of, many_tasks):
     (plan,) = plans_of("duplicate_reading_conflicts")
     assert plan.count("Exchange ") == 1
     assert_spread_first(plan, n_tasks)
+
+
+def test_departures_from_normal_are_not_shuffled(plans_of):
+    plans = "".join(plans_of("detect_sensor_faults"))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plans)
+    assert shuffled
+    with_departures = [step for step in shuffled if re.search("_own#|_shared#", step)]
+    assert all("partial_avg" in step and "hour_number" not in step for step in with_departures)
