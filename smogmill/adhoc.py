@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.functions import numbers, scoring
+from smogmill.operators import transform
 from smogmill.schema import LOCATION, POLLUTANTS, TIME, VALUE_COLUMNS, VALUES, ddl
 from smogmill.sources import tables
 from smogmill.sources.warehouse import Warehouse
@@ -51,7 +52,8 @@ def score_ranges(readings: DataFrame) -> DataFrame:
     register_functions(readings.sparkSession)
     statement = f"""
         WITH snapshots AS (
-            SELECT {keys}, {", ".join(texts)} FROM {{readings}} GROUP BY {keys}
+            SELECT {keys}, {", ".join(texts)} FROM {{readings}}
+            GROUP BY {", ".join(transform.STATION_SNAPSHOT)}
         ), texts AS (
             SELECT {keys}, stack(3, {", ".join(rows)}) AS (basis, {values}) FROM snapshots
         ), by_basis AS (
@@ -63,4 +65,4 @@ def score_ranges(readings: DataFrame) -> DataFrame:
                if(is_readable, sufficiency({values}), NULL) AS sufficiency,
                if(is_readable, aqi({values}), NULL) AS aqi
         FROM (SELECT *, isnotnull({" + ".join(VALUES)}) AS is_readable FROM by_basis)"""
-    return readings.sparkSession.sql(statement, readings=readings)
+    return readings.sparkSession.sql(statement, readings=transform.by_station_snapshot(readings))

@@ -63,3 +63,10 @@ def test_departures_from_normal_are_not_shuffled(plans_of):
     assert shuffled
     with_departures = [step for step in shuffled if re.search("_own#|_shared#", step)]
     assert all("partial_avg" in step and "hour_number" not in step for step in with_departures)
+
+
+def test_score_ranges_sort_only_a_bounded_share_of_the_readings(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.POLLUTANT_READINGS)
+    (plan,) = plans_of("sql_aqi_range")
+    assert plan.count("Exchange ") == 1
+    assert_spread_first(plan, n_tasks)
