@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from smogmill.functions import clock, scoring, shapes
 from smogmill.operators.joins import broadcast_if_small
 from smogmill.operators.ordering import ascending, descending, number_rows
+from smogmill.operators.partitions import spread
 from smogmill.operators.star import Star
 from smogmill.schema import COORDINATES, DATE, POLLUTANTS, SCORES, STATION, TIME, VALUES
 from smogmill.sources.scratch import freeze
 
 SELECTION = [*STATION, DATE]
 _SITE_DAY = ["location_fk", DATE]
+_USUAL_READINGS_PER_DAY = 24
 
 
 def list_states(locations: DataFrame) -> DataFrame:
@@ -51,28 +53,36 @@ def sites(locations: DataFrame) -> DataFrame:
 def selected_readings(requests: DataFrame, star: Star) -> DataFrame:
     """The facts of each distinct selection, once for every location that bears its names.
 
-    Each panel below is a function of these, so nothing else is ever sorted or aggregated.
+    Each panel below is a function of these, so nothing else is ever sorted or aggregated. They
+    come spread by `selection`, so no panel's rows are shuffled on their way to the requests.
     """
-    selected = requests.select(*SELECTION).distinct().join(sites(star.locations), list(STATION))
+    asked = requests.select(*SELECTION).distinct()
+    selected = freeze(asked.join(sites(star.locations), list(STATION)))
+    n_rows = selected.count() * _USUAL_READINGS_PER_DAY + requests.count()
     # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
-    selected = broadcast_if_small(freeze(selected)).where(F.col(DATE) <= date.max)
-    return selected.join(star.fact, _SITE_DAY)
+    selected = broadcast_if_small(selected).where(F.col(DATE) <= date.max)
+    return spread(with_selection(selected.join(star.fact, _SITE_DAY)), "selection", n_rows=n_rows)
+
+
+def with_selection(rows: DataFrame) -> DataFrame:
+    """Add the station and date as the one column `selection`, by which the panels go."""
+    return rows.withColumn("selection", F.struct(*SELECTION))
 
 
 def answer(requests: DataFrame, panel: DataFrame) -> DataFrame:
     """A panel's rows for each request, with `request_id` in place of their `selection`."""
-    asked = requests.select("request_id", F.struct(*SELECTION).alias("asked"))
-    matches = [F.col("asked")[name] == F.col("selection")[name] for name in SELECTION]
-    return asked.join(panel, matches).drop("asked", "selection")
+    asked = with_selection(requests.dropna(subset=SELECTION)).select("request_id", "selection")
+    # A panel has far more rows than there are requests, and is not worth sorting for the join.
+    return asked.hint("shuffle_hash").join(panel, "selection").drop("selection")
 
 
 def trend(readings: DataFrame) -> DataFrame:
     """Values and scores through the selected day; `time_rank` numbers its distinct times."""
     return readings.select(
-        _selection(),
+        "selection",
         F.col(TIME).alias("measurement_time"),
         clock.measurement_hour(),
-        F.dense_rank().over(Window.partitionBy(*SELECTION).orderBy(TIME)).alias("time_rank"),
+        F.dense_rank().over(Window.partitionBy("selection").orderBy(TIME)).alias("time_rank"),
         *STATION,
         *(F.col(name).try_cast("decimal(10,7)").alias(name) for name in COORDINATES),
         *VALUES,
@@ -83,19 +93,20 @@ def trend(readings: DataFrame) -> DataFrame:
 def headline(readings: DataFrame) -> DataFrame:
     """The index of the last reading on the selected day; the largest, if there are several."""
     last = F.max(F.struct(F.col(TIME).alias("measurement_time"), "aqi")).alias("last")
-    return readings.groupBy(*SELECTION).agg(last).select(_selection(), "station", "last.*")
+    per_selection = readings.groupBy("selection").agg(last)
+    return per_selection.select("selection", "selection.station", "last.*")
 
 
 def history(readings: DataFrame) -> DataFrame:
     """The readings of the selected day, numbered from the newest."""
-    newest_first = Window.partitionBy(*SELECTION).orderBy(*descending(TIME, *VALUES))
+    newest_first = Window.partitionBy("selection").orderBy(*descending(TIME, *VALUES))
     position = F.row_number().over(newest_first).cast("bigint").alias("list_position")
-    return readings.select(_selection(), position, clock.measurement_hour(), *VALUES, *SCORES)
+    return readings.select("selection", position, clock.measurement_hour(), *VALUES, *SCORES)
 
 
 def map_points(readings: DataFrame, bands: Sequence[scoring.Band] = scoring.BANDS) -> DataFrame:
     """Position, index and colour of each reading of the selected day."""
-    return readings.select(_selection(), clock.measurement_hour(), *_map_point(bands))
+    return readings.select("selection", clock.measurement_hour(), *_map_point(bands))
 
 
 def pollutant_series(readings: DataFrame) -> DataFrame:
@@ -103,7 +114,7 @@ def pollutant_series(readings: DataFrame) -> DataFrame:
     series = shapes.stack(
         {"pollutant": F.lit(p.chart_label), "reading": F.col(p.column)} for p in POLLUTANTS
     )
-    return readings.select(_selection(), clock.measurement_hour(), series)
+    return readings.select("selection", clock.measurement_hour(), series)
 
 
 def latest_snapshot(dates: DataFrame) -> DataFrame:
@@ -126,10 +137,6 @@ def _choices_below(locations: DataFrame, parents: list[str], level: str) -> Data
     return number_rows(choices, descending(level), "list_position", within=parents)
 
 
-def _selection() -> Column:
-    return F.struct(*SELECTION).alias("selection")
-
-
 def _map_point(bands: Sequence[scoring.Band]) -> list[Column]:
     return [
         F.col("latitude").cast("double").alias("lat"),

@@ -21,11 +21,11 @@ from smogmill.operators import cleaning, revisions, rollups, star, transform
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
 from smogmill.plans import backlog
 from smogmill.schema import CITY, DATE
-from smogmill.session import run_together, temporary_settings
+from smogmill.session import run_together
 from smogmill.sources import tables
 from smogmill.sources.scratch import cached, freeze
 from smogmill.sources.tables import Table
-from smogmill.sources.warehouse import DATES_SIDE_BY_SIDE, Dates, Warehouse, dates_of
+from smogmill.sources.warehouse import Dates, Warehouse, dates_of, writing
 
 log = logging.getLogger(__name__)
 
@@ -166,7 +166,7 @@ def _sort_out_pivoted(pivoted: DataFrame) -> dict[Table, DataFrame]:
 
 def _store_all(warehouse: Warehouse, outputs: dict[Table, DataFrame], dates: Dates) -> None:
     writes = (partial(_store, warehouse, table, rows, dates) for table, rows in outputs.items())
-    with temporary_settings(warehouse.spark, DATES_SIDE_BY_SIDE):
+    with writing(warehouse.spark):
         run_together(warehouse.spark, *writes)
 
 
@@ -176,7 +176,9 @@ def _store(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) ->
         untouched = ~clock.measurement_date("measurement_time").isin(*dates)
         warehouse.update(table, lambda stored: stored.where(untouched).unionByName(rows))
     else:
-        warehouse.replace(table, rows, dates)
+        # Without a raw table, facts are made row by row from the station hours' date partitions.
+        by_date = table is tables.FACT and not warehouse.has(tables.RAW)
+        warehouse.replace(table, rows, dates, by_date)
     if table.layer == "quarantine" and (n_rows := warehouse.read(table, dates).count()):
         log.warning("%d unreadable rows are set aside in %s", n_rows, table.path)
 

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame
 from smogmill.operators import revisions
 from smogmill.plans import backlog, derive
 from smogmill.sources import tables
-from smogmill.sources.warehouse import Warehouse, dates_of
+from smogmill.sources.warehouse import Warehouse, comes_by_date, dates_of
 
 
 def adopt_station_hours(warehouse: Warehouse, hours: DataFrame) -> None:
     """Store station hours as the table that revisions are merged into."""
     _refuse_file_fed(warehouse)
     derive.invalidate(warehouse)
-    warehouse.replace(tables.STATION_HOURS, revisions.as_first_delivery(hours))
+    delivery = revisions.as_first_delivery(hours)
+    warehouse.replace(tables.STATION_HOURS, delivery, None, comes_by_date(hours))
 
 
 def merge_revisions(warehouse: Warehouse, deliveries: DataFrame) -> None:

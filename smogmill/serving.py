@@ -122,7 +122,7 @@ class Dashboard:
         named = self._rows(tables.LOCATION_DIM, state=state, city=city, station=station)
         readings = self._rows(tables.FACT, [day]).join(dashboard.sites(named), "location_fk")
         # One station's day goes to one screen, so it is ranked and sorted after a single shuffle.
-        return panel(readings.repartition(1)).drop("selection")
+        return panel(dashboard.with_selection(readings).repartition(1)).drop("selection")
 
     def _rows(self, table: tables.Table, dates: Dates = None, **equal_to: object) -> DataFrame:
         rows = self.warehouse.read(table, dates)

@@ -1,13 +1,16 @@
 """More input must give more tasks instead of larger ones, and no needless shuffles."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from smogmill.operators import partitions
+from smogmill.plans import revise
 from smogmill.queries import catalog
-from smogmill.sources import inputs
-from tests.checks import plan_of, recording_plans
+from smogmill.sources import inputs, tables
+from tests.builders import at, hours_frame, station_hour
+from tests.checks import plan_of, recording_plans, stored_files
 
 QUERIES = catalog.all_queries()
 
@@ -70,3 +73,27 @@ def test_score_ranges_sort_only_a_bounded_share_of_the_readings(plans_of, many_t
     (plan,) = plans_of("sql_aqi_range")
     assert plan.count("Exchange ") == 1
     assert_spread_first(plan, n_tasks)
+
+
+def assert_facts_stay_in_place(plans: list[str], n_writes: int) -> None:
+    writes = [plan for plan in plans if "AS aqi_pk" in plan]
+    assert len(writes) == n_writes
+    assert not any("Exchange" in plan for plan in writes)
+
+
+def test_publishing_the_star_does_not_shuffle_its_facts(plans_of):
+    assert_facts_stay_in_place(plans_of("serve_dashboard_from_star"), n_writes=1)
+
+
+@pytest.mark.parametrize("is_scattered", [False, True])
+def test_station_hours_are_shuffled_only_if_dates_are_scattered(
+    spark, warehouse, tmp_path, is_scattered
+):
+    rows = [station_hour(at("2024-03-01") + timedelta(hours=hour)) for hour in range(96)]
+    folder = str(tmp_path / "hours")
+    hours_frame(spark, rows).repartition(100 if is_scattered else 1).write.parquet(folder)
+    with recording_plans() as plans:
+        revise.adopt_station_hours(warehouse, spark.read.parquet(folder))
+    assert ["Exchange" in plan for plan in plans] == [is_scattered]
+    assert len(stored_files(warehouse, tables.STATION_HOURS, "2024-03-02")) == 1
+    assert warehouse.read(tables.STATION_HOURS).count() == 96
