@@ -30,7 +30,8 @@ def pivot(readings: DataFrame) -> DataFrame:
     Readings of unknown pollutants add no value, but do create their row.
     """
     n_records = F.count("*").alias("n_records")
-    return readings.groupBy(TIME, *LOCATION).agg(*pollutant_texts(), n_records)
+    groups = by_station_snapshot(readings).groupBy(*STATION_SNAPSHOT)
+    return groups.agg(*pollutant_texts(), n_records).drop("_hash")
 
 
 def pollutant_texts() -> list[Column]:

@@ -4,8 +4,9 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from smogmill.operators import partitions
+from smogmill.operators import partitions, transform
 from smogmill.plans import revise
 from smogmill.queries import catalog
 from smogmill.sources import inputs, tables
@@ -97,3 +98,19 @@ def test_station_hours_are_shuffled_only_if_dates_are_scattered(
     assert ["Exchange" in plan for plan in plans] == [is_scattered]
     assert len(stored_files(warehouse, tables.STATION_HOURS, "2024-03-02")) == 1
     assert warehouse.read(tables.STATION_HOURS).count() == 96
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_a_task_of_the_pivot_does_not_grow_with_the_input(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    n_stations = 200 * tasks_per_core * spark.sparkContext.defaultParallelism
+    readings = (
+        hours_frame(spark, [station_hour("2024-03-01")])
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n_stations))))
+        .withColumn("station", F.bin("number"))
+        .withColumns({"pollutant_id": F.lit("CO"), "pollutant_avg": F.lit("7")})
+    )
+    per_task = transform.pivot(readings).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == n_stations
+    assert max(sizes) < 300
