@@ -114,3 +114,8 @@ def test_a_task_of_the_pivot_does_not_grow_with_the_input(spark, monkeypatch, ta
     sizes = [row["count"] for row in per_task.collect()]
     assert sum(sizes) == n_stations
     assert max(sizes) < 300
+
+
+def test_the_session_table_is_pivoted_in_bounded_tasks(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.POLLUTANT_READINGS)
+    assert_spread_first(plans_of("pivot_pollutants")[0], n_tasks)
