@@ -119,3 +119,9 @@ def test_a_task_of_the_pivot_does_not_grow_with_the_input(spark, monkeypatch, ta
 def test_the_session_table_is_pivoted_in_bounded_tasks(plans_of, many_tasks):
     n_tasks = many_tasks(inputs.POLLUTANT_READINGS)
     assert_spread_first(plans_of("pivot_pollutants")[0], n_tasks)
+
+
+def test_unreadable_station_hours_are_found_in_bounded_tasks(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.POLLUTANT_READINGS)
+    (plan,) = plans_of("unreadable_station_hours")
+    assert_spread_first(plan, n_tasks)
