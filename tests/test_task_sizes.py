@@ -125,3 +125,11 @@ def test_unreadable_station_hours_are_found_in_bounded_tasks(plans_of, many_task
     n_tasks = many_tasks(inputs.POLLUTANT_READINGS)
     (plan,) = plans_of("unreadable_station_hours")
     assert_spread_first(plan, n_tasks)
+
+
+def test_the_seven_series_are_neither_shuffled_nor_sorted(plans_of, as_on_a_cluster):
+    above, found, _ = plans_of("station_pollutant_series")[-1].partition("Generate inline")
+    assert found
+    # The lines of the requests' side of the join begin with a colon.
+    on_the_way = [line for line in above.splitlines() if not line.lstrip().startswith(":")]
+    assert not re.search("Exchange|Sort", "".join(on_the_way))
