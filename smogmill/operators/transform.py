@@ -42,9 +42,9 @@ def pollutant_texts() -> list[Column]:
 
 def combine_pivots(pivots: DataFrame) -> DataFrame:
     """Combine the pivots of several batches of readings into the pivot of them all."""
-    return pivots.groupBy(TIME, *LOCATION).agg(
-        *(F.max(name).alias(name) for name in VALUES), F.sum("n_records").alias("n_records")
-    )
+    groups = by_station_snapshot(pivots).groupBy(*STATION_SNAPSHOT)
+    texts = (F.max(name).alias(name) for name in VALUES)
+    return groups.agg(*texts, F.sum("n_records").alias("n_records")).drop("_hash")
 
 
 def tidy_state() -> Column:

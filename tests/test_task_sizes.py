@@ -133,3 +133,9 @@ def test_the_seven_series_are_neither_shuffled_nor_sorted(plans_of, as_on_a_clus
     # The lines of the requests' side of the join begin with a colon.
     on_the_way = [line for line in above.splitlines() if not line.lstrip().startswith(":")]
     assert not re.search("Exchange|Sort", "".join(on_the_way))
+
+
+def test_streamed_readings_are_pivoted_and_combined_in_bounded_tasks(spark, plans_of):
+    of_batch, combined = (p for p in plans_of("stream_station_scores") if "SortAggregate" in p)
+    for plan in (of_batch, combined):
+        assert_spread_first(plan, spark.sparkContext.defaultParallelism)
