@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock
@@ -13,7 +13,7 @@ from smogmill.plans import backlog
 from smogmill.session import run_together
 from smogmill.sources import landing, tables
 from smogmill.sources.scratch import Workspace, freeze
-from smogmill.sources.warehouse import SMALL_ROW_GROUPS, Warehouse
+from smogmill.sources.warehouse import DOCUMENT_BYTES_PER_FILE, SMALL_ROW_GROUPS, Warehouse, writing
 
 log = logging.getLogger(__name__)
 
@@ -56,27 +56,29 @@ def load_files(
     raw = warehouse.read(tables.RAW)
     with Workspace(warehouse.spark) as work:
         parsed = ingest.with_headers(landing.with_body(_not_in_raw(files, raw)))
-        documents = work.table(parsed, SMALL_ROW_GROUPS)
+        measured = parsed.withColumn("_n_bytes", F.octet_length("json_data"))
+        documents = work.table(measured, SMALL_ROW_GROUPS)
         headers = documents.drop("json_data")
         accepted = ingest.loadable_files(headers, abort_folder=abort_folder)
         n_new, n_invalid = headers.agg(F.count("*"), F.count("problem")).first()
-        n_accepted, dates = accepted.agg(
-            F.count("*"), F.collect_set(clock.measurement_date())
+        n_accepted, n_bytes, dates = accepted.agg(
+            F.count("*"), F.sum("_n_bytes"), F.collect_set(clock.measurement_date())
         ).first()
 
         def append_accepted() -> None:
             if n_accepted:
                 backlog.add(warehouse, dates)
                 numbered = ingest.with_load_ids(accepted, raw.agg(F.max("id")).first()[0] or 0)
-                ids = broadcast_if_small(numbered.select("_stg_file_name", "id"))
-                warehouse.append(tables.RAW, _with_load_time(documents.join(ids, "_stg_file_name")))
+                batch = _in_parts(documents, numbered, n_bytes)
+                warehouse.append(tables.RAW, _with_load_time(batch))
 
         def name_invalid() -> None:
             if n_invalid:
                 log.warning("%d files are invalid; see %s", n_invalid, tables.INVALID_FILES.path)
                 _quarantine(warehouse, ingest.invalid_files(headers))
 
-        run_together(warehouse.spark, append_accepted, name_invalid)
+        with writing(warehouse.spark):
+            run_together(warehouse.spark, append_accepted, name_invalid)
         if abort_folder:
             waiting = headers.join(accepted, "_stg_file_name", "anti")
             files = files.join(waiting, F.col("file_name") == F.col("_stg_file_name"), "anti")
@@ -98,6 +100,21 @@ def _not_in_raw(files: DataFrame, raw: DataFrame) -> DataFrame:
     return files.join(digests.join(raw, ingest.FILE_IDENTITY, "semi"), is_known, "anti")
 
 
+def _in_parts(documents: DataFrame, numbered: DataFrame, n_bytes: int) -> DataFrame:
+    """The documents of the numbered headers with their ids, dealt out by date and length of text.
+
+    A task sorts what it writes, and the compressed size of documents says little about that. For
+    the same reason they are never sorted for the join.
+    """
+    day = clock.measurement_date()
+    bytes_so_far = F.sum("_n_bytes").over(Window.partitionBy(day).orderBy("id"))
+    part = F.floor(bytes_so_far / DOCUMENT_BYTES_PER_FILE).alias("_part")
+    ids = broadcast_if_small(numbered.select("_stg_file_name", "id", part), "shuffle_hash")
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, n_bytes // DOCUMENT_BYTES_PER_FILE)
+    return documents.join(ids, "_stg_file_name").repartition(n_tasks, day, "_part")
+
+
 def _quarantine(warehouse: Warehouse, invalid: DataFrame) -> None:
     named = warehouse.read(tables.INVALID_FILES)
     unnamed = join_null_safe(invalid, named, ingest.FILE_IDENTITY, "anti")

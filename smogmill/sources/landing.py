@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from smogmill.session import small_tasks
 from smogmill.sources.folders import Folder
 from smogmill.sources.scratch import freeze
 
@@ -108,7 +109,8 @@ def write_files(files: DataFrame, root: str) -> int:
         .repartition(_tasks(files.sparkSession, files.count()), "file_name")
         .mapInArrow(partial(_write_batches, folder.uri), "n_written bigint")
     )
-    return counts.agg(F.sum("n_written")).first()[0] or 0
+    with small_tasks(files.sparkSession):
+        return counts.agg(F.sum("n_written")).first()[0] or 0
 
 
 def _tasks(spark: SparkSession, n_files: int) -> int:

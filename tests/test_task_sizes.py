@@ -3,14 +3,15 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from smogmill.operators import partitions, transform
-from smogmill.plans import revise
+from smogmill.plans import load, revise
 from smogmill.queries import catalog
 from smogmill.sources import inputs, tables
-from tests.builders import at, hours_frame, station_hour
+from tests.builders import MILL, at, document, hours_frame, put_file, station_hour
 from tests.checks import plan_of, recording_plans, stored_files
 
 QUERIES = catalog.all_queries()
@@ -139,3 +140,23 @@ def test_streamed_readings_are_pivoted_and_combined_in_bounded_tasks(spark, plan
     of_batch, combined = (p for p in plans_of("stream_station_scores") if "SortAggregate" in p)
     for plan in (of_batch, combined):
         assert_spread_first(plan, spark.sparkContext.defaultParallelism)
+
+
+def land_a_day(root) -> int:
+    """Land 24 documents of one length, and tell that length."""
+    for hour in range(24):
+        body = document(f"2024-03-01 {hour:02}:00", {MILL: 50})
+        put_file(root, f"{hour}.json", body)
+    return len(body)
+
+
+def test_a_load_splits_a_date_by_the_length_of_its_documents(warehouse, landing_root, monkeypatch):
+    monkeypatch.setattr(load, "DOCUMENT_BYTES_PER_FILE", 2 * land_a_day(landing_root))
+    with recording_plans() as plans:
+        load.load_landing(warehouse, str(landing_root), abort_folder=False)
+    n_tasks = max(12, warehouse.spark.sparkContext.defaultParallelism)
+    assert re.search(rf"_part#\w+, {n_tasks}\), REPARTITION_BY_NUM", "".join(plans))
+    files = stored_files(warehouse, tables.RAW, "2024-03-01")
+    sizes = [pq.read_metadata(path).num_rows for path in files]
+    assert sum(sizes) == 24
+    assert max(sizes) <= 10
