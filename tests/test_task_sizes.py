@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from smogmill.operators import partitions, transform
 from smogmill.plans import load, revise
 from smogmill.queries import catalog
-from smogmill.sources import inputs, tables
+from smogmill.sources import inputs, landing, tables
+from smogmill.streaming.files import ingest_raw
 from tests.builders import MILL, at, document, hours_frame, put_file, station_hour
 from tests.checks import plan_of, recording_plans, stored_files
 
@@ -160,3 +161,14 @@ def test_a_load_splits_a_date_by_the_length_of_its_documents(warehouse, landing_
     sizes = [pq.read_metadata(path).num_rows for path in files]
     assert sum(sizes) == 24
     assert max(sizes) <= 10
+
+
+def test_streamed_documents_are_not_sorted_or_scattered_for_their_ids(
+    spark, warehouse, landing_root, as_on_a_cluster
+):
+    land_a_day(landing_root)
+    with recording_plans() as plans:
+        ingest_raw(landing.stream_files(spark, str(landing_root)), warehouse).awaitTermination()
+    (append,) = (plan for plan in plans if "json_data" in plan and "_copy_data_ts" in plan)
+    assert "SortMergeJoin" not in append
+    assert len(stored_files(warehouse, tables.RAW, "2024-03-01")) == 1
