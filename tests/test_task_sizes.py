@@ -172,3 +172,7 @@ def test_streamed_documents_are_not_sorted_or_scattered_for_their_ids(
     (append,) = (plan for plan in plans if "json_data" in plan and "_copy_data_ts" in plan)
     assert "SortMergeJoin" not in append
     assert len(stored_files(warehouse, tables.RAW, "2024-03-01")) == 1
+
+
+def test_refreshing_city_hours_does_not_shuffle_facts_to_store_them(plans_of):
+    assert_facts_stay_in_place(plans_of("refresh_city_hour_aqi"), n_writes=2)
