@@ -14,8 +14,10 @@ from smogmill.models import backtest, history
 from smogmill.models.backtest import Backtest
 from smogmill.operators import rollups
 from smogmill.operators.joins import join_null_safe
+from smogmill.operators.partitions import spread
 from smogmill.schema import CITY, DATE, STATION
-from smogmill.sources.scratch import freeze
+from smogmill.session import small_tasks
+from smogmill.sources.scratch import WITH_DICTIONARIES, Workspace, freeze
 
 # The hours in which what yesterday says about today fades to 1/e.
 FADING_HOURS = 8
@@ -30,19 +32,30 @@ def station_index(hours: DataFrame) -> Backtest:
     left of yesterday's anomalies at the station, in its city and in its state.
     """
     test_from = backtest.first_test_date(hours)
-    hourly = freeze(history.hourly_index(hours))
+    with Workspace(hours.sparkSession) as work, small_tasks(hours.sparkSession):
+        return _backtest_hours(_hours_with_history(work, hours, test_from), test_from)
+
+
+def _hours_with_history(work: Workspace, hours: DataFrame, test_from: date) -> DataFrame:
+    """Each station's hourly index, with what earlier dates say about that hour and that day."""
+    hourly = work.table(history.hourly_index(hours), WITH_DICTIONARIES)
     days = hourly.groupBy(*STATION, DATE).agg(*history.daily_levels())
     outlook = history.with_outlook(days, STATION, history.STATION_REGIONS, test_from)
 
-    same_hour = (*STATION, "measurement_hour")
-    hourly = hourly.withColumns(
+    same_hour = ("measurement_hour", *STATION)
+    with_past = spread(hourly, *STATION).withColumns(
         {
             "usual_at_hour": history.trailing_mean(F.log("aqi"), same_hour),
             "baseline_aqi": history.day_before("aqi", same_hour),
         }
     )
-    rows = join_null_safe(hourly, outlook, [*STATION, DATE])
+    # Stored, because training and testing both read it. That makes it look small enough to
+    # broadcast, which the hint rules out.
+    stored = work.table(with_past, WITH_DICTIONARIES)
+    return join_null_safe(stored, outlook.hint("shuffle_hash"), [*STATION, DATE])
+
 
+def _backtest_hours(rows: DataFrame, test_from: date) -> Backtest:
     lasting = history.anomalies(history.STATION_REGIONS)
     fading = F.exp(-F.col("measurement_hour") / FADING_HOURS)
     features = {

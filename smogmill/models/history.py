@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smogmill.functions import clock
 from smogmill.operators import transform
 from smogmill.operators.joins import join_null_safe
+from smogmill.operators.partitions import spread
 from smogmill.schema import DATE, STATE_CITY, STATION
 from smogmill.sources.scratch import freeze
 
@@ -36,8 +37,10 @@ def day_before(value: Column | str, place: Sequence[str]) -> Column:
 
 def hourly_index(hours: DataFrame) -> DataFrame:
     """Each station's largest index, as `aqi`, per date and hour of day."""
-    by_hour = (*STATION, clock.measurement_date(), clock.measurement_hour())
-    return transform.with_index(hours).groupBy(*by_hour).agg(F.max("aqi").alias("aqi"))
+    scored = transform.with_index(hours).withColumn(DATE, clock.measurement_date())
+    # A station's day stays together, so its names compress and daily totals need no second pass.
+    by_day = spread(scored, *STATION, DATE, n_rows=hours.count())
+    return by_day.groupBy(*STATION, DATE, clock.measurement_hour()).agg(F.max("aqi").alias("aqi"))
 
 
 def daily_levels() -> list[Column]:

@@ -176,3 +176,11 @@ def test_streamed_documents_are_not_sorted_or_scattered_for_their_ids(
 
 def test_refreshing_city_hours_does_not_shuffle_facts_to_store_them(plans_of):
     assert_facts_stay_in_place(plans_of("refresh_city_hour_aqi"), n_writes=2)
+
+
+def test_the_forecast_windows_the_hourly_index_once(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.STATION_HOURS)
+    plans = plans_of("forecast_station_aqi")
+    (windowed,) = (plan for plan in plans if "AS usual_at_hour" in plan)
+    assert_spread_first(plans[0], n_tasks)
+    assert windowed.count("Exchange ") == 1
