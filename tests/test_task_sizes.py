@@ -184,3 +184,7 @@ def test_the_forecast_windows_the_hourly_index_once(plans_of, many_tasks):
     (windowed,) = (plan for plan in plans if "AS usual_at_hour" in plan)
     assert_spread_first(plans[0], n_tasks)
     assert windowed.count("Exchange ") == 1
+
+
+def test_refreshing_city_days_does_not_shuffle_facts_to_store_them(plans_of):
+    assert_facts_stay_in_place(plans_of("refresh_city_day_aqi"), n_writes=2)
