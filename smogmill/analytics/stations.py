@@ -7,6 +7,7 @@ from smogmill.functions import clock, geo
 from smogmill.operators.components import label_components
 from smogmill.operators.joins import join_null_safe
 from smogmill.operators.ordering import ascending, number_rows
+from smogmill.operators.partitions import spread
 from smogmill.schema import COORDINATES, LOCATION, STATION, TIME
 
 # The trailing means: result column, value column and span in hours.
@@ -27,17 +28,19 @@ def rolling_means(hours: DataFrame) -> DataFrame:
     A station's history is cut into fortnights, each with a copy of the day before it, so no task
     holds more than that. A span is the difference of two running totals, whatever it contains.
     """
-    reported = {value: F.when(F.col(value) > 0, F.col(value)) for _, value, _ in TRAILING_MEANS}
-    totals = hours.groupBy(*STATION, TIME).agg(
-        *(F.sum(positive).alias(f"{value}_sum") for value, positive in reported.items()),
-        *(F.count(positive).alias(f"{value}_count") for value, positive in reported.items()),
-    )
-
     longest_span = max(span for _, _, span in TRAILING_MEANS)
     own_block = F.floor(clock.hour_number() / _BLOCK_HOURS)
     last_block = F.floor((clock.hour_number() + longest_span) / _BLOCK_HOURS)
-    in_blocks = totals.withColumn("_micros", clock.epoch_micros()).select(
-        "*", F.posexplode(F.sequence(own_block, last_block)).alias("_copy", "_block")
+    blocks = F.posexplode(F.sequence(own_block, last_block)).alias("_copy", "_block")
+    reported = {value: F.when(F.col(value) > 0, F.col(value)) for _, value, _ in TRAILING_MEANS}
+    in_blocks = (
+        spread(hours.select("*", blocks), *STATION, "_block", n_rows=hours.count())
+        .groupBy(*STATION, "_block", "_copy", TIME)
+        .agg(
+            *(F.sum(positive).alias(f"{value}_sum") for value, positive in reported.items()),
+            *(F.count(positive).alias(f"{value}_count") for value, positive in reported.items()),
+        )
+        .withColumn("_micros", clock.epoch_micros())
     )
     in_order = Window.partitionBy(*STATION, "_block").orderBy("_micros")
 

@@ -188,3 +188,10 @@ def test_the_forecast_windows_the_hourly_index_once(plans_of, many_tasks):
 
 def test_refreshing_city_days_does_not_shuffle_facts_to_store_them(plans_of):
     assert_facts_stay_in_place(plans_of("refresh_city_day_aqi"), n_writes=2)
+
+
+def test_rolling_means_take_one_shuffle_into_bounded_tasks(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.STATION_HOURS)
+    (plan,) = plans_of("rolling_station_means")
+    assert plan.count("Exchange ") == 1
+    assert_spread_first(plan, n_tasks)
