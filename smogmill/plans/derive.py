@@ -23,7 +23,7 @@ from smogmill.plans import backlog
 from smogmill.schema import CITY, DATE
 from smogmill.session import run_together
 from smogmill.sources import tables
-from smogmill.sources.scratch import cached, freeze
+from smogmill.sources.scratch import WITH_DICTIONARIES, Workspace, cached, freeze
 from smogmill.sources.tables import Table
 from smogmill.sources.warehouse import Dates, Warehouse, dates_of, writing
 
@@ -69,9 +69,11 @@ def stored_star(warehouse: Warehouse) -> star.Star:
 def store_readings(warehouse: Warehouse, raw: DataFrame, dates: Dates = None) -> None:
     """Flatten the newest file of each snapshot; records with junk coordinates go to quarantine.
 
-    The records are the largest table of all, so each of the two writes parses them anew.
+    Parsing costs far more than keeping the records, so the two writes share one pass of it.
     """
-    _store_all(warehouse, _sort_out_records(cleaning.current_records(raw)), dates)
+    with Workspace(warehouse.spark) as work, writing(warehouse.spark):
+        records = work.table(cleaning.current_records(raw), WITH_DICTIONARIES)
+        _store_all(warehouse, _sort_out_records(records), dates)
 
 
 def store_station_hours(warehouse: Warehouse, readings: DataFrame) -> None:

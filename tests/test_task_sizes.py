@@ -195,3 +195,7 @@ def test_rolling_means_take_one_shuffle_into_bounded_tasks(plans_of, many_tasks)
     (plan,) = plans_of("rolling_station_means")
     assert plan.count("Exchange ") == 1
     assert_spread_first(plan, n_tasks)
+
+
+def test_documents_are_parsed_once_for_readings_and_quarantine(plans_of):
+    assert sum("from_json" in plan for plan in plans_of("build_cleaned_readings")) == 1
