@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from smogmill.operators import partitions, transform
 from smogmill.plans import load, revise
+from smogmill.quality.stations import stuck_runs
 from smogmill.queries import catalog
 from smogmill.sources import inputs, landing, tables
 from smogmill.streaming.files import ingest_raw
 from tests.builders import MILL, at, document, hours_frame, put_file, station_hour
-from tests.checks import plan_of, recording_plans, stored_files
+from tests.checks import bag, plan_of, recording_plans, stored_files
 
 QUERIES = catalog.all_queries()
 
@@ -199,3 +200,21 @@ def test_rolling_means_take_one_shuffle_into_bounded_tasks(plans_of, many_tasks)
 
 def test_documents_are_parsed_once_for_readings_and_quarantine(plans_of):
     assert sum("from_json" in plan for plan in plans_of("build_cleaned_readings")) == 1
+
+
+def test_stuck_runs_are_grouped_and_windowed_in_bounded_tasks(plans_of, many_tasks):
+    n_tasks = many_tasks(inputs.STATION_HOURS)
+    (plan,) = plans_of("stuck_sensor_runs")
+    assert_spread_first(plan, n_tasks)
+    assert plan.count("Exchange ") == plan.count(f", {n_tasks}), REPARTITION_BY_NUM")
+
+
+@pytest.mark.parametrize(("rows_per_task", "n_shuffles"), [(1000, 1), (20, 2)])
+def test_a_station_too_large_for_a_task_is_reduced_by_day_first(
+    spark, monkeypatch, rows_per_task, n_shuffles
+):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", rows_per_task)
+    rows = [station_hour(at("2024-03-01") + timedelta(hours=hour)) for hour in range(30)]
+    runs = stuck_runs(hours_frame(spark, rows * 3))
+    assert plan_of(runs).count("Exchange ") == n_shuffles
+    assert bag(runs, "pollutant", "n_hours") == {("PM25", 30): 1, ("SO2", 30): 1, ("NO2", 30): 1}
