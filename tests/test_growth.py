@@ -43,3 +43,12 @@ def test_readings_reach_the_pivot_in_small_splits(spark, six_splits):
     assert "Union" not in checks.plan_of(readings)
     expected = checks.run_sql(layers.PIVOTED_POLLUTANTS_SQL, folder)
     checks.assert_matches(layers.pivot_pollutants(spark, folder), expected)
+
+
+def test_readings_are_sorted_out_for_quarantine_in_small_splits(spark, warehouse, six_splits):
+    folder = six_splits(inputs.POLLUTANT_READINGS)
+    readings = spark.read.parquet(f"{folder}/pollutant_readings.parquet")
+    # The junk is made up for the test, and each row is named after the task that read it.
+    marks = {"station": F.spark_partition_id().cast("string"), "pollutant_avg": F.lit("junk")}
+    derive.store_station_hours(warehouse, readings.withColumns(marks))
+    assert len(checks.bag(warehouse.read(tables.UNREADABLE_STATION_HOURS), "station")) == 6
