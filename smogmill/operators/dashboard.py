@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogmill.functions import clock, scoring, shapes
-from smogmill.operators.joins import broadcast_if_small
+from smogmill.operators.joins import fits_broadcast
 from smogmill.operators.ordering import ascending, descending, number_rows
 from smogmill.operators.partitions import spread
 from smogmill.operators.star import Star
@@ -59,9 +59,7 @@ def selected_readings(requests: DataFrame, star: Star) -> DataFrame:
     asked = requests.select(*SELECTION).distinct()
     selected = freeze(asked.join(sites(star.locations), list(STATION)))
     n_rows = selected.count() * _USUAL_READINGS_PER_DAY + requests.count()
-    # Spark prunes the partitions of stored facts by these dates only if it sees a filter on them.
-    selected = broadcast_if_small(selected).where(F.col(DATE) <= date.max)
-    return spread(with_selection(selected.join(star.fact, _SITE_DAY)), "selection", n_rows=n_rows)
+    return spread(with_selection(_with_facts(selected, star.fact)), "selection", n_rows=n_rows)
 
 
 def with_selection(rows: DataFrame) -> DataFrame:
@@ -132,6 +130,16 @@ def latest_map(star: Star, bands: Sequence[scoring.Band] = scoring.BANDS) -> Dat
     return points.select(F.col(TIME).alias("measurement_time"), *_map_point(bands))
 
 
+def _with_facts(selected: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join selected site days to their facts, which are never sorted for it."""
+    if fits_broadcast(selected):
+        # Spark prunes the partitions of stored facts by these dates only if it sees them filtered.
+        return F.broadcast(selected).where(F.col(DATE) <= date.max).join(facts, _SITE_DAY)
+    n_rows = selected.count() + facts.count()
+    selected, facts = (spread(side, *_SITE_DAY, n_rows=n_rows) for side in (selected, facts))
+    return selected.hint("shuffle_hash").join(facts, _SITE_DAY)
+
+
 def _choices_below(locations: DataFrame, parents: list[str], level: str) -> DataFrame:
     choices = locations.select(*parents, level).dropna(subset=parents).distinct()
     return number_rows(choices, descending(level), "list_position", within=parents)

@@ -52,3 +52,18 @@ def test_readings_are_sorted_out_for_quarantine_in_small_splits(spark, warehouse
     marks = {"station": F.spark_partition_id().cast("string"), "pollutant_avg": F.lit("junk")}
     derive.store_station_hours(warehouse, readings.withColumns(marks))
     assert len(checks.bag(warehouse.read(tables.UNREADABLE_STATION_HOURS), "station")) == 6
+
+
+def test_facts_meet_many_selections_unsorted_and_in_bounded_tasks(
+    spark, awkward_data, as_on_a_cluster, monkeypatch
+):
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    n_facts = inputs.STATION_HOURS.read(spark, awkward_data).count()
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", n_facts // n_tasks)
+    series = dashboard.station_pollutant_series(spark, awkward_data)
+    plan = checks.plan_of(series)
+    assert "Sort" not in plan
+    sides = re.findall(r"hashpartitioning\(location_fk.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert [int(side) >= n_tasks for side in sides] == [True, True]
+    assert plan.count("hashpartitioning(location_fk") == 2
+    checks.assert_matches(series, checks.run_sql(dashboard.POLLUTANT_SERIES_SQL, awkward_data))
