@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smogmill.functions import clock
 from smogmill.operators import ingest
-from smogmill.operators.joins import broadcast_if_small, join_null_safe
+from smogmill.operators.joins import fits_broadcast, join_null_safe
 from smogmill.plans import backlog
 from smogmill.session import run_together
 from smogmill.sources import landing, tables
@@ -104,14 +104,19 @@ def _in_parts(documents: DataFrame, numbered: DataFrame, n_bytes: int) -> DataFr
     """The documents of the numbered headers with their ids, dealt out by date and length of text.
 
     A task sorts what it writes, and the compressed size of documents says little about that. For
-    the same reason they are never sorted for the join.
+    the same reason they are never sorted for the join, and its tasks go by length of text too.
     """
     day = clock.measurement_date()
     bytes_so_far = F.sum("_n_bytes").over(Window.partitionBy(day).orderBy("id"))
     part = F.floor(bytes_so_far / DOCUMENT_BYTES_PER_FILE).alias("_part")
-    ids = broadcast_if_small(numbered.select("_stg_file_name", "id", part), "shuffle_hash")
+    ids = numbered.select("_stg_file_name", "id", part)
     n_cores = documents.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, n_bytes // DOCUMENT_BYTES_PER_FILE)
+    if fits_broadcast(ids):
+        ids = F.broadcast(ids)
+    else:
+        documents = documents.repartition(n_tasks, "_stg_file_name")
+        ids = ids.repartition(n_tasks, "_stg_file_name").hint("shuffle_hash")
     return documents.join(ids, "_stg_file_name").repartition(n_tasks, day, "_part")
 
 

@@ -67,3 +67,20 @@ def test_facts_meet_many_selections_unsorted_and_in_bounded_tasks(
     assert [int(side) >= n_tasks for side in sides] == [True, True]
     assert plan.count("hashpartitioning(location_fk") == 2
     checks.assert_matches(series, checks.run_sql(dashboard.POLLUTANT_SERIES_SQL, awkward_data))
+
+
+def test_documents_meet_many_ids_in_tasks_sized_by_their_text(
+    spark, warehouse, landing_root, as_on_a_cluster, configure, monkeypatch
+):
+    configure("spark.sql.debug.maxToStringFields", "200")
+    for hour in range(24):
+        body = builders.document(f"2024-03-01 {hour:02}:00", {builders.MILL: 50})
+        builders.put_file(landing_root, f"{hour}.json", body)
+    monkeypatch.setattr(load, "DOCUMENT_BYTES_PER_FILE", len(body))
+    with checks.recording_plans() as plans:
+        ingest_raw(landing.stream_files(spark, str(landing_root)), warehouse).awaitTermination()
+    (append,) = (plan for plan in plans if "json_data" in plan and "_copy_data_ts" in plan)
+    sides = re.findall(r"hashpartitioning\(_stg_file_name#\d+, (\d+)\), (\w+)", append)
+    n_tasks = max(24, spark.sparkContext.defaultParallelism)
+    assert sides == [(str(n_tasks), "REPARTITION_BY_NUM")] * 2
+    assert sorted(checks.tuples(warehouse.read(tables.RAW), "id")) == [(n,) for n in range(1, 25)]
