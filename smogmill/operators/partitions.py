@@ -7,6 +7,9 @@ rows. Where groups have only a few rows each, that first aggregation saves littl
 
 from pyspark.sql import DataFrame
 
+from smogmill.functions import clock
+from smogmill.schema import DATE
+
 ROWS_PER_TASK = 500_000
 
 
@@ -21,3 +24,8 @@ def spread(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
         return rows
     n_tasks = -(-(rows.count() if n_rows is None else n_rows) // ROWS_PER_TASK)
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def grouped_by_date(rows: DataFrame, time: str) -> DataFrame:
+    """Bring each date's rows together for a write. A heavy date gets as many tasks as it needs."""
+    return rows.select("*", clock.measurement_date(time)).hint("rebalance", DATE).drop(DATE)

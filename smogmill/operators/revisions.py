@@ -56,7 +56,8 @@ def reweighted_cities(before: DataFrame, after: DataFrame) -> DataFrame:
 def with_previous_aqi(before: DataFrame, after: DataFrame) -> DataFrame:
     """The hourly city table `after`, with the index that each row had `before`, if any."""
     previous = before.select(*CITY_HOUR_KEY, F.col("aqi").alias("previous_aqi"))
-    return join_null_safe(after, previous, CITY_HOUR_KEY, "left")
+    # Going by its stored size, Spark would broadcast an edition of millions of rows.
+    return join_null_safe(after, previous.hint("merge"), CITY_HOUR_KEY, "left")
 
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:

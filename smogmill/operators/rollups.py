@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smogmill.functions import clock, keys, scoring
 from smogmill.operators import star
 from smogmill.operators.joins import broadcast_if_small
+from smogmill.operators.partitions import grouped_by_date
 from smogmill.schema import CITY, COORDINATES, DATE, MEAN_TYPE, TIME, VALUES
 from smogmill.sources.scratch import freeze
 
@@ -30,10 +31,12 @@ def city_weights(locations: DataFrame) -> DataFrame:
     return locations.groupBy("location_pk", *CITY).agg(F.count("*").alias("weight"))
 
 
-def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
+def city_hour_means(facts: DataFrame, locations: DataFrame, *, by_date: bool = False) -> DataFrame:
     """Each city's mean values per snapshot, to six places, over the facts joined to `locations`.
 
     The names at a key are counted first, so a fact meets one row per city instead of one per name.
+    With `by_date` the rows come grouped by date, ready to be stored. They are moved while they are
+    still whole totals, which compress far better than means.
     """
     weights = freeze(city_weights(locations))
     per_city = (
@@ -42,6 +45,8 @@ def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(F.col(TIME).alias("measurement_time"), *CITY)
         .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in _TOTALS))
     )
+    if by_date:
+        per_city = grouped_by_date(per_city, "measurement_time")
 
     def mean(name: str) -> Column:
         # The whole part is split off first, so that large totals do not overflow.
@@ -52,7 +57,9 @@ def city_hour_means(facts: DataFrame, locations: DataFrame) -> DataFrame:
     return per_city.select(*CITY_HOUR_KEY, *map(mean, VALUES))
 
 
-def city_hours(facts: DataFrame, locations: DataFrame, *, whole_values: bool = True) -> DataFrame:
+def city_hours(
+    facts: DataFrame, locations: DataFrame, *, whole_values: bool = True, by_date: bool = False
+) -> DataFrame:
     """The hourly city table: `city_hour_means` scored afresh, not a mean of station indices.
 
     The index is the largest mean with its fraction. Whether there is one, and which pollutant is
@@ -64,7 +71,7 @@ def city_hours(facts: DataFrame, locations: DataFrame, *, whole_values: bool = T
     }
     index = F.when(scoring.is_scored(list(judged)), scoring.largest_value()).otherwise(0)
     return (
-        city_hour_means(facts, locations)
+        city_hour_means(facts, locations, by_date=by_date)
         .withColumns(judged)
         .select(
             *CITY_HOUR_KEY,

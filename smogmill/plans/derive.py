@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from smogmill.functions import clock
 from smogmill.operators import cleaning, revisions, rollups, star, transform
 from smogmill.operators.joins import broadcast_if_small, join_null_safe
+from smogmill.operators.partitions import grouped_by_date
 from smogmill.plans import backlog
 from smogmill.schema import CITY, DATE
 from smogmill.session import run_together
 from smogmill.sources import tables
 from smogmill.sources.scratch import WITH_DICTIONARIES, Workspace, cached, freeze
 from smogmill.sources.tables import Table
-from smogmill.sources.warehouse import Dates, Warehouse, dates_of, writing
+from smogmill.sources.warehouse import Dates, Warehouse, comes_by_date, dates_of, writing
 
 log = logging.getLogger(__name__)
 
@@ -104,7 +105,7 @@ def store_city_hours(
     The stored location dimension must still be the one that the stored city hours were made with.
     Returns all dates that were written.
     """
-    hourly = rollups.city_hours(warehouse.read(facts, dates), locations)
+    hourly = rollups.city_hours(warehouse.read(facts, dates), locations, by_date=True)
     if dates is not None:
         before = warehouse.read(tables.LOCATION_DIM)
         reweighted = freeze(revisions.reweighted_cities(before, locations))
@@ -116,7 +117,7 @@ def store_city_hours(
             cities = reweighted.select(*CITY).distinct()
             redone = _redo_cities(stored, warehouse.read(facts, other_dates), locations, cities)
             hourly, dates = hourly.unionByName(redone), other_dates.union(dates)
-    warehouse.replace(tables.CITY_HOURS, hourly, dates)
+    warehouse.replace(tables.CITY_HOURS, hourly, dates, True)
     return dates
 
 
@@ -188,9 +189,16 @@ def _store(warehouse: Warehouse, table: Table, rows: DataFrame, dates: Dates) ->
 def _redo_cities(
     stored: DataFrame, facts: DataFrame, locations: DataFrame, cities: DataFrame
 ) -> DataFrame:
-    """Stored city hours, with those of the given cities computed again."""
+    """Stored city hours grouped by date, with those of the given cities computed again.
+
+    One new name can reach every date. The other cities' rows are therefore copied where they are
+    read, unless earlier refreshes have left them in too many small files.
+    """
+    cities = broadcast_if_small(cities)
     theirs = join_null_safe(locations, cities, CITY, "semi")
     their_keys = broadcast_if_small(theirs.select("location_pk").distinct())
     their_facts = facts.join(their_keys, F.col("location_fk") == F.col("location_pk"), "semi")
     others = join_null_safe(stored, cities, CITY, "anti")
-    return others.unionByName(rollups.city_hours(their_facts, theirs))
+    if not comes_by_date(others, "measurement_time"):
+        others = grouped_by_date(others, "measurement_time")
+    return others.unionByName(rollups.city_hours(their_facts, theirs, by_date=True))

@@ -1,9 +1,12 @@
 """Incremental maintenance. Each query stores the tables as they stood, then applies the changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smogmill.operators import cleaning, revisions
 from smogmill.operators.joins import join_null_safe
+from smogmill.operators.rollups import CITY_HOUR_KEY
 from smogmill.plans import derive, rebuild, revise
 from smogmill.queries import sql
 from smogmill.queries.landing import unpack_landing
@@ -14,12 +17,12 @@ from smogmill.sources.warehouse import Warehouse
 
 
 def _before_and_after_revisions(
-    spark: SparkSession, data_dir: str, table: tables.Table
+    spark: SparkSession, data_dir: str, table: tables.Table, compared: Sequence[str] = ("*",)
 ) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse.temporary(spark)
     revise.adopt_station_hours(warehouse, inputs.STATION_HOURS.read(spark, data_dir))
     derive.build(warehouse, through=table)
-    before = freeze(warehouse.read(table))
+    before = freeze(warehouse.read(table).select(*compared))
 
     revise.merge_revisions(warehouse, inputs.SNAPSHOT_REVISIONS.read(spark, data_dir))
     derive.refresh(warehouse)
@@ -70,7 +73,8 @@ UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new)"""
 
 def refresh_city_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry revisions into the hourly city table; returns it with each row's previous index."""
-    editions = _before_and_after_revisions(spark, data_dir, tables.CITY_HOURS)
+    compared = (*CITY_HOUR_KEY, "aqi")
+    editions = _before_and_after_revisions(spark, data_dir, tables.CITY_HOURS, compared)
     return revisions.with_previous_aqi(*editions)
 
 

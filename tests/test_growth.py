@@ -84,3 +84,44 @@ def test_documents_meet_many_ids_in_tasks_sized_by_their_text(
     n_tasks = max(24, spark.sparkContext.defaultParallelism)
     assert sides == [(str(n_tasks), "REPARTITION_BY_NUM")] * 2
     assert sorted(checks.tuples(warehouse.read(tables.RAW), "id")) == [(n,) for n in range(1, 25)]
+
+
+def build_three_days(spark, warehouse) -> None:
+    times = [builders.at("2024-03-01") + timedelta(days=day) for day in range(3)]
+    places = (builders.MILL, builders.AIRPORT, builders.PALACE)
+    rows = [
+        builders.station_hour(time, place, 30 * number)
+        for time in times
+        for number, place in enumerate(places, 1)
+    ]
+    revise.adopt_station_hours(warehouse, builders.hours_frame(spark, rows))
+    derive.build(warehouse)
+
+
+def test_a_new_name_shuffles_neither_means_nor_the_hours_of_other_cities(spark, warehouse):
+    def add_name(name: str, time: str) -> None:
+        place, delivered = builders.Place(station=name), builders.instant("2024-03-05")
+        row = builders.station_hour(time, place, delivered_at=delivered)
+        delivery = builders.frame(spark, inputs.SNAPSHOT_REVISIONS.columns, [row])
+        revise.merge_revisions(warehouse, delivery)
+        derive.refresh(warehouse)
+
+    build_three_days(spark, warehouse)
+    with checks.recording_plans() as plans:
+        add_name("Mill Lane", "2024-03-04 00:00")
+    (write,) = (plan for plan in plans if "Union" in plan and "_judged_" in plan)
+    assert "Exchange" not in write.partition("Union")[0]
+    regrouped = re.findall(r"REBALANCE_PARTITIONS_BY_COL.*\n(.*)", write)
+    assert ["HashAggregate" in step for step in regrouped] == [True, True]
+
+    add_name("Mill Street", "2024-03-04 01:00")
+    assert len(checks.stored_files(warehouse, tables.CITY_HOURS, "2024-03-01")) <= 2
+    refreshed = checks.bag(warehouse.read(tables.CITY_HOURS))
+    derive.build(warehouse)
+    assert refreshed == checks.bag(warehouse.read(tables.CITY_HOURS))
+
+
+def test_the_previous_city_hours_are_never_broadcast(spark, warehouse):
+    build_three_days(spark, warehouse)
+    editions = [warehouse.read(tables.CITY_HOURS) for _ in range(2)]
+    assert "Broadcast" not in checks.plan_of(revisions.with_previous_aqi(*editions))
