@@ -125,3 +125,11 @@ def test_the_previous_city_hours_are_never_broadcast(spark, warehouse):
     build_three_days(spark, warehouse)
     editions = [warehouse.read(tables.CITY_HOURS) for _ in range(2)]
     assert "Broadcast" not in checks.plan_of(revisions.with_previous_aqi(*editions))
+
+
+def test_the_tables_behind_city_days_are_stored_compactly(spark, warehouse):
+    build_three_days(spark, warehouse)
+    for table in (tables.STATION_HOURS, tables.FACT, tables.CITY_HOURS, tables.CITY_DAYS):
+        files = checks.stored_files(warehouse, table, "2024-03-01")
+        codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in files}
+        assert codecs == {"ZSTD"}
