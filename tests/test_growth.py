@@ -133,3 +133,23 @@ def test_the_tables_behind_city_days_are_stored_compactly(spark, warehouse):
         files = checks.stored_files(warehouse, table, "2024-03-01")
         codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in files}
         assert codecs == {"ZSTD"}
+
+
+def tasks_of_first_stage(spark, name: str, action) -> int:
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(name)))
+    return tracker.getStageInfo(min(first_job.stageIds)).numTasks
+
+
+def test_station_hours_reach_the_search_for_stuck_runs_in_small_splits(spark, six_splits):
+    folder = six_splits(inputs.STATION_HOURS)
+    runs = audits.stuck_sensor_runs(spark, folder)
+    assert tasks_of_first_stage(spark, folder, runs.collect) == 6
+    checks.assert_matches(runs, checks.run_sql(audits.STUCK_RUNS_SQL, folder))
